@@ -1,0 +1,45 @@
+"""The files of a report or study: named results inside an output folder, replaced on a retry."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark jobs together, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def write_results(folder: str, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each result as Parquet to `folder/<name>`, and return them as read from there."""
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    spark = next(iter(results.values())).sparkSession
+    written = side_by_side(spark, (partial(write, *result) for result in results.items()))
+    return dict(zip(results, written))
+
+
+def write_result(folder: str, name: str, rows: DataFrame) -> DataFrame:
+    return write_results(folder, {name: rows})[name]
+
+
+def write_ranked_csv(
+    folder: str, name: str, ranked: DataFrame, split_by: Sequence[str] = ()
+) -> None:
+    """Write top lists to `folder/<name>`: one CSV file per list, with header and leading index."""
+    others = [column for column in ranked.columns if column != "row_index"]
+    lists = ranked.repartition(*split_by) if split_by else ranked.repartition(1)
+    ordered = lists.sortWithinPartitions(*split_by, "row_index").select("row_index", *others)
+    writer = ordered.write.partitionBy(list(split_by)).mode("overwrite")
+    writer.csv(f"{folder}/{name}", header=True)
