@@ -28,7 +28,7 @@ def exceeds(diff: Column, threshold: float | Column) -> Column:
 
 
 def alert_text() -> Column:
-    """The message for a row with metric, ts, current_value, baseline and diff."""
+    """The message for a row with metric, ts, current_value and diff."""
     return F.format_string(
         "Anomaly in %s at %s: the value is %.2f, %.2f%% away from the usual level"
         " for this weekday and time.",

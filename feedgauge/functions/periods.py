@@ -12,6 +12,8 @@ BUCKET_MINUTES = 15
 BUCKET = timedelta(minutes=BUCKET_MINUTES)
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
+# A filter on more separate stretches of days than this is written as a list of days instead.
+MAX_DATE_RANGES = 32
 
 
 def as_utc(value: datetime) -> datetime:
@@ -41,15 +43,30 @@ def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
+def bucket_of(timestamp: str) -> Column:
+    """The timestamp's quarter hour, with its `start` and `end`."""
+    return F.window(timestamp, f"{BUCKET_MINUTES} minutes")
+
+
 def bucket_start(timestamp: str) -> Column:
-    """The start of the timestamp's quarter hour."""
-    return F.window(timestamp, f"{BUCKET_MINUTES} minutes")["start"]
+    return bucket_of(timestamp)["start"]
+
+
+def missed_bucket() -> Column:
+    """Whether a log row reached the store only once its quarter hour had ended."""
+    return F.col("arrived_at") >= bucket_of("time")["end"]
 
 
 def bucket_end(start: str = "ts") -> Column:
     return F.col(start) + F.lit(BUCKET)
 
 
+def last_closed_bucket(clock: datetime) -> datetime:
+    """The start of the latest quarter hour that has ended by `clock`."""
+    clock = as_utc(clock)
+    return clock - (clock - datetime.min) % BUCKET - BUCKET
+
+
 def hour_start(timestamp: str) -> Column:
     return F.window(timestamp, "1 hour")["start"]
 
@@ -88,10 +105,13 @@ def dated(first_day: date | None = None, last_day: date | None = None) -> Column
 
 def dated_on(days: Iterable[date]) -> Column:
     """Rows of the given days, written as ranges so that the filter reaches the scan."""
+    days = sorted(set(days))
     spans: list[list[date]] = []
-    for day in sorted(set(days)):
+    for day in days:
         if spans and (day - spans[-1][1]).days == 1:
             spans[-1][1] = day
         else:
             spans.append([day, day])
+    if len(spans) > MAX_DATE_RANGES:
+        return dated(days[0], days[-1]) & F.col("event_date").isin(days)
     return reduce(or_, (dated(first, last) for first, last in spans), F.lit(False))

@@ -1,9 +1,9 @@
-"""Generators that turn one row into a fixed, small number of rows."""
+"""Turning one row into a fixed, small number of rows, and dealing such rows out to tasks."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,23 @@ def each_record(records: Iterable[Mapping[str, Any]]) -> Column:
         for record in records
     ]
     return F.inline(F.array(*structs))
+
+
+def each_between(values: Column | str, start: str, stop: str) -> Column:
+    """One row per element of an array from `start` up to, but without, `stop`; null is open."""
+    return F.explode(
+        F.filter(values, lambda x: (x >= F.col(start)) & F.coalesce(x < F.col(stop), F.lit(True)))
+    )
+
+
+def grid(spark: SparkSession, **options: Iterable[Any]) -> DataFrame:
+    """A table of settings: one row for every combination of the options."""
+    settings = spark.range(1, numPartitions=1).drop("id")
+    for name, values in options.items():
+        settings = settings.withColumn(name, each_of(values))
+    return settings
+
+
+def spread(work: DataFrame, *by: str) -> DataFrame:
+    """Deal rows that are small but costly out to all cores, which Spark wouldn't do by size."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *by)

@@ -14,14 +14,16 @@ from feedgauge.functions.anomaly import (
     exceeds,
     rounded_baseline,
 )
-from feedgauge.functions.metrics import action_counts, ctr, profile, sums
+from feedgauge.functions.metrics import ctr, sums
 from feedgauge.functions.periods import (
     BUCKET,
+    as_utc,
     bucket_end,
     bucket_start,
     date_of,
     dated_on,
     day_of_week,
+    last_closed_bucket,
     moment,
     time_of_day,
 )
@@ -29,7 +31,7 @@ from feedgauge.functions.rows import each_of
 from feedgauge.operators.buckets import FEED_METRICS, metric_values, monitored_buckets
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.runs import number_runs
-from feedgauge.operators.slicing import DIMENSIONS, SLICE, by_slice
+from feedgauge.operators.slicing import SLICE, slice_activity
 from feedgauge.sources.workspace import materialize
 
 VERDICT = ("current_value", "baseline", "diff", "is_alert")
@@ -76,8 +78,8 @@ def comparable_values(events: DataFrame, clock: datetime) -> DataFrame:
 
     Only those five days of the logs are read.
     """
-    days = [earlier.date() for earlier in same_weekdays(clock)]
-    closed = events.where(dated_on(days) & (bucket_end() <= moment(clock)))
+    days = [earlier.date() for earlier in same_weekdays(as_utc(clock))]
+    closed = events.where(dated_on(days) & (F.col("ts") <= moment(last_closed_bucket(clock))))
     latest = F.max("ts").over(Window.partitionBy("metric"))
     return metric_values(monitored_buckets(closed)).withColumn("latest_ts", latest)
 
@@ -138,16 +140,9 @@ def assess_slices(feed: DataFrame, ts: datetime, threshold: float = THRESHOLD) -
     thing to find when one platform goes down.
     """
     starts = same_weekdays(ts)
-    rows = feed.where(dated_on(start.date() for start in starts)).select(
-        bucket_start("time").alias("seen"), "user_id", "action", *profile()
-    )
-    users = (
-        rows.where(F.col("seen").isin(*map(moment, starts)))
-        .groupBy("seen", "user_id", *DIMENSIONS)
-        .agg(*action_counts())
-    )
-    active = F.count_distinct("user_id").alias("active_users_feed")
-    seen = by_slice(users).groupBy(*SLICE, "seen").agg(active, *sums("views", "likes"))
+    days = feed.where(dated_on(start.date() for start in starts))
+    rows = days.withColumn("seen", bucket_start("time"))
+    seen = slice_activity(rows.where(F.col("seen").isin(*map(moment, starts))), ["seen"])
     counts = [
         F.sum(F.when(F.col("seen") == F.col("ts"), F.col(name)).otherwise(0)).alias(name)
         for name in ("active_users_feed", "views", "likes")
@@ -162,14 +157,18 @@ def replay_runs(events: DataFrame, runs: DataFrame, threshold: float = THRESHOLD
     """The verdicts of past runs (run_id, started_at), each from the rows it could see.
 
     A first pass finds the five buckets each run compared. Only their rows are then joined to the
-    run, so the work is that of reading the logs twice, not once per run.
+    run, so the work is that of reading the runs' days twice, not once per run.
     """
+    days = each_of(F.date_sub(date_of("started_at"), lag) for lag in (0, *WEEKLY_LAGS))
+    run_days = runs.withColumn("event_date", days)
+    calendar = run_days.select("event_date").distinct().collect()
+    events = events.where(dated_on(day for (day,) in calendar))
+
     by = ["run_id", "started_at", "latest_ts"]
     compared = each_of(F.col("latest_ts") - F.lit(timedelta(days=d)) for d in (0, *WEEKLY_LAGS))
-    needed = _latest_buckets(events, runs).withColumn("ts", compared)
+    needed = _latest_buckets(events, run_days).withColumn("ts", compared)
     needed = needed.where(F.datediff(date_of("started_at"), date_of("ts")) <= LOOKBACK_DAYS)
-    rows = events.select("ts", "arrived_at", "user_id", "in_feed", "action", "is_late")
-    seen = lookup_join(rows, materialize(needed), ["ts"]).where("arrived_at <= started_at")
+    seen = lookup_join(events, materialize(needed), ["ts"]).where("arrived_at <= started_at")
 
     verdicts = assess(metric_values(monitored_buckets(seen, by), by), threshold, by)
     is_stale = F.col("started_at") >= bucket_end() + F.lit(BUCKET)
@@ -177,15 +176,14 @@ def replay_runs(events: DataFrame, runs: DataFrame, threshold: float = THRESHOLD
     return latest.select("run_id", "metric", "ts", *VERDICT, is_stale.alias("is_stale"))
 
 
-def _latest_buckets(events: DataFrame, runs: DataFrame) -> DataFrame:
+def _latest_buckets(events: DataFrame, run_days: DataFrame) -> DataFrame:
     """Per run, the last bucket of its weekdays that had closed and had rows of both logs."""
     in_feed, arrival = F.col("in_feed"), F.col("arrived_at")
     buckets = events.groupBy("event_date", "ts").agg(
         F.min(F.when(in_feed, arrival)).alias("first_feed_row"),
         F.min(F.when(~in_feed, arrival)).alias("first_message"),
     )
-    days = each_of(F.date_sub(date_of("started_at"), lag) for lag in (0, *WEEKLY_LAGS))
-    candidates = runs.withColumn("event_date", days).join(buckets.dropna(), "event_date")
+    candidates = run_days.join(buckets.dropna(), "event_date")
     visible_from = F.greatest(bucket_end(), "first_feed_row", "first_message")
     visible = candidates.where(visible_from <= F.col("started_at"))
     return visible.groupBy("run_id", "started_at").agg(F.max("ts").alias("latest_ts"))

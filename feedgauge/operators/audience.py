@@ -1,8 +1,8 @@
 """Who comes, stays and leaves.
 
 Everything here starts from *activity*: one row per user with the sorted list of days they were
-active on. The calendar bounds that list however many rows a user has, and partial lists are
-merged before the only shuffle of the log. Activity can also be kept as a table and merged with
+active on. The calendar bounds that list however many rows a user has, and each task drops its
+repeated visits before the log is shuffled. Activity can also be kept as a table and merged with
 new rows, so that reports needn't read all history.
 """
 
@@ -21,8 +21,13 @@ TRAILING_DAYS = {"wau": 7, "mau": 30}
 
 def user_activity(feed: DataFrame) -> DataFrame:
     """`user_id` and `active_dates`."""
-    dates = F.sort_array(F.collect_set("event_date"))
-    return feed.groupBy("user_id").agg(dates.alias("active_dates"))
+    dates = F.sort_array(F.collect_list("event_date")).alias("active_dates")
+    return feed.select("user_id", "event_date").distinct().groupBy("user_id").agg(dates)
+
+
+def weekly_activity(feed: DataFrame) -> DataFrame:
+    """Activity with every visit moved to its Monday, which is all that weekly figures need."""
+    return user_activity(feed.withColumn("event_date", week_of("event_date")))
 
 
 def activity_until(activity: DataFrame, today: date) -> DataFrame:
@@ -154,8 +159,8 @@ def rolling_audience(activity: DataFrame, spans: Mapping[str, int] = TRAILING_DA
         for name, span in spans.items()
         for change, absence in (("joins", absent_before), ("lapses", absent_after))
     ]
-    visits = _visits(activity, F.col("active_dates")).withColumnRenamed("visit", "event_date")
-    days = visits.groupBy("event_date").agg(F.count("*").alias("dau"), *changes)
+    visits = _visits(activity, F.col("active_dates")).groupBy(F.col("visit").alias("event_date"))
+    days = visits.agg(F.count("*").alias("dau"), *changes)
 
     def total(column: str, days_back: int) -> Column:
         frame = _over_days(F.col("event_date")).rowsBetween(Window.unboundedPreceding, -days_back)
@@ -168,6 +173,11 @@ def rolling_audience(activity: DataFrame, spans: Mapping[str, int] = TRAILING_DA
     return _every_day(days, "event_date").select("event_date", "dau", *trailing)
 
 
+def with_stickiness(days: DataFrame) -> DataFrame:
+    """Add to `rolling_audience` the share of the month's users who came on the day."""
+    return days.withColumn("stickiness", F.try_divide("dau", "mau"))
+
+
 def _weeks_visited() -> Column:
     return F.array_distinct(F.transform("active_dates", week_of))
 

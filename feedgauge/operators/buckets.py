@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr, sums
-from feedgauge.functions.periods import bucket_end, bucket_start
+from feedgauge.functions.periods import bucket_start, missed_bucket
 from feedgauge.operators.events import app_events, event_counts
 
 FEED_METRICS = ("active_users_feed", "views", "likes", "ctr")
@@ -15,24 +15,22 @@ METRICS = (*FEED_METRICS, "active_users_messages", "sent_messages")
 
 def bucketed_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """`app_events` with the bucket's start `ts`, and `is_late` if the row missed its end."""
-    events = app_events(feed, messages).withColumn("ts", bucket_start("time"))
-    return events.withColumn("is_late", F.col("arrived_at") >= bucket_end())
+    timing = {"ts": bucket_start("time"), "is_late": missed_bucket()}
+    return app_events(feed, messages).withColumns(timing)
 
 
-def bucket_users(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts per bucket and user. A busy bucket and a busy user are both spread by this key."""
-    late_rows = F.count_if("is_late").alias("late_rows")
-    return events.groupBy(*by, "ts", "user_id").agg(*event_counts(), late_rows)
+def bucket_totals(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The metrics of every bucket in `bucketed_events`; a silent log counts 0.
 
-
-def bucket_totals(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The metrics and late rows of every bucket in `bucket_users`; a silent log counts 0."""
+    The log is shuffled by bucket and user, a key that spreads a busy bucket and a busy user alike.
+    """
+    users = events.groupBy(*by, "ts", "user_id").agg(*event_counts())
     totals = users.groupBy(*by, "ts").agg(
         F.count_if(F.col("feed_rows") > 0).alias("active_users_feed"),
         F.count_if(F.col("sent_messages") > 0).alias("active_users_messages"),
-        *sums("views", "likes", "sent_messages", "late_rows"),
+        *sums("views", "likes", "sent_messages"),
     )
-    return totals.withColumn("ctr", ctr()).select(*by, "ts", *METRICS, "late_rows")
+    return totals.withColumn("ctr", ctr()).select(*by, "ts", *METRICS)
 
 
 def monitored(buckets: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def monitored(buckets: DataFrame) -> DataFrame:
 
 
 def monitored_buckets(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return monitored(bucket_totals(bucket_users(events, by), by))
+    return monitored(bucket_totals(events, by))
 
 
 def metric_values(

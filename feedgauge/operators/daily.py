@@ -72,6 +72,20 @@ def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return slice_totals(user_metrics(feed_profiles(feed), conversations(messages)))
 
 
+def partial_counts(events: DataFrame) -> DataFrame:
+    """`feed_profiles` and `conversations` of a part of `app_events`, together in one pass."""
+    rows = events.select(*USER_DAY, "in_feed", *profile(), "receiver_id", "action")
+    return rows.groupBy(*USER_DAY, "in_feed", *DIMENSIONS, "receiver_id").agg(*event_counts())
+
+
+def slices_of_parts(parts: DataFrame) -> DataFrame:
+    """`daily_slices` from the `partial_counts` of all parts of the logs."""
+    profiles = parts.where("in_feed").groupBy(*USER_DAY, *DIMENSIONS).agg(*sums("views", "likes"))
+    messages = F.sum("sent_messages").alias("messages")
+    pairs = parts.where("not in_feed").groupBy(*USER_DAY, "receiver_id").agg(messages)
+    return slice_totals(user_metrics(profiles, pairs))
+
+
 def reconcile_messages(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """How many messages the slices lose or count again, per day, dimension and direction.
 

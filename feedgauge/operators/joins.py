@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 # Lookups have a few fixed-width columns, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 250_000
 MAX_SALTS = 4_096
 # No more than this many keys can each hold over a thousandth of the rows. The others need no salt.
 HOT_KEYS = 1_000
 STREAM_SALTS = 64
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Check the lookup's size. This runs it, so materialize one that is costly to compute."""
-    return lookup.count() <= MAX_BROADCAST_ROWS
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """An inner join: by broadcast if the lookup is small enough, otherwise salted.
 
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join: by broadcast if the lookup is small enough, otherwise salted."""
-    if fits_broadcast(lookup):
+    `at_most` is a known bound on the lookup's rows. Without one they are counted, which runs the
+    lookup, so materialize one that is costly to compute.
+    """
+    if (lookup.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on))
     return salted_join(rows, lookup, on)
 
@@ -29,8 +30,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join that spreads each frequent key of `rows` over as many tasks as it needs.
 
-    Only the lookup rows of those keys are replicated. The salt is a hash of the row, so a task
-    that is run again makes the same choice; equal rows share a salt and are best folded first.
+    Only the lookup rows of those keys are replicated. The salt comes from the partition a row is
+    read in, so it also spreads exact copies, and a task that is run again makes the same choice.
     A stream's keys can't be counted in advance, so all of them are spread.
     """
     on = list(on)
@@ -39,7 +40,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     else:
         hot = F.broadcast(_hot_keys(rows, on))
         salted, copied = (side.join(hot, on, "left").fillna(1, "salts") for side in (rows, lookup))
-    salted = salted.withColumn("salt", F.pmod(F.hash(*rows.columns), "salts"))
+    salted = salted.withColumn("salt", F.spark_partition_id() % F.col("salts"))
     copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return salted.drop("salts").join(copied.drop("salts"), [*on, "salt"]).drop("salt")
 

@@ -9,6 +9,7 @@ from feedgauge.functions.periods import (
     bucket_end,
     bucket_start,
     hours_after,
+    missed_bucket,
     seconds_between,
 )
 from feedgauge.functions.rows import each_record
@@ -20,7 +21,7 @@ from feedgauge.sources.schemas import FEED, MESSAGES
 NIGHTLY_LOAD_HOURS = 47
 DELAY_PERCENTILES = (50, 95, 99)
 # The rank error of a delay percentile is about one over this.
-DELAY_ACCURACY = 10_000
+DELAY_ACCURACY = 5_000
 
 
 def _log_name() -> Column:
@@ -55,11 +56,11 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     delay = seconds_between(F.col("time"), F.col("arrived_at"))
     shares = [percent / 100 for percent in DELAY_PERCENTILES]
     days = (
-        events.withColumns({"ts": bucket_start("time"), "delay": delay})
+        events.withColumns({"is_late": missed_bucket(), "delay": delay})
         .groupBy(_log_name(), "event_date")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(F.col("arrived_at") >= bucket_end()).alias("missed_bucket_rows"),
+            F.count_if("is_late").alias("missed_bucket_rows"),
             F.max("delay").alias("max_delay"),
             F.percentile_approx("delay", shares, DELAY_ACCURACY).alias("delays"),
         )

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import action_flags, sums
-from feedgauge.functions.periods import DAYS_PER_WEEK, week_of
-from feedgauge.functions.rows import each_record
-from feedgauge.operators.joins import fits_broadcast, salted_join
+from feedgauge.functions.periods import week_of
+from feedgauge.functions.rows import each_between, each_record
+from feedgauge.operators.joins import lookup_join
 from feedgauge.sources.workspace import materialize
 
 LIST_LENGTH = 100
@@ -47,37 +47,34 @@ def top_messengers(messages: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     return top(counts, ["week_start", "list_name"], [F.desc("messages"), F.asc("user_id")], length)
 
 
-def sender_weights(messages: DataFrame, first_week: date, last_week: date) -> DataFrame:
-    """Per sender and week of a range, the `weight`: all they had sent by the end of that week."""
-    week = F.greatest(week_of("event_date"), F.lit(first_week)).alias("week")
-    sent = messages.select("user_id", week).where(F.col("week") <= last_week)
+def sender_weights(messages: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    """Per sender and given week, the `weight`: all they had sent by the end of that week."""
+    mondays = F.lit(sorted(weeks)).cast("array<date>")
+    week = F.greatest(week_of("event_date"), F.array_min(mondays)).alias("week")
     in_order = Window.partitionBy("user_id").orderBy("week")
-    until = F.coalesce(F.date_sub(F.lead("week").over(in_order), DAYS_PER_WEEK), F.lit(last_week))
-    steps = (
-        sent.groupBy("user_id", "week")
-        .count()
-        .withColumns({"weight": F.sum("count").over(in_order), "until": until})
-    )
-    weeks = F.sequence("week", "until", F.expr(f"INTERVAL {DAYS_PER_WEEK} DAYS"))
-    return steps.select("user_id", F.explode(weeks).alias("week_start"), "weight")
+    running = {"weight": F.sum("count").over(in_order), "next_week": F.lead("week").over(in_order)}
+    steps = messages.groupBy("user_id", week).count().withColumns(running)
+    holds_in = each_between(mondays, "week", "next_week").alias("week_start")
+    return steps.select("user_id", holds_in, "weight")
+
 
+def post_actions(feed: DataFrame) -> DataFrame:
+    """The feed rows that name a post, each with its week and its 0 or 1 `views` and `likes`."""
+    week = week_of("event_date").alias("week_start")
+    return feed.dropna(subset="post_id").select("user_id", week, "post_id", *action_flags())
 
-def top_posts(feed: DataFrame, weights: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """Per week, the posts with most likes, then views; an action counts its user's `weight`.
 
-    Users without a weight drop out. Weighting by message counts gives what joining every action
-    to every message of its user would, without ever forming those pairs.
+def weighted(actions: DataFrame, weights: DataFrame) -> DataFrame:
+    """`post_actions`, each counted as often as its user's `weight` says, or dropped without one.
+
+    Weighting by message counts gives what joining every action to every message of its user
+    would, without ever forming those pairs.
     """
-    actions = feed.dropna(subset="post_id").select(
-        "user_id", week_of("event_date").alias("week_start"), "post_id", *action_flags()
-    )
-    weights = materialize(weights)
-    if fits_broadcast(weights):
-        weighted = actions.join(F.broadcast(weights), USER_WEEK)
-    else:
-        folded = actions.groupBy(*USER_WEEK, "post_id").agg(*sums("views", "likes"))
-        weighted = salted_join(materialize(folded), weights, USER_WEEK)
-    posts = weighted.groupBy("week_start", "post_id").agg(
-        *(F.sum(F.col(name) * F.col("weight")).alias(name) for name in ("likes", "views"))
-    )
+    joined = lookup_join(actions, materialize(weights), USER_WEEK)
+    return joined.withColumns({name: F.col(name) * F.col("weight") for name in ("likes", "views")})
+
+
+def top_posts(actions: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """Per week of `post_actions`, the posts with most likes, then most views."""
+    posts = actions.groupBy("week_start", "post_id").agg(*sums("likes", "views"))
     return top(posts, ["week_start"], [F.desc("likes"), F.desc("views"), F.asc("post_id")], length)

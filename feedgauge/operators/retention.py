@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import profile
+from feedgauge.functions.metrics import maxima, profile
 from feedgauge.operators.slicing import SLICE, by_slice
+from feedgauge.sources.workspace import materialize
 
 COHORT_DAYS = 15
 CURVE_DAYS = 30
@@ -45,23 +46,8 @@ def slice_curves(feed: DataFrame, horizon: int = CURVE_DAYS) -> DataFrame:
 
     A user is eligible for a day number once the log has reached that day.
     """
-    of_user = Window.partitionBy("user_id")
-    visits = feed.select("user_id", "event_date", *profile()).distinct()
-    visits = visits.withColumn("start_day", F.min("event_date").over(of_user))
-    day_number = F.datediff("event_date", "start_day")
-    returns = F.collect_set(F.when(day_number <= horizon, day_number)).over(of_user)
-    members = (
-        visits.withColumn("returns", returns)
-        .where(day_number == 0)
-        .transform(by_slice)
-        .dropDuplicates(["user_id", *SLICE])
-    )
-    cohorts = (
-        members.withColumn("day_number", F.explode("returns"))
-        .groupBy(*SLICE, "start_day", "day_number")
-        .agg(F.count("*").alias("users"))
-    )
-    observed_days = F.datediff(feed.agg(F.max("event_date")).scalar(), "start_day")
+    cohorts = materialize(_slice_cohorts(feed, horizon))
+    observed_days = F.datediff(cohorts.agg(F.max("last_day")).scalar(), "start_day")
     # Day 0 holds the whole cohort, which is eligible on every day number observed so far.
     is_start = F.col("day_number") == 0
     reach = F.when(is_start, F.least(observed_days, F.lit(horizon))).otherwise(F.col("day_number"))
@@ -69,9 +55,27 @@ def slice_curves(feed: DataFrame, horizon: int = CURVE_DAYS) -> DataFrame:
         "point", F.explode(F.sequence("day_number", "reach"))
     )
     came_back = F.col("point") == F.col("day_number")
-    curves = points.groupBy(*SLICE, F.col("point")).agg(
+    curves = points.groupBy(*SLICE, "point").agg(
         F.sum(F.when(is_start, F.col("users")).otherwise(0)).alias("eligible_users"),
         F.sum(F.when(came_back, F.col("users")).otherwise(0)).alias("retained_users"),
     )
     rate = F.col("retained_users") / F.col("eligible_users")
     return curves.withColumnRenamed("point", "day_number").withColumn("rate", rate)
+
+
+def _slice_cohorts(feed: DataFrame, horizon: int) -> DataFrame:
+    """Active users per slice, start day and day number, with the `last_day` any of them came."""
+    of_user = Window.partitionBy("user_id")
+    span = {
+        "start_day": F.min("event_date").over(of_user),
+        "last_day": F.max("event_date").over(of_user),
+    }
+    visits = feed.select("user_id", "event_date", *profile()).distinct().withColumns(span)
+    day_number = F.datediff("event_date", "start_day")
+    returns = F.collect_set(F.when(day_number <= horizon, day_number)).over(of_user)
+    members = by_slice(visits.withColumn("returns", returns).where(day_number == 0)).distinct()
+    return (
+        members.withColumn("day_number", F.explode("returns"))
+        .groupBy(*SLICE, "start_day", "day_number")
+        .agg(F.count("*").alias("users"), *maxima("last_day"))
+    )

@@ -1,4 +1,4 @@
-"""Approximate audiences from fixed-size sketches. No user id is ever shuffled."""
+"""Approximate audiences from sketches whose size doesn't grow with the number of users."""
 
 from datetime import date
 
@@ -9,7 +9,7 @@ from feedgauge.functions.metrics import profile
 from feedgauge.functions.periods import DAYS_PER_WEEK, month_of, week_of
 from feedgauge.functions.rows import each_record
 from feedgauge.operators.audience import signed
-from feedgauge.operators.slicing import DIMENSIONS, SLICE, by_slice
+from feedgauge.operators.slicing import SLICE, by_slice
 
 # 2^14 registers: 16 kB at most, standard error 0.8%.
 HLL_PRECISION = 14
@@ -24,13 +24,10 @@ def user_sketch(user_id: Column) -> Column:
 
 def daily_sketches(feed: DataFrame) -> DataFrame:
     """A sketch of the users per day and slice."""
-    profiles = (
-        feed.select("event_date", "user_id", *profile())
-        .groupBy("event_date", *DIMENSIONS)
-        .agg(user_sketch(F.col("user_id")).alias("sketch"))
-    )
-    merged = F.hll_union_agg("sketch").alias("sketch")
-    return by_slice(profiles).groupBy("event_date", *SLICE).agg(merged)
+    # Spark sorts its input to build many sketches at once, so repeated visits are dropped first.
+    visits = feed.select("event_date", "user_id", *profile()).distinct()
+    sketch = user_sketch(F.col("user_id")).alias("sketch")
+    return by_slice(visits).groupBy("event_date", *SLICE).agg(sketch)
 
 
 def roll_up(sketches: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Slices of the audience: by gender, by operating system and by age."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.metrics import action_counts, profile, sums
+
 DIMENSIONS = ("gender", "os", "age")
 SLICE = ("dimension", "dimension_value")
 
@@ -15,3 +19,16 @@ def by_slice(profiles: DataFrame) -> DataFrame:
     others = [name for name in profiles.columns if name not in DIMENSIONS]
     as_text = profiles.withColumn("age", F.col("age").cast("string"))
     return as_text.unpivot(others, list(DIMENSIONS), *SLICE).dropna(subset="dimension_value")
+
+
+def slice_users(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Views and likes per slice and user. Several profiles of a user can fall in one slice."""
+    rows = feed.select(*by, "user_id", "action", *profile())
+    profiles = rows.groupBy(*by, "user_id", *DIMENSIONS).agg(*action_counts())
+    return by_slice(profiles).groupBy(*by, *SLICE, "user_id").agg(*sums("views", "likes"))
+
+
+def slice_activity(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact `active_users_feed`, views and likes per slice."""
+    users = F.count("*").alias("active_users_feed")
+    return slice_users(feed, by).groupBy(*by, *SLICE).agg(users, *sums("views", "likes"))

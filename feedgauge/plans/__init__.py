@@ -4,3 +4,171 @@ A job that writes takes its destination as an argument; without one it writes to
 under `spark.checkpoint.dir`. Each `*_sql` module states the results of the module beside it in
 plain DuckDB SQL, which the tests compare the jobs with.
 """
+
+from feedgauge.plans.abtest import (
+    ab_test_analysis,
+    ctr_histograms,
+    experiment_slice_tests,
+    experiment_user_ctr,
+    hash_bucket_ctr,
+    poisson_bootstrap_ctr,
+)
+from feedgauge.plans.alerts import (
+    alert_backfill,
+    alert_baseline_table,
+    alert_comparison_series,
+    alert_episodes,
+    alert_run_replay,
+    alert_threshold_sweep,
+    alerts_by_slice,
+    anomaly_alert_run,
+    bucket_metrics,
+)
+from feedgauge.plans.audience import (
+    active_users_rollup_approx,
+    app_daily_kpis,
+    cohort_retention,
+    cohort_retention_matrix,
+    retention_curve_by_slice,
+    rolling_active_users,
+    user_activity_state_merge,
+    user_week_status,
+    weekly_audience_flow,
+    weekly_audience_flow_approx,
+    weekly_flow_bars,
+    weekly_headline_history,
+)
+from feedgauge.plans.dashboards import dashboard_refresh
+from feedgauge.plans.forecasts import (
+    activity_forecast_study,
+    damped_smoothing_by_slice,
+    damping_grid_search,
+    forecast_backtest,
+    forecast_model_comparison,
+    forecast_peak_coverage,
+    hau_forecast,
+    hau_forecast_by_slice,
+    hau_forecast_with_posts,
+)
+from feedgauge.plans.hourly import (
+    backtest_fold_scheme,
+    hau_posts_correlation,
+    hourly_activity,
+    hourly_heatmap,
+    posts_coefficients,
+    seasonal_naive_backtest,
+)
+from feedgauge.plans.ingest import (
+    arrival_delay_quantiles,
+    feed_export_load,
+    log_quality_audit,
+    silent_bucket_gaps,
+)
+from feedgauge.plans.power import (
+    aa_split_check,
+    ab_power_estimate,
+    daily_ctr_distribution,
+    minimum_detectable_effect,
+    power_curve,
+    views_distribution,
+    weighted_arm_sample,
+)
+from feedgauge.plans.reports import (
+    daily_report_run,
+    top_posts_messaging_users,
+    weekly_top_messengers,
+    weekly_top_posts,
+)
+from feedgauge.plans.scorecards import (
+    bootstrap_ctr_difference,
+    experiment_bucket_tests,
+    experiment_daily_trend,
+    experiment_group_balance,
+    experiment_rank_tests,
+    experiment_rollout_advice,
+    experiment_welch_scorecard,
+)
+from feedgauge.plans.slices import (
+    daily_slices_backfill,
+    daily_slices_late_merge,
+    daily_slices_load,
+    daily_slices_run_replay,
+    slice_message_reconciliation,
+    user_daily_messages,
+    user_daily_metrics,
+)
+
+__all__ = [
+    "aa_split_check",
+    "ab_power_estimate",
+    "ab_test_analysis",
+    "active_users_rollup_approx",
+    "activity_forecast_study",
+    "alert_backfill",
+    "alert_baseline_table",
+    "alert_comparison_series",
+    "alert_episodes",
+    "alert_run_replay",
+    "alert_threshold_sweep",
+    "alerts_by_slice",
+    "anomaly_alert_run",
+    "app_daily_kpis",
+    "arrival_delay_quantiles",
+    "backtest_fold_scheme",
+    "bootstrap_ctr_difference",
+    "bucket_metrics",
+    "cohort_retention",
+    "cohort_retention_matrix",
+    "ctr_histograms",
+    "daily_ctr_distribution",
+    "daily_report_run",
+    "daily_slices_backfill",
+    "daily_slices_late_merge",
+    "daily_slices_load",
+    "daily_slices_run_replay",
+    "damped_smoothing_by_slice",
+    "damping_grid_search",
+    "dashboard_refresh",
+    "experiment_bucket_tests",
+    "experiment_daily_trend",
+    "experiment_group_balance",
+    "experiment_rank_tests",
+    "experiment_rollout_advice",
+    "experiment_slice_tests",
+    "experiment_user_ctr",
+    "experiment_welch_scorecard",
+    "feed_export_load",
+    "forecast_backtest",
+    "forecast_model_comparison",
+    "forecast_peak_coverage",
+    "hash_bucket_ctr",
+    "hau_forecast",
+    "hau_forecast_by_slice",
+    "hau_forecast_with_posts",
+    "hau_posts_correlation",
+    "hourly_activity",
+    "hourly_heatmap",
+    "log_quality_audit",
+    "minimum_detectable_effect",
+    "poisson_bootstrap_ctr",
+    "posts_coefficients",
+    "power_curve",
+    "retention_curve_by_slice",
+    "rolling_active_users",
+    "seasonal_naive_backtest",
+    "silent_bucket_gaps",
+    "slice_message_reconciliation",
+    "top_posts_messaging_users",
+    "user_activity_state_merge",
+    "user_daily_messages",
+    "user_daily_metrics",
+    "user_week_status",
+    "views_distribution",
+    "weekly_audience_flow",
+    "weekly_audience_flow_approx",
+    "weekly_flow_bars",
+    "weekly_headline_history",
+    "weekly_top_messengers",
+    "weekly_top_posts",
+    "weighted_arm_sample",
+]

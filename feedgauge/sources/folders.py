@@ -3,10 +3,14 @@
 from pyspark.sql import SparkSession
 
 
+class ForeignFolderError(ValueError):
+    """A destination holds files that this library didn't put there."""
+
+
 class Folder:
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
+        self.location = location
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -19,17 +23,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def has(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
-
-    def read_text(self, name: str) -> str:
+    def read_note(self, name: str) -> str:
+        """The text of a small file; empty if there is none."""
+        if not self._fs.exists(self._child(name)):
+            return ""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str = "") -> None:
+    def write_note(self, name: str, text: str) -> None:
         """Write a small file, creating the folder if need be."""
         stream = self._fs.create(self._child(name))
         try:
@@ -37,5 +41,17 @@ class Folder:
         finally:
             stream.close()
 
+    def claim(self, marker: str, text: str) -> str:
+        """Mark a new or empty folder as a destination, and return what its marker says.
+
+        Any other unmarked folder is refused, so a mistyped location can't have its files replaced.
+        """
+        if recorded := self.read_note(marker):
+            return recorded
+        if set(self.names()) - {marker}:
+            raise ForeignFolderError(f"{self.location} isn't empty and has no {marker}")
+        self.write_note(marker, text)
+        return text
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import date_of
 from feedgauge.sources.folders import Folder
-from feedgauge.sources.schemas import FEED, MESSAGES, SCHEMAS, require_columns
+from feedgauge.sources.schemas import FEED, JOB_RUNS, MESSAGES, SCHEMAS, require_columns
 
 CATALOG_PREFIX = "catalog:"
 
@@ -37,6 +37,12 @@ def read_logs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, source), read_messages(spark, source)
 
 
+def read_successful_runs(spark: SparkSession, source: str, job_name: str) -> DataFrame:
+    """The scheduler's record of the attempts of a job that succeeded."""
+    runs = read_table(spark, source, JOB_RUNS)
+    return runs.where((runs.job_name == job_name) & (runs.outcome == "success"))
+
+
 def stream_table(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

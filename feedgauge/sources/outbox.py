@@ -1,11 +1,12 @@
 """The outbox: messages for people, queued once each for a delivery service to pick up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import date_of, month_of
+from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import DATE, DOUBLE, TEXT, TIME, columns
-from feedgauge.sources.tables import Layout, Table
+from feedgauge.sources.tables import Layout
 
 OUTBOX = Layout(
     columns(
@@ -19,15 +20,15 @@ OUTBOX = Layout(
         month=DATE,
     ),
     key=("topic", "ts", "metric"),
-    partition_by=("month",),
+    partition_by="month",
 )
 
 
 class Outbox:
     """A message is identified by its topic, the moment `ts` it is about and its `metric`."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._table = Table(spark, f"{location}/messages", OUTBOX)
+    def __init__(self, output: Output):
+        self._table = output.table("outbox", OUTBOX)
 
     def queue(self, topic: str, rows: DataFrame, text: Column) -> None:
         """Queue a message per row, unless it was queued before. Missing figures stay null."""

@@ -1,6 +1,9 @@
 """The declared columns of the input tables. Timestamps are UTC and carry no zone."""
 
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,6 +17,7 @@ from pyspark.sql.types import (
 
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 TEXT, DATE, TIME = StringType(), DateType(), TimestampNTZType()
+FLAG, BYTES, DATES = BooleanType(), BinaryType(), ArrayType(DATE)
 
 FEED = "feed_actions"
 MESSAGES = "message_actions"

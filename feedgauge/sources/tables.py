@@ -5,13 +5,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.functions.rows import spread
 from feedgauge.sources.folders import Folder
-from feedgauge.sources.schemas import SchemaError, require_columns
-from feedgauge.sources.workspace import materialize
+from feedgauge.sources.schemas import require_columns
+from feedgauge.sources.workspace import fresh_folder, materialize
 
 SCHEMA_FILE = "_schema.json"
 
@@ -20,43 +21,42 @@ SCHEMA_FILE = "_schema.json"
 class Layout:
     """How a table is stored.
 
-    `key` identifies a row and orders the files. The first of `partition_by` holds dates or a few
-    small numbers, so the list of its values is short. A `large` table grows with the logs and has
-    its partitions split over many files; any other gets one file per partition.
+    `key` identifies a row and orders the files. `partition_by` holds dates or a few labels, so the
+    list of its values is short. A `large` table grows with the logs, and every task writes its own
+    share of each partition; any other gets one file per partition.
     """
 
     schema: StructType
     key: tuple[str, ...]
-    partition_by: tuple[str, ...]
+    partition_by: str
     large: bool = False
 
+    @property
+    def order(self) -> list[str]:
+        """The partition column, then the key."""
+        return list(dict.fromkeys([self.partition_by, *self.key]))
+
 
 class Table:
-    """A typed table in a folder. Opening it creates it if absent.
+    """A typed table in a folder, which records its schema. It takes one writer at a time.
 
-    The folder records its schema. A folder that holds anything else is refused, so a mistyped
-    location can't have its files replaced. A table takes one writer at a time.
+    Opening a table creates it if absent; without a location, in a fresh shared folder.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout):
-        self.spark, self.location, self.layout = spark, location, layout
-        self._partition = layout.partition_by[0]
-        self._folder = Folder(spark, location)
-        recorded = self._folder.has(SCHEMA_FILE) and self._folder.read_text(SCHEMA_FILE)
-        if recorded:
-            require_columns(location, StructType.fromJson(json.loads(recorded)), layout.schema)
-        elif set(self._folder.names()) - {SCHEMA_FILE}:
-            raise SchemaError(f"{location} is neither empty nor a result table")
-        else:
-            self._folder.write_text(SCHEMA_FILE, layout.schema.json())
+    def __init__(self, spark: SparkSession, location: str | None, layout: Layout):
+        self.spark, self.location, self.layout = spark, location or fresh_folder(spark), layout
+        self.folder = Folder(spark, self.location)
+        self._partition = layout.partition_by
+        recorded = json.loads(self.folder.claim(SCHEMA_FILE, layout.schema.json()))
+        require_columns(self.location, StructType.fromJson(recorded), layout.schema)
 
     def partitions(self) -> list[str]:
-        """The stored values of the first partition column, as text."""
+        """The stored values of the partition column, as text."""
         prefix = f"{self._partition}="
-        return [n.removeprefix(prefix) for n in self._folder.names() if n.startswith(prefix)]
+        return [n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The values of the first partition column that occur in `rows`."""
+        """The values of the partition column that occur in `rows`."""
         return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ class Table:
             self.replace(compared.where(kept & F.col(self._partition).isin(refilled)))
         for value, has_rows, _ in changed:
             if not has_rows:
-                nothing = self.read([]).drop(*self.layout.partition_by)
+                nothing = self.read([]).drop(self._partition)
                 nothing.write.mode("overwrite").parquet(self._partition_folder(value))
         return compared.where(kept)
 
@@ -119,16 +119,14 @@ class Table:
         """Make the table and its present partitions available to SQL under a catalog name."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.layout.schema.toDDL()})"
-            f" USING parquet PARTITIONED BY ({', '.join(self.layout.partition_by)})"
-            " LOCATION :location",
+            f" USING parquet PARTITIONED BY ({self._partition}) LOCATION :location",
             args={"name": name, "location": self.location},
         )
         self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
     def _compare(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        names = self.layout.schema.names
-        key = list(dict.fromkeys([*self.layout.key, self._partition]))
+        names, key = self.layout.schema.names, self.layout.order
         new, old = F.col("new"), F.col("old")
         pairs = rows.select(*key, F.struct(*names).alias("new")).join(
             stored.select(*key, F.struct(*names).alias("old")), key, "full"
@@ -142,16 +140,11 @@ class Table:
         merged = pairs.select(F.coalesce(new, old).alias("row"), result.alias("merge_result"))
         return merged.select("row.*", "merge_result")
 
-    def _writer(self, rows: DataFrame):
-        layout = self.layout
-        rows = rows.to(layout.schema)
-        if layout.large:
-            rows = rows.hint("rebalance", *layout.partition_by)
-        else:
-            tasks = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(tasks, *layout.partition_by)
-        order = dict.fromkeys([*layout.partition_by, *layout.key])
-        return rows.sortWithinPartitions(*order).write.partitionBy(*layout.partition_by)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.to(self.layout.schema)
+        if not self.layout.large:
+            rows = spread(rows, self._partition)
+        return rows.sortWithinPartitions(*self.layout.order).write.partitionBy(self._partition)
 
     def _partition_folder(self, value: Any) -> str:
         return f"{self.location}/{self._partition}={value}"

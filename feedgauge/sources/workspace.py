@@ -2,7 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,12 +25,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
-    """The destination a job was given, or else a fresh one inside the shared folder."""
-    return given or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession) -> str:
+    """A new location inside the shared folder, for a job that was given no destination."""
+    return f"{shared_folder(spark)}/feedgauge-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, for several readers to use."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several results at the same time."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, *(rows.checkpoint for rows in frames))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark jobs together, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -5,3 +5,21 @@ the same folder to resume it. By default a job works off what has arrived and re
 table. With `every` (such as "15 minutes") it keeps running. `files_per_batch` splits a backlog
 into several micro-batches.
 """
+
+from feedgauge.streaming.live import (
+    active_users_stream_approx,
+    experiment_monitor_stream,
+    weekly_audience_stream,
+)
+from feedgauge.streaming.loading import daily_slices_stream, message_export_stream
+from feedgauge.streaming.monitoring import anomaly_alert_stream, bucket_metrics_stream
+
+__all__ = [
+    "active_users_stream_approx",
+    "anomaly_alert_stream",
+    "bucket_metrics_stream",
+    "daily_slices_stream",
+    "experiment_monitor_stream",
+    "message_export_stream",
+    "weekly_audience_stream",
+]
