@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 def smape(prediction: str = "prediction") -> Column:
     """The mean error relative to the mean size of value and prediction, where either isn't 0."""
     error = F.abs(F.col("hau") - F.col(prediction))
-    return F.avg(F.try_divide(2 * error, F.abs("hau") + F.abs(prediction)))
+    relative = F.try_divide(2 * error, F.abs("hau") + F.abs(prediction))
+    # Decimals add up alike in any order, so reruns pick the same one of two close candidates.
+    return F.avg(relative.cast("decimal(19, 18)")).cast("double")
 
 
 def scores() -> list[Column]:

@@ -5,14 +5,20 @@ This is ETS(A,Ad,A) of Hyndman, Koehler, Ord and Snyder, "Forecasting with Expon
 """
 
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 
 from feedgauge.functions.periods import HOURS_PER_DAY
 
 # Candidate shares of an error that go to the level, the slope and the season. All are tried.
-GAINS = np.array(list(product((0.005, 0.02, 0.06, 0.2), (0.0, 0.004), (0.02, 0.06, 0.15, 0.4))))
+GAINS = np.array(
+    [
+        (to_level, to_level * slope_share, to_season)
+        for to_level in (0.005, 0.02, 0.06, 0.2)
+        for slope_share in (0.02, 0.2)
+        for to_season in (0.02, 0.06, 0.15, 0.4)
+    ]
+)
 # Three gains, the first level and the free values of the first season.
 FITTED_VALUES = 3 + HOURS_PER_DAY
 PRIOR_DEVIATION = 0.2

@@ -7,10 +7,11 @@ generator, so results depend neither on how the input is split nor on tasks bein
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +20,10 @@ from feedgauge.operators.significance import ARMS, CONTROL, TEST, in_arm, pooled
 from feedgauge.sources.schemas import DOUBLE, INT, LONG, TEXT, columns
 
 REPLICATES = 2_000
+OBSERVED = -1
 # A tile spans this many values of likes and of views, so it has at most 4,096 cells.
 TILE_WIDTH = 64
-# Replicates are drawn this many at a time, which keeps a tile's matrix under 20 MB.
-REPLICATES_AT_ONCE = 500
+DRAWS_AT_ONCE = 2_000_000
 INTERVAL = {"diff_low": 0.025, "diff_median": 0.5, "diff_high": 0.975}
 
 Draw = Callable[[pd.DataFrame, np.ndarray, np.random.Generator], pd.DataFrame]
@@ -31,28 +32,38 @@ Draw = Callable[[pd.DataFrame, np.ndarray, np.random.Generator], pd.DataFrame]
 def poisson_bootstrap(
     users: DataFrame, by: Sequence[str], replicates: int = REPLICATES, seed: int = 0
 ) -> DataFrame:
-    """Per group and replicate, likes and views summed with a Poisson(1) weight on every user."""
-    drawn = columns(replicate=INT, likes=LONG, views=LONG)
-    totals = _per_tile(users, by, _weighted_sums, drawn, replicates, seed).groupBy(*by, "replicate")
+    """Per group and replicate, likes and views summed with a Poisson(1) weight on every user.
+
+    One more replicate, `OBSERVED`, weighs everyone by 1, which saves a second pass over the users.
+    """
+    drawn, numbers = columns(replicate=INT, likes=LONG, views=LONG), range(OBSERVED, replicates)
+    totals = _per_tile(users, by, _weighted_sums, drawn, numbers, seed).groupBy(*by, "replicate")
     weighted = totals.agg(*(F.sum(name).alias(f"weighted_{name}") for name in ("likes", "views")))
     return weighted.withColumn("global_ctr", F.try_divide("weighted_likes", "weighted_views"))
 
 
-def arm_difference(rates: DataFrame, by: Sequence[str], rate: str) -> DataFrame:
-    """`diff`: the control arm's rate minus the test arm's, wherever both have one."""
-    diff = F.max(in_arm(CONTROL, rate)) - F.max(in_arm(TEST, rate))
-    return rates.groupBy(*by).agg(diff.alias("diff")).dropna(subset="diff")
+def is_drawn() -> Column:
+    return F.col("replicate") != OBSERVED
+
+
+def differences(bootstrap: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`diff`: control's rate minus test's, for each replicate in which both arms have views."""
+    diff = F.max(in_arm(CONTROL, "global_ctr")) - F.max(in_arm(TEST, "global_ctr"))
+    return bootstrap.groupBy(*by, "replicate").agg(diff.alias("diff")).dropna(subset="diff")
 
 
-def interval(differences: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The median and the central 95% of each group's replicates, and the `verdict` they allow."""
-    bounds = (F.percentile("diff", share).alias(name) for name, share in INTERVAL.items())
+def interval(replicates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The observed one of the `differences`, the median and central 95% of the drawn ones, and the
+    `verdict` that they allow."""
+    diff = F.col("diff")
+    observed = F.max(F.when(~is_drawn(), diff)).alias("observed_diff")
+    bounds = (F.percentile(F.when(is_drawn(), diff), p).alias(name) for name, p in INTERVAL.items())
     verdict = (
         F.when(F.col("diff_low") > 0, "control_higher")
         .when(F.col("diff_high") < 0, "test_higher")
         .otherwise("undecided")
     )
-    return differences.groupBy(*by).agg(*bounds).withColumn("verdict", verdict)
+    return replicates.groupBy(*by).agg(observed, *bounds).withColumn("verdict", verdict)
 
 
 def random_split_tests(users: DataFrame, splits: int = REPLICATES, seed: int = 0) -> DataFrame:
@@ -60,12 +71,12 @@ def random_split_tests(users: DataFrame, splits: int = REPLICATES, seed: int = 0
     drawn = columns(
         replicate=INT, arm=TEXT, n=LONG, total=DOUBLE, squares=DOUBLE, low=DOUBLE, high=DOUBLE
     )
-    parts = _per_tile(users.where(F.col("views") > 0), [], _split_sums, drawn, splits, seed)
+    parts = _per_tile(users.where(F.col("views") > 0), [], _split_sums, drawn, range(splits), seed)
     return welch(pooled_moments(parts, ["replicate"]))
 
 
 def _per_tile(
-    users: DataFrame, by: Sequence[str], draw: Draw, drawn: StructType, replicates: int, seed: int
+    users: DataFrame, by: Sequence[str], draw: Draw, drawn: StructType, numbers: range, seed: int
 ) -> DataFrame:
     """The rows that `draw` makes of each tile's cells, which have the columns `drawn`."""
     tile = {f"{name}_tile": F.floor(F.col(name) / TILE_WIDTH) for name in ("likes", "views")}
@@ -75,8 +86,8 @@ def _per_tile(
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["views", "likes"], ignore_index=True)
         rng = np.random.default_rng([seed, cells.seed[0]])
-        batches = np.array_split(np.arange(replicates), -(-replicates // REPLICATES_AT_ONCE))
-        rows = pd.concat(draw(cells, numbers, rng) for numbers in batches)
+        batches = np.array_split(numbers, ceil(len(numbers) * len(cells) / DRAWS_AT_ONCE))
+        rows = pd.concat(draw(cells, batch, rng) for batch in batches)
         return rows.assign(**{name: cells[name][0] for name in by})
 
     schema = StructType([*(users.schema[name] for name in by), *drawn])
@@ -87,6 +98,7 @@ def _weighted_sums(
     cells: pd.DataFrame, numbers: np.ndarray, rng: np.random.Generator
 ) -> pd.DataFrame:
     weights = rng.poisson(cells.users, (len(numbers), len(cells)))
+    weights[numbers == OBSERVED] = cells.users
     totals = {name: weights @ cells[name].to_numpy() for name in ("likes", "views")}
     return pd.DataFrame({"replicate": numbers, **totals})
 

@@ -14,8 +14,8 @@ from feedgauge.functions.periods import dated
 from feedgauge.functions.rows import grid
 from feedgauge.operators import experiments, resampling, significance
 from feedgauge.operators.experiments import HISTOGRAM_BINS, as_samples
-from feedgauge.operators.resampling import REPLICATES
-from feedgauge.operators.significance import ARMS, CONTROL, MEANS, SIZES, TEST, WELCH, in_arm
+from feedgauge.operators.resampling import REPLICATES, is_drawn
+from feedgauge.operators.significance import ARMS, MEANS, SIZES, WELCH, in_arm
 from feedgauge.operators.slicing import SLICE, slice_users
 from feedgauge.plans.defaults import CONTROL_GROUP, TEST_END, TEST_GROUP, TEST_START
 from feedgauge.sources.logs import read_feed
@@ -55,10 +55,11 @@ def ab_test_analysis(
     )
     rates = experiments.with_rates(users, GROUP, len(ARMS))
     samples = _samples(rates, *USER_RATES).union(_samples(buckets, "bucket_ctr"))
-    differences = resampling.arm_difference(bootstrap, ["replicate"], "global_ctr")
-    interval = resampling.interval(differences, [])
+    interval = resampling.interval(resampling.differences(bootstrap))
+    drawn = bootstrap.where(is_drawn())
+    differences = resampling.differences(drawn)
 
-    charted = samples.union(_samples(bootstrap, "global_ctr")).unionByName(
+    charted = samples.union(_samples(drawn, "global_ctr")).unionByName(
         as_samples(differences, [], "measure", ["diff"]), allowMissingColumns=True
     )
     written = Output(spark, output).write_all(
@@ -132,7 +133,8 @@ def poisson_bootstrap_ctr(
     """Bootstrap replicates of each group's overall rate, from a Poisson(1) weight per user."""
     rows = _arm_rows(spark, source, first_day, last_day, control_group, test_group)
     users = experiments.user_counts(rows, GROUP)
-    return resampling.poisson_bootstrap(users, GROUP, replicates, seed).drop("arm")
+    bootstrap = resampling.poisson_bootstrap(users, GROUP, replicates, seed)
+    return bootstrap.where(is_drawn()).drop("arm")
 
 
 def experiment_slice_tests(
@@ -193,10 +195,9 @@ def _tests(samples: DataFrame) -> DataFrame:
 
 def _bootstrap_row(balance: DataFrame, interval: DataFrame) -> DataFrame:
     users = (F.coalesce(F.max(in_arm(arm, "users")), F.lit(0)).alias(f"n_{arm}") for arm in ARMS)
-    observed = F.max(in_arm(CONTROL, "group_ctr")) - F.max(in_arm(TEST, "group_ctr"))
     return balance.unionByName(interval, allowMissingColumns=True).agg(
         F.lit("bootstrap").alias("method"),
         *users,
-        observed.alias("statistic"),
+        F.max("observed_diff").alias("statistic"),
         *(F.max(bound).alias(bound) for bound in ("diff_low", "diff_high")),
     )

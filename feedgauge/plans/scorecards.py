@@ -6,10 +6,10 @@ Experiments can overlap and share groups, so a row counts for every experiment a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_flags, ctr, pooled_ctr
+from feedgauge.functions.metrics import action_flags, ctr
 from feedgauge.operators import experiments, resampling
 from feedgauge.operators.experiments import EXPERIMENT_ARM, ExperimentList
-from feedgauge.operators.resampling import INTERVAL, REPLICATES
+from feedgauge.operators.resampling import REPLICATES
 from feedgauge.operators.significance import (
     ALPHA,
     MEANS,
@@ -118,10 +118,5 @@ def _bucket_tests(listed: ExperimentList, counts: DataFrame) -> DataFrame:
 
 
 def _bootstrap(users: DataFrame, replicates: int, seed: int) -> DataFrame:
-    overall = users.groupBy(*EXPERIMENT_ARM).agg(pooled_ctr().alias("global_ctr"))
-    observed = resampling.arm_difference(overall, EXPERIMENT, "global_ctr")
     drawn = resampling.poisson_bootstrap(users, EXPERIMENT_ARM, replicates, seed)
-    differences = resampling.arm_difference(drawn, [*EXPERIMENT, "replicate"], "global_ctr")
-    return observed.join(resampling.interval(differences, EXPERIMENT), EXPERIMENT).select(
-        *EXPERIMENT, F.col("diff").alias("observed_diff"), *INTERVAL, "verdict"
-    )
+    return resampling.interval(resampling.differences(drawn, EXPERIMENT), EXPERIMENT)
