@@ -16,7 +16,7 @@ def smape(prediction: str = "prediction") -> Column:
 
 
 def scores() -> list[Column]:
-    """Six measures. `rmsse` scales each squared error by the `error_scale` of its training hours."""
+    """Six measures. `rmsse` scales squared errors by the `error_scale` of the training hours."""
     error = F.abs(F.col("hau") - F.col("prediction")).cast("double")
     return [
         F.avg(error).alias("mae"),

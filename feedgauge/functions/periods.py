@@ -104,7 +104,7 @@ def dated(first_day: date | None = None, last_day: date | None = None) -> Column
 
 
 def dated_on(days: Iterable[date]) -> Column:
-    """Rows of the given days, written as ranges so that the filter reaches the scan."""
+    """Rows of the given days. Spark checks a range on the timestamp, without deriving a date."""
     days = sorted(set(days))
     spans: list[list[date]] = []
     for day in days:

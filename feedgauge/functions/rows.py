@@ -21,13 +21,6 @@ def each_record(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def each_between(values: Column | str, start: str, stop: str) -> Column:
-    """One row per element of an array from `start` up to, but without, `stop`; null is open."""
-    return F.explode(
-        F.filter(values, lambda x: (x >= F.col(start)) & F.coalesce(x < F.col(stop), F.lit(True)))
-    )
-
-
 def grid(spark: SparkSession, **options: Iterable[Any]) -> DataFrame:
     """A table of settings: one row for every combination of the options."""
     settings = spark.range(1, numPartitions=1).drop("id")

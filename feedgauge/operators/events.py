@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import action_counts
-
-EVENT_COUNTS = ("feed_rows", "views", "likes", "sent_messages")
+from feedgauge.sources.schemas import FEED, MESSAGES
 
 
 def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -15,8 +14,12 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def log_name() -> Column:
+    return F.when(F.col("in_feed"), FEED).otherwise(MESSAGES).alias("log_name")
+
+
 def event_counts() -> list[Column]:
-    """The aggregates named in `EVENT_COUNTS`, over `app_events`."""
+    """The aggregates `feed_rows`, `views`, `likes` and `sent_messages` over `app_events`."""
     return [
         F.count_if("in_feed").alias("feed_rows"),
         *action_counts(),

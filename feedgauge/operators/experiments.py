@@ -6,7 +6,6 @@ decides whether their totals may be broadcast.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from feedgauge.functions.metrics import (
     user_bucket,
 )
 from feedgauge.functions.periods import dated
-from feedgauge.functions.rows import each_between, each_record
+from feedgauge.functions.rows import each_record
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.significance import (
     ARMS,
@@ -177,8 +176,11 @@ def daily_trend(rows: DataFrame) -> DataFrame:
         .groupBy(*EXPERIMENT_ARM, "event_date", "next_date")
         .agg(*partial_sums())
     )
+
+    def holds_on(day: Column) -> Column:
+        return (day >= F.col("event_date")) & F.coalesce(day < F.col("next_date"), F.lit(True))
+
     days = F.collect_set("event_date").over(Window.partitionBy("experiment_id"))
-    holds_on = each_between("days", "event_date", "next_date")
-    parts = spans.withColumn("days", days).withColumn("day", holds_on)
+    parts = spans.withColumn("days", days).withColumn("day", F.explode(F.filter("days", holds_on)))
     tests = welch(pooled_moments(parts, ["experiment_id", "day"]))
     return tests.withColumnRenamed("day", "event_date")

@@ -151,7 +151,7 @@ def smooth(
 
 
 def daily_peaks(predicted: DataFrame) -> DataFrame:
-    """Per fold and predicted day, the busiest hour against its bound, and all hours above theirs."""
+    """Per fold and predicted day, the busiest hour against its bound, and hours above theirs."""
     hour = F.hour("hour_time")
     details = F.struct(hour.alias("peak_hour"), F.col("hau").alias("peak_hau"), *BOUNDED[1:])
     days = predicted.groupBy(

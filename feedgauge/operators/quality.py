@@ -1,6 +1,6 @@
 """How far the logs can be trusted: dirt, delays and silences."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import is_like, is_view, sums
@@ -13,9 +13,8 @@ from feedgauge.functions.periods import (
     seconds_between,
 )
 from feedgauge.functions.rows import each_record
-from feedgauge.operators.events import event_counts
+from feedgauge.operators.events import event_counts, log_name
 from feedgauge.operators.runs import number_runs
-from feedgauge.sources.schemas import FEED, MESSAGES
 
 # A day is loaded at 23:00 of the following day, this many hours after its own midnight.
 NIGHTLY_LOAD_HOURS = 47
@@ -24,10 +23,6 @@ DELAY_PERCENTILES = (50, 95, 99)
 DELAY_ACCURACY = 5_000
 
 
-def _log_name() -> Column:
-    return F.when(F.col("in_feed"), FEED).otherwise(MESSAGES).alias("log_name")
-
-
 def audit(events: DataFrame) -> DataFrame:
     """Counts of repeated, incomplete, late and early rows of `app_events`, per log and day."""
     content = [name for name in events.columns if name != "arrived_at"]
@@ -43,7 +38,7 @@ def audit(events: DataFrame) -> DataFrame:
         "unknown_action": in_feed & ~(is_view() | is_like()),
         "missing_profile": in_feed & (F.isnull("age") | F.isnull("gender") | F.isnull("os")),
     }
-    return distinct_rows.groupBy(_log_name(), "event_date").agg(
+    return distinct_rows.groupBy(log_name(), "event_date").agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
         *(F.sum(F.col("copies") * flaw.cast("long")).alias(name) for name, flaw in flaws.items()),
@@ -57,7 +52,7 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     shares = [percent / 100 for percent in DELAY_PERCENTILES]
     days = (
         events.withColumns({"is_late": missed_bucket(), "delay": delay})
-        .groupBy(_log_name(), "event_date")
+        .groupBy(log_name(), "event_date")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if("is_late").alias("missed_bucket_rows"),

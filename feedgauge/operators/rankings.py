@@ -1,14 +1,13 @@
 """Top lists of posts, senders and receivers. Ties go to the smaller id, so lists are stable."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import action_flags, sums
 from feedgauge.functions.periods import week_of
-from feedgauge.functions.rows import each_between, each_record
+from feedgauge.functions.rows import each_record
 from feedgauge.operators.joins import lookup_join
 from feedgauge.sources.workspace import materialize
 
@@ -30,7 +29,7 @@ def top(rows: DataFrame, by: Sequence[str], order: Sequence[Column], length: int
 def top_messengers(messages: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Per week, the lists of `senders` and `receivers` by messages that have a receiver."""
     ends = messages.select(
-        week_of("event_date").alias("week_start"),
+        _week(),
         "receiver_id",
         each_record(
             [
@@ -47,30 +46,31 @@ def top_messengers(messages: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     return top(counts, ["week_start", "list_name"], [F.desc("messages"), F.asc("user_id")], length)
 
 
-def sender_weights(messages: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """Per sender and given week, the `weight`: all they had sent by the end of that week."""
-    mondays = F.lit(sorted(weeks)).cast("array<date>")
-    week = F.greatest(week_of("event_date"), F.array_min(mondays)).alias("week")
-    in_order = Window.partitionBy("user_id").orderBy("week")
-    running = {"weight": F.sum("count").over(in_order), "next_week": F.lead("week").over(in_order)}
-    steps = messages.groupBy("user_id", week).count().withColumns(running)
-    holds_in = each_between(mondays, "week", "next_week").alias("week_start")
-    return steps.select("user_id", holds_in, "weight")
-
-
 def post_actions(feed: DataFrame) -> DataFrame:
     """The feed rows that name a post, each with its week and its 0 or 1 `views` and `likes`."""
-    week = week_of("event_date").alias("week_start")
-    return feed.dropna(subset="post_id").select("user_id", week, "post_id", *action_flags())
+    return feed.dropna(subset="post_id").select("user_id", _week(), "post_id", *action_flags())
+
+
+def weekly_weights(actions: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per user and week of `post_actions`, the `weight`: the messages they had sent by its end."""
+    rows = actions.select(*USER_WEEK, F.lit(True).alias("in_feed")).union(
+        messages.select("user_id", _week(), F.lit(False))
+    )
+    weeks = rows.groupBy(*USER_WEEK).agg(
+        F.bool_or("in_feed").alias("has_actions"), F.count_if(~F.col("in_feed")).alias("sent")
+    )
+    so_far = F.sum("sent").over(Window.partitionBy("user_id").orderBy("week_start"))
+    weights = weeks.withColumn("weight", so_far).where("has_actions and weight > 0")
+    return weights.select(*USER_WEEK, "weight")
 
 
 def weighted(actions: DataFrame, weights: DataFrame) -> DataFrame:
     """`post_actions`, each counted as often as its user's `weight` says, or dropped without one.
 
-    Weighting by message counts gives what joining every action to every message of its user
-    would, without ever forming those pairs.
+    Weights are per user, or per user and week. Weighting by message counts gives what joining every
+    action to every message of its user would, without ever forming those pairs.
     """
-    joined = lookup_join(actions, materialize(weights), USER_WEEK)
+    joined = lookup_join(actions, materialize(weights), weights.drop("weight").columns)
     return joined.withColumns({name: F.col(name) * F.col("weight") for name in ("likes", "views")})
 
 
@@ -78,3 +78,7 @@ def top_posts(actions: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Per week of `post_actions`, the posts with most likes, then most views."""
     posts = actions.groupBy("week_start", "post_id").agg(*sums("likes", "views"))
     return top(posts, ["week_start"], [F.desc("likes"), F.desc("views"), F.asc("post_id")], length)
+
+
+def _week() -> Column:
+    return week_of("event_date").alias("week_start")

@@ -52,7 +52,7 @@ def hourly_heatmap(
 def hau_posts_correlation(
     spark: SparkSession, source: str, first_day: date = HISTORY_START, last_day: date = HISTORY_END
 ) -> DataFrame:
-    """How closely posts follow active users over the hours with rows: are they worth regressing on?"""
+    """How closely posts follow users over the hours with rows: are they worth regressing on?"""
     feed = feed_within(spark, source, Timeline(first_day, last_day))
     return series.correlation(series.hourly_counts(feed))
 

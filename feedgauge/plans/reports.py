@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import dated, monday_of, week_of
+from feedgauge.functions.periods import dated, monday_of
 from feedgauge.operators import audience, rankings, retention
 from feedgauge.operators.rankings import LIST_LENGTH
 from feedgauge.plans.audience import known_activity
@@ -34,13 +34,13 @@ def daily_report_run(
     after them. With a `user_table`, only this week of the feed log is read.
     """
     feed, messages = read_logs(spark, source)
-    monday = monday_of(today)
-    weights = rankings.sender_weights(messages.where(dated(last_day=today)), [monday])
+    messages = messages.where(dated(last_day=today))
+    weights = messages.groupBy("user_id").agg(F.count("*").alias("weight"))
     (flow, cohorts), posts, people = side_by_side(
         spark,
         partial(_flow_and_cohorts, known_activity(spark, source, today, user_table), today),
         partial(_posts_this_week, feed, weights, today, LIST_LENGTH),
-        partial(materialize, rankings.top_messengers(messages.where(dated(monday, today)))),
+        partial(materialize, rankings.top_messengers(messages.where(dated(monday_of(today))))),
     )
     lists = {"top_posts": posts} | {
         f"top_{name}": people.where(F.col("list_name") == name).drop("week_start", "list_name")
@@ -80,10 +80,9 @@ def weekly_top_posts(
     shows what the most talkative users like.
     """
     feed, messages = read_logs(spark, source)
-    weeks = [monday for (monday,) in feed.select(week_of("event_date")).distinct().collect()]
-    weights = rankings.sender_weights(messages, weeks)
-    actions = rankings.weighted(rankings.post_actions(feed), weights)
-    posts = materialize(rankings.top_posts(actions, length))
+    actions = rankings.post_actions(feed)
+    weighted = rankings.weighted(actions, rankings.weekly_weights(actions, messages))
+    posts = materialize(rankings.top_posts(weighted, length))
     Output(spark, output).write_ranked("top_posts", posts, ["week_start"])
     return posts
 
@@ -101,8 +100,7 @@ def top_posts_messaging_users(
     """
     feed, messages = read_logs(spark, source)
     senders = messages.where(dated(last_day=today)).select("user_id").distinct()
-    weights = senders.withColumns({"week_start": F.lit(monday_of(today)), "weight": F.lit(1)})
-    posts = _posts_this_week(feed, weights, today, length)
+    posts = _posts_this_week(feed, senders.withColumn("weight", F.lit(1)), today, length)
     Output(spark, output).write_ranked("top_posts", posts)
     return posts
 

@@ -1,6 +1,7 @@
 """The reporting table: daily feed and message totals by gender, operating system and age."""
 
 import json
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,15 +80,17 @@ def daily_slices_late_merge(
     source: str,
     arrived_from: datetime = ARRIVED_FROM,
     target: str | None = None,
+    first_day: date | None = None,
 ) -> DataFrame:
     """Merge rows that arrived from a moment on into the reporting table, and show what changed.
 
     Days that the table lacks are first filled from the earlier arrivals. Distinct counts can't be
-    patched, so each day with a new row is computed again; other days are left alone. Returns the
-    table with a `merge_result` of inserted, updated or unchanged.
+    patched, so each day with a new row is computed again; other days are left alone, and those
+    before `first_day` aren't even looked at. Returns the table with a `merge_result` of inserted,
+    updated or unchanged.
     """
     table = Table(spark, target, REPORTING_TABLE)
-    logs = read_logs(spark, source)
+    logs = [log.where(dated(first_day)) for log in read_logs(spark, source)]
     is_new = F.col("arrived_at") >= moment(arrived_from)
     is_stored = dated_on(map(date.fromisoformat, table.partitions()))
     table.replace(_slices_where(logs, ~is_new & ~is_stored))
@@ -148,5 +151,5 @@ def slice_message_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return daily.reconcile_messages(*read_logs(spark, source))
 
 
-def _slices_where(logs: tuple[DataFrame, DataFrame], condition: Column) -> DataFrame:
+def _slices_where(logs: Iterable[DataFrame], condition: Column) -> DataFrame:
     return daily.daily_slices(*(log.where(condition) for log in logs))

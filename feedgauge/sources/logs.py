@@ -5,7 +5,8 @@ A source is a folder that holds `<table>.parquet` (a file or a folder of files)
 
 Both logs come with an `event_date` column, and all jobs filter on it. For a log stored in
 `event_date=` folders it is the partition column, so other days are never opened. Otherwise it is
-derived from `time`, and Spark turns the filter into a range on `time` for the scan.
+derived from `time`, and every job reads the columns it needs in full: Spark can't skip Parquet
+row groups by a zone-less timestamp. `log_filing_stream` puts a large log into such folders.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -12,16 +12,16 @@ from feedgauge.sources.workspace import fresh_folder, side_by_side
 MARKER = "_output"
 
 
-class Output:
+class Output(Folder):
     """A job's own folder: the one it was given, or else a fresh one in the shared folder."""
 
     def __init__(self, spark: SparkSession, location: str | None):
+        super().__init__(spark, location or fresh_folder(spark))
         self.spark = spark
-        self.folder = Folder(spark, location or fresh_folder(spark))
-        self.folder.claim(MARKER, "feedgauge")
+        self.claim(MARKER, "feedgauge")
 
     def path(self, name: str) -> str:
-        return f"{self.folder.location}/{name}"
+        return f"{self.location}/{name}"
 
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, self.path(name), layout)

@@ -1,6 +1,7 @@
 """Result tables: partitioned Parquet folders that can be written again without doubling rows."""
 
 import json
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +16,7 @@ from feedgauge.sources.schemas import require_columns
 from feedgauge.sources.workspace import fresh_folder, materialize
 
 SCHEMA_FILE = "_schema.json"
+ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored; repeating the call doubles them."""
-        self._writer(rows).mode("append").parquet(self.location)
+        # Appends share one scratch folder by default, so the finished tasks of a killed job would
+        # be committed along with the next job's.
+        writer = self._writer(rows).option(ATTEMPT_SETTING, 1 + secrets.randbits(30))
+        writer.mode("append").parquet(self.location)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored yet. A key must always fall in the same partition."""

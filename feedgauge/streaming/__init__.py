@@ -11,7 +11,11 @@ from feedgauge.streaming.live import (
     experiment_monitor_stream,
     weekly_audience_stream,
 )
-from feedgauge.streaming.loading import daily_slices_stream, message_export_stream
+from feedgauge.streaming.loading import (
+    daily_slices_stream,
+    log_filing_stream,
+    message_export_stream,
+)
 from feedgauge.streaming.monitoring import anomaly_alert_stream, bucket_metrics_stream
 
 __all__ = [
@@ -20,6 +24,7 @@ __all__ = [
     "bucket_metrics_stream",
     "daily_slices_stream",
     "experiment_monitor_stream",
+    "log_filing_stream",
     "message_export_stream",
     "weekly_audience_stream",
 ]

@@ -142,7 +142,9 @@ def _statuses(weeks: DataFrame) -> DataFrame:
         "retained": current + previous - either,
         "gone": either - current,
     }
-    counts = each_record({"status": s, "count_users": signed(F.lit(s), n)} for s, n in users.items())
+    counts = each_record(
+        {"status": status, "count_users": signed(F.lit(status), n)} for status, n in users.items()
+    )
     # Nobody is gone yet from a week that the log hasn't reached.
     reached = F.col("this_week") <= weeks.where(current > 0).agg(F.max("this_week")).scalar()
     return weeks.where(reached).select("this_week", counts).where(F.col("count_users") != 0)

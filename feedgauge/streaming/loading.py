@@ -1,17 +1,41 @@
-"""Loading as rows come: the reporting table, and the message export."""
+"""Loading as rows come: the logs by date, the reporting table, and the message export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import dated_on, monday_of, week_of
 from feedgauge.operators import daily
-from feedgauge.operators.events import app_events
+from feedgauge.operators.events import app_events, log_name
 from feedgauge.plans.ingest import ExportTables
 from feedgauge.plans.slices import REPORTING_TABLE
-from feedgauge.sources.logs import stream_logs, stream_table
+from feedgauge.sources.logs import read_logs, stream_logs, stream_table
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.schemas import EXPORT_LINES, MESSAGES
-from feedgauge.streaming.runner import run_stream
+from feedgauge.sources.schemas import EXPORT_LINES, FEED, MESSAGES
+from feedgauge.streaming.runner import CHECKPOINT, run_stream, run_writers
+
+
+def log_filing_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Copy both logs into a folder per day, each row exactly once; return the rows per log and day.
+
+    Given `output` as their source, other jobs open only the days they need, where they would have
+    to scan a log that is stored in order of arrival from end to end.
+    """
+    folder = Output(spark, output)
+    writers = {
+        f"{CHECKPOINT}/{name}": log.writeStream.format("parquet")
+        .partitionBy("event_date")
+        .option("path", folder.path(f"{name}.parquet"))
+        for name, log in zip((FEED, MESSAGES), stream_logs(spark, source, files_per_batch))
+    }
+    run_writers(writers, folder, every)
+    filed = app_events(*read_logs(spark, folder.location))
+    return filed.groupBy(log_name(), "event_date").agg(F.count("*").alias("row_count"))
 
 
 def daily_slices_stream(
@@ -32,18 +56,19 @@ def daily_slices_stream(
     location = folder.path("user_counts")
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
-        days = table.partitions_of(events)
-        if not days:
-            return
-        counts = daily.partial_counts(events).withColumns(
-            {"week": week_of("event_date"), "batch": F.lit(batch_id)}
+        folders = {"week": week_of("event_date"), "batch": F.lit(batch_id)}
+        counts = daily.partial_counts(events).withColumns(folders)
+        touched = Observation()
+        (
+            counts.sortWithinPartitions(*folders, "event_date")
+            .observe(touched, F.collect_set("event_date").alias("days"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(location, mode="overwrite", partitionBy=list(folders))
         )
-        writer = counts.sortWithinPartitions("week", "event_date").write.partitionBy("week", "batch")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(location)
-
-        weeks = {f"{location}/week={monday_of(day)}" for day in days}
-        stored = spark.read.schema(counts.schema).option("basePath", location).parquet(*weeks)
-        table.sync(daily.slices_of_parts(stored.where(dated_on(days))), days)
+        if days := touched.get["days"]:
+            weeks = {f"{location}/week={monday_of(day)}" for day in days}
+            stored = spark.read.schema(counts.schema).option("basePath", location).parquet(*weeks)
+            table.sync(daily.slices_of_parts(stored.where(dated_on(days))), days)
 
     run_stream(app_events(*stream_logs(spark, source, files_per_batch)), take_batch, folder, every)
     return table.read()
@@ -56,7 +81,7 @@ def message_export_stream(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Validate exported message lines as they come, load each sound one once, quarantine the rest."""
+    """Validate exported message lines as they come; load each sound one once, quarantine others."""
     folder = Output(spark, output)
     tables = ExportTables(folder, MESSAGES)
     lines = stream_table(spark, source, EXPORT_LINES, files_per_batch)

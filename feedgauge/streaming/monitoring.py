@@ -110,18 +110,18 @@ def anomaly_alert_stream(
     A bucket is measured by the rows that arrived within it, which later rows can't change. Its
     baseline comes from the stored history, late rows included. A running stream closes a bucket
     once both logs have delivered later arrivals. One that works off a backlog waits until it has
-    read all of it, so the order of the files doesn't matter, and closes what had ended by its start.
+    read all of it, so file order doesn't matter, and then closes what had ended when it started.
     """
     folder = Output(spark, output)
     history, outbox = BucketHistory(folder), Outbox(folder)
 
     def check_closed(clock: datetime) -> None:
-        note = folder.folder.read_note(CHECKED_NOTE)
+        note = folder.read_note(CHECKED_NOTE)
         checked = datetime.fromisoformat(note) if note else None
         closed = last_closed_bucket(clock - GRACE)
         if not checked or checked < closed:
             outbox.queue(ALERT_TOPIC, _alerts(history, checked, closed, threshold), alert_text())
-            folder.folder.write_note(CHECKED_NOTE, closed.isoformat())
+            folder.write_note(CHECKED_NOTE, closed.isoformat())
 
     def take_batch(updates: DataFrame, batch_id: int) -> None:
         history.upsert(updates, batch_id)

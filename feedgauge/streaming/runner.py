@@ -1,13 +1,15 @@
 """Running a stream with its checkpoint in the job's output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from feedgauge.sources.outputs import Output
 
+CHECKPOINT = "_checkpoint"
 # Exact user counts keep a state row per user, which belongs on disk rather than on the heap.
-# These apply unless the session has chosen otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,25 +21,32 @@ STATE_SETTINGS = {
 Sink = Callable[[DataFrame, int], None]
 
 
-def run_stream(rows: DataFrame, sink: Sink, output: Output, every: str | None = None) -> None:
+def run_stream(rows: DataFrame, sink: Sink, output: Output, every: str | None) -> None:
     """Hand each micro-batch's new or changed rows to `sink`, until the stream ends or fails."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(sink)
+    run_writers({CHECKPOINT: writer}, output, every)
+
+
+def run_writers(writers: Mapping[str, DataStreamWriter], output: Output, every: str | None) -> None:
+    """Run streams, named by their checkpoint folders, until all have ended or one fails."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", output.path("_checkpoint"))
-        .trigger(**trigger)
-    )
-    conf = rows.sparkSession.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
-        query = writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with ExitStack() as running:
+        queries = []
+        with _unless_set(output.spark, STATE_SETTINGS):
+            for checkpoint, writer in writers.items():
+                writer = writer.trigger(**trigger)
+                queries.append(writer.start(checkpointLocation=output.path(checkpoint)))
+                running.callback(queries[-1].stop)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session some settings. A stream keeps those that it was started with."""
+    with ExitStack() as lent:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                lent.callback(spark.conf.unset, key)
+        yield

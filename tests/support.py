@@ -164,6 +164,7 @@ def unruly_tables(seed=5):
         receiver = pick([None, sender, 9_000, user(time), user(time)])
         messages += [message(sender, receiver, time, arrived)] * pick([1, 1, 1, 3])
 
+    # The export lines are made up for the tests, and most are corrupted on purpose.
     feed_fields = ["1", "2", "view", "2025-04-09 10:00:00", "30", "1", "iOS", "2"]
     message_fields = ["1", "2", "2025-04-10 23:59:59"]
     oddities = ["\\N", "", " 1", "+1", "-0", "007", "1.0", "1e3", "٣", "1\n", "a\tb", "2147483648"]
@@ -173,7 +174,8 @@ def unruly_tables(seed=5):
     for log_name, fields in (("feed_actions", feed_fields), ("message_actions", message_fields)):
         payloads = [None, "", "\t".join(fields), "\t".join(fields), "\t".join(fields[1:])]
         for position in range(len(fields)):
-            payloads += ["\t".join([*fields[:position], o, *fields[position + 1 :]]) for o in oddities]
+            before, after = fields[:position], fields[position + 1 :]
+            payloads += ["\t".join([*before, oddity, *after]) for oddity in oddities]
         for payload in payloads:
             lines += [line(len(lines), payload, log_name)] * pick([1, 2])
 

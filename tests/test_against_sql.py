@@ -14,7 +14,7 @@ from feedgauge.plans import (
     scorecards_sql,
     slices_sql,
 )
-from feedgauge.streaming import live_sql, monitoring_sql
+from feedgauge.streaming import live_sql, loading_sql, monitoring_sql
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
@@ -65,6 +65,7 @@ STATED_IN_SQL = {
     streaming.anomaly_alert_stream: monitoring_sql.ON_TIME_ALERTS,
     streaming.weekly_audience_stream: audience_sql.WEEKLY_STATUS_COUNTS,
     streaming.experiment_monitor_stream: live_sql.ARM_TOTALS,
+    streaming.log_filing_stream: loading_sql.ROWS_PER_DAY,
     streaming.daily_slices_stream: slices_sql.DAILY_SLICES,
     streaming.message_export_stream: ingest_sql.PARSED_MESSAGE_EXPORT,
 }

@@ -31,7 +31,8 @@ def test_rollup_estimates_every_period_and_slice(spark, source):
     exact = f"""
         SELECT grain, date_trunc(grain, time)::DATE AS period_start, dimension, dimension_value,
             count(DISTINCT user_id) AS active_users
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM ({SLICED_FEED})) GROUP BY ALL"""
+        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM ({SLICED_FEED}))
+        GROUP BY ALL"""
     estimated = plans.active_users_rollup_approx(spark, source)
     assert_close_users(estimated, sql(source, exact), *PERIOD_SLICE)
 
@@ -75,8 +76,8 @@ def test_live_hourly_users_cover_both_services_and_the_app(spark, source):
     exact = f"""
         SELECT date_trunc('hour', time) AS hour_time, service, count(*) AS row_count,
             count(DISTINCT user_id) AS active_users
-        FROM (SELECT *, unnest(['app', if(log_name = 'feed_actions', 'feed', 'messenger')]) AS service
-            FROM ({BOTH_LOGS}))
+        FROM (SELECT *, unnest(['app', if(log_name = 'feed_actions', 'feed', 'messenger')])
+            AS service FROM ({BOTH_LOGS}))
         GROUP BY ALL"""
     estimated = streaming.active_users_stream_approx(spark, source)
     assert_close_users(estimated, sql(source, exact), "hour_time", "service")
@@ -86,8 +87,9 @@ def test_delay_percentiles_are_real_delays_of_about_the_right_rank(spark, source
     days = defaultdict(list)
     for row in records(sql(source, BOTH_LOGS)):
         time = row["time"]
-        left = 900 - time.minute % 15 * 60 - time.second
-        days[row["log_name"], time.date()].append(((row["arrived_at"] - time).total_seconds(), left))
+        delay = (row["arrived_at"] - time).total_seconds()
+        left_of_bucket = 900 - time.minute % 15 * 60 - time.second
+        days[row["log_name"], time.date()].append((delay, left_of_bucket))
     found = keyed(plans.arrival_delay_quantiles(spark, source), "log_name", "event_date")
     assert found.keys() == days.keys()
     for key, row in found.items():

@@ -10,9 +10,9 @@ from feedgauge import plans, streaming
 from feedgauge.functions.periods import dated_on
 from feedgauge.operators import joins
 from feedgauge.plans import alerts_sql, reports_sql, scorecards_sql
-from feedgauge.sources.logs import read_feed
+from feedgauge.sources.logs import read_logs
 from feedgauge.streaming import live_sql
-from tests.support import assert_matches_sql, assert_same
+from tests.support import assert_matches_sql, assert_same, unruly_tables
 
 SINGLE_PASS = [
     plans.user_daily_metrics,
@@ -58,11 +58,14 @@ def test_dates_groups_and_columns_reach_the_scan(spark, sample, capsys):
     assert "struct<user_id:bigint,action:string,time:timestamp_ntz,exp_group:int>" in plan
 
 
-def test_a_log_stored_by_date_is_pruned_by_folder(spark, unruly, tmp_path):
-    read_feed(spark, unruly).write.partitionBy("event_date").parquet(f"{tmp_path}/feed_actions.parquet")
-    buckets = plans.hash_bucket_ctr(spark, str(tmp_path))
-    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2025-01-31", executed_plan(buckets))
-    assert_same(buckets, plans.hash_bucket_ctr(spark, unruly))
+def test_filed_logs_hold_every_row_once_and_are_pruned_by_folder(spark, logs, out):
+    streaming.log_filing_stream(spark, logs(**unruly_tables(seed=1)), out)
+    source = logs(**unruly_tables(seed=2))
+    streaming.log_filing_stream(spark, source, out)
+    for filed, original in zip(read_logs(spark, out), read_logs(spark, source)):
+        assert_same(filed, original)
+    plan = executed_plan(plans.hash_bucket_ctr(spark, out))
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2025-01-31", plan)
 
 
 @pytest.mark.parametrize("every", [1, 2, 1_000])

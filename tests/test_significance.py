@@ -65,4 +65,5 @@ def test_student_tail_keeps_its_digits_from_the_centre_to_the_far_end(spark):
         .withColumn("p_value", student_p(F.col("t"), F.col("df")))
         .withColumn("p_value", reportable("p_value"))
     )
-    assert_same(found, [{"t": t, "df": d, "p_value": brute_force.student_p(t, d)} for t, d in points])
+    expected = [{"t": t, "df": df, "p_value": brute_force.student_p(t, df)} for t, df in points]
+    assert_same(found, expected)

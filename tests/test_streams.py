@@ -43,7 +43,7 @@ def in_three_files(logs):
 
 
 @pytest.mark.parametrize("job", EXACT_STREAMS, ids=lambda job: job.__name__)
-def test_a_stop_after_a_write_loses_and_doubles_nothing(spark, in_three_files, out, monkeypatch, job):
+def test_a_stop_midway_loses_and_doubles_nothing(spark, in_three_files, out, monkeypatch, job):
     def then_stop_in_second_batch(write):
         def interrupted(table, rows):
             write(table, rows)
@@ -52,7 +52,7 @@ def test_a_stop_after_a_write_loses_and_doubles_nothing(spark, in_three_files, o
 
         return interrupted
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         for name in ("replace", "append"):
             patch.setattr(Table, name, then_stop_in_second_batch(getattr(Table, name)))
         job(spark, in_three_files, out, files_per_batch=1)

@@ -48,6 +48,15 @@ def test_appending_can_skip_stored_keys_or_not(spark, table):
     assert table.read([MONDAY]).count() == 4
 
 
+def test_tasks_of_a_killed_append_are_not_committed_by_the_next(spark, table, out):
+    # What is left when a job is killed after a task has finished, but before the job's commit.
+    left_over = Path(out, "_temporary", "0", "task_202503050000_0001_m_000000", f"day={WEDNESDAY}")
+    rows = frame(spark, (WEDNESDAY, "a", 3))
+    rows.drop("day").write.parquet(str(left_over))
+    table.append_missing(rows)
+    assert content(table.read([WEDNESDAY])) == content(rows)
+
+
 def test_sync_writes_only_what_differs(spark, table, out):
     monday_files = data_files(f"{out}/day={MONDAY}")
     rows = frame(spark, (MONDAY, "a", 1), (TUESDAY, "b", 5), (WEDNESDAY, "a", None))
