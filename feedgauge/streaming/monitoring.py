@@ -1,5 +1,11 @@
-"""The quarter-hour metrics and their alerts, from both logs as streams."""
+"""The quarter-hour metrics and their alerts, from both logs as streams.
 
+To count users exactly however late a row comes, the state remembers who was in every bucket. With
+`keep_days` it forgets the buckets older than that, and rows that come later still are ignored, as
+are rows dated more than a day after their arrival.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,35 +48,16 @@ CHECKED_NOTE = "_checked_until"
 GRACE = timedelta(minutes=1)
 
 
-class BucketHistory:
+class BucketHistory(RunningTable):
     """The table of all quarter hours so far."""
 
     def __init__(self, output: Output):
         merges = [*sums(*USER_COUNTS), *maxima(*ROW_COUNTS, *ARRIVALS), running_ctr()]
-        self._running = RunningTable(output, "bucket_history", HISTORY_TABLE, merges)
-
-    @staticmethod
-    def updates(feed: DataFrame, messages: DataFrame) -> DataFrame:
-        in_feed, is_late = F.col("in_feed"), F.col("is_late")
-        logs = (in_feed, ~in_feed)
-        kinds = (is_view(), is_like(), ~in_feed)
-
-        def also_on_time(rules: tuple[Column, ...]) -> list[Column]:
-            return [*rules, *(rule & ~is_late for rule in rules)]
-
-        counts = map(F.count_if, [*also_on_time(kinds), is_late])
-        arrivals = (F.max(F.when(log, F.col("arrived_at"))) for log in logs)
-        totals = [t.alias(n) for n, t in zip((*ROW_COUNTS, *ARRIVALS), (*counts, *arrivals))]
-        audiences = dict(zip(USER_COUNTS, also_on_time(logs)))
-        buckets = tally(bucketed_events(feed, messages), ["ts"], audiences, totals)
-        return buckets.withColumn("month", month_of(date_of("ts")))
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        self._running.upsert(updates, batch_id)
+        super().__init__(output, "bucket_history", HISTORY_TABLE, merges)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """All buckets, or those of the months from `since` on."""
-        rows = self._running.table.read()
+        rows = self.table.read()
         return rows.where(F.col("month") >= since.date().replace(day=1)) if since else rows
 
     def delivered_until(self) -> datetime | None:
@@ -85,6 +72,7 @@ def bucket_metrics_stream(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    keep_days: int | None = None,
 ) -> DataFrame:
     """Keep the exact metrics of every quarter hour current; a late row corrects its own bucket.
 
@@ -92,7 +80,7 @@ def bucket_metrics_stream(
     """
     folder = Output(spark, output)
     history = BucketHistory(folder)
-    updates = history.updates(*stream_logs(spark, source, files_per_batch))
+    updates = _updates(*stream_logs(spark, source, files_per_batch), keep_days)
     run_stream(updates, history.upsert, folder, every)
     return history.read().select("ts", *METRICS, "late_rows")
 
@@ -103,6 +91,7 @@ def anomaly_alert_stream(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    keep_days: int | None = None,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Check each quarter hour once, when it has closed, and return all alerts queued so far.
@@ -129,13 +118,40 @@ def anomaly_alert_stream(
             check_closed(delivered)
 
     started = datetime.now(timezone.utc)
-    updates = history.updates(*stream_logs(spark, source, files_per_batch))
+    updates = _updates(*stream_logs(spark, source, files_per_batch), keep_days)
     run_stream(updates, take_batch, folder, every)
     if not every:
         check_closed(started)
     return outbox.read(ALERT_TOPIC).drop("message")
 
 
+def _updates(feed: DataFrame, messages: DataFrame, keep_days: int | None) -> DataFrame:
+    """The `tally` that keeps a `BucketHistory` current."""
+    events = bucketed_events(feed, messages).withColumn("day", _midnight("event_date"))
+    if keep_days:
+        # One wrong device clock would otherwise push the watermark past every open bucket.
+        plausible = F.datediff("event_date", date_of("arrived_at")) <= 1
+        events = events.where(plausible).withWatermark("day", f"{keep_days + 2} days")
+
+    in_feed, is_late = F.col("in_feed"), F.col("is_late")
+    logs = (in_feed, ~in_feed)
+
+    def also_on_time(names: Sequence[str], rules: Sequence[Column]) -> dict[str, Column]:
+        named = dict(zip(names, rules))
+        return named | {ON_TIME + name: rule & ~is_late for name, rule in named.items()}
+
+    counted = also_on_time(ROWS, (is_view(), is_like(), ~in_feed)) | {"late_rows": is_late}
+    totals = [F.count_if(rule).alias(name) for name, rule in counted.items()]
+    totals += [F.max(F.when(log, F.col("arrived_at"))).alias(n) for n, log in zip(ARRIVALS, logs)]
+    buckets = tally(events, ["day", "ts"], also_on_time(USERS, logs), totals)
+    return buckets.withColumn("month", month_of(date_of("ts")))
+
+
+def _midnight(day: str) -> Column:
+    """The instant at which a UTC date begins. A watermark can't be set on a zone-less time."""
+    return F.timestamp_seconds(F.unix_date(day) * timedelta(days=1).total_seconds())
+
+
 def _alerts(
     history: BucketHistory, after: datetime | None, until: datetime, threshold: float
 ) -> DataFrame:

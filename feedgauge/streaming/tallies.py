@@ -2,7 +2,7 @@
 
 A stream can't count distinct values, and `dropDuplicates` would send every row of a busy account
 to one task. So users are tallied by an ordinary aggregation, which folds rows before it shuffles
-them. There is no watermark: a row counts however late it comes.
+them. Without a watermark, a row counts however late it comes.
 """
 
 from collections.abc import Mapping, Sequence

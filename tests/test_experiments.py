@@ -173,7 +173,8 @@ def test_bootstrap_sums_have_the_moments_of_per_user_weights(spark, source):
     for group, users in groups.items():
         drawn = replicates[replicates.exp_group == group]
         assert sorted(drawn.replicate) == list(range(2_000))
-        assert np.allclose(drawn.global_ctr, drawn.weighted_likes / drawn.weighted_views)
+        ratio = drawn.weighted_likes / drawn.weighted_views.replace(0, np.nan)
+        assert np.allclose(drawn.global_ctr, ratio, equal_nan=True)
         sums = drawn[["weighted_likes", "weighted_views"]].to_numpy()
         pairs = np.array(list(users.values()))
         covariance = pairs.T @ pairs

@@ -17,6 +17,7 @@ from tests.support import (
     action,
     assert_matches_sql,
     assert_same,
+    keyed,
     message,
     reader,
     unruly_tables,
@@ -78,6 +79,24 @@ def test_a_late_visit_takes_back_gone_and_new(spark, logs, out):
     assert statuses("2025-03-16 23:59:59") == [("new", 1), ("retained", 1), ("retained", 1)]
 
 
+@pytest.mark.parametrize("keep_days, users_of_old_bucket, days_in_state", [(None, 2, 4), (3, 1, 2)])
+def test_state_is_only_bounded_on_request(
+    spark, logs, out, keep_days, users_of_old_bucket, days_in_state
+):
+    def history(*rows):
+        source = logs(feed_actions=rows)
+        return keyed(streaming.bucket_metrics_stream(spark, source, out, keep_days=keep_days), "ts")
+
+    wrong_clock = action(1, "2030-01-01", arrived="2025-03-20")
+    history(action(1, "2025-03-01"), action(1, "2025-03-17"), action(1, "2025-03-20"), wrong_clock)
+    late = (action(2, day, arrived="2025-03-20") for day in ("2025-03-01", "2025-03-17"))
+    buckets = history(*late)
+    assert buckets[datetime(2025, 3, 17)]["active_users_feed"] == 2
+    assert buckets[datetime(2025, 3, 1)]["active_users_feed"] == users_of_old_bucket
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    assert state.select("key.ts").distinct().count() == days_in_state
+
+
 def bucket(moment, views):
     return {
         "feed_actions": reader(1, moment, views, 0),
