@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr, sums
-from feedgauge.functions.periods import bucket_start, missed_bucket
-from feedgauge.operators.events import app_events, event_counts
+from feedgauge.functions.periods import bucket_start, date_of, missed_bucket
+from feedgauge.operators.events import EVENT_COUNTS, app_events, event_counts
 
 FEED_METRICS = ("active_users_feed", "views", "likes", "ctr")
 METRICS = (*FEED_METRICS, "active_users_messages", "sent_messages")
+COUNTS = tuple(name for name in METRICS if name != "ctr")
+# A history has every count twice: over all rows, and over those that arrived within the bucket.
+ON_TIME = "on_time_"
+HISTORY_COUNTS = (*COUNTS, *(ON_TIME + name for name in COUNTS), "late_rows")
 
 
 def bucketed_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -25,11 +29,7 @@ def bucket_totals(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The log is shuffled by bucket and user, a key that spreads a busy bucket and a busy user alike.
     """
     users = events.groupBy(*by, "ts", "user_id").agg(*event_counts())
-    totals = users.groupBy(*by, "ts").agg(
-        F.count_if(F.col("feed_rows") > 0).alias("active_users_feed"),
-        F.count_if(F.col("sent_messages") > 0).alias("active_users_messages"),
-        *sums("views", "likes", "sent_messages"),
-    )
+    totals = users.groupBy(*by, "ts").agg(*_counts_over_users())
     return totals.withColumn("ctr", ctr()).select(*by, "ts", *METRICS)
 
 
@@ -48,3 +48,38 @@ def metric_values(
     """One row per bucket and `metric`, with its `current_value`."""
     as_doubles = buckets.withColumns({name: F.col(name).cast("double") for name in metrics})
     return as_doubles.unpivot([*by, "ts"], list(metrics), "metric", "current_value")
+
+
+def timed_counts(events: DataFrame) -> DataFrame:
+    """A part of `bucketed_events` as counts per bucket and user, late rows apart from others."""
+    counts = events.groupBy("ts", "user_id", "is_late").agg(*event_counts())
+    return counts.withColumn("event_date", date_of("ts"))
+
+
+def history_of_parts(parts: DataFrame) -> DataFrame:
+    """The `HISTORY_COUNTS` of each bucket, from the `timed_counts` of all parts of the logs."""
+    is_late = F.col("is_late")
+    punctual = (F.sum(F.when(is_late, 0).otherwise(F.col(name))) for name in EVENT_COUNTS)
+    late = F.when(is_late, F.col("feed_rows") + F.col("sent_messages")).otherwise(0)
+    users = parts.groupBy("ts", "user_id").agg(
+        *sums(*EVENT_COUNTS),
+        *(total.alias(ON_TIME + name) for name, total in zip(EVENT_COUNTS, punctual)),
+        F.sum(late).alias("late_rows"),
+    )
+    counts = (*_counts_over_users(), *_counts_over_users(ON_TIME), *sums("late_rows"))
+    return users.groupBy("ts").agg(*counts)
+
+
+def on_time(history: DataFrame) -> DataFrame:
+    """A history's buckets with the metrics of their on-time rows alone."""
+    counts = {name: F.col(ON_TIME + name) for name in COUNTS}
+    return history.withColumns(counts).withColumn("ctr", ctr())
+
+
+def _counts_over_users(prefix: str = "") -> list[Column]:
+    """The aggregates that make a bucket's `COUNTS` of its users' `EVENT_COUNTS`."""
+    return [
+        F.count_if(F.col(f"{prefix}feed_rows") > 0).alias(f"{prefix}active_users_feed"),
+        F.count_if(F.col(f"{prefix}sent_messages") > 0).alias(f"{prefix}active_users_messages"),
+        *sums(f"{prefix}views", f"{prefix}likes", f"{prefix}sent_messages"),
+    ]

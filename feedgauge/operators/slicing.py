@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import action_counts, profile, sums
+from feedgauge.functions.rows import each_record
 
 DIMENSIONS = ("gender", "os", "age")
 SLICE = ("dimension", "dimension_value")
@@ -16,16 +17,19 @@ def by_slice(profiles: DataFrame) -> DataFrame:
 
     This triples the rows, so aggregate by profile first.
     """
-    others = [name for name in profiles.columns if name not in DIMENSIONS]
-    as_text = profiles.withColumn("age", F.col("age").cast("string"))
-    return as_text.unpivot(others, list(DIMENSIONS), *SLICE).dropna(subset="dimension_value")
+    slices = each_record(
+        {"dimension": name, "dimension_value": F.col(name).cast("string")} for name in DIMENSIONS
+    )
+    return profiles.select("*", slices).drop(*DIMENSIONS).dropna(subset="dimension_value")
 
 
 def slice_users(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Views and likes per slice and user. Several profiles of a user can fall in one slice."""
     rows = feed.select(*by, "user_id", "action", *profile())
     profiles = rows.groupBy(*by, "user_id", *DIMENSIONS).agg(*action_counts())
-    return by_slice(profiles).groupBy(*by, *SLICE, "user_id").agg(*sums("views", "likes"))
+    # A user's profiles are brought together before they are tripled, not after.
+    slices = by_slice(profiles.repartition(*by, "user_id"))
+    return slices.groupBy(*by, *SLICE, "user_id").agg(*sums("views", "likes"))
 
 
 def slice_activity(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,8 @@
 """Loading as rows come: the logs by date, the reporting table, and the message export."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import dated_on, monday_of, week_of
 from feedgauge.operators import daily
 from feedgauge.operators.events import app_events, log_name
 from feedgauge.plans.ingest import ExportTables
@@ -11,6 +10,7 @@ from feedgauge.plans.slices import REPORTING_TABLE
 from feedgauge.sources.logs import read_logs, stream_logs, stream_table
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import EXPORT_LINES, FEED, MESSAGES
+from feedgauge.streaming import ledger
 from feedgauge.streaming.runner import CHECKPOINT, run_stream, run_writers
 
 
@@ -48,27 +48,15 @@ def daily_slices_stream(
     """Keep the reporting table current through the day, however late rows come.
 
     A user's new profile takes on all their messages of the day, so slices can't just be added to.
-    Each batch stores its counts per user instead, replacing its own files if it is repeated. The
-    days that it touches are then summed again from those counts, not from the logs.
+    Each batch stores its counts per user instead. The days that it touches are summed again from
+    those counts, not from the logs, and the slices that changed are written.
     """
     folder = Output(spark, output)
     table = folder.table("daily_slices", REPORTING_TABLE)
-    location = folder.path("user_counts")
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
-        folders = {"week": week_of("event_date"), "batch": F.lit(batch_id)}
-        counts = daily.partial_counts(events).withColumns(folders)
-        touched = Observation()
-        (
-            counts.sortWithinPartitions(*folders, "event_date")
-            .observe(touched, F.collect_set("event_date").alias("days"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(location, mode="overwrite", partitionBy=list(folders))
-        )
-        if days := touched.get["days"]:
-            weeks = {f"{location}/week={monday_of(day)}" for day in days}
-            stored = spark.read.schema(counts.schema).option("basePath", location).parquet(*weeks)
-            table.sync(daily.slices_of_parts(stored.where(dated_on(days))), days)
+        days, parts = ledger.record(folder, daily.partial_counts(events), batch_id)
+        table.sync(daily.slices_of_parts(parts), days)
 
     run_stream(app_events(*stream_logs(spark, source, files_per_batch)), take_batch, folder, every)
     return table.read()

@@ -1,69 +1,60 @@
-"""The quarter-hour metrics and their alerts, from both logs as streams.
+"""The quarter-hour metrics and their alerts, from both logs as streams."""
 
-To count users exactly however late a row comes, the state remembers who was in every bucket. With
-`keep_days` it forgets the buckets older than that, and rows that come later still are ignored, as
-are rows dated more than a day after their arrival.
-"""
-
-from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.anomaly import LOOKBACK_DAYS, THRESHOLD, alert_text
-from feedgauge.functions.metrics import ctr, is_like, is_view, maxima, sums
+from feedgauge.functions.anomaly import THRESHOLD, alert_text
+from feedgauge.functions.metrics import maxima
 from feedgauge.functions.periods import date_of, last_closed_bucket, moment, month_of
+from feedgauge.operators import buckets
 from feedgauge.operators.alerts import assess_against
-from feedgauge.operators.buckets import METRICS, bucketed_events, metric_values, monitored
+from feedgauge.operators.buckets import HISTORY_COUNTS, METRICS, metric_values, monitored
 from feedgauge.plans.alerts import ALERT_TOPIC
 from feedgauge.sources.logs import stream_logs
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import DATE, DOUBLE, LONG, TIME, columns
 from feedgauge.sources.tables import Layout
+from feedgauge.streaming import ledger
 from feedgauge.streaming.runner import run_stream
-from feedgauge.streaming.tallies import RunningTable, running_ctr, tally
-
-# The history keeps every count twice: over all rows, and over those that arrived within the bucket.
-ON_TIME = "on_time_"
-USERS = ("active_users_feed", "active_users_messages")
-ROWS = ("views", "likes", "sent_messages")
-USER_COUNTS = (*USERS, *(ON_TIME + name for name in USERS))
-ROW_COUNTS = (*ROWS, *(ON_TIME + name for name in ROWS), "late_rows")
-ARRIVALS = ("last_feed_arrival", "last_message_arrival")
+from feedgauge.streaming.tallies import RunningTable, running_ctr
+
 HISTORY_TABLE = Layout(
-    columns(
-        ts=TIME,
-        **dict.fromkeys((*USER_COUNTS, *ROW_COUNTS), LONG),
-        ctr=DOUBLE,
-        **dict.fromkeys(ARRIVALS, TIME),
-        month=DATE,
-    ),
+    columns(ts=TIME, **dict.fromkeys(HISTORY_COUNTS, LONG), ctr=DOUBLE, month=DATE),
     key=("ts",),
     partition_by="month",
 )
-CHECKED_NOTE = "_checked_until"
+CHECKED_TABLE = Layout(columns(ts=TIME, month=DATE), key=("ts",), partition_by="month")
 # How long a row that has reached the store may take to show up in the log's files.
 GRACE = timedelta(minutes=1)
 
 
-class BucketHistory(RunningTable):
-    """The table of all quarter hours so far."""
+class BucketMonitor:
+    """The tables of a monitoring stream: the bucket history, the checked buckets and the outbox."""
 
     def __init__(self, output: Output):
-        merges = [*sums(*USER_COUNTS), *maxima(*ROW_COUNTS, *ARRIVALS), running_ctr()]
-        super().__init__(output, "bucket_history", HISTORY_TABLE, merges)
-
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """All buckets, or those of the months from `since` on."""
-        rows = self.table.read()
-        return rows.where(F.col("month") >= since.date().replace(day=1)) if since else rows
-
-    def delivered_until(self) -> datetime | None:
-        """The arrival time that both logs have reached, if both have rows."""
-        arrivals = self.read().agg(*maxima(*ARRIVALS)).first()
-        return min(arrivals) if all(arrivals) else None
+        self.output = output
+        merges = [*maxima(*HISTORY_COUNTS), running_ctr()]
+        self.history = RunningTable(output, "bucket_history", HISTORY_TABLE, merges)
+
+    def take(self, events: DataFrame, batch_id: int) -> None:
+        """Bring the history up to date with a micro-batch of `bucketed_events`."""
+        _, parts = ledger.record(self.output, buckets.timed_counts(events), batch_id)
+        recounted = buckets.history_of_parts(parts).withColumn("month", month_of(date_of("ts")))
+        self.history.upsert(recounted, batch_id)
+
+    def check(self, complete_until: datetime, threshold: float) -> None:
+        """Queue the alerts of every closed bucket that hasn't been checked yet."""
+        checked = self.output.table("checked_buckets", CHECKED_TABLE)
+        history = self.history.table.read()
+        closed = history.where(F.col("ts") <= moment(last_closed_bucket(complete_until)))
+        due = monitored(buckets.on_time(closed)).join(checked.read(), "ts", "left_anti")
+        verdicts = assess_against(metric_values(due), metric_values(monitored(history)), threshold)
+        # A stop between these two steps makes the check run again; the outbox ignores the repeats.
+        Outbox(self.output).queue(ALERT_TOPIC, verdicts.where("is_alert"), alert_text())
+        checked.append(due)
 
 
 def bucket_metrics_stream(
@@ -72,17 +63,15 @@ def bucket_metrics_stream(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    keep_days: int | None = None,
 ) -> DataFrame:
     """Keep the exact metrics of every quarter hour current; a late row corrects its own bucket.
 
     A bucket has a row as soon as either log has one. `late_rows` missed the bucket's end.
     """
-    folder = Output(spark, output)
-    history = BucketHistory(folder)
-    updates = _updates(*stream_logs(spark, source, files_per_batch), keep_days)
-    run_stream(updates, history.upsert, folder, every)
-    return history.read().select("ts", *METRICS, "late_rows")
+    monitor = BucketMonitor(Output(spark, output))
+    events = buckets.bucketed_events(*stream_logs(spark, source, files_per_batch))
+    run_stream(events, monitor.take, monitor.output, every)
+    return monitor.history.table.read().select("ts", *METRICS, "late_rows")
 
 
 def anomaly_alert_stream(
@@ -91,74 +80,30 @@ def anomaly_alert_stream(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    keep_days: int | None = None,
     threshold: float = THRESHOLD,
+    complete_until: datetime | None = None,
 ) -> DataFrame:
     """Check each quarter hour once, when it has closed, and return all alerts queued so far.
 
     A bucket is measured by the rows that arrived within it, which later rows can't change. Its
     baseline comes from the stored history, late rows included. A running stream closes a bucket
-    once both logs have delivered later arrivals. One that works off a backlog waits until it has
-    read all of it, so file order doesn't matter, and then closes what had ended when it started.
+    once both logs have delivered later arrivals. One that works off a backlog reads all of it
+    first, so file order doesn't matter. It then closes what had ended by `complete_until`, which
+    is the moment it started unless the source is known to lag.
     """
-    folder = Output(spark, output)
-    history, outbox = BucketHistory(folder), Outbox(folder)
-
-    def check_closed(clock: datetime) -> None:
-        note = folder.read_note(CHECKED_NOTE)
-        checked = datetime.fromisoformat(note) if note else None
-        closed = last_closed_bucket(clock - GRACE)
-        if not checked or checked < closed:
-            outbox.queue(ALERT_TOPIC, _alerts(history, checked, closed, threshold), alert_text())
-            folder.write_note(CHECKED_NOTE, closed.isoformat())
-
-    def take_batch(updates: DataFrame, batch_id: int) -> None:
-        history.upsert(updates, batch_id)
-        if every and (delivered := history.delivered_until()):
-            check_closed(delivered)
-
-    started = datetime.now(timezone.utc)
-    updates = _updates(*stream_logs(spark, source, files_per_batch), keep_days)
-    run_stream(updates, take_batch, folder, every)
+    monitor = BucketMonitor(Output(spark, output))
+    complete_until = complete_until or datetime.now(timezone.utc) - GRACE
+    last_arrivals = {}
+
+    def take_batch(events: DataFrame, batch_id: int) -> None:
+        monitor.take(events, batch_id)
+        if every:
+            last_arrivals.update(events.groupBy("in_feed").agg(F.max("arrived_at")).collect())
+            if len(last_arrivals) == 2:
+                monitor.check(min(last_arrivals.values()) - GRACE, threshold)
+
+    events = buckets.bucketed_events(*stream_logs(spark, source, files_per_batch))
+    run_stream(events, take_batch, monitor.output, every)
     if not every:
-        check_closed(started)
-    return outbox.read(ALERT_TOPIC).drop("message")
-
-
-def _updates(feed: DataFrame, messages: DataFrame, keep_days: int | None) -> DataFrame:
-    """The `tally` that keeps a `BucketHistory` current."""
-    events = bucketed_events(feed, messages).withColumn("day", _midnight("event_date"))
-    if keep_days:
-        # One wrong device clock would otherwise push the watermark past every open bucket.
-        plausible = F.datediff("event_date", date_of("arrived_at")) <= 1
-        events = events.where(plausible).withWatermark("day", f"{keep_days + 2} days")
-
-    in_feed, is_late = F.col("in_feed"), F.col("is_late")
-    logs = (in_feed, ~in_feed)
-
-    def also_on_time(names: Sequence[str], rules: Sequence[Column]) -> dict[str, Column]:
-        named = dict(zip(names, rules))
-        return named | {ON_TIME + name: rule & ~is_late for name, rule in named.items()}
-
-    counted = also_on_time(ROWS, (is_view(), is_like(), ~in_feed)) | {"late_rows": is_late}
-    totals = [F.count_if(rule).alias(name) for name, rule in counted.items()]
-    totals += [F.max(F.when(log, F.col("arrived_at"))).alias(n) for n, log in zip(ARRIVALS, logs)]
-    buckets = tally(events, ["day", "ts"], also_on_time(USERS, logs), totals)
-    return buckets.withColumn("month", month_of(date_of("ts")))
-
-
-def _midnight(day: str) -> Column:
-    """The instant at which a UTC date begins. A watermark can't be set on a zone-less time."""
-    return F.timestamp_seconds(F.unix_date(day) * timedelta(days=1).total_seconds())
-
-
-def _alerts(
-    history: BucketHistory, after: datetime | None, until: datetime, threshold: float
-) -> DataFrame:
-    buckets = history.read(after and after - timedelta(days=LOOKBACK_DAYS))
-    due = buckets.where(F.col("ts") <= moment(until))
-    if after:
-        due = due.where(F.col("ts") > moment(after))
-    on_time = due.withColumns({name: F.col(ON_TIME + name) for name in (*USERS, *ROWS)})
-    values = metric_values(monitored(on_time.withColumn("ctr", ctr())))
-    return assess_against(values, metric_values(monitored(buckets)), threshold).where("is_alert")
+        monitor.check(complete_until, threshold)
+    return Outbox(monitor.output).read(ALERT_TOPIC).drop("message")

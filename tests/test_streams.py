@@ -17,7 +17,6 @@ from tests.support import (
     action,
     assert_matches_sql,
     assert_same,
-    keyed,
     message,
     reader,
     unruly_tables,
@@ -79,24 +78,6 @@ def test_a_late_visit_takes_back_gone_and_new(spark, logs, out):
     assert statuses("2025-03-16 23:59:59") == [("new", 1), ("retained", 1), ("retained", 1)]
 
 
-@pytest.mark.parametrize("keep_days, users_of_old_bucket, days_in_state", [(None, 2, 4), (3, 1, 2)])
-def test_state_is_only_bounded_on_request(
-    spark, logs, out, keep_days, users_of_old_bucket, days_in_state
-):
-    def history(*rows):
-        source = logs(feed_actions=rows)
-        return keyed(streaming.bucket_metrics_stream(spark, source, out, keep_days=keep_days), "ts")
-
-    wrong_clock = action(1, "2030-01-01", arrived="2025-03-20")
-    history(action(1, "2025-03-01"), action(1, "2025-03-17"), action(1, "2025-03-20"), wrong_clock)
-    late = (action(2, day, arrived="2025-03-20") for day in ("2025-03-01", "2025-03-17"))
-    buckets = history(*late)
-    assert buckets[datetime(2025, 3, 17)]["active_users_feed"] == 2
-    assert buckets[datetime(2025, 3, 1)]["active_users_feed"] == users_of_old_bucket
-    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
-    assert state.select("key.ts").distinct().count() == days_in_state
-
-
 def bucket(moment, views):
     return {
         "feed_actions": reader(1, moment, views, 0),
@@ -104,16 +85,29 @@ def bucket(moment, views):
     }
 
 
-def test_a_bucket_that_is_still_open_is_left_for_the_next_start(spark, logs):
+def test_a_bucket_that_is_still_open_is_not_checked(spark, logs):
     soon = datetime.now(timezone.utc).replace(tzinfo=None) + timedelta(minutes=5)
     logs(**bucket(soon - timedelta(weeks=1), 10))
     assert streaming.anomaly_alert_stream(spark, logs(**bucket(soon, 1))).isEmpty()
 
 
+def test_every_bucket_is_checked_once_whenever_its_rows_are_delivered(spark, logs, out):
+    def alerts_after(rows, **options):
+        queued = streaming.anomaly_alert_stream(spark, logs(**rows), out, **options).collect()
+        return sorted((row.ts.day, row.current_value, row.baseline) for row in queued)
+
+    logs(**bucket("2025-03-07 19:20", 10))
+    lagging = {"complete_until": datetime(2025, 3, 21, 19, 25)}
+    assert alerts_after(bucket("2025-03-21 19:20", 2), **lagging) == []
+    assert alerts_after({"feed_actions": reader(1, "2025-03-21 19:28", 8, 0)}) == []
+    # The week between turns up last. It alerts, but doesn't reopen the one that was checked.
+    assert alerts_after(bucket("2025-03-14 19:20", 30)) == [(14, 30, 10)]
+
+
 def test_a_running_stream_alerts_once_both_logs_have_moved_on(spark, logs, out):
-    def wait_until_checked(moment):
-        note, deadline = Path(out, "_checked_until"), time.monotonic() + 120
-        while not (note.exists() and note.read_text() == moment):
+    def wait_for(folder):
+        deadline = time.monotonic() + 120
+        while not Path(out, folder).exists():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
@@ -122,12 +116,13 @@ def test_a_running_stream_alerts_once_both_logs_have_moved_on(spark, logs, out):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(streaming.anomaly_alert_stream, spark, source, out, "1 second")
         try:
-            wait_until_checked("2025-04-04T19:00:00")
+            wait_for("checked_buckets/month=2025-03-01")
             logs(feed_actions=reader(1, "2025-04-04 19:29", 3, 0))
             logs(**bucket("2025-04-04 19:35", 1))
-            wait_until_checked("2025-04-04T19:15:00")
+            wait_for("checked_buckets/month=2025-04-01")
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
     (alert,) = spark.read.parquet(f"{out}/outbox").collect()
     assert (alert.metric, alert.current_value, alert.baseline) == ("views", 5, 10)
