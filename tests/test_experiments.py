@@ -56,7 +56,9 @@ def test_analysis_runs_five_tests_and_a_bootstrap(spark, source):
     assert_same(methods.values(), expected)
     assert [bootstrap[size] for size in SIZES] == [len(arm) for arm in users]
     assert bootstrap["p_value"] is None
-    if all(users):
+    if not all(map(rates, users)):
+        assert bootstrap["statistic"] is bootstrap["diff_low"] is bootstrap["diff_high"] is None
+    else:
         ideal = slow.bootstrap_differences(*users)
         observed = slow.overall_rate(users[0]) - slow.overall_rate(users[1])
         assert bootstrap["statistic"] == pytest.approx(observed)
@@ -179,10 +181,11 @@ def test_bootstrap_sums_have_the_moments_of_per_user_weights(spark, source):
         pairs = np.array(list(users.values()))
         covariance = pairs.T @ pairs
         variance = covariance.diagonal()
-        assert (abs(sums.mean(axis=0) - pairs.sum(axis=0)) < 5 * np.sqrt(variance / 2_000)).all()
+        assert (abs(sums.mean(axis=0) - pairs.sum(axis=0)) <= 5 * np.sqrt(variance / 2_000)).all()
         assert sums.var(axis=0) == pytest.approx(variance, rel=0.2)
-        correlation = covariance[0, 1] / np.sqrt(variance.prod())
-        assert np.corrcoef(sums.T)[0, 1] == pytest.approx(correlation, abs=0.12)
+        if variance.all():
+            correlation = covariance[0, 1] / np.sqrt(variance.prod())
+            assert np.corrcoef(sums.T)[0, 1] == pytest.approx(correlation, abs=0.12)
 
 
 def test_bootstrap_depends_on_the_seed_but_not_on_the_layout(spark):
