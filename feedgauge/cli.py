@@ -19,8 +19,8 @@ READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, save, show = (options.pop(key) for key in ("job", "save", "show"))
-    result = JOBS[name](build_session(f"feedgauge {name}"), **options)
+    name, conf, save, show = (options.pop(key) for key in ("job", "conf", "save", "show"))
+    result = JOBS[name](build_session(f"feedgauge {name}", settings=dict(conf)), **options)
     if save:
         result.write.parquet(save)
     elif show:
@@ -37,11 +37,17 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        command.add_argument("--conf", type=setting, action="append", default=[], help="key=value")
         command.add_argument("--save", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
     return parser
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     option = {"type": READERS.get(kind, kind)}

@@ -118,9 +118,13 @@ def reconcile_messages(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def app_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Audience, newcomers and volumes of feed and messenger together, per day."""
-    user_days = app_events(feed, messages).groupBy(*USER_DAY).agg(*event_counts())
+def app_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """What each user did per day, in the feed and in the messenger."""
+    return app_events(feed, messages).groupBy(*USER_DAY).agg(*event_counts())
+
+
+def app_kpis(user_days: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per day, the audience, newcomers and volumes of `app_user_days`, and the feed's posts."""
     first_day = F.min("event_date").over(Window.partitionBy("user_id"))
     reads, writes = F.col("feed_rows") > 0, F.col("sent_messages") > 0
     audience = (

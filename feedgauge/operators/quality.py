@@ -1,6 +1,8 @@
 """How far the logs can be trusted: dirt, delays and silences."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import is_like, is_view, sums
@@ -8,6 +10,7 @@ from feedgauge.functions.periods import (
     BUCKET,
     bucket_end,
     bucket_start,
+    date_of,
     hours_after,
     missed_bucket,
     seconds_between,
@@ -15,35 +18,25 @@ from feedgauge.functions.periods import (
 from feedgauge.functions.rows import each_record
 from feedgauge.operators.events import event_counts, log_name
 from feedgauge.operators.runs import number_runs
+from feedgauge.sources.schemas import FEED, MESSAGES
 
 # A day is loaded at 23:00 of the following day, this many hours after its own midnight.
 NIGHTLY_LOAD_HOURS = 47
 DELAY_PERCENTILES = (50, 95, 99)
 # The rank error of a delay percentile is about one over this.
-DELAY_ACCURACY = 5_000
+DELAY_ACCURACY = 2_500
 
 
-def audit(events: DataFrame) -> DataFrame:
-    """Counts of repeated, incomplete, late and early rows of `app_events`, per log and day."""
-    content = [name for name in events.columns if name != "arrived_at"]
-    load_time = hours_after(F.col("event_date"), F.lit(NIGHTLY_LOAD_HOURS))
-    distinct_rows = events.groupBy(*content).agg(
-        F.count("*").alias("copies"),
-        F.count_if(F.col("arrived_at") > load_time).alias("late_rows"),
-        F.count_if(F.col("arrived_at") < F.col("time")).alias("early_rows"),
-    )
-    in_feed = F.col("in_feed")
-    flaws = {
-        "missing_target": F.coalesce("post_id", "receiver_id").isNull(),
-        "unknown_action": in_feed & ~(is_view() | is_like()),
-        "missing_profile": in_feed & (F.isnull("age") | F.isnull("gender") | F.isnull("os")),
+def audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Counts of repeated, incomplete, late and early rows, per log and day."""
+    feed_flaws = {
+        "missing_target": F.isnull("post_id"),
+        "unknown_action": ~(is_view() | is_like()),
+        "missing_profile": F.isnull("age") | F.isnull("gender") | F.isnull("os"),
     }
-    return distinct_rows.groupBy(log_name(), "event_date").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        *(F.sum(F.col("copies") * flaw.cast("long")).alias(name) for name, flaw in flaws.items()),
-        *sums("late_rows", "early_rows"),
-    )
+    message_flaws = dict.fromkeys(feed_flaws, F.lit(False))
+    message_flaws["missing_target"] = F.isnull("receiver_id")
+    return _audit_log(FEED, feed, feed_flaws).union(_audit_log(MESSAGES, messages, message_flaws))
 
 
 def arrival_delays(events: DataFrame) -> DataFrame:
@@ -99,3 +92,21 @@ def silent_gaps(events: DataFrame) -> DataFrame:
         )
         .select("gap_start", "gap_end", "gap_kind", "buckets", "unmonitored_rows")
     )
+
+
+def _audit_log(name: str, log: DataFrame, flaws: Mapping[str, Column]) -> DataFrame:
+    content = log.drop("arrived_at", "event_date").columns
+    load_time = hours_after(F.col("event_date"), F.lit(NIGHTLY_LOAD_HOURS))
+    distinct_rows = log.groupBy(*content).agg(
+        F.count("*").alias("copies"),
+        F.count_if(F.col("arrived_at") > load_time).alias("late_rows"),
+        F.count_if(F.col("arrived_at") < F.col("time")).alias("early_rows"),
+    )
+    copies = F.col("copies")
+    days = distinct_rows.groupBy(F.lit(name).alias("log_name"), date_of("time").alias("event_date"))
+    return days.agg(
+        F.sum(copies).alias("row_count"),
+        F.sum(copies - 1).alias("repeated_rows"),
+        *(F.sum(copies * applies.cast("long")).alias(flaw) for flaw, applies in flaws.items()),
+        *sums("late_rows", "early_rows"),
+    )

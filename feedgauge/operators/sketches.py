@@ -1,4 +1,4 @@
-"""Approximate audiences from sketches whose size doesn't grow with the number of users."""
+"""Approximate audiences from sketches of bounded size. No user id is ever shuffled."""
 
 from datetime import date
 
@@ -9,12 +9,16 @@ from feedgauge.functions.metrics import profile
 from feedgauge.functions.periods import DAYS_PER_WEEK, month_of, week_of
 from feedgauge.functions.rows import each_record
 from feedgauge.operators.audience import signed
-from feedgauge.operators.slicing import SLICE, by_slice
+from feedgauge.operators.slicing import DIMENSIONS, SLICE, by_slice
 
 # 2^14 registers: 16 kB at most, standard error 0.8%.
 HLL_PRECISION = 14
 # 2^16 hashes: about 1 MB at most, standard error 0.4%. Theta sketches can be intersected.
 THETA_PRECISION = 16
+# A week has a sketch from every task that reads it. They are merged in this many lots first.
+MERGE_LOTS = 64
+# By default a task that meets more than 128 groups sorts all its rows to build their sketches.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
 
 def user_sketch(user_id: Column) -> Column:
@@ -23,11 +27,14 @@ def user_sketch(user_id: Column) -> Column:
 
 
 def daily_sketches(feed: DataFrame) -> DataFrame:
-    """A sketch of the users per day and slice."""
-    # Spark sorts its input to build many sketches at once, so repeated visits are dropped first.
-    visits = feed.select("event_date", "user_id", *profile()).distinct()
-    sketch = user_sketch(F.col("user_id")).alias("sketch")
-    return by_slice(visits).groupBy("event_date", *SLICE).agg(sketch)
+    """A sketch of the users per day and slice. It runs best under `MANY_SKETCHES`."""
+    profiles = (
+        feed.select("event_date", "user_id", *profile())
+        .groupBy("event_date", *DIMENSIONS)
+        .agg(user_sketch(F.col("user_id")).alias("sketch"))
+    )
+    merged = F.hll_union_agg("sketch").alias("sketch")
+    return by_slice(profiles).groupBy("event_date", *SLICE).agg(merged)
 
 
 def roll_up(sketches: DataFrame) -> DataFrame:
@@ -41,32 +48,33 @@ def roll_up(sketches: DataFrame) -> DataFrame:
 
 def estimated_flow(feed: DataFrame, today: date) -> DataFrame:
     """Estimates of new, retained and gone (negated) users per week up to `today`."""
-    sketch = F.theta_sketch_agg("user_id", THETA_PRECISION)
-    weeks = feed.groupBy(week_of("event_date").alias("week")).agg(sketch.alias("sketch"))
+    lot = {"week": week_of("event_date"), "lot": F.spark_partition_id() % MERGE_LOTS}
+    sketch = F.theta_sketch_agg("user_id", THETA_PRECISION).alias("sketch")
+    lots = feed.withColumns(lot).groupBy(*lot).agg(sketch)
     roles = each_record(
         [
             {"this_week": F.col("week"), "is_current": True},
             {"this_week": F.date_add("week", DAYS_PER_WEEK), "is_current": False},
         ]
     )
+
+    def merged(wanted: Column) -> Column:
+        return F.theta_union_agg(F.when(wanted, F.col("sketch")), THETA_PRECISION)
+
     is_current = F.col("is_current")
     pairs = (
-        weeks.select("sketch", roles)
+        lots.select("sketch", roles)
         .where(F.col("this_week") <= today)
         .groupBy("this_week")
-        .agg(
-            F.any_value(F.when(is_current, F.col("sketch")), True).alias("current"),
-            F.any_value(F.when(~is_current, F.col("sketch")), True).alias("previous"),
-        )
+        .agg(merged(is_current).alias("current"), merged(~is_current).alias("previous"))
     )
     sets = {
-        "new": F.coalesce(F.theta_difference("current", "previous"), "current"),
+        "new": F.theta_difference("current", "previous"),
         "retained": F.theta_intersection("current", "previous"),
-        "gone": F.coalesce(F.theta_difference("previous", "current"), "previous"),
+        "gone": F.theta_difference("previous", "current"),
     }
     estimates = each_record(
-        {"status": status, "users": F.coalesce(F.theta_sketch_estimate(users), F.lit(0))}
-        for status, users in sets.items()
+        {"status": status, "users": F.theta_sketch_estimate(ids)} for status, ids in sets.items()
     )
     count_users = signed(F.col("status"), F.col("users")).alias("count_users")
     return pairs.select("this_week", estimates).select("this_week", "status", count_users)

@@ -11,6 +11,7 @@ from feedgauge.plans.abtest import (
     experiment_slice_tests,
     experiment_user_ctr,
     hash_bucket_ctr,
+    overall_ctr_histograms,
     poisson_bootstrap_ctr,
 )
 from feedgauge.plans.alerts import (
@@ -41,6 +42,7 @@ from feedgauge.plans.audience import (
 from feedgauge.plans.dashboards import dashboard_refresh
 from feedgauge.plans.forecasts import (
     activity_forecast_study,
+    backtest_window_scores,
     damped_smoothing_by_slice,
     damping_grid_search,
     forecast_backtest,
@@ -115,6 +117,7 @@ __all__ = [
     "app_daily_kpis",
     "arrival_delay_quantiles",
     "backtest_fold_scheme",
+    "backtest_window_scores",
     "bootstrap_ctr_difference",
     "bucket_metrics",
     "cohort_retention",
@@ -150,6 +153,7 @@ __all__ = [
     "hourly_heatmap",
     "log_quality_audit",
     "minimum_detectable_effect",
+    "overall_ctr_histograms",
     "poisson_bootstrap_ctr",
     "posts_coefficients",
     "power_curve",

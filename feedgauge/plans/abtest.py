@@ -55,18 +55,16 @@ def ab_test_analysis(
     )
     rates = experiments.with_rates(users, GROUP, len(ARMS))
     samples = _samples(rates, *USER_RATES).union(_samples(buckets, "bucket_ctr"))
-    interval = resampling.interval(resampling.differences(bootstrap))
-    drawn = bootstrap.where(is_drawn())
-    differences = resampling.differences(drawn)
+    charted = samples.union(_bootstrap_samples(bootstrap))
+    differences = resampling.differences(bootstrap)
+    interval = resampling.interval(differences)
+    summary = _bootstrap_row(balance, interval)
 
-    charted = samples.union(_samples(drawn, "global_ctr")).unionByName(
-        as_samples(differences, [], "measure", ["diff"]), allowMissingColumns=True
-    )
     written = Output(spark, output).write_all(
-        results=_tests(samples).unionByName(_bootstrap_row(balance, interval), True),
+        results=_tests(samples).unionByName(summary, allowMissingColumns=True),
         balance=balance,
         histograms=experiments.histograms(charted, GROUP, len(CHARTED)),
-        bootstrap_differences=differences,
+        bootstrap_differences=differences.where(is_drawn()),
         bootstrap_interval=interval.withColumn("spans_zero", F.col("verdict") == "undecided"),
     )
     return written["results"]
@@ -137,6 +135,30 @@ def poisson_bootstrap_ctr(
     return bootstrap.where(is_drawn()).drop("arm")
 
 
+def overall_ctr_histograms(
+    spark: SparkSession,
+    source: str,
+    first_day: date = TEST_START,
+    last_day: date = TEST_END,
+    control_group: int = CONTROL_GROUP,
+    test_group: int = TEST_GROUP,
+    bins: int = HISTOGRAM_BINS,
+    seed: int = 0,
+) -> DataFrame:
+    """How each group's overall rate varies over hash buckets and over bootstrap replicates.
+
+    The measure `diff` is control's rate minus test's in each replicate, and belongs to no group.
+    """
+    rows = _arm_rows(spark, source, first_day, last_day, control_group, test_group)
+    users = materialize(experiments.user_counts(rows, GROUP))
+    buckets, bootstrap = materialize_all(
+        experiments.bucket_rates(users, GROUP),
+        resampling.poisson_bootstrap(users, GROUP, seed=seed),
+    )
+    samples = _samples(buckets, "bucket_ctr").union(_bootstrap_samples(bootstrap))
+    return experiments.histograms(samples, ["exp_group"], len(CHARTED), bins)
+
+
 def experiment_slice_tests(
     spark: SparkSession,
     source: str,
@@ -167,6 +189,12 @@ def _samples(rows: DataFrame, *measures: str) -> DataFrame:
     return as_samples(rows, GROUP, "measure", measures)
 
 
+def _bootstrap_samples(bootstrap: DataFrame) -> DataFrame:
+    drawn = bootstrap.where(is_drawn())
+    differences = as_samples(resampling.differences(drawn), [], "measure", ["diff"])
+    return _samples(drawn, "global_ctr").unionByName(differences, allowMissingColumns=True)
+
+
 def _balance(users: DataFrame) -> DataFrame:
     return users.groupBy(*GROUP).agg(
         F.count("*").alias("users"),

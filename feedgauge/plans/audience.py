@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import dated, moment
 from feedgauge.operators import audience, retention, sketches
-from feedgauge.operators.daily import app_kpis
+from feedgauge.operators.daily import app_kpis, app_user_days
 from feedgauge.operators.slicing import SLICE
 from feedgauge.plans.defaults import ARRIVED_FROM, TODAY
+from feedgauge.session import unless_set
 from feedgauge.sources.logs import read_feed, read_logs
 from feedgauge.sources.schemas import BYTES, DATE, DATES, INT, LONG, TEXT, columns
 from feedgauge.sources.tables import Layout, Table
@@ -38,7 +39,8 @@ SKETCH_TABLE = Layout(
 
 def app_daily_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Per day, the users of feed, messenger, both and either, newcomers, and what they all did."""
-    return app_kpis(*read_logs(spark, source))
+    feed, messages = read_logs(spark, source)
+    return app_kpis(app_user_days(feed, messages), feed)
 
 
 def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
@@ -56,7 +58,8 @@ def active_users_rollup_approx(
     from merging stored sketches, so a nightly call reads only the newest days of the log.
     """
     table = Table(spark, target, SKETCH_TABLE)
-    table.replace(sketches.daily_sketches(read_feed(spark, source).where(dated(first_day))))
+    with unless_set(spark, sketches.MANY_SKETCHES):
+        table.replace(sketches.daily_sketches(read_feed(spark, source).where(dated(first_day))))
     return sketches.roll_up(table.read())
 
 

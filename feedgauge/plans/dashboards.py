@@ -20,12 +20,12 @@ from feedgauge.functions.periods import (
 )
 from feedgauge.operators import audience, rankings, retention
 from feedgauge.operators.buckets import FEED_METRICS, bucket_totals, bucketed_events
-from feedgauge.operators.daily import app_kpis
+from feedgauge.operators.daily import app_kpis, app_user_days
 from feedgauge.operators.slicing import SLICE, slice_activity
 from feedgauge.plans.defaults import CLOCK
 from feedgauge.sources.logs import read_logs
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.workspace import materialize_all
+from feedgauge.sources.workspace import materialize, materialize_all
 
 AUDIENCE_DAYS = 30
 # The live chart lays today over yesterday and over the same day of last week.
@@ -53,7 +53,9 @@ def dashboard_refresh(
     today = clock.date()
     so_far = dated(last_day=today) & (F.col("time") < moment(clock))
     feed, messages = (log.where(so_far) for log in read_logs(spark, source))
-    kpis, activity = materialize_all(app_kpis(feed, messages), audience.user_activity(feed))
+    user_days = materialize(app_user_days(feed, messages))
+    readers = user_days.where(F.col("feed_rows") > 0)
+    kpis, activity = materialize_all(app_kpis(user_days, feed), audience.user_activity(readers))
     panels = [
         *_feed_overview(feed, kpis, today),
         _live_feed(bucketed_events(feed, messages.limit(0)), clock),

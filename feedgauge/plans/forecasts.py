@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.accuracy import bic, scores, smape
 from feedgauge.operators import forecasting, series
 from feedgauge.operators.forecasting import BOUNDED, DAMPING, DRAWS, MODELS, PLAIN
-from feedgauge.operators.series import EXPANDING, MEASURES, WEEK_HOURS, Timeline
+from feedgauge.operators.series import EXPANDING, MEASURES, ROLLING, WEEK_HOURS, Timeline
 from feedgauge.operators.slicing import SLICE
 from feedgauge.plans.defaults import HISTORY_END, HISTORY_START, HOLDOUT_START
 from feedgauge.plans.hourly import feed_within, hourly_series
@@ -142,6 +142,22 @@ def forecast_backtest(
     return predicted.drop("error_scale")
 
 
+def backtest_window_scores(
+    spark: SparkSession,
+    source: str,
+    first_day: date = HISTORY_START,
+    last_day: date = HISTORY_END,
+    horizon: int = WEEK_HOURS,
+    models: Sequence[str] = BACKTESTED,
+) -> DataFrame:
+    """Each model's backtest scores on expanding and on rolling folds: do old hours help or hurt?"""
+    timeline = Timeline(first_day, last_day)
+    history = hourly_series(spark, source, timeline)
+    folds = series.folds(history, timeline, horizon, (EXPANDING, ROLLING))
+    fits = forecasting.fit(folds, ((model, DAMPING) for model in models))
+    return forecasting.predictions(fits, timeline).groupBy("window_type", "model").agg(*scores())
+
+
 def damping_grid_search(
     spark: SparkSession,
     source: str,

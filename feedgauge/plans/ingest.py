@@ -74,7 +74,7 @@ def log_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     for log_name in (FEED, MESSAGES):
         verify_stored_columns(spark, source, log_name)
-    return quality.audit(app_events(*read_logs(spark, source)))
+    return quality.audit(*read_logs(spark, source))
 
 
 def arrival_delay_quantiles(spark: SparkSession, source: str) -> DataFrame:

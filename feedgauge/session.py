@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs work best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,14 @@ def build_session(
     """Start or reuse a session. Sizing (memory, shuffle partitions) is left to the cluster."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend a session the settings that one step needs, except those that it has chosen itself."""
+    with ExitStack() as lent:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                lent.callback(spark.conf.unset, key)
+        yield

@@ -1,11 +1,12 @@
 """Running a stream with its checkpoint in the job's output folder."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedgauge.session import unless_set
 from feedgauge.sources.outputs import Output
 
 CHECKPOINT = "_checkpoint"
@@ -32,21 +33,10 @@ def run_writers(writers: Mapping[str, DataStreamWriter], output: Output, every:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with ExitStack() as running:
         queries = []
-        with _unless_set(output.spark, STATE_SETTINGS):
+        with unless_set(output.spark, STATE_SETTINGS):
             for checkpoint, writer in writers.items():
                 writer = writer.trigger(**trigger)
                 queries.append(writer.start(checkpointLocation=output.path(checkpoint)))
                 running.callback(queries[-1].stop)
         while queries:
             queries = [query for query in queries if not query.awaitTermination(timeout=1)]
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session some settings. A stream keeps those that it was started with."""
-    with ExitStack() as lent:
-        for key, value in settings.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-                lent.callback(spark.conf.unset, key)
-        yield

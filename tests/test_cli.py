@@ -12,7 +12,8 @@ def parse(command):
 
 def test_options_take_the_types_of_the_jobs_parameters():
     days = "--source logs --first-day 2025-01-01 --last-day 2025-01-07"
-    options = parse(f"power_curve {days} --effect-factors 2 3")
+    options = parse(f"power_curve {days} --effect-factors 2 3 --conf spark.a=b=c")
+    assert options["conf"] == [("spark.a", "b=c")]
     assert options["first_day"] == date(2025, 1, 1)
     assert (options["effect_factors"], options["simulations"]) == ([2, 3], 2_000)
     options = parse("anomaly_alert_run --source logs --clock 2025-04-04T19:32 --threshold 0.3")
@@ -31,7 +32,7 @@ def test_the_help_lists_every_job():
 
 
 def test_a_job_runs_and_saves_its_result(spark, logs, out, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     source = logs(feed_actions=[action(1, "2026-06-02")])
     cli.main(["weekly_audience_flow", "--source", source, "--today", "2026-06-03", "--save", out])
     assert spark.read.parquet(out).select("week_label", "wau").collect() == [("01.06.2026", 1)]

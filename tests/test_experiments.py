@@ -1,5 +1,6 @@
 from collections import defaultdict
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -188,6 +189,28 @@ def test_bootstrap_sums_have_the_moments_of_per_user_weights(spark, source):
             assert np.corrcoef(sums.T)[0, 1] == pytest.approx(correlation, abs=0.12)
 
 
+def test_overall_rates_are_binned_like_the_buckets_and_replicates_behind_them(spark, unruly):
+    buckets = plans.hash_bucket_ctr(spark, unruly).toPandas()
+    replicates = plans.poisson_bootstrap_ctr(spark, unruly).toPandas()
+    drawn = replicates.pivot(index="replicate", columns="exp_group", values="global_ctr")
+    measures = {
+        "bucket_ctr": dict(list(buckets.groupby("exp_group").bucket_ctr)),
+        "global_ctr": dict(drawn.items()),
+        "diff": {None: drawn[1] - drawn[2]},
+    }
+    expected = []
+    for measure, groups in measures.items():
+        everything = np.concatenate([values.dropna() for values in groups.values()])
+        edges = np.linspace(everything.min(), everything.max(), 21)
+        for group, values in groups.items():
+            bins = np.digitize(values.dropna() + 1e-12, edges[1:-1])
+            for number, (low, high) in enumerate(pairwise(edges.tolist())):
+                key = {"measure": measure, "exp_group": group, "bin": number}
+                count = int((bins == number).sum())
+                expected.append({**key, "bin_low": low, "bin_high": high, "count": count})
+    assert_same(plans.overall_ctr_histograms(spark, unruly), expected)
+
+
 def test_bootstrap_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = [(arm, user % 70, user % 200) for arm in ("control", "test") for user in range(900)]
     users = spark.createDataFrame(rows, "arm string, likes long, views long")

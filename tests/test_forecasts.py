@@ -151,6 +151,9 @@ def test_backtest_keeps_every_prediction_and_scores_them(spark, sample, out, win
         assert math.sqrt(scores[model]["mse"]) == pytest.approx(rmse(actual, predicted))
         assert scores[model]["smape"] == pytest.approx(smape(actual, predicted))
         assert rmse(actual, predicted) < rmse(actual, naive)
+    both_windows = plans.backtest_window_scores(spark, sample)
+    this_window = both_windows.where(both_windows.window_type == window_type)
+    assert_same(this_window.drop("window_type"), scores.values())
 
 
 def test_grid_search_marks_and_stores_the_lowest_error(spark, sample, out):
