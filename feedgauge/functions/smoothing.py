@@ -7,8 +7,9 @@ This is ETS(A,Ad,A) of Hyndman, Koehler, Ord and Snyder, "Forecasting with Expon
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from feedgauge.functions.periods import HOURS_PER_DAY
+from feedgauge.functions.periods import DAYS_PER_WEEK, HOURS_PER_DAY
 
 # Candidate shares of an error that go to the level, the slope and the season. All are tried.
 GAINS = np.array(
@@ -29,6 +30,9 @@ RESIDUAL_DAYS = 42
 
 @dataclass(frozen=True)
 class Fit:
+    """A model after its last training hour. `errors` are its one-step errors with rushes and
+    outages clipped, and `sse` sums their squares without that allowance."""
+
     damping: float
     gains: np.ndarray
     coefficient: float
@@ -36,6 +40,7 @@ class Fit:
     slope: float
     season: np.ndarray
     errors: np.ndarray
+    sse: float
 
     def trend(self, horizon: int) -> np.ndarray:
         steps = self.slope * self.damping ** np.arange(1, horizon + 1)
@@ -61,13 +66,28 @@ def fit(target: np.ndarray, regressor: np.ndarray, penalty: str | None, damping:
     Smoothing is linear, so target and regressor are smoothed side by side, and the coefficient is
     a regression of one's errors on the other's. Without a `penalty` the regressor is left out.
     """
-    errors, *state = _smooth(np.stack([target, regressor], axis=1).astype(float), damping)
+    observed = np.stack([target, regressor], axis=1).astype(float)
+    ordinary = _clip_incidents(observed)
+    errors, *state = _smooth(ordinary, damping)
     y, x = errors[:, 0], errors[:, 1]
     coefficients = _coefficients(y, x, penalty) if penalty else np.zeros(len(GAINS))
     best = np.square(y - coefficients * x).sum(axis=0).argmin()
     net = np.array([1.0, -coefficients[best]])
     level, slope, season, errors = (part[..., best] @ net for part in (*state, errors))
-    return Fit(damping, GAINS[best], coefficients[best], level, slope, season, errors)
+    sse = np.square(errors + (observed - ordinary) @ net).sum()
+    return Fit(damping, GAINS[best], coefficients[best], level, slope, season, errors, sse)
+
+
+def _clip_incidents(series: np.ndarray) -> np.ndarray:
+    """Hold each hour near the median of the same hour in the surrounding week.
+
+    One rush or outage late in the training hours would otherwise shift the whole forecast.
+    """
+    days, around = series.reshape(-1, HOURS_PER_DAY * series.shape[1]), DAYS_PER_WEEK // 2
+    padded = np.pad(days, [(around, around), (0, 0)], mode="reflect")
+    usual = np.median(sliding_window_view(padded, DAYS_PER_WEEK, axis=0), axis=-1)
+    leeway = 1 + 2 * np.quantile(abs(days - usual), 0.9, axis=0)
+    return days.clip(usual - leeway, usual + leeway).reshape(series.shape)
 
 
 def _smooth(series: np.ndarray, damping: float) -> tuple[np.ndarray, ...]:

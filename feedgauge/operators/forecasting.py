@@ -4,7 +4,7 @@ Every slice, model, damping and fold is a row of its own, so Spark runs the fits
 is handed the training hours only; it can't see the hours that it is scored on.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -24,20 +24,18 @@ MODELS = {PLAIN: 0, "fixed_ridge": 1, "positive_prior": 1, "auto_ridge": 2, "las
 DAMPING = 0.8
 DRAWS = 1_000
 BOUNDED = ("prediction_5", "prediction", "prediction_95")
-GAINS = ("level_gain", "slope_gain", "season_gain")
+# The shares of an error that go to level, slope and season when they aren't fitted.
 FIXED_GAINS = (0.2, 0.01, 0.1)
 
 FIT = columns(
-    **dict.fromkeys(("coefficient", "train_sse", *GAINS), DOUBLE),
+    coefficient=DOUBLE,
+    train_sse=DOUBLE,
     **dict.fromkeys(("trend", "seasonality", "error_5", "error_95"), ArrayType(DOUBLE)),
 )
 
 
 def fit(
-    splits: DataFrame,
-    candidates: Iterable[tuple[str, float]] = ((PLAIN, DAMPING),),
-    draws: int = 0,
-    seed: int = 0,
+    splits: DataFrame, candidates: Iterable[tuple[str, float]], draws: int = 0, seed: int = 0
 ) -> DataFrame:
     """Each split once per candidate `model` and `damping`, with the columns of `FIT`.
 
@@ -47,21 +45,21 @@ def fit(
     if unknown := {model for model, _ in candidates} - set(MODELS):
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(MODELS)}")
 
-    def fit_one(hau, posts, model: str, damping: float, horizon: int) -> tuple:
+    def fit_one(hau: np.ndarray, posts: np.ndarray, model: str, damping: float, horizon: int):
         fitted = smoothing.fit(hau, posts, None if model == PLAIN else model, damping)
         errors = np.empty((2, 0))
         if draws:
             paths = fitted.error_draws(horizon, draws, np.random.default_rng(seed))
             errors = np.quantile(paths, [0.05, 0.95], axis=0)
-        summary = (fitted.coefficient, fitted.errors @ fitted.errors, *fitted.gains)
-        return *summary, fitted.trend(horizon), fitted.seasonality(horizon), *errors
+        curves = (fitted.trend(horizon), fitted.seasonality(horizon), *errors)
+        return fitted.coefficient, fitted.sse, *curves
 
     @F.pandas_udf(FIT)
     def fit_each(tasks: pd.DataFrame) -> pd.DataFrame:
         rows = [fit_one(*task) for task in tasks.itertuples(index=False)]
         return pd.DataFrame(rows, columns=FIT.names)
 
-    if "train_posts" not in splits.columns:
+    if "posts" not in splits.columns:
         splits = splits.withColumns(
             {"train_posts": F.array_repeat(F.lit(0), "train_hours"), "posts": F.array(F.lit(0))}
         )
@@ -101,14 +99,17 @@ def predictions(fits: DataFrame, timeline: Timeline) -> DataFrame:
     hours = hours_ahead(fits, timeline).withColumns({name: F.get(name, "lead") for name in arrays})
     regression = F.coalesce(F.col("coefficient") * F.col("posts"), F.lit(0.0))
     prediction = F.col("trend") + F.col("seasonality") + regression
-    low, high = (F.greatest(F.rint(prediction + F.col(e)), F.lit(0.0)) for e in arrays[-2:])
-    drawn = F.col("error_5").isNotNull()
+
+    def bound(error: str, outer: Callable[[Column, Column], Column]) -> Column:
+        users = F.greatest(F.rint(prediction + F.col(error)), F.lit(0.0))
+        return F.when(F.col(error).isNotNull(), outer(users, prediction))
+
     return hours.withColumns(
         {
             "regression": regression,
-            "prediction_5": F.when(drawn, F.least(low, prediction)),
+            "prediction_5": bound("error_5", F.least),
             "prediction": prediction,
-            "prediction_95": F.when(drawn, F.greatest(high, prediction)),
+            "prediction_95": bound("error_95", F.greatest),
         }
     )
 

@@ -58,7 +58,7 @@ def dashboard_refresh(
     kpis, activity = materialize_all(app_kpis(user_days, feed), audience.user_activity(readers))
     panels = [
         *_feed_overview(feed, kpis, today),
-        _live_feed(bucketed_events(feed, messages.limit(0)), clock),
+        _live_feed(bucketed_events(feed, messages), clock),
         *_app_overview(kpis),
         *_product_metrics(activity, today),
     ]

@@ -24,7 +24,8 @@ from feedgauge.sources.workspace import materialize
 BACKTESTED = (PLAIN, "fixed_ridge", "positive_prior", "auto_ridge")
 DAMPINGS = tuple(tenths / 10 for tenths in range(1, 10))
 BACKTEST = ("fold", "hour_time", "hau", "prediction")
-FIT_SUMMARY = ("model", "coefficient", "parameter_count", "train_hours", "train_sse", "error_scale")
+FIT_SUMMARY = ("model", "coefficient", "parameter_count", "train_sse")
+TRAINING = ("train_hours", "error_scale")
 
 
 def activity_forecast_study(
@@ -114,7 +115,7 @@ def forecast_model_comparison(
     """
     timeline = Timeline(first_day, last_day)
     predicted = _holdout(hourly_series(spark, source, timeline), timeline, holdout_start, MODELS)
-    kept = predicted.select(*FIT_SUMMARY, "hour_time", "hau", "prediction")
+    kept = predicted.select(*FIT_SUMMARY, *TRAINING, "hour_time", "hau", "prediction")
     return _comparison(Output(spark, output).write("holdout_predictions", kept))
 
 
@@ -265,10 +266,10 @@ def _holdout(
 
 def _comparison(predicted: DataFrame) -> DataFrame:
     return (
-        predicted.groupBy(*FIT_SUMMARY)
+        predicted.groupBy(*FIT_SUMMARY, *TRAINING)
         .agg(*scores())
         .withColumns({"bic": bic(), "test_rmse": F.sqrt("mse")})
-        .select(*FIT_SUMMARY[:3], "train_sse", "bic", "test_rmse", "error_scale", "rmsse")
+        .select(*FIT_SUMMARY, "bic", "test_rmse", "error_scale", "rmsse")
     )
 
 

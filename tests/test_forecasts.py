@@ -62,6 +62,15 @@ def test_a_pure_daily_rhythm_is_reproduced():
     assert fit.trend(48) + fit.seasonality(48) == pytest.approx(np.tile(DAY_SHAPE, 2))
 
 
+@pytest.mark.parametrize("factor", [0, 3])
+def test_a_late_outage_or_rush_counts_as_error_but_hardly_moves_the_forecast(factor):
+    usual = np.tile(DAY_SHAPE, 30)
+    hau = np.concatenate([usual[:-3], usual[-3:] * factor])
+    fit = smoothing.fit(hau, np.zeros(720), None, 0.8)
+    assert fit.trend(24) + fit.seasonality(24) == pytest.approx(DAY_SHAPE, abs=1.5)
+    assert fit.sse == pytest.approx(np.square(hau - usual).sum(), rel=0.01)
+
+
 @pytest.mark.parametrize("penalty", ["fixed_ridge", "positive_prior", "auto_ridge", "lasso"])
 @pytest.mark.parametrize("effect", [0.3, 0.0, -0.3])
 def test_the_effect_of_a_regressor_is_recovered(penalty, effect):
@@ -75,7 +84,7 @@ def test_the_effect_of_a_regressor_is_recovered(penalty, effect):
 
 def test_error_paths_equal_running_the_model_forward():
     errors = np.random.default_rng(0).normal(size=24)
-    fit = smoothing.Fit(0.7, np.array([0.3, 0.1, 0.2]), 0.0, 0.0, 0.0, np.zeros(24), errors)
+    fit = smoothing.Fit(0.7, np.array([0.3, 0.1, 0.2]), 0.0, 0.0, 0.0, np.zeros(24), errors, 0.0)
     level, slope, season, path = 0.0, 0.0, np.zeros(24), []
     for hour, error in enumerate(np.resize(errors, 60)):
         path.append(level + 0.7 * slope + season[hour % 24] + error)

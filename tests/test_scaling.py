@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedgauge import plans, streaming
 from feedgauge.functions.periods import dated_on
 from feedgauge.operators import joins
-from feedgauge.plans import alerts_sql, reports_sql, scorecards_sql
+from feedgauge.plans import alerts_sql, audience_sql, reports_sql, scorecards_sql
 from feedgauge.sources.logs import read_logs
 from feedgauge.streaming import live_sql
 from tests.support import assert_matches_sql, assert_same, unruly_tables
@@ -49,12 +49,13 @@ def test_the_feed_is_read_once_and_nothing_is_paired_with_everything(spark, samp
     assert plan.count("ArrowEvalPython") <= 1
 
 
-def test_dates_groups_and_columns_reach_the_scan(spark, sample, capsys):
+def test_groups_and_columns_reach_the_scan(spark, sample, capsys):
     plans.hash_bucket_ctr(spark, sample).explain("formatted")
     plan = capsys.readouterr().out
     pushed = re.search("PushedFilters: (.*)", plan)[1]
-    assert "GreaterThanOrEqual(time,2025-01-31" in pushed and "LessThan(time,2025-02-07" in pushed
     assert "In(exp_group" in pushed
+    # Parquet ignores these two, but they show that no date is derived just to filter on it.
+    assert "GreaterThanOrEqual(time,2025-01-31" in pushed and "LessThan(time,2025-02-07" in pushed
     assert "struct<user_id:bigint,action:string,time:timestamp_ntz,exp_group:int>" in plan
 
 
@@ -66,6 +67,8 @@ def test_filed_logs_hold_every_row_once_and_are_pruned_by_folder(spark, logs, ou
         assert_same(filed, original)
     plan = executed_plan(plans.hash_bucket_ctr(spark, out))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2025-01-31", plan)
+    flow = streaming.weekly_audience_stream(spark, out)
+    assert_matches_sql(flow, source, audience_sql.WEEKLY_STATUS_COUNTS)
 
 
 @pytest.mark.parametrize("every", [1, 2, 1_000])
