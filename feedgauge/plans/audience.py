@@ -68,19 +68,21 @@ def user_activity_state_merge(
     source: str,
     arrived_from: datetime = ARRIVED_FROM,
     target: str | None = None,
+    first_day: date | None = None,
 ) -> DataFrame:
     """Merge feed rows that arrived from a moment on into the table of each user's active days.
 
     An empty table is first built from the earlier arrivals. The table can't be rebuilt from new
     rows alone, so a merge that changes anything adds a `version` instead of overwriting the last.
-    Returns every user with a `merge_result` of inserted, updated or unchanged.
+    New rows dated before `first_day` aren't looked for. Returns every user with a `merge_result`
+    of inserted, updated or unchanged.
     """
     table = Table(spark, target, USER_TABLE)
     feed = read_feed(spark, source)
     is_new = F.col("arrived_at") >= moment(arrived_from)
     if not table.partitions():
         _add_version(table, audience.user_activity(feed.where(~is_new)))
-    arrived = audience.user_activity(feed.where(is_new))
+    arrived = audience.user_activity(feed.where(is_new & dated(first_day)))
     merged = materialize(audience.merge_activity(table.read([_version(table)]), arrived))
     if not merged.where(F.col("merge_result") != "unchanged").isEmpty():
         _add_version(table, merged)

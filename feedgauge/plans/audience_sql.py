@@ -43,7 +43,7 @@ FROM feed_actions GROUP BY user_id
 """
 
 # A template over the date {today}.
-_STATUSES = """
+STATUSES_UNTIL = """
 WITH weeks AS (
     SELECT DISTINCT user_id, date_trunc('week', time)::DATE AS week
     FROM feed_actions WHERE time::DATE <= {today}
@@ -61,13 +61,7 @@ FROM statuses LEFT JOIN weeks ON weeks.user_id = statuses.user_id AND week < thi
 GROUP BY statuses.user_id, this_week, status
 """
 
-USER_WEEK_STATUS = _STATUSES.format(today="DATE '2025-04-04'")
-
-WEEKLY_STATUS_COUNTS = f"""
-SELECT this_week, status, count(*) * if(status = 'gone', -1, 1) AS count_users
-FROM ({_STATUSES.format(today="(SELECT max(time)::DATE FROM feed_actions)")})
-GROUP BY this_week, status
-"""
+USER_WEEK_STATUS = STATUSES_UNTIL.format(today="DATE '2025-04-04'")
 
 WEEKLY_FLOW = f"""
 SELECT this_week, strftime(this_week, '%d.%m.%Y') AS week_label,

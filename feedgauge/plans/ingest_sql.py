@@ -1,20 +1,21 @@
 """Export validation and log checks in plain DuckDB SQL."""
 
-_NUMBER = "CASE WHEN regexp_full_match(f[{0}], '-?[0-9]+') THEN try_cast(f[{0}] AS {1}) END"
-_MOMENT = """CASE WHEN regexp_full_match(f[{0}], '[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9:]{{8}}')
+# Templates: a typed field by its position, and the list `f` of fields of each line of a log.
+NUMBER_AT = "CASE WHEN regexp_full_match(f[{0}], '-?[0-9]+') THEN try_cast(f[{0}] AS {1}) END"
+MOMENT_AT = """CASE WHEN regexp_full_match(f[{0}], '[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9:]{{8}}')
     AND try_cast(f[{0}] AS TIMESTAMP)::VARCHAR = f[{0}] THEN try_cast(f[{0}] AS TIMESTAMP) END"""
-_FIELDS = r"""
+FIELDS_OF = r"""
 SELECT DISTINCT line_id, [nullif(x, '\N') FOR x IN string_split(payload, chr(9))] AS f
 FROM export_lines WHERE log_name = '{}'
 """
 
 PARSED_FEED_EXPORT = f"""
 WITH typed AS (
-    SELECT line_id, f, {_NUMBER.format(1, "BIGINT")} AS user_id,
-        {_NUMBER.format(2, "BIGINT")} AS post_id, f[3] AS action, {_MOMENT.format(4)} AS time,
-        {_NUMBER.format(5, "INT")} AS age, {_NUMBER.format(6, "INT")} AS gender, f[7] AS os,
-        {_NUMBER.format(8, "INT")} AS exp_group
-    FROM ({_FIELDS.format("feed_actions")})
+    SELECT line_id, f, {NUMBER_AT.format(1, "BIGINT")} AS user_id,
+        {NUMBER_AT.format(2, "BIGINT")} AS post_id, f[3] AS action, {MOMENT_AT.format(4)} AS time,
+        {NUMBER_AT.format(5, "INT")} AS age, {NUMBER_AT.format(6, "INT")} AS gender, f[7] AS os,
+        {NUMBER_AT.format(8, "INT")} AS exp_group
+    FROM ({FIELDS_OF.format("feed_actions")})
 ), checked AS (
     SELECT line_id, CASE
         WHEN len(f) IS DISTINCT FROM 8 THEN 'bad_shape'
@@ -28,23 +29,6 @@ SELECT checked.*, typed.* EXCLUDE (line_id, f)
 FROM checked LEFT JOIN typed ON checked.line_id = typed.line_id AND status = 'ok'
 """
 
-PARSED_MESSAGE_EXPORT = f"""
-WITH typed AS (
-    SELECT line_id, f, {_NUMBER.format(1, "BIGINT")} AS user_id,
-        {_NUMBER.format(2, "BIGINT")} AS receiver_id, {_MOMENT.format(3)} AS time
-    FROM ({_FIELDS.format("message_actions")})
-), checked AS (
-    SELECT line_id, CASE
-        WHEN len(f) IS DISTINCT FROM 3 THEN 'bad_shape'
-        WHEN list_count(f) > list_count([user_id, receiver_id, year(time)]) THEN 'bad_value'
-        WHEN user_id IS NULL OR time IS NULL THEN 'missing_key'
-        ELSE 'ok' END AS status
-    FROM typed
-)
-SELECT checked.*, typed.* EXCLUDE (line_id, f)
-FROM checked LEFT JOIN typed ON checked.line_id = typed.line_id AND status = 'ok'
-"""
-
 _TIMING = """
     count(*) FILTER (arrived_at > time::DATE + INTERVAL 47 HOUR) AS late_rows,
     count(*) FILTER (arrived_at < time) AS early_rows"""

@@ -1,8 +1,15 @@
-"""What the experiment monitor holds once it has read everything, in plain DuckDB SQL."""
+"""What the exact audience streams hold once they have read everything, in plain DuckDB SQL."""
 
+from feedgauge.plans.audience_sql import STATUSES_UNTIL
 from feedgauge.plans.scorecards_sql import ARM_ROWS
 from feedgauge.plans.slices_sql import ACTION_COUNTS
 
+WEEKLY_STATUS_COUNTS = f"""
+SELECT this_week, status, count(*) * if(status = 'gone', -1, 1) AS count_users
+FROM ({STATUSES_UNTIL.format(today="(SELECT max(time)::DATE FROM feed_actions)")})
+GROUP BY this_week, status
+"""
+
 ARM_TOTALS = f"""
 SELECT experiment_id, arm, count(DISTINCT user_id) AS users, {ACTION_COUNTS},
     likes / nullif(views, 0) AS ctr, max(time) AS last_time

@@ -1,4 +1,23 @@
-"""What the filed logs hold once everything has been read, in plain DuckDB SQL."""
+"""What the loading streams hold once they have read everything, in plain DuckDB SQL."""
+
+from feedgauge.plans.ingest_sql import FIELDS_OF, MOMENT_AT, NUMBER_AT
+
+PARSED_MESSAGE_EXPORT = f"""
+WITH typed AS (
+    SELECT line_id, f, {NUMBER_AT.format(1, "BIGINT")} AS user_id,
+        {NUMBER_AT.format(2, "BIGINT")} AS receiver_id, {MOMENT_AT.format(3)} AS time
+    FROM ({FIELDS_OF.format("message_actions")})
+), checked AS (
+    SELECT line_id, CASE
+        WHEN len(f) IS DISTINCT FROM 3 THEN 'bad_shape'
+        WHEN list_count(f) > list_count([user_id, receiver_id, year(time)]) THEN 'bad_value'
+        WHEN user_id IS NULL OR time IS NULL THEN 'missing_key'
+        ELSE 'ok' END AS status
+    FROM typed
+)
+SELECT checked.*, typed.* EXCLUDE (line_id, f)
+FROM checked LEFT JOIN typed ON checked.line_id = typed.line_id AND status = 'ok'
+"""
 
 ROWS_PER_DAY = """
 SELECT 'feed_actions' AS log_name, time::DATE AS event_date, count(*) AS row_count

@@ -63,11 +63,11 @@ STATED_IN_SQL = {
     plans.seasonal_naive_backtest: hourly_sql.NAIVE_BACKTEST,
     streaming.bucket_metrics_stream: monitoring_sql.BUCKET_HISTORY,
     streaming.anomaly_alert_stream: monitoring_sql.ON_TIME_ALERTS,
-    streaming.weekly_audience_stream: audience_sql.WEEKLY_STATUS_COUNTS,
+    streaming.weekly_audience_stream: live_sql.WEEKLY_STATUS_COUNTS,
     streaming.experiment_monitor_stream: live_sql.ARM_TOTALS,
     streaming.log_filing_stream: loading_sql.ROWS_PER_DAY,
     streaming.daily_slices_stream: slices_sql.DAILY_SLICES,
-    streaming.message_export_stream: ingest_sql.PARSED_MESSAGE_EXPORT,
+    streaming.message_export_stream: loading_sql.PARSED_MESSAGE_EXPORT,
 }
 
 

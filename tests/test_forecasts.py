@@ -1,4 +1,5 @@
 import math
+import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from functools import cache
@@ -9,7 +10,7 @@ import pytest
 from feedgauge import plans
 from feedgauge.functions import smoothing
 from feedgauge.plans.slices_sql import SLICED_FEED
-from tests.support import action, assert_same, keyed, records, sql, unruly_tables
+from tests.support import action, add_rows, assert_same, keyed, records, sql, unruly_tables
 
 START = datetime(2025, 1, 10)
 HOURS, TRAIN, WEEK = 1_536, 1_344, 168
@@ -18,6 +19,29 @@ STEP = "date_diff('hour', TIMESTAMP '2025-01-10', time)"
 DAY_SHAPE = 100 + 60 * np.sin(np.arange(24) / 24 * 2 * np.pi)
 
 
+@pytest.fixture(scope="module")
+def rhythmic(tmp_path_factory):
+    """A made-up log that grows and has a daily rhythm, an outage, a rush and plenty of odd rows."""
+    rng, pick = np.random.default_rng(7), random.Random(7).choice
+    steps = np.arange(-48, HOURS + WEEK)
+    users = rng.poisson(DAY_SHAPE[steps % 24] / 20 * (1 + steps / 4_000))
+    users[900:930], users[1_200] = 0, 150
+    feed = []
+    for step, count in zip(steps.tolist(), users):
+        for user in [0] * (count // 2) + rng.choice(200, count, replace=False).tolist():
+            time = START + timedelta(hours=step, seconds=pick([0, 1_800, 3_599]))
+            who = {"age": pick([None, -1, 30]), "gender": pick([None, 1]), "os": pick(["", "iOS"])}
+            kind, arrived = pick(["view", "like", None]), time + timedelta(days=pick([0, 5]))
+            feed += [action(user, time, kind, arrived, post_id=pick([None, 1, 2]), **who)]
+    return add_rows(tmp_path_factory.mktemp("rhythmic"), feed_actions=feed + feed[::50])
+
+
+@pytest.fixture(params=["sample", "rhythmic"])
+def traffic(request):
+    """Each log that has something to forecast."""
+    return request.getfixturevalue(request.param)
+
+
 @cache
 def real_series(source, rows="SELECT '' AS dimension, '' AS dimension_value, * FROM feed_actions"):
     """Per slice, the users of each hour that is learned from and of the week after."""
@@ -102,12 +126,12 @@ def test_forecast_is_a_fading_trend_plus_a_daily_season(spark, source):
     assert_bounded(forecast)
 
 
-def test_forecast_beats_the_last_day_and_its_bounds_hold(spark, sample):
-    forecast = table(plans.hau_forecast(spark, sample), "hour_time")
-    actual, naive = ahead(real_hau(sample), [HOURS])
+def test_forecast_beats_the_last_day_and_its_bounds_hold(spark, traffic):
+    forecast = table(plans.hau_forecast(spark, traffic), "hour_time")
+    actual, naive = ahead(real_hau(traffic), [HOURS])
     assert rmse(actual, forecast.prediction) < rmse(actual, naive)
     assert ((forecast.prediction_5 <= actual) & (actual <= forecast.prediction_95)).mean() > 0.8
-    assert forecast.equals(table(plans.hau_forecast(spark, sample), "hour_time"))
+    assert forecast.equals(table(plans.hau_forecast(spark, traffic), "hour_time"))
 
 
 def test_held_out_users_never_reach_a_prediction(spark, logs):
@@ -121,9 +145,9 @@ def test_held_out_users_never_reach_a_prediction(spark, logs):
     assert predictions(logs(feed_actions=rush)) == before
 
 
-def test_known_posts_add_one_regression_term(spark, sample):
-    forecast = table(plans.hau_forecast_with_posts(spark, sample), "hour_time")
-    actual, naive = ahead(real_hau(sample), [TRAIN], HOURS - TRAIN)
+def test_known_posts_add_one_regression_term(spark, traffic):
+    forecast = table(plans.hau_forecast_with_posts(spark, traffic), "hour_time")
+    actual, naive = ahead(real_hau(traffic), [TRAIN], HOURS - TRAIN)
     assert list(forecast.hau) == list(actual)
     parts = forecast.trend + forecast.seasonality + forecast.regression
     assert np.allclose(forecast.prediction, parts)
@@ -133,11 +157,11 @@ def test_known_posts_add_one_regression_term(spark, sample):
     assert_bounded(forecast)
 
 
-def test_model_comparison_agrees_with_the_written_predictions(spark, sample, out):
-    models = keyed(plans.forecast_model_comparison(spark, sample, output=out), "model")
+def test_model_comparison_agrees_with_the_written_predictions(spark, traffic, out):
+    models = keyed(plans.forecast_model_comparison(spark, traffic, output=out), "model")
     written = table(spark.read.parquet(f"{out}/holdout_predictions"), "hour_time")
-    actual, naive = ahead(real_hau(sample), [TRAIN], HOURS - TRAIN)
-    scale = np.mean(np.diff(real_hau(sample)[:TRAIN]) ** 2)
+    actual, naive = ahead(real_hau(traffic), [TRAIN], HOURS - TRAIN)
+    scale = np.mean(np.diff(real_hau(traffic)[:TRAIN]) ** 2)
     assert len(models) == 5
     for model, row in models.items():
         error = rmse(actual, written[written.model == model].prediction.to_numpy())
@@ -149,10 +173,10 @@ def test_model_comparison_agrees_with_the_written_predictions(spark, sample, out
 
 
 @pytest.mark.parametrize("window_type", ["expanding", "rolling"])
-def test_backtest_keeps_every_prediction_and_scores_them(spark, sample, out, window_type):
-    result = plans.forecast_backtest(spark, sample, window_type=window_type, output=out)
+def test_backtest_keeps_every_prediction_and_scores_them(spark, traffic, out, window_type):
+    result = plans.forecast_backtest(spark, traffic, window_type=window_type, output=out)
     scores = keyed(spark.read.parquet(f"{out}/scores"), "model")
-    actual, naive = ahead(real_hau(sample), ORIGINS)
+    actual, naive = ahead(real_hau(traffic), ORIGINS)
     assert len(scores) == 4 and len(ORIGINS) == 27
     for model, rows in table(result, "fold", "hour_time").groupby("model"):
         predicted = rows.prediction.to_numpy()
@@ -160,15 +184,15 @@ def test_backtest_keeps_every_prediction_and_scores_them(spark, sample, out, win
         assert math.sqrt(scores[model]["mse"]) == pytest.approx(rmse(actual, predicted))
         assert scores[model]["smape"] == pytest.approx(smape(actual, predicted))
         assert rmse(actual, predicted) < rmse(actual, naive)
-    both_windows = plans.backtest_window_scores(spark, sample)
+    both_windows = plans.backtest_window_scores(spark, traffic)
     this_window = both_windows.where(both_windows.window_type == window_type)
     assert_same(this_window.drop("window_type"), scores.values())
 
 
-def test_grid_search_marks_and_stores_the_lowest_error(spark, sample, out):
-    grid = table(plans.damping_grid_search(spark, sample, output=out), "candidate")
+def test_grid_search_marks_and_stores_the_lowest_error(spark, traffic, out):
+    grid = table(plans.damping_grid_search(spark, traffic, output=out), "candidate")
     written = table(spark.read.parquet(f"{out}/predictions"), "fold", "hour_time")
-    actual, naive = ahead(real_hau(sample), ORIGINS)
+    actual, naive = ahead(real_hau(traffic), ORIGINS)
     errors = [smape(actual, rows.prediction.to_numpy()) for _, rows in written.groupby("damping")]
     assert list(grid.damping) == list(grid.candidate / 10) and len(grid) == 9
     assert list(grid.smape) == pytest.approx(errors)
@@ -180,8 +204,8 @@ def test_grid_search_marks_and_stores_the_lowest_error(spark, sample, out):
     assert stored.damping == grid.damping[grid.smape.idxmin()]
 
 
-def test_study_forecasts_with_what_its_scores_favour(spark, sample, out):
-    forecast = table(plans.activity_forecast_study(spark, sample, output=out), "hour_time")
+def test_study_forecasts_with_what_its_scores_favour(spark, traffic, out):
+    forecast = table(plans.activity_forecast_study(spark, traffic, output=out), "hour_time")
     models = table(spark.read.parquet(f"{out}/model_scores"), "smape", "model")
     dampings = table(spark.read.parquet(f"{out}/damping_scores"), "smape", "damping")
     assert (len(models), len(dampings)) == (4, 9)
@@ -189,11 +213,11 @@ def test_study_forecasts_with_what_its_scores_favour(spark, sample, out):
     assert set(forecast.damping) == {dampings.damping[0]}
 
     alone = {
-        "forecast": plans.hau_forecast(spark, sample, damping=float(dampings.damping[0])),
-        "correlation": plans.hau_posts_correlation(spark, sample),
-        "model_comparison": plans.forecast_model_comparison(spark, sample),
-        "folds": plans.backtest_fold_scheme(spark, sample).where("window_type = 'expanding'"),
-        "hourly_series": plans.hourly_activity(spark, sample, horizon=0).drop("segment"),
+        "forecast": plans.hau_forecast(spark, traffic, damping=float(dampings.damping[0])),
+        "correlation": plans.hau_posts_correlation(spark, traffic),
+        "model_comparison": plans.forecast_model_comparison(spark, traffic),
+        "folds": plans.backtest_fold_scheme(spark, traffic).where("window_type = 'expanding'"),
+        "hourly_series": plans.hourly_activity(spark, traffic, horizon=0).drop("segment"),
     }
     for name, expected in alone.items():
         assert_same(spark.read.parquet(f"{out}/{name}"), expected)
@@ -210,9 +234,9 @@ def test_a_silent_log_forecasts_nobody(spark, empty):
     assert {(row.bic, row.rmsse, row.test_rmse) for row in models} == {(None, None, 0)}
 
 
-def test_upper_bounds_are_checked_against_real_peaks(spark, sample):
-    days = table(plans.forecast_peak_coverage(spark, sample), "fold", "event_date")
-    actual = ahead(real_hau(sample), ORIGINS)[0].reshape(-1, 24)
+def test_upper_bounds_are_checked_against_real_peaks(spark, traffic):
+    days = table(plans.forecast_peak_coverage(spark, traffic), "fold", "event_date")
+    actual = ahead(real_hau(traffic), ORIGINS)[0].reshape(-1, 24)
     assert list(days.lead_days) == list(range(1, 8)) * 27
     assert list(days.peak_hau) == list(actual.max(axis=1))
     assert list(days.peak_hour) == list(actual.argmax(axis=1))
@@ -222,9 +246,9 @@ def test_upper_bounds_are_checked_against_real_peaks(spark, sample):
     assert 0.01 < days.hours_above.sum() / actual.size < 0.1
 
 
-def test_every_slice_gets_a_model_that_beats_the_last_day(spark, sample):
-    real = {key: y for key, y in real_series(sample, SLICED_FEED).items() if y[:HOURS].any()}
-    forecast = table(plans.hau_forecast_by_slice(spark, sample), "hour_time")
+def test_every_slice_gets_a_model_that_beats_the_last_day(spark, traffic):
+    real = {key: y for key, y in real_series(traffic, SLICED_FEED).items() if y[:HOURS].any()}
+    forecast = table(plans.hau_forecast_by_slice(spark, traffic), "hour_time")
     assert len(forecast) == WEEK * len(real)
     assert_bounded(forecast)
     gained = defaultdict(float)

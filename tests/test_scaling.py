@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedgauge import plans, streaming
 from feedgauge.functions.periods import dated_on
 from feedgauge.operators import joins
-from feedgauge.plans import alerts_sql, audience_sql, reports_sql, scorecards_sql
+from feedgauge.plans import alerts_sql, reports_sql, scorecards_sql
 from feedgauge.sources.logs import read_logs
 from feedgauge.streaming import live_sql
 from tests.support import assert_matches_sql, assert_same, unruly_tables
@@ -68,7 +68,7 @@ def test_filed_logs_hold_every_row_once_and_are_pruned_by_folder(spark, logs, ou
     plan = executed_plan(plans.hash_bucket_ctr(spark, out))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2025-01-31", plan)
     flow = streaming.weekly_audience_stream(spark, out)
-    assert_matches_sql(flow, source, audience_sql.WEEKLY_STATUS_COUNTS)
+    assert_matches_sql(flow, source, live_sql.WEEKLY_STATUS_COUNTS)
 
 
 @pytest.mark.parametrize("every", [1, 2, 1_000])

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedgauge import streaming
-from feedgauge.plans import audience_sql, ingest_sql, slices_sql
+from feedgauge.plans import slices_sql
 from feedgauge.sources.tables import Table
-from feedgauge.streaming import live_sql, monitoring_sql
+from feedgauge.streaming import live_sql, loading_sql, monitoring_sql
 from feedgauge.streaming.runner import STATE_SETTINGS
 from tests.support import (
     action,
@@ -25,10 +25,10 @@ from tests.support import (
 EXACT_STREAMS = {
     streaming.bucket_metrics_stream: monitoring_sql.BUCKET_HISTORY,
     streaming.anomaly_alert_stream: monitoring_sql.ON_TIME_ALERTS,
-    streaming.weekly_audience_stream: audience_sql.WEEKLY_STATUS_COUNTS,
+    streaming.weekly_audience_stream: live_sql.WEEKLY_STATUS_COUNTS,
     streaming.experiment_monitor_stream: live_sql.ARM_TOTALS,
     streaming.daily_slices_stream: slices_sql.DAILY_SLICES,
-    streaming.message_export_stream: ingest_sql.PARSED_MESSAGE_EXPORT,
+    streaming.message_export_stream: loading_sql.PARSED_MESSAGE_EXPORT,
 }
 
 
