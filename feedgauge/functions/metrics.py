@@ -52,8 +52,8 @@ def smoothed_ctr(group_ctr: str, strength: float = SMOOTHING_VIEWS) -> Column:
 
 
 def user_bucket(buckets: int = USER_BUCKETS) -> Column:
-    """A stable bucket from 0 to `buckets` - 1 that depends on the user alone."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    """A stable `bucket` from 0 to `buckets` - 1 that depends on the user alone."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
 def profile() -> list[Column]:

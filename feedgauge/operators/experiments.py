@@ -58,6 +58,10 @@ class ExperimentList:
         )
         return rows.where(running).drop("start_date", "end_date")
 
+    def daily_counts(self, feed: DataFrame, per: Column | str) -> DataFrame:
+        """Views and likes per arm, day and `per`. Rows are folded before they are matched."""
+        return self.arm_rows(feed.groupBy("exp_group", "event_date", per).agg(*action_counts()))
+
     def with_every_arm(self, rows: DataFrame) -> DataFrame:
         """Add a row of nulls per arm, so that experiments without data still get a result."""
         return rows.unionByName(self.arms.select(*EXPERIMENT_ARM), allowMissingColumns=True)
@@ -83,13 +87,13 @@ def with_rates(users: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
     return rated.withColumn("smoothed_ctr", smoothed_ctr("group_ctr"))
 
 
-def bucket_rates(counts: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
-    """Likes, views and `bucket_ctr` per group and hash bucket of users.
+def bucket_rates(users: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The users, likes, views and `bucket_ctr` of `user_counts`, per group and hash bucket.
 
     Tests on buckets compare the overall rate, in which busy users weigh more, not the mean user's.
     """
-    buckets = counts.groupBy(*by, user_bucket().alias("bucket"))
-    return buckets.agg(*others, *sums("likes", "views")).withColumn("bucket_ctr", ctr())
+    totals = (F.count("*").alias("users"), *sums("likes", "views"))
+    return users.groupBy(*by, user_bucket()).agg(*totals).withColumn("bucket_ctr", ctr())
 
 
 def as_samples(
@@ -159,8 +163,8 @@ def histograms(
     )
 
 
-def daily_trend(rows: DataFrame) -> DataFrame:
-    """Welch's test of the users' rates so far, for each day on which an experiment has rows.
+def daily_trend(user_days: DataFrame) -> DataFrame:
+    """Welch's test of the users' rates so far, for each experiment and day of `daily_counts`.
 
     A user's rate holds from one active day until their next. Users are summed by those two days
     before anything is repeated for the days between, so no user is copied to every day.
@@ -171,8 +175,7 @@ def daily_trend(rows: DataFrame) -> DataFrame:
         "next_date": F.lead("event_date").over(history),
     }
     spans = (
-        user_counts(rows, [*EXPERIMENT_ARM, "event_date"])
-        .withColumns(so_far)
+        user_days.withColumns(so_far)
         .groupBy(*EXPERIMENT_ARM, "event_date", "next_date")
         .agg(*partial_sums())
     )

@@ -115,7 +115,7 @@ def hash_bucket_ctr(
     """Each group's users in 50 stable hash buckets, with every bucket's overall rate."""
     rows = _arm_rows(spark, source, first_day, last_day, control_group, test_group)
     users = experiments.user_counts(rows, ["exp_group"])
-    return experiments.bucket_rates(users, ["exp_group"], F.count("*").alias("users"))
+    return experiments.bucket_rates(users, ["exp_group"])
 
 
 def poisson_bootstrap_ctr(

@@ -6,7 +6,7 @@ Experiments can overlap and share groups, so a row counts for every experiment a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_flags, ctr
+from feedgauge.functions.metrics import action_flags, ctr, pooled_ctr, user_bucket
 from feedgauge.operators import experiments, resampling
 from feedgauge.operators.experiments import EXPERIMENT_ARM, ExperimentList
 from feedgauge.operators.resampling import REPLICATES
@@ -54,8 +54,10 @@ def experiment_rank_tests(spark: SparkSession, source: str) -> DataFrame:
 
 def experiment_bucket_tests(spark: SparkSession, source: str) -> DataFrame:
     """Welch and Mann-Whitney tests of the overall rate, on 50 hash buckets of users per arm."""
-    listed, rows = _arm_rows(spark, source)
-    return _bucket_tests(listed, rows.select(*EXPERIMENT_ARM, "user_id", *action_flags()))
+    listed = read_experiments(spark, source)
+    days = listed.daily_counts(read_feed(spark, source), user_bucket())
+    buckets = days.groupBy(*EXPERIMENT_ARM, "bucket").agg(pooled_ctr().alias("bucket_ctr"))
+    return _bucket_tests(listed, buckets)
 
 
 def bootstrap_ctr_difference(
@@ -71,8 +73,8 @@ def bootstrap_ctr_difference(
 
 def experiment_daily_trend(spark: SparkSession, source: str) -> DataFrame:
     """How sample sizes, mean rates and Welch's test stood at the end of each experiment day."""
-    _, rows = _arm_rows(spark, source)
-    return experiments.daily_trend(rows).select(*EXPERIMENT, "event_date", *SIZES, *MEANS, *WELCH)
+    days = read_experiments(spark, source).daily_counts(read_feed(spark, source), "user_id")
+    return experiments.daily_trend(days).select(*EXPERIMENT, "event_date", *SIZES, *MEANS, *WELCH)
 
 
 def experiment_rollout_advice(
@@ -90,9 +92,8 @@ def experiment_rollout_advice(
     """
     listed, rows = _arm_rows(spark, source)
     users = materialize(experiments.user_counts(rows, EXPERIMENT_ARM))
-    evidence = _bucket_tests(listed, users).join(
-        _bootstrap(users, replicates, seed), EXPERIMENT, "left"
-    )
+    tests = _bucket_tests(listed, experiments.bucket_rates(users, EXPERIMENT_ARM))
+    evidence = tests.join(_bootstrap(users, replicates, seed), EXPERIMENT, "left")
     agreed = (F.col("welch_p") < alpha) & (F.col("rank_p") < alpha)
     advice = (
         F.when(agreed & (F.col("verdict") == "test_higher"), "roll_out")
@@ -104,13 +105,16 @@ def experiment_rollout_advice(
     )
 
 
+def read_experiments(spark: SparkSession, source: str) -> ExperimentList:
+    return ExperimentList(read_table(spark, source, EXPERIMENTS))
+
+
 def _arm_rows(spark: SparkSession, source: str) -> tuple[ExperimentList, DataFrame]:
-    listed = ExperimentList(read_table(spark, source, EXPERIMENTS))
+    listed = read_experiments(spark, source)
     return listed, listed.arm_rows(read_feed(spark, source))
 
 
-def _bucket_tests(listed: ExperimentList, counts: DataFrame) -> DataFrame:
-    buckets = experiments.bucket_rates(counts, EXPERIMENT_ARM)
+def _bucket_tests(listed: ExperimentList, buckets: DataFrame) -> DataFrame:
     samples = listed.with_every_arm(buckets.withColumnRenamed("bucket_ctr", "value"))
     welch = welch_test(samples, EXPERIMENT).withColumnRenamed("p_value", "welch_p")
     ranks = rank_test(samples, EXPERIMENT).withColumnRenamed("p_value", "rank_p").drop(*SIZES)

@@ -8,11 +8,12 @@ from feedgauge.functions.periods import DAYS_PER_WEEK, date_of, hour_start, mont
 from feedgauge.functions.rows import each_of, each_record
 from feedgauge.operators.audience import signed
 from feedgauge.operators.events import app_events
-from feedgauge.operators.experiments import EXPERIMENT_ARM, ExperimentList
+from feedgauge.operators.experiments import EXPERIMENT_ARM
 from feedgauge.operators.sketches import user_sketch
-from feedgauge.sources.logs import read_table, stream_logs, stream_table
+from feedgauge.plans.scorecards import read_experiments
+from feedgauge.sources.logs import stream_logs, stream_table
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.schemas import DATE, DOUBLE, EXPERIMENTS, FEED, LONG, TEXT, TIME, columns
+from feedgauge.sources.schemas import DATE, DOUBLE, FEED, LONG, TEXT, TIME, columns
 from feedgauge.sources.tables import Layout
 from feedgauge.streaming.runner import run_stream
 from feedgauge.streaming.tallies import RunningTable, running_ctr, tally
@@ -123,7 +124,7 @@ def experiment_monitor_stream(
     Rows are matched to the list as it is when the stream starts. An experiment that is added later
     counts from the next start on; rows that were read before aren't read again.
     """
-    listed = ExperimentList(read_table(spark, source, EXPERIMENTS))
+    listed = read_experiments(spark, source)
     rows = listed.arm_rows(stream_table(spark, source, FEED, files_per_batch))
     totals = [*action_counts(), F.max("time").alias("last_time")]
     updates = tally(rows, EXPERIMENT_ARM, {"users": F.lit(True)}, totals)
