@@ -54,7 +54,7 @@ def experiment_rank_tests(spark: SparkSession, source: str) -> DataFrame:
 
 def experiment_bucket_tests(spark: SparkSession, source: str) -> DataFrame:
     """Welch and Mann-Whitney tests of the overall rate, on 50 hash buckets of users per arm."""
-    listed = read_experiments(spark, source)
+    listed = _listed(spark, source)
     days = listed.daily_counts(read_feed(spark, source), user_bucket())
     buckets = days.groupBy(*EXPERIMENT_ARM, "bucket").agg(pooled_ctr().alias("bucket_ctr"))
     return _bucket_tests(listed, buckets)
@@ -73,7 +73,7 @@ def bootstrap_ctr_difference(
 
 def experiment_daily_trend(spark: SparkSession, source: str) -> DataFrame:
     """How sample sizes, mean rates and Welch's test stood at the end of each experiment day."""
-    days = read_experiments(spark, source).daily_counts(read_feed(spark, source), "user_id")
+    days = _listed(spark, source).daily_counts(read_feed(spark, source), "user_id")
     return experiments.daily_trend(days).select(*EXPERIMENT, "event_date", *SIZES, *MEANS, *WELCH)
 
 
@@ -105,12 +105,12 @@ def experiment_rollout_advice(
     )
 
 
-def read_experiments(spark: SparkSession, source: str) -> ExperimentList:
+def _listed(spark: SparkSession, source: str) -> ExperimentList:
     return ExperimentList(read_table(spark, source, EXPERIMENTS))
 
 
 def _arm_rows(spark: SparkSession, source: str) -> tuple[ExperimentList, DataFrame]:
-    listed = read_experiments(spark, source)
+    listed = _listed(spark, source)
     return listed, listed.arm_rows(read_feed(spark, source))
 
 

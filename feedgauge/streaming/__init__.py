@@ -3,7 +3,7 @@
 All of them keep their checkpoint, state and tables under one `output` folder; start a job with
 the same folder to resume it. By default a job works off what has arrived and returns its result
 table. With `every` (such as "15 minutes") it keeps running. `files_per_batch` splits a backlog
-into several micro-batches.
+into several micro-batches. Streams that keep different tables may share a folder.
 """
 
 from feedgauge.streaming.live import (

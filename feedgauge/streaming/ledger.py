@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from feedgauge.functions.periods import dated_on, monday_of, week_of
 from feedgauge.sources.outputs import Output
 
-LEDGER = "user_counts"
 
-
-def record(output: Output, counts: DataFrame, batch_id: int) -> tuple[list[date], DataFrame]:
+def record(
+    output: Output, name: str, counts: DataFrame, batch_id: int
+) -> tuple[list[date], DataFrame]:
     """Store a micro-batch's counts. Return the days they touch and all batches' counts of those.
 
     A batch that is repeated replaces its own files, so nothing is counted twice.
     """
-    location = output.path(LEDGER)
+    location = output.path(name)
     folders = {"week": week_of("event_date"), "batch": F.lit(batch_id)}
     filed, touched = counts.withColumns(folders), Observation()
     (

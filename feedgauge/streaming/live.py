@@ -8,13 +8,13 @@ from feedgauge.functions.periods import DAYS_PER_WEEK, date_of, hour_start, mont
 from feedgauge.functions.rows import each_of, each_record
 from feedgauge.operators.audience import signed
 from feedgauge.operators.events import app_events
-from feedgauge.operators.experiments import EXPERIMENT_ARM
+from feedgauge.operators.experiments import EXPERIMENT_ARM, ExperimentList
 from feedgauge.operators.sketches import user_sketch
-from feedgauge.plans.scorecards import read_experiments
-from feedgauge.sources.logs import stream_logs, stream_table
+from feedgauge.sources.logs import read_table, stream_logs, stream_table
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.schemas import DATE, DOUBLE, FEED, LONG, TEXT, TIME, columns
+from feedgauge.sources.schemas import DATE, DOUBLE, EXPERIMENTS, FEED, LONG, TEXT, TIME, columns
 from feedgauge.sources.tables import Layout
+from feedgauge.sources.workspace import materialize
 from feedgauge.streaming.runner import run_stream
 from feedgauge.streaming.tallies import RunningTable, running_ctr, tally
 
@@ -76,7 +76,7 @@ def active_users_stream_approx(
     folder = Output(spark, output)
     latest = [*maxima("row_count"), F.max_by("active_users", "row_count").alias("active_users")]
     result = RunningTable(folder, "hourly_users", HOURLY_TABLE, latest)
-    run_stream(updates, result.upsert, folder, every)
+    run_stream("hourly_users", updates, result.upsert, folder, every)
     return result.table.read().drop("month")
 
 
@@ -108,7 +108,7 @@ def weekly_audience_stream(
         weeks.upsert(batch.withColumn("month", month_of(this_week)), batch_id)
         flow.sync(_statuses(weeks.table.read()))
 
-    run_stream(updates, take_batch, folder, every)
+    run_stream("weekly_audiences", updates, take_batch, folder, every)
     return flow.read()
 
 
@@ -124,7 +124,7 @@ def experiment_monitor_stream(
     Rows are matched to the list as it is when the stream starts. An experiment that is added later
     counts from the next start on; rows that were read before aren't read again.
     """
-    listed = read_experiments(spark, source)
+    listed = ExperimentList(materialize(read_table(spark, source, EXPERIMENTS)))
     rows = listed.arm_rows(stream_table(spark, source, FEED, files_per_batch))
     totals = [*action_counts(), F.max("time").alias("last_time")]
     updates = tally(rows, EXPERIMENT_ARM, {"users": F.lit(True)}, totals)
@@ -132,7 +132,7 @@ def experiment_monitor_stream(
     folder = Output(spark, output)
     merges = [*sums("users"), *maxima("views", "likes", "last_time"), running_ctr()]
     result = RunningTable(folder, "experiment_arms", ARMS_TABLE, merges)
-    run_stream(updates, result.upsert, folder, every)
+    run_stream("experiment_arms", updates, result.upsert, folder, every)
     return result.table.read()
 
 

@@ -11,7 +11,7 @@ from feedgauge.sources.logs import read_logs, stream_logs, stream_table
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import EXPORT_LINES, FEED, MESSAGES
 from feedgauge.streaming import ledger
-from feedgauge.streaming.runner import CHECKPOINT, run_stream, run_writers
+from feedgauge.streaming.runner import run_stream, run_writers
 
 
 def log_filing_stream(
@@ -28,7 +28,7 @@ def log_filing_stream(
     """
     folder = Output(spark, output)
     writers = {
-        f"{CHECKPOINT}/{name}": log.writeStream.format("parquet")
+        name: log.writeStream.format("parquet")
         .partitionBy("event_date")
         .option("path", folder.path(f"{name}.parquet"))
         for name, log in zip((FEED, MESSAGES), stream_logs(spark, source, files_per_batch))
@@ -55,10 +55,11 @@ def daily_slices_stream(
     table = folder.table("daily_slices", REPORTING_TABLE)
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
-        days, parts = ledger.record(folder, daily.partial_counts(events), batch_id)
+        days, parts = ledger.record(folder, "daily_users", daily.partial_counts(events), batch_id)
         table.sync(daily.slices_of_parts(parts), days)
 
-    run_stream(app_events(*stream_logs(spark, source, files_per_batch)), take_batch, folder, every)
+    events = app_events(*stream_logs(spark, source, files_per_batch))
+    run_stream("daily_slices", events, take_batch, folder, every)
     return table.read()
 
 
@@ -73,5 +74,5 @@ def message_export_stream(
     folder = Output(spark, output)
     tables = ExportTables(folder, MESSAGES)
     lines = stream_table(spark, source, EXPORT_LINES, files_per_batch)
-    run_stream(lines, lambda batch, _: tables.load(batch), folder, every)
+    run_stream("message_export", lines, lambda batch, _: tables.load(batch), folder, every)
     return tables.read()

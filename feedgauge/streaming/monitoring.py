@@ -21,6 +21,7 @@ from feedgauge.streaming import ledger
 from feedgauge.streaming.runner import run_stream
 from feedgauge.streaming.tallies import RunningTable, running_ctr
 
+HISTORY = "bucket_history"
 HISTORY_TABLE = Layout(
     columns(ts=TIME, **dict.fromkeys(HISTORY_COUNTS, LONG), ctr=DOUBLE, month=DATE),
     key=("ts",),
@@ -37,11 +38,12 @@ class BucketMonitor:
     def __init__(self, output: Output):
         self.output = output
         merges = [*maxima(*HISTORY_COUNTS), running_ctr()]
-        self.history = RunningTable(output, "bucket_history", HISTORY_TABLE, merges)
+        self.history = RunningTable(output, HISTORY, HISTORY_TABLE, merges)
 
     def take(self, events: DataFrame, batch_id: int) -> None:
         """Bring the history up to date with a micro-batch of `bucketed_events`."""
-        _, parts = ledger.record(self.output, buckets.timed_counts(events), batch_id)
+        counts = buckets.timed_counts(events)
+        _, parts = ledger.record(self.output, "bucket_users", counts, batch_id)
         recounted = buckets.history_of_parts(parts).withColumn("month", month_of(date_of("ts")))
         self.history.upsert(recounted, batch_id)
 
@@ -70,7 +72,7 @@ def bucket_metrics_stream(
     """
     monitor = BucketMonitor(Output(spark, output))
     events = buckets.bucketed_events(*stream_logs(spark, source, files_per_batch))
-    run_stream(events, monitor.take, monitor.output, every)
+    run_stream(HISTORY, events, monitor.take, monitor.output, every)
     return monitor.history.table.read().select("ts", *METRICS, "late_rows")
 
 
@@ -103,7 +105,7 @@ def anomaly_alert_stream(
                 monitor.check(min(last_arrivals.values()) - GRACE, threshold)
 
     events = buckets.bucketed_events(*stream_logs(spark, source, files_per_batch))
-    run_stream(events, take_batch, monitor.output, every)
+    run_stream(HISTORY, events, take_batch, monitor.output, every)
     if not every:
         monitor.check(complete_until, threshold)
     return Outbox(monitor.output).read(ALERT_TOPIC).drop("message")

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedgauge.session import unless_set
 from feedgauge.sources.outputs import Output
 
-CHECKPOINT = "_checkpoint"
 # Exact user counts keep a state row per user, which belongs on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,21 +21,21 @@ STATE_SETTINGS = {
 Sink = Callable[[DataFrame, int], None]
 
 
-def run_stream(rows: DataFrame, sink: Sink, output: Output, every: str | None) -> None:
+def run_stream(name: str, rows: DataFrame, sink: Sink, output: Output, every: str | None) -> None:
     """Hand each micro-batch's new or changed rows to `sink`, until the stream ends or fails."""
     writer = rows.writeStream.outputMode("update").foreachBatch(sink)
-    run_writers({CHECKPOINT: writer}, output, every)
+    run_writers({name: writer}, output, every)
 
 
 def run_writers(writers: Mapping[str, DataStreamWriter], output: Output, every: str | None) -> None:
-    """Run streams, named by their checkpoint folders, until all have ended or one fails."""
+    """Run streams until all have ended or one fails. A stream resumes by its name."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with ExitStack() as running:
         queries = []
         with unless_set(output.spark, STATE_SETTINGS):
-            for checkpoint, writer in writers.items():
-                writer = writer.trigger(**trigger)
-                queries.append(writer.start(checkpointLocation=output.path(checkpoint)))
+            for name, writer in writers.items():
+                checkpoint = output.path(f"_checkpoint/{name}")
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                 running.callback(queries[-1].stop)
         while queries:
             queries = [query for query in queries if not query.awaitTermination(timeout=1)]

@@ -16,7 +16,6 @@ from feedgauge.sources.outputs import Output
 from feedgauge.sources.tables import Layout
 from feedgauge.sources.workspace import materialize
 
-STAGED = "_staged"
 STAGED_BATCH_NOTE = "_batch"
 
 
@@ -57,7 +56,7 @@ class RunningTable:
 
     def __init__(self, output: Output, name: str, layout: Layout, merges: Sequence[Column]):
         self.table = output.table(name, layout)
-        self._output, self._merges = output, merges
+        self._output, self._staging, self._merges = output, f"_staged/{name}", merges
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Rewrite the partitions that the updates fall in.
@@ -72,10 +71,10 @@ class RunningTable:
         # This also runs on a repeat: the stream's state only advances when its updates are read.
         changes = materialize(changes)
         spark = self._output.spark
-        staged = Folder(spark, self._output.path(STAGED))
+        staged = Folder(spark, self._output.path(self._staging))
         if staged.read_note(STAGED_BATCH_NOTE) != str(batch_id):
             stored = self.table.read(self.table.partitions_of(changes))
-            self._output.write(STAGED, self._merged(stored.unionByName(changes)))
+            self._output.write(self._staging, self._merged(stored.unionByName(changes)))
             staged.write_note(STAGED_BATCH_NOTE, str(batch_id))
         self.table.replace(spark.read.schema(changes.schema).parquet(staged.location))
 

@@ -17,6 +17,8 @@ from tests.support import (
     action,
     assert_matches_sql,
     assert_same,
+    data_files,
+    experiment,
     message,
     reader,
     unruly_tables,
@@ -47,7 +49,7 @@ def test_a_stop_midway_loses_and_doubles_nothing(spark, in_three_files, out, mon
     def then_stop_in_second_batch(write):
         def interrupted(table, rows):
             write(table, rows)
-            if Path(out, "_checkpoint", "offsets", "1").exists():
+            if any(Path(out).glob("_checkpoint/*/offsets/1")):
                 raise InterruptedError("stopped by the test")
 
         return interrupted
@@ -63,6 +65,23 @@ def test_a_stop_midway_loses_and_doubles_nothing(spark, in_three_files, out, mon
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_streams_can_share_an_output_folder(spark, unruly, out):
+    for job in (streaming.bucket_metrics_stream, streaming.daily_slices_stream):
+        assert_matches_sql(job(spark, unruly, out), unruly, EXACT_STREAMS[job])
+
+
+def test_a_batch_that_changes_nothing_leaves_the_table_alone(spark, logs, out):
+    listed = [experiment(1, "2025-03-01", "2025-03-31")]
+    source = logs(feed_actions=[action(1, "2025-03-03")], experiments=listed)
+    streaming.experiment_monitor_stream(spark, source, out)
+    files = data_files(f"{out}/experiment_arms")
+    streaming.experiment_monitor_stream(spark, logs(feed_actions=[action(2, "2025-04-01")]), out)
+    assert data_files(f"{out}/experiment_arms") == files
+    logs(feed_actions=[action(1, "2025-03-04")])
+    (arm,) = streaming.experiment_monitor_stream(spark, source, out).collect()
+    assert (arm.users, arm.views) == (1, 2)
+
+
 def test_hourly_estimates_do_not_depend_on_batches(spark, in_three_files):
     stepwise = streaming.active_users_stream_approx(spark, in_three_files, files_per_batch=1)
     assert_same(stepwise, streaming.active_users_stream_approx(spark, in_three_files))
