@@ -14,6 +14,10 @@ HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 # A filter on more separate stretches of days than this is written as a list of days instead.
 MAX_DATE_RANGES = 32
+EPOCH = datetime(1970, 1, 1)
+
+# The first and last day of a range; a missing end is open.
+Span = tuple[date | None, date | None]
 
 
 def as_utc(value: datetime) -> datetime:
@@ -26,6 +30,11 @@ def moment(value: datetime) -> Column:
     return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(value: date) -> Column:
+    """A date literal. `lit` fails before the year 1000, which a broken device clock can show."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def date_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
@@ -98,20 +107,24 @@ def day_label(day: str) -> Column:
 
 def dated(first_day: date | None = None, last_day: date | None = None) -> Column:
     """Rows whose `event_date` lies in a closed range; a missing end is open."""
-    after_first = F.col("event_date") >= first_day if first_day else F.lit(True)
-    before_last = F.col("event_date") <= last_day if last_day else F.lit(True)
+    after_first = F.col("event_date") >= calendar_day(first_day) if first_day else F.lit(True)
+    before_last = F.col("event_date") <= calendar_day(last_day) if last_day else F.lit(True)
     return after_first & before_last
 
 
+def covering_spans(days: Iterable[date]) -> list[Span]:
+    """The unbroken stretches of the given days, or one range around all if they are too many."""
+    spans: list[Span] = []
+    for day in sorted(set(days)):
+        adjoins = spans and (day - spans[-1][1]).days == 1
+        spans.append((spans.pop()[0] if adjoins else day, day))
+    return spans if len(spans) <= MAX_DATE_RANGES else [(spans[0][0], spans[-1][1])]
+
+
 def dated_on(days: Iterable[date]) -> Column:
     """Rows of the given days. Spark checks a range on the timestamp, without deriving a date."""
     days = sorted(set(days))
-    spans: list[list[date]] = []
-    for day in days:
-        if spans and (day - spans[-1][1]).days == 1:
-            spans[-1][1] = day
-        else:
-            spans.append([day, day])
-    if len(spans) > MAX_DATE_RANGES:
-        return dated(days[0], days[-1]) & F.col("event_date").isin(days)
-    return reduce(or_, (dated(first, last) for first, last in spans), F.lit(False))
+    spans = covering_spans(days)
+    covered = reduce(or_, (dated(*span) for span in spans), F.lit(False))
+    has_gaps = sum((last - first).days + 1 for first, last in spans) > len(days)
+    return covered & F.col("event_date").isin(*map(calendar_day, days)) if has_gaps else covered

@@ -1,7 +1,7 @@
 """Comparing buckets with the same weekday and time of day in the weeks before."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,16 @@ def same_weekdays(latest: datetime) -> list[datetime]:
     return [latest - timedelta(days=lag) for lag in (0, *WEEKLY_LAGS)]
 
 
+def compared_days(clock: datetime) -> list[date]:
+    """The days of the logs that a check at `clock` needs."""
+    return [earlier.date() for earlier in same_weekdays(as_utc(clock))]
+
+
+def replayed_days(runs: DataFrame) -> list[date]:
+    """The days of the logs that `replay_runs` needs."""
+    return [day for (day,) in _run_days(runs).select("event_date").distinct().collect()]
+
+
 def with_verdict(compared: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add `diff` and `is_alert` to rows with a current_value and a baseline."""
     measured = compared.withColumn("diff", deviation(F.col("current_value"), F.col("baseline")))
@@ -74,12 +84,9 @@ def assess_against(
 
 
 def comparable_values(events: DataFrame, clock: datetime) -> DataFrame:
-    """`metric_values` of the closed buckets on the clock's weekday, with the `latest_ts` of them.
-
-    Only those five days of the logs are read.
-    """
-    days = [earlier.date() for earlier in same_weekdays(as_utc(clock))]
-    closed = events.where(dated_on(days) & (F.col("ts") <= moment(last_closed_bucket(clock))))
+    """`metric_values` of the closed buckets of `compared_days`, with the `latest_ts` of them."""
+    has_ended = F.col("ts") <= moment(last_closed_bucket(clock))
+    closed = events.where(dated_on(compared_days(clock)) & has_ended)
     latest = F.max("ts").over(Window.partitionBy("metric"))
     return metric_values(monitored_buckets(closed)).withColumn("latest_ts", latest)
 
@@ -140,8 +147,7 @@ def assess_slices(feed: DataFrame, ts: datetime, threshold: float = THRESHOLD) -
     thing to find when one platform goes down.
     """
     starts = same_weekdays(ts)
-    days = feed.where(dated_on(start.date() for start in starts))
-    rows = days.withColumn("seen", bucket_start("time"))
+    rows = feed.withColumn("seen", bucket_start("time"))
     seen = slice_activity(rows.where(F.col("seen").isin(*map(moment, starts))), ["seen"])
     counts = [
         F.sum(F.when(F.col("seen") == F.col("ts"), F.col(name)).otherwise(0)).alias(name)
@@ -159,14 +165,9 @@ def replay_runs(events: DataFrame, runs: DataFrame, threshold: float = THRESHOLD
     A first pass finds the five buckets each run compared. Only their rows are then joined to the
     run, so the work is that of reading the runs' days twice, not once per run.
     """
-    days = each_of(F.date_sub(date_of("started_at"), lag) for lag in (0, *WEEKLY_LAGS))
-    run_days = runs.withColumn("event_date", days)
-    calendar = run_days.select("event_date").distinct().collect()
-    events = events.where(dated_on(day for (day,) in calendar))
-
     by = ["run_id", "started_at", "latest_ts"]
     compared = each_of(F.col("latest_ts") - F.lit(timedelta(days=d)) for d in (0, *WEEKLY_LAGS))
-    needed = _latest_buckets(events, run_days).withColumn("ts", compared)
+    needed = _latest_buckets(events, _run_days(runs)).withColumn("ts", compared)
     needed = needed.where(F.datediff(date_of("started_at"), date_of("ts")) <= LOOKBACK_DAYS)
     seen = lookup_join(events, materialize(needed), ["ts"]).where("arrived_at <= started_at")
 
@@ -176,6 +177,11 @@ def replay_runs(events: DataFrame, runs: DataFrame, threshold: float = THRESHOLD
     return latest.select("run_id", "metric", "ts", *VERDICT, is_stale.alias("is_stale"))
 
 
+def _run_days(runs: DataFrame) -> DataFrame:
+    days = each_of(F.date_sub(date_of("started_at"), lag) for lag in (0, *WEEKLY_LAGS))
+    return runs.withColumn("event_date", days)
+
+
 def _latest_buckets(events: DataFrame, run_days: DataFrame) -> DataFrame:
     """Per run, the last bucket of its weekdays that had closed and had rows of both logs."""
     in_feed, arrival = F.col("in_feed"), F.col("arrived_at")

@@ -18,7 +18,6 @@ from feedgauge.functions.metrics import (
     sums,
     user_bucket,
 )
-from feedgauge.functions.periods import dated
 from feedgauge.functions.rows import each_record
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.significance import (
@@ -33,10 +32,16 @@ from feedgauge.operators.significance import (
 
 EXPERIMENT_ARM = ("experiment_id", "arm")
 HISTOGRAM_BINS = 20
+# Arms are looked up by group and day, with days counted in a cycle of this length. A row then meets
+# hardly any arm but its own, and an arm has no more entries than this however long it runs.
+CYCLE_DAYS = 256
 
 
 class ExperimentList:
-    """The analysts' list of experiments, measured once so that its joins know its size."""
+    """The analysts' list of experiments, measured once so that its joins know its size.
+
+    `days` are the first and the last day that any of them covers; the last is None while one runs.
+    """
 
     def __init__(self, experiments: DataFrame):
         self.arms = experiments.select(
@@ -46,17 +51,23 @@ class ExperimentList:
             each_record({"arm": arm, "exp_group": F.col(f"{arm}_group")} for arm in ARMS),
         )
         last_day = F.when(F.count("end_date") == F.count("*"), F.max("end_date"))
-        self.arm_count, *self._days = self.arms.agg(
-            F.count("*"), F.min("start_date"), last_day
+        length = F.least(F.datediff("end_date", "start_date") + 1, F.lit(CYCLE_DAYS))
+        entries = F.greatest(length, F.lit(1))
+        self.arm_count, self._entries, *self.days = self.arms.agg(
+            F.count("*"), F.coalesce(F.sum(entries), F.lit(0)), F.min("start_date"), last_day
         ).first()
+        first = F.unix_date("start_date")
+        days = self.arms.withColumn("day", F.explode(F.sequence(first, first + entries - 1)))
+        self._lookup = days.withColumn("day", F.pmod("day", F.lit(CYCLE_DAYS)))
 
     def arm_rows(self, feed: DataFrame) -> DataFrame:
         """Each feed row, batch or streaming, once for every experiment and arm that it fits."""
-        rows = lookup_join(feed.where(dated(*self._days)), self.arms, ["exp_group"], self.arm_count)
+        keyed = feed.withColumn("day", F.pmod(F.unix_date("event_date"), F.lit(CYCLE_DAYS)))
+        rows = lookup_join(keyed, self._lookup, ["exp_group", "day"], self._entries)
         running = F.col("event_date").between(
             F.col("start_date"), F.coalesce("end_date", "event_date")
         )
-        return rows.where(running).drop("start_date", "end_date")
+        return rows.where(running).drop("day", "start_date", "end_date")
 
     def daily_counts(self, feed: DataFrame, per: Column | str) -> DataFrame:
         """Views and likes per arm, day and `per`. Rows are folded before they are matched."""

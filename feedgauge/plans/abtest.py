@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr, pooled_ctr
-from feedgauge.functions.periods import dated
 from feedgauge.functions.rows import grid
 from feedgauge.operators import experiments, resampling, significance
 from feedgauge.operators.experiments import HISTOGRAM_BINS, as_samples
@@ -181,8 +180,7 @@ def experiment_slice_tests(
 def _arm_rows(
     spark: SparkSession, source: str, first_day: date, last_day: date, control: int, test: int
 ) -> DataFrame:
-    feed = read_feed(spark, source).where(dated(first_day, last_day))
-    return experiments.two_arms(feed, control, test)
+    return experiments.two_arms(read_feed(spark, source, first_day, last_day), control, test)
 
 
 def _samples(rows: DataFrame, *measures: str) -> DataFrame:

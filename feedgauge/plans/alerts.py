@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.anomaly import THRESHOLD, WEEKLY_LAGS, alert_text
-from feedgauge.functions.periods import date_of, dated, day_of_week, last_closed_bucket, time_of_day
+from feedgauge.functions.periods import date_of, day_of_week, last_closed_bucket, time_of_day
 from feedgauge.operators import alerts
 from feedgauge.operators.alerts import VERDICT
 from feedgauge.operators.buckets import METRICS, bucketed_events, metric_values, monitored_buckets
 from feedgauge.plans.defaults import CLOCK, TODAY
-from feedgauge.sources.logs import read_feed, read_logs, read_successful_runs
+from feedgauge.sources.logs import read_logs, read_logs_on, read_successful_runs
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIME, columns
@@ -56,7 +56,7 @@ def anomaly_alert_run(
     Messages go to `output/outbox`, and the curves to chart with them to `output/alert_charts`. A
     bucket's alert is queued once, also when an outage makes later runs see the same bucket.
     """
-    values = materialize(alerts.comparable_values(_events(spark, source), clock))
+    values = materialize(_comparable_values(spark, source, clock))
     verdicts = alerts.assess(values, threshold).where(F.col("ts") == F.col("latest_ts"))
     raised = verdicts.where("is_alert")
     curves = alerts.comparison_curves(values).join(raised, "metric", "left_semi")
@@ -92,13 +92,13 @@ def alert_run_replay(spark: SparkSession, source: str, threshold: float = THRESH
     `is_stale` marks runs that fell back on an older bucket because a log had gone quiet.
     """
     runs = read_successful_runs(spark, source, "anomaly_alerts").select("run_id", "started_at")
-    return alerts.replay_runs(_events(spark, source), runs, threshold)
+    events = bucketed_events(*read_logs_on(spark, source, alerts.replayed_days(runs)))
+    return alerts.replay_runs(events, runs, threshold)
 
 
 def alert_comparison_series(spark: SparkSession, source: str, clock: datetime = CLOCK) -> DataFrame:
     """Each metric's curve over the clock's day, beside the same weekday of the weeks before."""
-    values = alerts.comparable_values(_events(spark, source), clock)
-    return alerts.comparison_curves(values).drop("latest_ts")
+    return alerts.comparison_curves(_comparable_values(spark, source, clock)).drop("latest_ts")
 
 
 def alert_baseline_table(
@@ -110,7 +110,7 @@ def alert_baseline_table(
     reading a month of logs. Entries that no bucket supports any more are removed.
     """
     first_day = refresh_date - timedelta(days=max(WEEKLY_LAGS))
-    events = _events(spark, source).where(dated(first_day, refresh_date - timedelta(days=1)))
+    events = bucketed_events(*read_logs(spark, source, first_day, refresh_date - timedelta(days=1)))
     table = Table(spark, target, BASELINE_TABLE)
     table.sync(alerts.weekly_baselines(metric_values(monitored_buckets(events))))
     return table.read()
@@ -132,7 +132,14 @@ def alerts_by_slice(
     spark: SparkSession, source: str, clock: datetime = CLOCK, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rule on the last closed bucket's feed metrics per slice, to find who is affected."""
-    return alerts.assess_slices(read_feed(spark, source), last_closed_bucket(clock), threshold)
+    ts = last_closed_bucket(clock)
+    feed, _ = read_logs_on(spark, source, alerts.compared_days(ts))
+    return alerts.assess_slices(feed, ts, threshold)
+
+
+def _comparable_values(spark: SparkSession, source: str, clock: datetime) -> DataFrame:
+    logs = read_logs_on(spark, source, alerts.compared_days(clock))
+    return alerts.comparable_values(bucketed_events(*logs), clock)
 
 
 def _events(spark: SparkSession, source: str) -> DataFrame:

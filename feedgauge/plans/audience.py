@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import dated, moment
+from feedgauge.functions.periods import moment
 from feedgauge.operators import audience, retention, sketches
 from feedgauge.operators.daily import app_kpis, app_user_days
 from feedgauge.operators.slicing import SLICE
@@ -59,7 +59,7 @@ def active_users_rollup_approx(
     """
     table = Table(spark, target, SKETCH_TABLE)
     with unless_set(spark, sketches.MANY_SKETCHES):
-        table.replace(sketches.daily_sketches(read_feed(spark, source).where(dated(first_day))))
+        table.replace(sketches.daily_sketches(read_feed(spark, source, first_day)))
     return sketches.roll_up(table.read())
 
 
@@ -78,11 +78,10 @@ def user_activity_state_merge(
     of inserted, updated or unchanged.
     """
     table = Table(spark, target, USER_TABLE)
-    feed = read_feed(spark, source)
     is_new = F.col("arrived_at") >= moment(arrived_from)
     if not table.partitions():
-        _add_version(table, audience.user_activity(feed.where(~is_new)))
-    arrived = audience.user_activity(feed.where(is_new & dated(first_day)))
+        _add_version(table, audience.user_activity(read_feed(spark, source).where(~is_new)))
+    arrived = audience.user_activity(read_feed(spark, source, first_day).where(is_new))
     merged = materialize(audience.merge_activity(table.read([_version(table)]), arrived))
     if not merged.where(F.col("merge_result") != "unchanged").isEmpty():
         _add_version(table, merged)
@@ -106,7 +105,7 @@ def weekly_flow_bars(spark: SparkSession, source: str, today: date = TODAY) -> D
 
 def weekly_audience_flow_approx(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
     """Estimated new, retained and gone (negated) users per week, without shuffling a user id."""
-    return sketches.estimated_flow(read_feed(spark, source).where(dated(last_day=today)), today)
+    return sketches.estimated_flow(read_feed(spark, source, last_day=today), today)
 
 
 def weekly_headline_history(spark: SparkSession, source: str) -> DataFrame:
@@ -159,7 +158,7 @@ def known_activity(
 ) -> DataFrame:
     """Users' active days up to `today`: from the merged user table if given, else from the log."""
     if not user_table:
-        return audience.user_activity(read_feed(spark, source).where(dated(last_day=today)))
+        return audience.user_activity(read_feed(spark, source, last_day=today))
     table = Table(spark, user_table, USER_TABLE)
     if not table.partitions():
         raise ValueError(f"{user_table} is empty; user_activity_state_merge fills it")
@@ -167,7 +166,7 @@ def known_activity(
 
 
 def _weeks_until(spark: SparkSession, source: str, today: date) -> DataFrame:
-    return audience.weekly_activity(read_feed(spark, source).where(dated(last_day=today)))
+    return audience.weekly_activity(read_feed(spark, source, last_day=today))
 
 
 def _version(table: Table) -> int:

@@ -11,8 +11,6 @@ from feedgauge.functions.metrics import ctr
 from feedgauge.functions.periods import (
     as_utc,
     date_of,
-    dated,
-    dated_on,
     last_closed_bucket,
     moment,
     monday_of,
@@ -23,7 +21,7 @@ from feedgauge.operators.buckets import FEED_METRICS, bucket_totals, bucketed_ev
 from feedgauge.operators.daily import app_kpis, app_user_days
 from feedgauge.operators.slicing import SLICE, slice_activity
 from feedgauge.plans.defaults import CLOCK
-from feedgauge.sources.logs import read_logs
+from feedgauge.sources.logs import read_logs, read_logs_on
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.workspace import materialize, materialize_all
 
@@ -51,14 +49,21 @@ def dashboard_refresh(
     """
     clock = as_utc(clock)
     today = clock.date()
-    so_far = dated(last_day=today) & (F.col("time") < moment(clock))
-    feed, messages = (log.where(so_far) for log in read_logs(spark, source))
+
+    def logs_since(first_day: date | None) -> list[DataFrame]:
+        so_far = F.col("time") < moment(clock)
+        return [log.where(so_far) for log in read_logs(spark, source, first_day, today)]
+
+    feed, messages = logs_since(None)
+    this_week, _ = logs_since(monday_of(today))
+    recent, _ = logs_since(today - timedelta(days=AUDIENCE_DAYS - 1))
+    live = read_logs_on(spark, source, [today - timedelta(days=back) for back in LIVE_DAYS_BACK])
     user_days = materialize(app_user_days(feed, messages))
     readers = user_days.where(F.col("feed_rows") > 0)
     kpis, activity = materialize_all(app_kpis(user_days, feed), audience.user_activity(readers))
     panels = [
-        *_feed_overview(feed, kpis, today),
-        _live_feed(bucketed_events(feed, messages), clock),
+        *_feed_overview(kpis, recent, this_week),
+        _live_feed(bucketed_events(*live), clock),
         *_app_overview(kpis),
         *_product_metrics(activity, today),
     ]
@@ -67,10 +72,9 @@ def dashboard_refresh(
     return reduce(DataFrame.union, map(_figures, panels, written.values()))
 
 
-def _feed_overview(feed: DataFrame, kpis: DataFrame, today: date) -> list[Panel]:
+def _feed_overview(kpis: DataFrame, recent: DataFrame, this_week: DataFrame) -> list[Panel]:
     days = kpis.select("event_date", "feed_users", "views", "likes", "ctr", "active_posts")
-    recent = feed.where(dated(today - timedelta(days=AUDIENCE_DAYS - 1)))
-    posts = rankings.top_posts(rankings.post_actions(feed.where(dated(monday_of(today)))))
+    posts = rankings.top_posts(rankings.post_actions(this_week))
     return [
         Panel("feed_overview", "days", ("event_date",), days),
         Panel("feed_overview", "audience", SLICE, slice_activity(recent).withColumn("ctr", ctr())),
@@ -79,8 +83,7 @@ def _feed_overview(feed: DataFrame, kpis: DataFrame, today: date) -> list[Panel]
 
 
 def _live_feed(events: DataFrame, clock: datetime) -> Panel:
-    days = dated_on(clock.date() - timedelta(days=back) for back in LIVE_DAYS_BACK)
-    closed = events.where(days & (F.col("ts") <= moment(last_closed_bucket(clock))))
+    closed = events.where(F.col("ts") <= moment(last_closed_bucket(clock)))
     curves = bucket_totals(closed).select(
         date_of("ts").alias("date"), time_of_day("ts").alias("hm"), *FEED_METRICS
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.accuracy import scores
-from feedgauge.functions.periods import HOURS_PER_DAY, date_of, dated
+from feedgauge.functions.periods import HOURS_PER_DAY, date_of
 from feedgauge.operators import series
 from feedgauge.operators.forecasting import hours_ahead
 from feedgauge.operators.series import EXPANDING, MEASURES, ROLLING, WEEK_HOURS, Timeline
@@ -105,7 +105,7 @@ def seasonal_naive_backtest(
 
 
 def feed_within(spark: SparkSession, source: str, timeline: Timeline) -> DataFrame:
-    return read_feed(spark, source).where(dated(timeline.first_day, timeline.last_day))
+    return read_feed(spark, source, timeline.first_day, timeline.last_day)
 
 
 def hourly_series(spark: SparkSession, source: str, timeline: Timeline) -> DataFrame:

@@ -6,12 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import dated, monday_of
+from feedgauge.functions.periods import monday_of
 from feedgauge.operators import audience, rankings, retention
 from feedgauge.operators.rankings import LIST_LENGTH
 from feedgauge.plans.audience import known_activity
 from feedgauge.plans.defaults import TODAY
-from feedgauge.sources.logs import read_logs, read_messages
+from feedgauge.sources.logs import read_feed, read_logs, read_messages
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.workspace import materialize, materialize_all, side_by_side
@@ -33,14 +33,13 @@ def daily_report_run(
     senders and receivers as CSV. A retry replaces those files, and the message is queued once,
     after them. With a `user_table`, only this week of the feed log is read.
     """
-    feed, messages = read_logs(spark, source)
-    messages = messages.where(dated(last_day=today))
-    weights = messages.groupBy("user_id").agg(F.count("*").alias("weight"))
+    feed, messages = read_logs(spark, source, monday_of(today), today)
+    senders = read_messages(spark, source, last_day=today).groupBy("user_id")
     (flow, cohorts), posts, people = side_by_side(
         spark,
         partial(_flow_and_cohorts, known_activity(spark, source, today, user_table), today),
-        partial(_posts_this_week, feed, weights, today, LIST_LENGTH),
-        partial(materialize, rankings.top_messengers(messages.where(dated(monday_of(today))))),
+        partial(_posts_of_week, feed, senders.agg(F.count("*").alias("weight")), LIST_LENGTH),
+        partial(materialize, rankings.top_messengers(messages)),
     )
     lists = {"top_posts": posts} | {
         f"top_{name}": people.where(F.col("list_name") == name).drop("week_start", "list_name")
@@ -98,9 +97,9 @@ def top_posts_messaging_users(
 
     Unlike in the report, every action counts once, so one busy account can't decide the list.
     """
-    feed, messages = read_logs(spark, source)
-    senders = messages.where(dated(last_day=today)).select("user_id").distinct()
-    posts = _posts_this_week(feed, senders.withColumn("weight", F.lit(1)), today, length)
+    feed = read_feed(spark, source, monday_of(today), today)
+    senders = read_messages(spark, source, last_day=today).select("user_id").distinct()
+    posts = _posts_of_week(feed, senders.withColumn("weight", F.lit(1)), length)
     Output(spark, output).write_ranked("top_posts", posts)
     return posts
 
@@ -120,9 +119,8 @@ def _flow_and_cohorts(activity: DataFrame, today: date) -> list[DataFrame]:
     return materialize_all(flow, retention.recent_cohorts(activity, today))
 
 
-def _posts_this_week(feed: DataFrame, weights: DataFrame, today: date, length: int) -> DataFrame:
-    actions = rankings.post_actions(feed.where(dated(monday_of(today), today)))
-    posts = rankings.top_posts(rankings.weighted(actions, weights), length)
+def _posts_of_week(feed: DataFrame, weights: DataFrame, length: int) -> DataFrame:
+    posts = rankings.top_posts(rankings.weighted(rankings.post_actions(feed), weights), length)
     return materialize(posts.drop("week_start"))
 
 

@@ -55,7 +55,7 @@ def experiment_rank_tests(spark: SparkSession, source: str) -> DataFrame:
 def experiment_bucket_tests(spark: SparkSession, source: str) -> DataFrame:
     """Welch and Mann-Whitney tests of the overall rate, on 50 hash buckets of users per arm."""
     listed = _listed(spark, source)
-    days = listed.daily_counts(read_feed(spark, source), user_bucket())
+    days = listed.daily_counts(read_feed(spark, source, *listed.days), user_bucket())
     buckets = days.groupBy(*EXPERIMENT_ARM, "bucket").agg(pooled_ctr().alias("bucket_ctr"))
     return _bucket_tests(listed, buckets)
 
@@ -73,7 +73,8 @@ def bootstrap_ctr_difference(
 
 def experiment_daily_trend(spark: SparkSession, source: str) -> DataFrame:
     """How sample sizes, mean rates and Welch's test stood at the end of each experiment day."""
-    days = _listed(spark, source).daily_counts(read_feed(spark, source), "user_id")
+    listed = _listed(spark, source)
+    days = listed.daily_counts(read_feed(spark, source, *listed.days), "user_id")
     return experiments.daily_trend(days).select(*EXPERIMENT, "event_date", *SIZES, *MEANS, *WELCH)
 
 
@@ -111,7 +112,7 @@ def _listed(spark: SparkSession, source: str) -> ExperimentList:
 
 def _arm_rows(spark: SparkSession, source: str) -> tuple[ExperimentList, DataFrame]:
     listed = _listed(spark, source)
-    return listed, listed.arm_rows(read_feed(spark, source))
+    return listed, listed.arm_rows(read_feed(spark, source, *listed.days))
 
 
 def _bucket_tests(listed: ExperimentList, buckets: DataFrame) -> DataFrame:

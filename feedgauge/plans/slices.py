@@ -1,19 +1,24 @@
 """The reporting table: daily feed and message totals by gender, operating system and age."""
 
 import json
-from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import date_of, dated, dated_on, moment
+from feedgauge.functions.periods import date_of, dated_on, moment
 from feedgauge.operators import daily
 from feedgauge.operators.events import app_events
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.slicing import SLICE
 from feedgauge.plans.defaults import ARRIVED_FROM, TODAY
-from feedgauge.sources.logs import read_logs, read_messages, read_successful_runs
+from feedgauge.sources.logs import (
+    read_feed,
+    read_logs,
+    read_logs_on,
+    read_messages,
+    read_successful_runs,
+)
 from feedgauge.sources.schemas import DATE, LONG, TEXT, columns
 from feedgauge.sources.tables import Layout, Table
 
@@ -42,7 +47,7 @@ def daily_slices_load(
     """
     day = run_date - timedelta(days=1)
     table = Table(spark, target, REPORTING_TABLE)
-    table.sync(_slices_where(read_logs(spark, source), dated(day, day)), [day])
+    table.sync(daily.daily_slices(*read_logs(spark, source, day, day)), [day])
     if catalog_name:
         table.register(catalog_name)
     return table.read([day])
@@ -62,14 +67,13 @@ def daily_slices_backfill(
     same call after a stop goes on from there; after a finished backfill it starts over.
     """
     table = Table(spark, target, REPORTING_TABLE)
-    feed, messages = read_logs(spark, source)
     wanted = f"{first_day}..{last_day}"
     reached = json.loads(table.folder.read_note(BACKFILL_NOTE) or "{}").get(wanted)
     resume_at = date.fromisoformat(reached) + timedelta(days=1) if reached else first_day
-    days = sorted(table.partitions_of(feed.where(dated(resume_at, last_day))))
+    days = sorted(table.partitions_of(read_feed(spark, source, resume_at, last_day)))
     for position in range(0, len(days), step_days):
         step = days[position : position + step_days]
-        table.replace(_slices_where((feed, messages), dated(step[0], step[-1])))
+        table.replace(daily.daily_slices(*read_logs(spark, source, step[0], step[-1])))
         table.folder.write_note(BACKFILL_NOTE, json.dumps({wanted: step[-1].isoformat()}))
     table.folder.write_note(BACKFILL_NOTE, "{}")
     return table.read()
@@ -90,13 +94,13 @@ def daily_slices_late_merge(
     updated or unchanged.
     """
     table = Table(spark, target, REPORTING_TABLE)
-    logs = [log.where(dated(first_day)) for log in read_logs(spark, source)]
+    logs = read_logs(spark, source, first_day)
     is_new = F.col("arrived_at") >= moment(arrived_from)
     is_stored = dated_on(map(date.fromisoformat, table.partitions()))
-    table.replace(_slices_where(logs, ~is_new & ~is_stored))
+    table.replace(daily.daily_slices(*(log.where(~is_new & ~is_stored) for log in logs)))
 
     touched = table.partitions_of(app_events(*logs).where(is_new))
-    merged = table.sync(_slices_where(logs, dated_on(touched)), touched)
+    merged = table.sync(daily.daily_slices(*read_logs_on(spark, source, touched)), touched)
     key = list(REPORTING_TABLE.key)
     marked = table.read().join(merged.select(*key, "merge_result"), key, "left")
     return marked.fillna("unchanged", "merge_result")
@@ -118,9 +122,10 @@ def daily_slices_run_replay(spark: SparkSession, source: str) -> DataFrame:
     days = [day for (day,) in winners.select("event_date").collect()]
 
     def with_run(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows.where(dated_on(days)), winners, ["event_date"], len(days))
+        return lookup_join(rows, winners, ["event_date"], len(days))
 
-    seen = (with_run(log).where("arrived_at <= started_at") for log in read_logs(spark, source))
+    logs = read_logs_on(spark, source, days)
+    seen = (with_run(log).where("arrived_at <= started_at") for log in logs)
     return with_run(daily.daily_slices(*seen)).drop("started_at")
 
 
@@ -149,7 +154,3 @@ def slice_message_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     extra for every further profile of its user.
     """
     return daily.reconcile_messages(*read_logs(spark, source))
-
-
-def _slices_where(logs: Iterable[DataFrame], condition: Column) -> DataFrame:
-    return daily.daily_slices(*(log.where(condition) for log in logs))

@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the location."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_note(self, name: str) -> str:
         """The text of a small file; empty if there is none."""
         if not self._fs.exists(self._child(name)):

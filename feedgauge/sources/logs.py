@@ -3,39 +3,57 @@
 A source is a folder that holds `<table>.parquet` (a file or a folder of files) for each table, or
 `catalog:<database>` for tables of a catalog that the session knows.
 
-Both logs come with an `event_date` column, and all jobs filter on it. For a log stored in
-`event_date=` folders it is the partition column, so other days are never opened. Otherwise it is
-derived from `time`, and every job reads the columns it needs in full: Spark can't skip Parquet
-row groups by a zone-less timestamp. `log_filing_stream` puts a large log into such folders.
+Both logs come with an `event_date` column, and jobs name the days they need when they read one.
+If the log is stored in `event_date=` folders, other days are never opened. Otherwise the date is
+derived from `time`, and the row groups of other days are skipped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from feedgauge.functions.periods import date_of
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from feedgauge.functions.periods import Span, covering_spans, date_of, dated, dated_on
+from feedgauge.sources import row_groups
 from feedgauge.sources.folders import Folder
 from feedgauge.sources.schemas import FEED, JOB_RUNS, MESSAGES, SCHEMAS, require_columns
 
 CATALOG_PREFIX = "catalog:"
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, source: str, table: str, **options: str) -> DataFrame:
     """An input table with its declared columns."""
+    reader = spark.read.options(**options)
     if source.startswith(CATALOG_PREFIX):
-        return _declared(spark.read.table(_catalog_name(source, table)), table)
-    return _declared(spark.read.schema(SCHEMAS[table]).parquet(_location(source, table)), table)
+        return _declared(reader.table(_catalog_name(source, table)), table)
+    return _declared(reader.schema(SCHEMAS[table]).parquet(_location(source, table)), table)
+
+
+def read_feed(
+    spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The feed log, or a closed range of its days; a missing end is open."""
+    return _read_range(spark, source, FEED, (first_day, last_day))
 
 
-def read_feed(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, FEED)
+def read_messages(
+    spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The message log, or a closed range of its days; a missing end is open."""
+    return _read_range(spark, source, MESSAGES, (first_day, last_day))
 
 
-def read_messages(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, MESSAGES)
+def read_logs(
+    spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
+) -> list[DataFrame]:
+    """`read_feed` and `read_messages` for the same days."""
+    return [_read_range(spark, source, log, (first_day, last_day)) for log in (FEED, MESSAGES)]
 
 
-def read_logs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """The feed log and the message log."""
-    return read_feed(spark, source), read_messages(spark, source)
+def read_logs_on(spark: SparkSession, source: str, days: Collection[date]) -> list[DataFrame]:
+    """The feed rows and the message rows of some separate days."""
+    spans, wanted = covering_spans(days), dated_on(days)
+    return [_read_days(spark, source, log, spans, wanted) for log in (FEED, MESSAGES)]
 
 
 def read_successful_runs(spark: SparkSession, source: str, job_name: str) -> DataFrame:
@@ -80,6 +98,23 @@ def verify_stored_columns(spark: SparkSession, source: str, table: str) -> None:
     require_columns(table, stored.schema, SCHEMAS[table])
 
 
+def _read_range(spark: SparkSession, source: str, log: str, span: Span) -> DataFrame:
+    # History up to some day is nearly all of a log, which leaves nothing worth skipping.
+    first_day, _ = span
+    return _read_days(spark, source, log, [span] if first_day else [], dated(*span))
+
+
+def _read_days(
+    spark: SparkSession, source: str, log: str, spans: Sequence[Span], wanted: Column
+) -> DataFrame:
+    """The `wanted` rows of a log. Given `spans` that hold them all, it may skip everything else."""
+    in_files = not source.startswith(CATALOG_PREFIX)
+    if spans and in_files and row_groups.can_skip(spark, _location(source, log)):
+        rows = read_table(spark, source, log, **row_groups.reader_options(spark, spans))
+        return row_groups.sealed(rows.where(wanted))
+    return read_table(spark, source, log).where(wanted)
+
+
 def _location(source: str, table: str) -> str:
     return f"{source}/{table}.parquet"
 

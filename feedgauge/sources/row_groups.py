@@ -1,0 +1,68 @@
+"""Reading a few days of a large log that isn't stored in date folders.
+
+A log in order of arrival is nearly in order of time, so most of its Parquet row groups can be
+ruled out by their statistics. Spark does that for timestamps with a zone only. For zone-less ones
+the range is handed to the Parquet reader as an option instead.
+"""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedgauge.functions.periods import EPOCH, Span
+from feedgauge.sources.folders import Folder
+
+# A smaller log is read whole sooner than it is inspected.
+MIN_LOG_BYTES = 32 * 2**20
+# A file counts time in one of these units. Ranges in both suit any mix of files.
+TIME_UNITS = (timedelta(milliseconds=1), timedelta(microseconds=1))
+
+
+def can_skip(spark: SparkSession, location: str) -> bool:
+    """Whether a stored log is large, has no date folders and holds zone-less times."""
+    if Folder(spark, location).size() < MIN_LOG_BYTES:
+        return False
+    stored = dict(spark.read.parquet(location).dtypes)
+    return "event_date" not in stored and stored.get("time") == "timestamp_ntz"
+
+
+def reader_options(spark: SparkSession, spans: Sequence[Span]) -> dict[str, str]:
+    """Options that skip the row groups outside `spans`. The rows that are read need a filter."""
+    parquet = spark._jvm.org.apache.parquet
+    filters, input_format = parquet.filter2.predicate.FilterApi, parquet.hadoop.ParquetInputFormat
+    both, either = getattr(filters, "and"), getattr(filters, "or")
+    time = filters.longColumn("time")
+
+    def bound(compare, day: date, unit: timedelta, days_later: int = 0):
+        ticks = (day - EPOCH.date() + timedelta(days=days_later)) // unit
+        return compare(time, _as_long(ticks, upwards=days_later > 0))
+
+    ranges = (
+        both(
+            bound(filters.gtEq, first or date.min, unit),
+            bound(filters.lt, last or date.max, unit, days_later=1),
+        )
+        for first, last in spans
+        for unit in TIME_UNITS
+    )
+    holder = spark._jvm.org.apache.hadoop.conf.Configuration(False)
+    input_format.setFilterPredicate(holder, reduce(either, ranges))
+    return {input_format.FILTER_PREDICATE: holder.get(input_format.FILTER_PREDICATE)}
+
+
+def sealed(rows: DataFrame) -> DataFrame:
+    """Keep later filters out of the scan, where they would take the place of `reader_options`.
+
+    This condition always holds, but Spark moves no filter past it.
+    """
+    return rows.where(F.spark_partition_id() >= 0)
+
+
+def _as_long(ticks: int, upwards: bool) -> int:
+    """Widen a bound near 1970, which would reach the JVM as a 32-bit number."""
+    if abs(ticks) > 2**31:
+        return ticks
+    return 2**32 if upwards else -(2**32)

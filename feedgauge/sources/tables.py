@@ -111,9 +111,9 @@ class Table:
             .where("changed")
             .collect()
         )
-        refilled = [value for value, has_rows, _ in changed if has_rows]
-        if refilled:
-            self.replace(compared.where(kept & F.col(self._partition).isin(refilled)))
+        if refilled := [str(value) for value, has_rows, _ in changed if has_rows]:
+            in_refilled = F.col(self._partition).cast("string").isin(refilled)
+            self.replace(compared.where(kept & in_refilled))
         for value, has_rows, _ in changed:
             if not has_rows:
                 nothing = self.read([]).drop(self._partition)

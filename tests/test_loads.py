@@ -113,6 +113,13 @@ def test_a_merge_rewrites_only_days_with_new_rows_and_only_once(spark, logs, out
     assert data_files(out) == files
 
 
+def test_rows_of_a_broken_device_clock_are_merged_like_any_other(spark, logs):
+    days, arrivals = ("0001-01-01", "0999-06-01", "9999-12-30"), ("2025-03-01", "2025-04-02")
+    source = logs(feed_actions=[action(1, day, arrived=at) for day in days for at in arrivals])
+    merged = plans.daily_slices_late_merge(spark, source)
+    assert_matches_sql(merged, source, slices_sql.MERGED_SLICES)
+
+
 def test_user_activity_is_merged_from_the_stored_state_alone(spark, logs, out, tmp_path):
     plans.user_activity_state_merge(spark, logs(feed_actions=[action(1, "2025-03-30")]), target=out)
     late = [action(1, "2025-03-20", arrived="2025-04-02"), action(2, "2025-04-02")]

@@ -1,0 +1,84 @@
+"""A log without date folders is read only around the days that a job needs."""
+
+from datetime import date, datetime, timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
+from feedgauge import plans
+from feedgauge.plans import abtest_sql, alerts_sql, reports_sql, scorecards_sql, slices_sql
+from feedgauge.sources import row_groups
+from feedgauge.sources.logs import read_feed, read_logs_on
+from tests.support import action, add_rows, assert_matches_sql, unruly_tables
+
+MONDAY = date(2025, 3, 3)
+
+
+@pytest.fixture(autouse=True)
+def every_log_is_large(monkeypatch):
+    monkeypatch.setattr(row_groups, "MIN_LOG_BYTES", 0)
+
+
+@pytest.fixture(scope="module")
+def in_order_of_arrival(tmp_path_factory):
+    source = add_rows(tmp_path_factory.mktemp("arrivals"), **unruly_tables())
+    return rewritten(source, row_group_size=50)
+
+
+def rewritten(source, **options):
+    for file in Path(source).glob("*_actions.parquet/*.parquet"):
+        pq.write_table(pq.read_table(file).sort_by("arrived_at"), file, **options)
+    return source
+
+
+def first_and_last_moments(first_day, days):
+    midnight = datetime.fromisoformat(first_day.isoformat())
+    edges = (timedelta(0), timedelta(days=1, milliseconds=-1))
+    return [action(n, midnight + timedelta(days=n) + edge) for n in range(days) for edge in edges]
+
+
+def returned_and_scanned(rows):
+    returned = len(rows.collect())
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return returned, scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("unit", ["ms", "us"])
+def test_other_days_are_not_read_whatever_is_filtered_later(spark, logs, unit):
+    source = logs(feed_actions=first_and_last_moments(MONDAY, 28))
+    rewritten(source, row_group_size=1, coerce_timestamps=unit)
+    week = read_feed(spark, source, date(2025, 3, 10), date(2025, 3, 16))
+    assert returned_and_scanned(week) == (14, 14)
+    assert returned_and_scanned(week.where("exp_group in (1, 2)")) == (14, 14)
+    assert returned_and_scanned(read_feed(spark, source, date(2025, 3, 30))) == (2, 2)
+    mondays, _ = read_logs_on(spark, source, [MONDAY, date(2025, 3, 17)])
+    assert returned_and_scanned(mondays) == (4, 4)
+
+
+@pytest.mark.parametrize("day", [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 2)])
+def test_days_of_a_reset_device_clock_can_be_read(spark, logs, day):
+    source = logs(feed_actions=first_and_last_moments(date(1969, 12, 30), 5))
+    assert read_feed(spark, rewritten(source, row_group_size=1), day, day).count() == 2
+
+
+def test_times_in_the_legacy_encoding_are_read_in_full(spark, logs):
+    source = logs(feed_actions=first_and_last_moments(MONDAY, 3))
+    rewritten(source, row_group_size=1, use_deprecated_int96_timestamps=True)
+    assert returned_and_scanned(read_feed(spark, source, MONDAY, MONDAY)) == (2, 6)
+
+
+@pytest.mark.parametrize(
+    "job, query",
+    [
+        (plans.daily_slices_load, slices_sql.YESTERDAYS_SLICES),
+        (plans.daily_slices_late_merge, slices_sql.MERGED_SLICES),
+        (plans.alert_run_replay, alerts_sql.REPLAYED_VERDICTS),
+        (plans.top_posts_messaging_users, reports_sql.TOP_POSTS_OF_SENDERS),
+        (plans.ctr_histograms, abtest_sql.RATE_HISTOGRAMS),
+        (plans.experiment_group_balance, scorecards_sql.GROUP_BALANCE),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_skipping_loses_no_late_or_early_row(spark, in_order_of_arrival, job, query):
+    assert_matches_sql(job(spark, in_order_of_arrival), in_order_of_arrival, query)

@@ -12,7 +12,7 @@ from feedgauge.operators import joins
 from feedgauge.plans import alerts_sql, reports_sql, scorecards_sql
 from feedgauge.sources.logs import read_logs
 from feedgauge.streaming import live_sql
-from tests.support import assert_matches_sql, assert_same, unruly_tables
+from tests.support import action, assert_matches_sql, assert_same, experiment, unruly_tables
 
 SINGLE_PASS = [
     plans.user_daily_metrics,
@@ -80,6 +80,20 @@ def test_any_set_of_days_can_be_asked_for(spark, every):
     assert sorted(day for (day,) in found) == days
 
 
+def test_experiments_of_any_length_get_their_own_rows_only(spark, logs):
+    listed = [
+        experiment(1, "0001-01-01", "9999-12-31"),
+        experiment(2, "1969-12-30", "1970-01-02"),
+        experiment(3, "1970-03-01", None),
+        experiment(4, "1969-06-01", "1970-02-12"),
+    ]
+    days = [date(1968, 6, 1) + timedelta(days=offset) for offset in range(1_200)]
+    feed = [action(user, day.isoformat()) for user, day in enumerate(days)]
+    source = logs(feed_actions=feed, experiments=listed)
+    balance = plans.experiment_group_balance(spark, source)
+    assert_matches_sql(balance, source, scorecards_sql.GROUP_BALANCE)
+
+
 def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1_000)
     session = spark.newSession()
