@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin
@@ -16,15 +18,28 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+logger = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    name, conf, save, show = (options.pop(key) for key in ("job", "conf", "save", "show"))
-    result = JOBS[name](build_session(f"feedgauge {name}", settings=dict(conf)), **options)
-    if save:
-        result.write.parquet(save)
-    elif show:
-        result.show(show, truncate=False)
+    """Run one job. A failure ends the process with an error, so that a scheduler retries it."""
+    command = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.WARNING if command.quiet else logging.INFO)
+    job = JOBS[command.job]
+    options = {parameter.name: getattr(command, parameter.name) for parameter in _parameters(job)}
+    spark = build_session(f"feedgauge {command.job}", settings=dict(command.conf))
+
+    started = time.monotonic()
+    logger.info("starting %s with %s", command.job, {k: str(v) for k, v in options.items()})
+    result = job(spark, **options)
+    if command.order_by:
+        result = result.orderBy(*command.order_by)
+    if command.save:
+        result.write.save(command.save, command.format, header=True)
+    elif command.show:
+        result.show(command.show, truncate=False)
+    logger.info("finished %s in %.1f seconds", command.job, time.monotonic() - started)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,21 +50,37 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in _parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--conf", type=setting, action="append", default=[], help="key=value")
-        command.add_argument("--save", help="write the result as Parquet to this new folder")
-        command.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
+        _add_shared_options(command)
     return parser
 
 
 def setting(text: str) -> tuple[str, str]:
+    """A Spark setting written as key=value."""
     key, value = text.split("=", 1)
     return key, value
 
 
+def _add_shared_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("options of every job").add_argument
+    add("--conf", type=setting, action="append", default=[], help="a Spark setting, as key=value")
+    add("--order-by", nargs="+", help="sort the result by these columns")
+    add("--save", help="write the result to this new folder")
+    add("--format", choices=("parquet", "csv"), default="parquet", help="the format to save in")
+    add("--show", type=int, default=20, help="print this many rows if the result isn't saved")
+    add("--quiet", action="store_true", help="log only warnings")
+
+
+def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's parameters after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     option = {"type": READERS.get(kind, kind)}
     if get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "+"

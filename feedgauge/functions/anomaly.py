@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from feedgauge.functions.periods import time_of_day
 
 THRESHOLD = 0.15
+BASELINE_DIGITS = 2
 LOOKBACK_DAYS = 31
 # How many days back the same weekday comes up within the lookback.
 WEEKLY_LAGS = tuple(range(7, LOOKBACK_DAYS + 1, 7))
 
 
-def rounded_baseline(mean: Column, digits: int = 2) -> Column:
+def rounded_baseline(mean: Column, digits: int = BASELINE_DIGITS) -> Column:
     """Half-even rounding. Nine decimals come first, so summation order can't tip a tie."""
     return F.bround(F.round(mean, 9), digits)
 

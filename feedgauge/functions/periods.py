@@ -90,6 +90,17 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)").cast("double")
 
 
+def with_zone(timestamp: Column) -> Column:
+    """The instant that a zone-less timestamp stands for. Watermarks take no other kind."""
+    return F.timestamp_seconds((timestamp - moment(EPOCH)).cast("decimal(18, 6)"))
+
+
+def without_zone(instant: Column) -> Column:
+    """The reverse of `with_zone`."""
+    seconds = F.unix_micros(instant).cast("decimal(19, 0)") / 1_000_000
+    return moment(EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def day_of_week(timestamp: str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(date_of(timestamp)) + 1

@@ -22,12 +22,23 @@ GAINS = np.array(
 )
 # Three gains, the first level and the free values of the first season.
 FITTED_VALUES = 3 + HOURS_PER_DAY
-PRIOR_DEVIATION = 0.2
 LASSO_STRENGTH = 2.0
 # Predictive draws reuse the errors of this many recent days.
 RESIDUAL_DAYS = 42
 
 
+@dataclass(frozen=True)
+class Prior:
+    """What the positive_prior penalty believes of the coefficient before it sees any data."""
+
+    mean: float = 0.0
+    deviation: float = 0.2
+
+    def __post_init__(self):
+        if self.deviation <= 0:
+            raise ValueError(f"a prior needs a positive deviation, not {self.deviation}")
+
+
 @dataclass(frozen=True)
 class Fit:
     """A model after its last training hour. `errors` are its one-step errors with rushes and
@@ -60,7 +71,13 @@ class Fit:
         return drawn[:, :horizon] @ np.triu(echo[hours - hours[:, None]])
 
 
-def fit(target: np.ndarray, regressor: np.ndarray, penalty: str | None, damping: float) -> Fit:
+def fit(
+    target: np.ndarray,
+    regressor: np.ndarray,
+    penalty: str | None,
+    damping: float,
+    prior: Prior = Prior(),
+) -> Fit:
     """The gains and coefficient with the least squared one-step error over whole days.
 
     Smoothing is linear, so target and regressor are smoothed side by side, and the coefficient is
@@ -70,7 +87,7 @@ def fit(target: np.ndarray, regressor: np.ndarray, penalty: str | None, damping:
     ordinary = _clip_incidents(observed)
     errors, *state = _smooth(ordinary, damping)
     y, x = errors[:, 0], errors[:, 1]
-    coefficients = _coefficients(y, x, penalty) if penalty else np.zeros(len(GAINS))
+    coefficients = _coefficients(y, x, penalty, prior) if penalty else np.zeros(len(GAINS))
     best = np.square(y - coefficients * x).sum(axis=0).argmin()
     net = np.array([1.0, -coefficients[best]])
     level, slope, season, errors = (part[..., best] @ net for part in (*state, errors))
@@ -107,14 +124,15 @@ def _smooth(series: np.ndarray, damping: float) -> tuple[np.ndarray, ...]:
     return errors.reshape(-1, *level.shape), level, slope, season
 
 
-def _coefficients(y: np.ndarray, x: np.ndarray, penalty: str) -> np.ndarray:
+def _coefficients(y: np.ndarray, x: np.ndarray, penalty: str, prior: Prior) -> np.ndarray:
     """The most probable coefficient per column, under the prior that the penalty stands for."""
     sxx, sxy = (x * x).sum(axis=0), (x * y).sum(axis=0)
     with np.errstate(divide="ignore", invalid="ignore"):
         noise = np.square(y - x * sxy / sxx).mean(axis=0)
+        pull = noise / prior.deviation**2
         estimate = {
             "fixed_ridge": sxy / (sxx + noise),
-            "positive_prior": np.maximum(sxy, 0) / (sxx + noise / PRIOR_DEVIATION**2),
+            "positive_prior": np.maximum(sxy + pull * prior.mean, 0) / (sxx + pull),
             # The prior's variance is the one under which the training hours are most likely.
             "auto_ridge": sxy / sxx * np.maximum(1 - noise * sxx / sxy**2, 0),
             "lasso": np.sign(sxy) * np.maximum(abs(sxy) - LASSO_STRENGTH * noise, 0) / sxx,

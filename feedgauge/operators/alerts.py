@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.anomaly import (
+    BASELINE_DIGITS,
     LOOKBACK_DAYS,
     THRESHOLD,
     WEEKLY_LAGS,
@@ -28,7 +29,12 @@ from feedgauge.functions.periods import (
     time_of_day,
 )
 from feedgauge.functions.rows import each_of
-from feedgauge.operators.buckets import FEED_METRICS, metric_values, monitored_buckets
+from feedgauge.operators.buckets import (
+    FEED_METRICS,
+    bucket_totals,
+    metric_values,
+    monitored_buckets,
+)
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.runs import number_runs
 from feedgauge.operators.slicing import SLICE, slice_activity
@@ -59,14 +65,19 @@ def with_verdict(compared: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return measured.withColumn("is_alert", exceeds(F.col("diff"), threshold))
 
 
-def assess(values: DataFrame, threshold: float = THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
+def assess(
+    values: DataFrame,
+    threshold: float = THRESHOLD,
+    by: Sequence[str] = (),
+    digits: int = BASELINE_DIGITS,
+) -> DataFrame:
     """Apply the rule to every row of `metric_values`, with the earlier rows as its history."""
     weeks_before = (
         Window.partitionBy(*by, "metric", day_of_week("ts"), F.hour("ts"), F.minute("ts"))
         .orderBy(F.unix_date(date_of("ts")))
         .rangeBetween(-LOOKBACK_DAYS, -1)
     )
-    baseline = rounded_baseline(F.avg("current_value").over(weeks_before))
+    baseline = rounded_baseline(F.avg("current_value").over(weeks_before), digits)
     return with_verdict(values.withColumn("baseline", baseline), threshold)
 
 
@@ -111,6 +122,21 @@ def weekly_baselines(values: DataFrame) -> DataFrame:
     return known.groupBy(*slot).agg(F.count("*").alias("samples"), baseline)
 
 
+def assess_by_lookup(
+    events: DataFrame, baselines: DataFrame, ts: datetime, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rule on one bucket, for the metrics that have a level in `weekly_baselines`.
+
+    A log without rows in the bucket counts 0, so an outage alerts.
+    """
+    slot = (F.col("day_of_week") == ts.isoweekday()) & (F.col("hm") == f"{ts:%H:%M}")
+    seen = metric_values(bucket_totals(events.where(F.col("ts") == moment(ts))))
+    value = F.coalesce("current_value", F.when(F.col("metric") != "ctr", 0.0))
+    compared = baselines.where(slot).join(seen, "metric", "left")
+    compared = compared.withColumns({"ts": moment(ts), "current_value": value})
+    return with_verdict(compared, threshold).select("metric", "ts", *VERDICT)
+
+
 def threshold_sweep(verdicts: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
     """How many buckets, on how many days, each threshold would flag per metric and hour."""
     trials = verdicts.dropna(subset="diff").withColumn("threshold_percent", each_of(percents))

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import DAYS_PER_WEEK, day_label, week_of
+from feedgauge.functions.periods import DAYS_PER_WEEK, calendar_day, day_label, week_of
 from feedgauge.functions.rows import each_record
 
 STATUSES = ("gone", "retained", "new")
@@ -30,6 +30,12 @@ def weekly_activity(feed: DataFrame) -> DataFrame:
     return user_activity(feed.withColumn("event_date", week_of("event_date")))
 
 
+def recent_activity(feed: DataFrame, earliest: date) -> DataFrame:
+    """Activity with every older visit moved to `earliest`, which is all that new cohorts need."""
+    day = F.greatest("event_date", calendar_day(earliest))
+    return user_activity(feed.withColumn("event_date", day))
+
+
 def activity_until(activity: DataFrame, today: date) -> DataFrame:
     """Activity as it was known at the end of `today`."""
     known = F.filter("active_dates", lambda day: day <= today).alias("active_dates")

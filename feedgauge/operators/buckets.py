@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr, sums
 from feedgauge.functions.periods import bucket_start, date_of, missed_bucket
-from feedgauge.operators.events import EVENT_COUNTS, app_events, event_counts
+from feedgauge.operators.events import EVENT_COUNTS, app_events, event_counts, event_kinds
 
 FEED_METRICS = ("active_users_feed", "views", "likes", "ctr")
 METRICS = (*FEED_METRICS, "active_users_messages", "sent_messages")
@@ -15,6 +15,7 @@ COUNTS = tuple(name for name in METRICS if name != "ctr")
 # A history has every count twice: over all rows, and over those that arrived within the bucket.
 ON_TIME = "on_time_"
 HISTORY_COUNTS = (*COUNTS, *(ON_TIME + name for name in COUNTS), "late_rows")
+USER_COUNTS = (*EVENT_COUNTS, *(ON_TIME + name for name in EVENT_COUNTS), "late_rows")
 
 
 def bucketed_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -51,21 +52,18 @@ def metric_values(
 
 
 def timed_counts(events: DataFrame) -> DataFrame:
-    """A part of `bucketed_events` as counts per bucket and user, late rows apart from others."""
-    counts = events.groupBy("ts", "user_id", "is_late").agg(*event_counts())
+    """The `USER_COUNTS` of `bucketed_events` per bucket and user. Those of two parts add up."""
+    punctual = (
+        F.count_if(applies & ~F.col("is_late")).alias(ON_TIME + name)
+        for name, applies in event_kinds().items()
+    )
+    late = F.count_if("is_late").alias("late_rows")
+    counts = events.groupBy("ts", "user_id").agg(*event_counts(), *punctual, late)
     return counts.withColumn("event_date", date_of("ts"))
 
 
-def history_of_parts(parts: DataFrame) -> DataFrame:
-    """The `HISTORY_COUNTS` of each bucket, from the `timed_counts` of all parts of the logs."""
-    is_late = F.col("is_late")
-    punctual = (F.sum(F.when(is_late, 0).otherwise(F.col(name))) for name in EVENT_COUNTS)
-    late = F.when(is_late, F.col("feed_rows") + F.col("sent_messages")).otherwise(0)
-    users = parts.groupBy("ts", "user_id").agg(
-        *sums(*EVENT_COUNTS),
-        *(total.alias(ON_TIME + name) for name, total in zip(EVENT_COUNTS, punctual)),
-        F.sum(late).alias("late_rows"),
-    )
+def history_of(users: DataFrame) -> DataFrame:
+    """The `HISTORY_COUNTS` of each bucket in `timed_counts`."""
     counts = (*_counts_over_users(), *_counts_over_users(ON_TIME), *sums("late_rows"))
     return users.groupBy("ts").agg(*counts)
 

@@ -72,17 +72,17 @@ def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return slice_totals(user_metrics(feed_profiles(feed), conversations(messages)))
 
 
-def partial_counts(events: DataFrame) -> DataFrame:
-    """`feed_profiles` and `conversations` of a part of `app_events`, together in one pass."""
+def user_day_counts(events: DataFrame) -> DataFrame:
+    """`feed_profiles` and `conversations` of `app_events` in one pass. Two parts' counts add up."""
     rows = events.select(*USER_DAY, "in_feed", *profile(), "receiver_id", "action")
     return rows.groupBy(*USER_DAY, "in_feed", *DIMENSIONS, "receiver_id").agg(*event_counts())
 
 
-def slices_of_parts(parts: DataFrame) -> DataFrame:
-    """`daily_slices` from the `partial_counts` of all parts of the logs."""
-    profiles = parts.where("in_feed").groupBy(*USER_DAY, *DIMENSIONS).agg(*sums("views", "likes"))
-    messages = F.sum("sent_messages").alias("messages")
-    pairs = parts.where("not in_feed").groupBy(*USER_DAY, "receiver_id").agg(messages)
+def slices_of_counts(counts: DataFrame) -> DataFrame:
+    """`daily_slices` from `user_day_counts`."""
+    profiles = counts.where("in_feed").select(*USER_DAY, *DIMENSIONS, "views", "likes")
+    messages = F.col("sent_messages").alias("messages")
+    pairs = counts.where("not in_feed").select(*USER_DAY, "receiver_id", messages)
     return slice_totals(user_metrics(profiles, pairs))
 
 

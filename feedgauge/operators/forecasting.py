@@ -35,7 +35,11 @@ FIT = columns(
 
 
 def fit(
-    splits: DataFrame, candidates: Iterable[tuple[str, float]], draws: int = 0, seed: int = 0
+    splits: DataFrame,
+    candidates: Iterable[tuple[str, float]],
+    draws: int = 0,
+    seed: int = 0,
+    prior: smoothing.Prior = smoothing.Prior(),
 ) -> DataFrame:
     """Each split once per candidate `model` and `damping`, with the columns of `FIT`.
 
@@ -46,7 +50,7 @@ def fit(
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(MODELS)}")
 
     def fit_one(hau: np.ndarray, posts: np.ndarray, model: str, damping: float, horizon: int):
-        fitted = smoothing.fit(hau, posts, None if model == PLAIN else model, damping)
+        fitted = smoothing.fit(hau, posts, None if model == PLAIN else model, damping, prior)
         errors = np.empty((2, 0))
         if draws:
             paths = fitted.error_draws(horizon, draws, np.random.default_rng(seed))
@@ -77,13 +81,15 @@ def fit(
 def hours_ahead(splits: DataFrame, timeline: Timeline) -> DataFrame:
     """A row per split and hour to predict, with its real `hau` if known.
 
-    `naive` repeats the last training day. It is the yardstick that a model has to beat.
+    `lead_days` is 1 on the first day ahead. `naive` repeats the last training day; it is the
+    yardstick that a model has to beat.
     """
     lead = F.col("lead")
     hours = splits.withColumn("lead", F.explode(F.sequence(F.lit(0), F.col("horizon") - 1)))
     return hours.withColumns(
         {
             "hour_time": timeline.time_of(F.col("origin") + lead),
+            "lead_days": (lead / HOURS_PER_DAY + 1).cast("int"),
             "hau": F.get("hau", lead),
             "naive": F.element_at("train_hau", lead % HOURS_PER_DAY - HOURS_PER_DAY),
         }
@@ -155,11 +161,7 @@ def daily_peaks(predicted: DataFrame) -> DataFrame:
     """Per fold and predicted day, the busiest hour against its bound, and hours above theirs."""
     hour = F.hour("hour_time")
     details = F.struct(hour.alias("peak_hour"), F.col("hau").alias("peak_hau"), *BOUNDED[1:])
-    days = predicted.groupBy(
-        "fold",
-        date_of("hour_time").alias("event_date"),
-        (F.col("lead") / HOURS_PER_DAY + 1).cast("int").alias("lead_days"),
-    ).agg(
+    days = predicted.groupBy("fold", date_of("hour_time").alias("event_date"), "lead_days").agg(
         F.max_by(details, F.struct("hau", -hour)).alias("peak"),
         F.count_if(F.col("hau") > F.col("prediction_95")).alias("hours_above"),
     )

@@ -1,5 +1,6 @@
 """Joins of many rows to a lookup table that stay balanced when one key holds most of the rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ MAX_SALTS = 4_096
 HOT_KEYS = 1_000
 STREAM_SALTS = 64
 
+logger = logging.getLogger(__name__)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], at_most: int | None = None
@@ -22,8 +25,10 @@ def lookup_join(
     `at_most` is a known bound on the lookup's rows. Without one they are counted, which runs the
     lookup, so materialize one that is costly to compute.
     """
-    if (lookup.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS:
+    size = lookup.count() if at_most is None else at_most
+    if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on))
+    logger.info("a lookup of up to %d rows on %s is too large to broadcast; salting it", size, on)
     return salted_join(rows, lookup, on)
 
 

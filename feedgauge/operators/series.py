@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import sums
 from feedgauge.functions.periods import HOURS_PER_DAY, date_of, hour_start, hours_after
 from feedgauge.functions.rows import each_of, each_record
-from feedgauge.functions.smoothing import LASSO_STRENGTH, PRIOR_DEVIATION
+from feedgauge.functions.smoothing import LASSO_STRENGTH, Prior
 from feedgauge.operators.slicing import SLICE, slice_activity
 
 MEASURES = ("hau", "posts")
@@ -167,7 +167,7 @@ def correlation(counts: DataFrame) -> DataFrame:
     )
 
 
-def posts_effect(hours: DataFrame) -> DataFrame:
+def posts_effect(hours: DataFrame, prior: Prior = Prior()) -> DataFrame:
     """The regression of hau on posts, both less their hour of day's mean, under four penalties."""
     same_hour = Window.partitionBy(F.hour("hour_time"))
     x, y = F.col("posts"), F.col("hau")
@@ -178,10 +178,11 @@ def posts_effect(hours: DataFrame) -> DataFrame:
     sxx, sxy = F.nullif("sxx", F.lit(0.0)), F.col("sxy")
     least_sse = F.greatest(F.col("syy") - sxy * sxy / sxx, F.lit(0.0))
     noise = least_sse / F.col("hours")
+    pull = noise / prior.deviation**2
     coefficients = {
         "none": sxy / sxx,
         "fixed_ridge": sxy / (sxx + noise),
-        "positive_prior": F.greatest(sxy, F.lit(0.0)) / (sxx + noise / PRIOR_DEVIATION**2),
+        "positive_prior": F.greatest(sxy + pull * prior.mean, F.lit(0.0)) / (sxx + pull),
         "lasso": F.signum(sxy) * F.greatest(F.abs(sxy) - LASSO_STRENGTH * noise, F.lit(0.0)) / sxx,
     }
     fits = each_record({"penalty": name, "coefficient": c} for name, c in coefficients.items())

@@ -19,6 +19,7 @@ from feedgauge.plans.alerts import (
     alert_baseline_table,
     alert_comparison_series,
     alert_episodes,
+    alert_lookup_run,
     alert_run_replay,
     alert_threshold_sweep,
     alerts_by_slice,
@@ -46,6 +47,7 @@ from feedgauge.plans.forecasts import (
     damped_smoothing_by_slice,
     damping_grid_search,
     forecast_backtest,
+    forecast_error_by_lead,
     forecast_model_comparison,
     forecast_peak_coverage,
     hau_forecast,
@@ -110,6 +112,7 @@ __all__ = [
     "alert_baseline_table",
     "alert_comparison_series",
     "alert_episodes",
+    "alert_lookup_run",
     "alert_run_replay",
     "alert_threshold_sweep",
     "alerts_by_slice",
@@ -142,6 +145,7 @@ __all__ = [
     "experiment_welch_scorecard",
     "feed_export_load",
     "forecast_backtest",
+    "forecast_error_by_lead",
     "forecast_model_comparison",
     "forecast_peak_coverage",
     "hash_bucket_ctr",

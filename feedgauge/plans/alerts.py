@@ -10,8 +10,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.anomaly import THRESHOLD, WEEKLY_LAGS, alert_text
-from feedgauge.functions.periods import date_of, day_of_week, last_closed_bucket, time_of_day
+from feedgauge.functions.anomaly import BASELINE_DIGITS, THRESHOLD, WEEKLY_LAGS, alert_text
+from feedgauge.functions.periods import (
+    date_of,
+    day_of_week,
+    last_closed_bucket,
+    moment,
+    time_of_day,
+)
 from feedgauge.operators import alerts
 from feedgauge.operators.alerts import VERDICT
 from feedgauge.operators.buckets import METRICS, bucketed_events, metric_values, monitored_buckets
@@ -50,14 +56,20 @@ def anomaly_alert_run(
     clock: datetime = CLOCK,
     threshold: float = THRESHOLD,
     output: str | None = None,
+    strict: bool = False,
+    baseline_digits: int = BASELINE_DIGITS,
 ) -> DataFrame:
     """Check the last closed bucket, queue a message per alerting metric, and return the verdicts.
 
     Messages go to `output/outbox`, and the curves to chart with them to `output/alert_charts`. A
-    bucket's alert is queued once, also when an outage makes later runs see the same bucket.
+    bucket's alert is queued once. If a log is silent, the run falls back on the latest bucket with
+    rows in both; a `strict` run gives no verdict instead. Baselines are rounded to
+    `baseline_digits`; raise that if the click-through rate is only a few hundredths.
     """
     values = materialize(_comparable_values(spark, source, clock))
-    verdicts = alerts.assess(values, threshold).where(F.col("ts") == F.col("latest_ts"))
+    checked = moment(last_closed_bucket(clock)) if strict else F.col("latest_ts")
+    assessed = alerts.assess(values, threshold, digits=baseline_digits)
+    verdicts = assessed.where(F.col("ts") == checked)
     raised = verdicts.where("is_alert")
     curves = alerts.comparison_curves(values).join(raised, "metric", "left_semi")
 
@@ -69,6 +81,29 @@ def anomaly_alert_run(
     return verdicts.select("metric", "ts", *VERDICT, message)
 
 
+def alert_lookup_run(
+    spark: SparkSession,
+    source: str,
+    clock: datetime = CLOCK,
+    threshold: float = THRESHOLD,
+    baseline_table: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Check the last closed bucket against stored baselines, reading a single day of the logs.
+
+    `baseline_table` is what `alert_baseline_table` refreshes each night; an empty one is filled
+    first. A silent log counts 0 here, so outages alert. Messages go to `output/outbox`, once each.
+    """
+    ts = last_closed_bucket(clock)
+    table = Table(spark, baseline_table, BASELINE_TABLE)
+    if not table.partitions():
+        alert_baseline_table(spark, source, ts.date(), table.location)
+    events = bucketed_events(*read_logs(spark, source, ts.date(), ts.date()))
+    verdicts = materialize(alerts.assess_by_lookup(events, table.read(), ts, threshold))
+    Outbox(Output(spark, output)).queue(ALERT_TOPIC, verdicts.where("is_alert"), alert_text())
+    return verdicts
+
+
 def bucket_metrics(spark: SparkSession, source: str) -> DataFrame:
     """The six monitored metrics of every quarter hour that has rows in both logs."""
     return monitored_buckets(_events(spark, source)).select(

@@ -132,3 +132,12 @@ FROM (
 ) GROUP BY ALL
 """
 SLICE_VERDICTS = RULE_ON.format(compared=_SLICE_MEANS)
+
+_LOOKED_UP = f"""
+SELECT metric, TIMESTAMP '2025-04-04 19:15' AS ts, baseline AS mean,
+    coalesce(current_value, CASE WHEN metric <> 'ctr' THEN 0 END) AS current_value
+FROM ({WEEKLY_BASELINES})
+LEFT JOIN (FROM ({METRIC_VALUES}) WHERE ts = '2025-04-04 19:15') USING (metric)
+WHERE day_of_week = 5 AND hm = '19:15'
+"""
+LOOKUP_VERDICTS = RULE_ON.format(compared=_LOOKED_UP)

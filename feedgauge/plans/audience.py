@@ -1,6 +1,6 @@
 """The size of the audience, its weekly turnover and the retention of newcomers."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,8 +126,7 @@ def cohort_retention(
     user_table: str | None = None,
 ) -> DataFrame:
     """For users first seen in the last `days_back` days, how many were active on each day since."""
-    activity = known_activity(spark, source, today, user_table)
-    return retention.cohort_rates(retention.recent_cohorts(activity, today, days_back))
+    return retention.cohort_rates(_cohorts(spark, source, today, days_back, user_table))
 
 
 def cohort_retention_matrix(
@@ -138,8 +137,7 @@ def cohort_retention_matrix(
     user_table: str | None = None,
 ) -> DataFrame:
     """The retention heat map: a row per recent cohort and a zero-filled column per calendar day."""
-    activity = known_activity(spark, source, today, user_table)
-    cohorts = retention.recent_cohorts(activity, today, days_back)
+    cohorts = _cohorts(spark, source, today, days_back, user_table)
     return retention.cohort_matrix(cohorts, today, days_back)
 
 
@@ -165,6 +163,17 @@ def known_activity(
     return audience.activity_until(table.read([_version(table)]), today)
 
 
+def _cohorts(
+    spark: SparkSession, source: str, today: date, days_back: int, user_table: str | None
+) -> DataFrame:
+    if user_table:
+        activity = known_activity(spark, source, today, user_table)
+    else:
+        too_early = today - timedelta(days=days_back + 1)
+        activity = audience.recent_activity(read_feed(spark, source, last_day=today), too_early)
+    return retention.recent_cohorts(activity, today, days_back)
+
+
 def _weeks_until(spark: SparkSession, source: str, today: date) -> DataFrame:
     return audience.weekly_activity(read_feed(spark, source, last_day=today))
 

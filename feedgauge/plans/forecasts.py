@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.accuracy import bic, scores, smape
+from feedgauge.functions.smoothing import Prior
 from feedgauge.operators import forecasting, series
 from feedgauge.operators.forecasting import BOUNDED, DAMPING, DRAWS, MODELS, PLAIN
 from feedgauge.operators.series import EXPANDING, MEASURES, ROLLING, WEEK_HOURS, Timeline
@@ -93,11 +94,16 @@ def hau_forecast_with_posts(
     holdout_start: date = HOLDOUT_START,
     model: str = "fixed_ridge",
     seed: int = 0,
+    prior_mean: float = Prior.mean,
+    prior_deviation: float = Prior.deviation,
 ) -> DataFrame:
-    """The held-out hours as predicted with their posts known: trend, season and regression."""
-    timeline = Timeline(first_day, last_day)
+    """The held-out hours as predicted with their posts known: trend, season and regression.
+
+    The prior on the coefficient applies to the model positive_prior.
+    """
+    timeline, prior = Timeline(first_day, last_day), Prior(prior_mean, prior_deviation)
     history = hourly_series(spark, source, timeline)
-    predicted = _holdout(history, timeline, holdout_start, [model], DRAWS, seed)
+    predicted = _holdout(history, timeline, holdout_start, [model], DRAWS, seed, prior)
     return predicted.select("hour_time", *MEASURES, "trend", "seasonality", "regression", *BOUNDED)
 
 
@@ -204,6 +210,33 @@ def forecast_peak_coverage(
     return forecasting.daily_peaks(forecasting.predictions(fits, timeline))
 
 
+def forecast_error_by_lead(
+    spark: SparkSession,
+    source: str,
+    first_day: date = HISTORY_START,
+    last_day: date = HISTORY_END,
+    horizon: int = 4 * WEEK_HOURS,
+    damping: float = DAMPING,
+    seed: int = 0,
+) -> DataFrame:
+    """Can the load be forecast a month ahead? Backtest scores for each day after training ends.
+
+    `covered_share` is the share of real values within the bounds, which aim for 0.9. A long horizon
+    leaves few folds to test on; `hours` says how many predictions are behind a row.
+    """
+    timeline = Timeline(first_day, last_day)
+    folds = series.folds(hourly_series(spark, source, timeline), timeline, horizon)
+    fits = forecasting.fit(folds, [(PLAIN, damping)], DRAWS, seed)
+    days = forecasting.predictions(fits, timeline).groupBy("lead_days")
+    is_covered = F.col("hau").between(F.col("prediction_5"), F.col("prediction_95"))
+    return days.agg(
+        F.count("*").alias("hours"),
+        *scores(),
+        smape("naive").alias("naive_smape"),
+        F.avg(is_covered.cast("int")).alias("covered_share"),
+    )
+
+
 def hau_forecast_by_slice(
     spark: SparkSession,
     source: str,
@@ -255,12 +288,13 @@ def _holdout(
     models: Sequence[str],
     draws: int = 0,
     seed: int = 0,
+    prior: Prior = Prior(),
 ) -> DataFrame:
     origin = timeline.step_of(start)
     if not 0 < origin < timeline.hours:
         raise ValueError(f"holding out from {start} leaves no training days or no test days")
     splits = series.split(history, origin, timeline.hours - origin)
-    fits = forecasting.fit(splits, ((model, DAMPING) for model in models), draws, seed)
+    fits = forecasting.fit(splits, ((model, DAMPING) for model in models), draws, seed, prior)
     return forecasting.predictions(fits, timeline)
 
 

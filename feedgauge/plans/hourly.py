@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.accuracy import scores
 from feedgauge.functions.periods import HOURS_PER_DAY, date_of
+from feedgauge.functions.smoothing import Prior
 from feedgauge.operators import series
 from feedgauge.operators.forecasting import hours_ahead
 from feedgauge.operators.series import EXPANDING, MEASURES, ROLLING, WEEK_HOURS, Timeline
@@ -62,15 +63,17 @@ def posts_coefficients(
     source: str,
     first_day: date = HISTORY_START,
     holdout_start: date = HOLDOUT_START,
+    prior_mean: float = Prior.mean,
+    prior_deviation: float = Prior.deviation,
 ) -> DataFrame:
     """Extra active users per post action once the daily rhythm, which drives both, is taken out.
 
     There is a row for the plain fit and for a ridge, a non-negative and a lasso one, all on the
-    hours before `holdout_start`.
+    hours before `holdout_start`. The non-negative fit is drawn towards `prior_mean`.
     """
     timeline = Timeline(first_day, holdout_start - timedelta(days=1))
     hours = series.series_hours(hourly_series(spark, source, timeline), timeline)
-    return series.posts_effect(hours)
+    return series.posts_effect(hours, Prior(prior_mean, prior_deviation))
 
 
 def backtest_fold_scheme(

@@ -1,6 +1,7 @@
 """The reporting table: daily feed and message totals by gender, operating system and age."""
 
 import json
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ REPORTING_TABLE = Layout(
 BACKFILL_NOTE = "_backfill.json"
 BACKFILL_STEP_DAYS = 56
 
+logger = logging.getLogger(__name__)
+
 
 def daily_slices_load(
     spark: SparkSession,
@@ -75,6 +78,7 @@ def daily_slices_backfill(
         step = days[position : position + step_days]
         table.replace(daily.daily_slices(*read_logs(spark, source, step[0], step[-1])))
         table.folder.write_note(BACKFILL_NOTE, json.dumps({wanted: step[-1].isoformat()}))
+        logger.info("backfilled %s to %s; the last day is %s", step[0], step[-1], days[-1])
     table.folder.write_note(BACKFILL_NOTE, "{}")
     return table.read()
 

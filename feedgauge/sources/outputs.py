@@ -1,5 +1,6 @@
 """The output folder of a report, study or stream: named results that a retry replaces."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,6 +12,8 @@ from feedgauge.sources.workspace import fresh_folder, side_by_side
 
 MARKER = "_output"
 
+logger = logging.getLogger(__name__)
+
 
 class Output(Folder):
     """A job's own folder: the one it was given, or else a fresh one in the shared folder."""
@@ -29,6 +32,7 @@ class Output(Folder):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result as Parquet, and return it as read from there."""
         rows.write.mode("overwrite").parquet(self.path(name))
+        logger.info("wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, **results: DataFrame) -> dict[str, DataFrame]:
@@ -43,3 +47,4 @@ class Output(Folder):
         ordered = lists.sortWithinPartitions(*split_by, "row_index").select("row_index", *others)
         writer = ordered.write.partitionBy(list(split_by)).mode("overwrite")
         writer.csv(self.path(name), header=True)
+        logger.info("wrote %s", self.path(name))

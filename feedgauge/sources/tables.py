@@ -1,6 +1,7 @@
 """Result tables: partitioned Parquet folders that can be written again without doubling rows."""
 
 import json
+import logging
 import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from feedgauge.sources.workspace import fresh_folder, materialize
 SCHEMA_FILE = "_schema.json"
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -76,6 +79,7 @@ class Table:
         # be committed along with the next job's.
         writer = self._writer(rows).option(ATTEMPT_SETTING, 1 + secrets.randbits(30))
         writer.mode("append").parquet(self.location)
+        logger.info("appended to %s", self.location)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored yet. A key must always fall in the same partition."""
@@ -89,6 +93,7 @@ class Table:
         """Replace the partitions that `rows` fall in, and leave the others untouched."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location)
+        logger.info("wrote partitions of %s", self.location)
 
     def sync(self, rows: DataFrame, partitions: Iterable[Any] | None = None) -> DataFrame:
         """Make the table, or the given partitions of it, hold exactly `rows`.
@@ -111,6 +116,7 @@ class Table:
             .where("changed")
             .collect()
         )
+        logger.info("%d partitions of %s differ", len(changed), self.location)
         if refilled := [str(value) for value, has_rows, _ in changed if has_rows]:
             in_refilled = F.col(self._partition).cast("string").isin(refilled)
             self.replace(compared.where(kept & in_refilled))

@@ -3,7 +3,8 @@
 All of them keep their checkpoint, state and tables under one `output` folder; start a job with
 the same folder to resume it. By default a job works off what has arrived and returns its result
 table. With `every` (such as "15 minutes") it keeps running. `files_per_batch` splits a backlog
-into several micro-batches. Streams that keep different tables may share a folder.
+into several micro-batches. Streams that keep different tables may share a folder. Whether a
+stream has `wait_minutes` is settled by its first start, since that shapes its state.
 """
 
 from feedgauge.streaming.live import (
@@ -16,12 +17,17 @@ from feedgauge.streaming.loading import (
     log_filing_stream,
     message_export_stream,
 )
-from feedgauge.streaming.monitoring import anomaly_alert_stream, bucket_metrics_stream
+from feedgauge.streaming.monitoring import (
+    anomaly_alert_stream,
+    bucket_metrics_stream,
+    closed_bucket_alert_stream,
+)
 
 __all__ = [
     "active_users_stream_approx",
     "anomaly_alert_stream",
     "bucket_metrics_stream",
+    "closed_bucket_alert_stream",
     "daily_slices_stream",
     "experiment_monitor_stream",
     "log_filing_stream",

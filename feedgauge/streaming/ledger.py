@@ -5,21 +5,24 @@ of them. Executors would have to hold all of that and restore it when one is los
 that no new row touches cost nothing.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedgauge.functions.metrics import sums
 from feedgauge.functions.periods import dated_on, monday_of, week_of
 from feedgauge.sources.outputs import Output
 
 
 def record(
-    output: Output, name: str, counts: DataFrame, batch_id: int
+    output: Output, name: str, counts: DataFrame, measures: Sequence[str], batch_id: int
 ) -> tuple[list[date], DataFrame]:
-    """Store a micro-batch's counts. Return the days they touch and all batches' counts of those.
+    """Store a micro-batch's counts. Return the days they touch, and those days' counts so far.
 
-    A batch that is repeated replaces its own files, so nothing is counted twice.
+    The columns other than `measures` identify a row. A batch that is repeated replaces its own
+    files, so nothing is counted twice.
     """
     location = output.path(name)
     folders = {"week": week_of("event_date"), "batch": F.lit(batch_id)}
@@ -33,4 +36,8 @@ def record(
     days = touched.get["days"]
     weeks = {f"{location}/week={monday_of(day)}" for day in days}
     stored = output.spark.read.schema(filed.schema).option("basePath", location).parquet(*weeks)
-    return days, stored.where(dated_on(days))
+    parts = stored.where(dated_on(days)).drop(*folders)
+    if batch_id == 0:
+        # The first batch holds the whole backlog, and has nothing to be added to.
+        return days, parts
+    return days, parts.groupBy(*counts.drop(*measures).columns).agg(*sums(*measures))

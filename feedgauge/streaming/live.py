@@ -1,5 +1,7 @@
 """Live audience figures: hourly users, the weekly flow, and the arms of experiments."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import DATE, DOUBLE, EXPERIMENTS, FEED, LONG, TEXT, TIME, columns
 from feedgauge.sources.tables import Layout
 from feedgauge.sources.workspace import materialize
+from feedgauge.streaming.lateness import expiring
 from feedgauge.streaming.runner import run_stream
 from feedgauge.streaming.tallies import RunningTable, running_ctr, tally
 
+HOUR, WEEK = timedelta(hours=1), timedelta(weeks=1)
 HOURLY_TABLE = Layout(
     columns(hour_time=TIME, service=TEXT, row_count=LONG, active_users=LONG, month=DATE),
     key=("hour_time", "service"),
@@ -50,13 +54,20 @@ def active_users_stream_approx(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    wait_minutes: int | None = None,
 ) -> DataFrame:
     """Keep estimated hourly users and exact rows of the feed, the messenger and the app current.
 
     An hour's state is two sketches of 16 kB at most, however many users come. The app's figure is
-    their union, so someone who uses both services counts once.
+    their union, so someone who uses both services counts once. With `wait_minutes`, only rows that
+    arrive within that long of their time count, and past hours leave the state.
     """
-    events = app_events(*stream_logs(spark, source, files_per_batch))
+
+    def by_hour(log: DataFrame) -> DataFrame:
+        rows = log.withColumn("hour_time", hour_start("time"))
+        return expiring(rows, F.col("hour_time") + F.lit(HOUR), HOUR, wait_minutes)
+
+    events = app_events(*map(by_hour, stream_logs(spark, source, files_per_batch)))
     figures = []
     for service, rule in (("feed", F.col("in_feed")), ("messenger", ~F.col("in_feed"))):
         figures.append(F.count_if(rule).alias(f"{service}_rows"))
@@ -65,7 +76,7 @@ def active_users_stream_approx(
         "app": F.hll_union("feed", "messenger"),
         "app_rows": F.col("feed_rows") + F.col("messenger_rows"),
     }
-    hours = events.withColumn("hour_time", hour_start("time")).groupBy("hour_time").agg(*figures)
+    hours = events.groupBy("hour_time", "expires").agg(*figures)
     services = each_record(
         {"service": s, "row_count": F.col(f"{s}_rows"), "active_users": F.hll_sketch_estimate(s)}
         for s in ("feed", "messenger", "app")
@@ -86,11 +97,13 @@ def weekly_audience_stream(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    wait_minutes: int | None = None,
 ) -> DataFrame:
     """Keep the exact new, retained and gone (negated) users of every week current.
 
     A status can be taken back: a late row turns gone into retained. Audiences only ever grow, so
-    the stream tallies those, and the statuses are their differences.
+    the stream tallies those, and the statuses are their differences. With `wait_minutes`, only rows
+    that arrive within that long of their time count, and past weeks' users leave the state.
     """
     feed = stream_table(spark, source, FEED, files_per_batch)
     week, this_week = F.col("week"), F.col("this_week")
@@ -98,7 +111,8 @@ def weekly_audience_stream(
         "this_week", each_of([week, F.date_add(week, DAYS_PER_WEEK)])
     )
     rules = (week == this_week, week < this_week, F.lit(True))
-    updates = tally(visits, ["this_week"], dict(zip(WEEK_AUDIENCES, rules)))
+    visits = expiring(visits, this_week.cast(TIME) + F.lit(WEEK), 2 * WEEK, wait_minutes)
+    updates = tally(visits, ["this_week", "expires"], dict(zip(WEEK_AUDIENCES, rules)))
 
     folder = Output(spark, output)
     weeks = RunningTable(folder, "weekly_audiences", WEEKS_TABLE, sums(*WEEK_AUDIENCES))

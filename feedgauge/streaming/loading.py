@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.operators import daily
-from feedgauge.operators.events import app_events, log_name
+from feedgauge.operators.events import EVENT_COUNTS, app_events, log_name
 from feedgauge.plans.ingest import ExportTables
 from feedgauge.plans.slices import REPORTING_TABLE
 from feedgauge.sources.logs import read_logs, stream_logs, stream_table
@@ -55,8 +55,9 @@ def daily_slices_stream(
     table = folder.table("daily_slices", REPORTING_TABLE)
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
-        days, parts = ledger.record(folder, "daily_users", daily.partial_counts(events), batch_id)
-        table.sync(daily.slices_of_parts(parts), days)
+        arrived = daily.user_day_counts(events)
+        days, counts = ledger.record(folder, "daily_users", arrived, EVENT_COUNTS, batch_id)
+        table.sync(daily.slices_of_counts(counts), days)
 
     events = app_events(*stream_logs(spark, source, files_per_batch))
     run_stream("daily_slices", events, take_batch, folder, every)

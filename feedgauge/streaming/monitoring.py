@@ -7,17 +7,27 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.anomaly import THRESHOLD, alert_text
 from feedgauge.functions.metrics import maxima
-from feedgauge.functions.periods import date_of, last_closed_bucket, moment, month_of
+from feedgauge.functions.periods import (
+    bucket_of,
+    date_of,
+    last_closed_bucket,
+    moment,
+    month_of,
+    without_zone,
+)
 from feedgauge.operators import buckets
 from feedgauge.operators.alerts import assess_against
-from feedgauge.operators.buckets import HISTORY_COUNTS, METRICS, metric_values, monitored
+from feedgauge.operators.buckets import COUNTS, HISTORY_COUNTS, METRICS, metric_values, monitored
+from feedgauge.operators.events import app_events
 from feedgauge.plans.alerts import ALERT_TOPIC
 from feedgauge.sources.logs import stream_logs
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import DATE, DOUBLE, LONG, TIME, columns
 from feedgauge.sources.tables import Layout
+from feedgauge.sources.workspace import materialize
 from feedgauge.streaming import ledger
+from feedgauge.streaming.lateness import timely
 from feedgauge.streaming.runner import run_stream
 from feedgauge.streaming.tallies import RunningTable, running_ctr
 
@@ -27,6 +37,11 @@ HISTORY_TABLE = Layout(
     key=("ts",),
     partition_by="month",
 )
+CLOSED_TABLE = Layout(
+    columns(ts=TIME, **dict.fromkeys(COUNTS, LONG), ctr=DOUBLE, month=DATE),
+    key=("ts",),
+    partition_by="month",
+)
 CHECKED_TABLE = Layout(columns(ts=TIME, month=DATE), key=("ts",), partition_by="month")
 # How long a row that has reached the store may take to show up in the log's files.
 GRACE = timedelta(minutes=1)
@@ -43,8 +58,8 @@ class BucketMonitor:
     def take(self, events: DataFrame, batch_id: int) -> None:
         """Bring the history up to date with a micro-batch of `bucketed_events`."""
         counts = buckets.timed_counts(events)
-        _, parts = ledger.record(self.output, "bucket_users", counts, batch_id)
-        recounted = buckets.history_of_parts(parts).withColumn("month", month_of(date_of("ts")))
+        _, users = ledger.record(self.output, "bucket_users", counts, buckets.USER_COUNTS, batch_id)
+        recounted = buckets.history_of(users).withColumn("month", month_of(date_of("ts")))
         self.history.upsert(recounted, batch_id)
 
     def check(self, complete_until: datetime, threshold: float) -> None:
@@ -109,3 +124,38 @@ def anomaly_alert_stream(
     if not every:
         monitor.check(complete_until, threshold)
     return Outbox(monitor.output).read(ALERT_TOPIC).drop("message")
+
+
+def closed_bucket_alert_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    threshold: float = THRESHOLD,
+    wait_minutes: int = 5,
+) -> DataFrame:
+    """Alert on each quarter hour once a watermark closes it, and return all alerts queued so far.
+
+    Only rows that arrive within `wait_minutes` of their time count, in a bucket and in its baseline
+    alike. In return the state holds just the open buckets' users, and a batch costs only its own
+    rows. A bucket closes when both logs are twice the wait past its end. It is then added to
+    `output/closed_buckets`, where later weeks find their baselines.
+    """
+    folder = Output(spark, output)
+    history, outbox = folder.table("closed_buckets", CLOSED_TABLE), Outbox(folder)
+
+    def take_batch(closed: DataFrame, batch_id: int) -> None:
+        closed = materialize(closed.withColumn("month", month_of(date_of("ts"))))
+        if closed.isEmpty():
+            return
+        history.append_missing(closed)
+        values, past = (metric_values(monitored(rows)) for rows in (closed, history.read()))
+        raised = assess_against(values, past, threshold).where("is_alert")
+        outbox.queue(ALERT_TOPIC, raised, alert_text())
+
+    logs = (timely(log, wait_minutes) for log in stream_logs(spark, source, files_per_batch))
+    totals = buckets.bucket_totals(app_events(*logs).withColumn("ts", bucket_of("event_time")))
+    totals = totals.withColumn("ts", without_zone(F.col("ts.start")))
+    run_stream("closed_buckets", totals, take_batch, folder, every, mode="append")
+    return outbox.read(ALERT_TOPIC).drop("message")

@@ -20,3 +20,21 @@ ON_TIME_ALERTS = f"""
 SELECT ts, metric, current_value, baseline, diff
 FROM ({RULE_ON.format(compared=WITH_HISTORY.format(values=_ON_TIME_VALUES))}) WHERE is_alert
 """
+
+_TIMELY = "arrived_at BETWEEN time - INTERVAL 5 MINUTE AND time + INTERVAL 5 MINUTE"
+_TIMELY_COMPARED = f"""
+WITH timely AS ({VALUES_OF.format(buckets=BUCKETS_OF.format(seen=_TIMELY))})
+SELECT latest.*, avg(past.current_value) AS mean
+FROM timely AS latest JOIN (
+    SELECT ts + to_days(unnest([7, 14, 21, 28])) AS ts, metric, current_value FROM timely
+) AS past USING (ts, metric)
+WHERE ts + INTERVAL 25 MINUTE <= ALL (
+    SELECT max(time) FROM feed_actions WHERE {_TIMELY}
+    UNION ALL SELECT max(time) FROM message_actions WHERE {_TIMELY}
+)
+GROUP BY ALL
+"""
+CLOSED_BUCKET_ALERTS = f"""
+SELECT ts, metric, current_value, baseline, diff
+FROM ({RULE_ON.format(compared=_TIMELY_COMPARED)}) WHERE is_alert
+"""

@@ -1,5 +1,6 @@
 """Running a stream with its checkpoint in the job's output folder."""
 
+import logging
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 
@@ -20,11 +21,22 @@ STATE_SETTINGS = {
 
 Sink = Callable[[DataFrame, int], None]
 
+logger = logging.getLogger(__name__)
 
-def run_stream(name: str, rows: DataFrame, sink: Sink, output: Output, every: str | None) -> None:
-    """Hand each micro-batch's new or changed rows to `sink`, until the stream ends or fails."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(sink)
-    run_writers({name: writer}, output, every)
+
+def run_stream(
+    name: str, rows: DataFrame, sink: Sink, output: Output, every: str | None, mode: str = "update"
+) -> None:
+    """Hand each micro-batch to `sink`, until the stream ends or fails.
+
+    A batch holds the new or changed rows, or in append `mode` those that have become final.
+    """
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        logger.info("stream %s has taken batch %d", name, batch_id)
+
+    run_writers({name: rows.writeStream.outputMode(mode).foreachBatch(take)}, output, every)
 
 
 def run_writers(writers: Mapping[str, DataStreamWriter], output: Output, every: str | None) -> None:
@@ -35,6 +47,7 @@ def run_writers(writers: Mapping[str, DataStreamWriter], output: Output, every:
         with unless_set(output.spark, STATE_SETTINGS):
             for name, writer in writers.items():
                 checkpoint = output.path(f"_checkpoint/{name}")
+                logger.info("starting stream %s from %s", name, checkpoint)
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                 running.callback(queries[-1].stop)
         while queries:

@@ -2,8 +2,8 @@
 
 A stream can't count distinct values, and `dropDuplicates` would send every row of a busy account
 to one task. So users are tallied by an ordinary aggregation, which folds rows before it shuffles
-them. There is no watermark, so a row counts however late it comes. That suits a few long-lived
-groups, such as weeks or experiments, where the state grows with the users and not with the rows.
+them. A tally needs no watermark, so a row can count however late it comes. That suits a few
+long-lived groups, such as weeks or experiments, whose state grows with users and not with rows.
 """
 
 from collections.abc import Mapping, Sequence

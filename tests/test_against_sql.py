@@ -42,6 +42,7 @@ STATED_IN_SQL = {
     plans.weekly_top_posts: reports_sql.WEEKLY_TOP_POSTS,
     plans.top_posts_messaging_users: reports_sql.TOP_POSTS_OF_SENDERS,
     plans.weekly_top_messengers: reports_sql.WEEKLY_TOP_MESSENGERS,
+    plans.alert_lookup_run: alerts_sql.LOOKUP_VERDICTS,
     plans.bucket_metrics: alerts_sql.BUCKET_METRICS,
     plans.alert_backfill: alerts_sql.ALL_VERDICTS,
     plans.alert_run_replay: alerts_sql.REPLAYED_VERDICTS,
@@ -63,6 +64,7 @@ STATED_IN_SQL = {
     plans.seasonal_naive_backtest: hourly_sql.NAIVE_BACKTEST,
     streaming.bucket_metrics_stream: monitoring_sql.BUCKET_HISTORY,
     streaming.anomaly_alert_stream: monitoring_sql.ON_TIME_ALERTS,
+    streaming.closed_bucket_alert_stream: monitoring_sql.CLOSED_BUCKET_ALERTS,
     streaming.weekly_audience_stream: live_sql.WEEKLY_STATUS_COUNTS,
     streaming.experiment_monitor_stream: live_sql.ARM_TOTALS,
     streaming.log_filing_stream: loading_sql.ROWS_PER_DAY,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedgauge import plans
 from feedgauge.functions.anomaly import deviation, exceeds, rounded_baseline
 from feedgauge.plans import alerts_sql
-from tests.support import assert_matches_sql, keyed, message, reader
+from tests.support import add_rows, assert_matches_sql, keyed, message, reader
 
 FRIDAYS = [datetime(2025, 4, 4, 19, 20) - timedelta(weeks=back) for back in range(6)]
 
@@ -68,6 +68,30 @@ def test_an_open_bucket_is_not_checked_and_clocks_may_carry_a_zone(spark, drop_i
         assert plans.anomaly_alert_run(spark, drop_in_views, clock).first().ts == bucket
 
 
+def test_a_strict_run_never_falls_back_on_an_older_bucket(spark, drop_in_views):
+    assert plans.anomaly_alert_run(spark, drop_in_views, strict=True).count() == 6
+    later = datetime(2025, 4, 4, 19, 47)
+    assert plans.anomaly_alert_run(spark, drop_in_views, later, strict=True).isEmpty()
+
+
+def test_more_digits_keep_a_small_steady_rate_from_alerting(spark, logs):
+    feed = [row for time in FRIDAYS for row in reader(1, time, 70, 1)]
+    source = logs(feed_actions=feed, message_actions=[message(1, 2, time) for time in FRIDAYS])
+    for digits, alerting in ((2, ["ctr"]), (4, [])):
+        verdicts = plans.anomaly_alert_run(spark, source, baseline_digits=digits).collect()
+        assert [row.metric for row in verdicts if row.is_alert] == alerting
+
+
+def test_stored_baselines_need_no_history_and_show_an_outage(spark, drop_in_views, tmp_path, out):
+    baselines = str(tmp_path / "baselines")
+    plans.alert_baseline_table(spark, drop_in_views, target=baselines)
+    only_feed = add_rows(tmp_path / "today", feed_actions=reader(1, FRIDAYS[0], 10, 0))
+    for _ in range(2):
+        plans.alert_lookup_run(spark, only_feed, baseline_table=baselines, output=out)
+    queued = spark.read.parquet(f"{out}/outbox").select("metric", "current_value").collect()
+    assert sorted(queued) == [("active_users_messages", 0), ("sent_messages", 0)]
+
+
 def test_a_baseline_refresh_replaces_and_expires_entries(spark, unruly, out):
     january = plans.alert_baseline_table(spark, unruly, date(2025, 2, 1), out).count()
     assert 0 < plans.alert_baseline_table(spark, unruly, date(2025, 5, 6), out).count() < january

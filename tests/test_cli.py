@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from feedgauge import cli
-from tests.support import action
+from tests.support import action, data_files
 
 
 def parse(command):
@@ -20,6 +20,13 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert (options["clock"], options["threshold"]) == (datetime(2025, 4, 4, 19, 32), 0.3)
 
 
+def test_switches_can_be_turned_on_and_off():
+    assert parse("anomaly_alert_run --source logs --clock 2025-04-04 --strict")["strict"] is True
+    power = "ab_power_estimate --source logs --first-day 2025-01-01 --last-day 2025-01-07"
+    assert parse(power)["daily_rates"] is True
+    assert parse(f"{power} --no-daily-rates")["daily_rates"] is False
+
+
 def test_a_scheduled_job_has_to_be_told_its_date(capsys):
     with pytest.raises(SystemExit):
         parse("daily_slices_load --source logs")
@@ -36,3 +43,13 @@ def test_a_job_runs_and_saves_its_result(spark, logs, out, monkeypatch):
     source = logs(feed_actions=[action(1, "2026-06-02")])
     cli.main(["weekly_audience_flow", "--source", source, "--today", "2026-06-03", "--save", out])
     assert spark.read.parquet(out).select("week_label", "wau").collect() == [("01.06.2026", 1)]
+
+
+def test_a_result_can_be_saved_as_sorted_csv(spark, logs, out, monkeypatch, caplog):
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    source = logs(feed_actions=[action(1, "2026-06-02")])
+    saving = f"--save {out} --format csv --order-by dimension"
+    cli.main(f"daily_slices_load --source {source} --run-date 2026-06-03 {saving}".split())
+    lines = [line for file in data_files(out) for line in file.read_text().splitlines()]
+    assert [line.split(",")[1] for line in lines] == ["dimension", "age", "gender", "os"]
+    assert "wrote partitions of" in caplog.text and "finished daily_slices_load" in caplog.text

@@ -106,6 +106,30 @@ def test_the_effect_of_a_regressor_is_recovered(penalty, effect):
     assert smoothing.fit(hau, np.full(720, 7), penalty, 0.8).coefficient == 0
 
 
+def test_a_firm_prior_decides_the_coefficient(spark, rhythmic):
+    firm = {"prior_mean": 0.07, "prior_deviation": 1e-7}
+    fits = keyed(plans.posts_coefficients(spark, rhythmic, **firm), "penalty")
+    assert fits["positive_prior"]["coefficient"] == pytest.approx(0.07)
+    assert fits["none"]["coefficient"] > 0.2
+    forecast = plans.hau_forecast_with_posts(spark, rhythmic, model="positive_prior", **firm)
+    hours = table(forecast, "hour_time")
+    assert hours.regression.to_numpy() == pytest.approx(0.07 * hours.posts.to_numpy())
+
+
+def test_errors_by_lead_are_those_of_the_backtest_and_beat_repeating_a_day(spark, traffic):
+    days = table(plans.forecast_error_by_lead(spark, traffic), "lead_days")
+    backtest = plans.forecast_backtest(spark, traffic, horizon=4 * WEEK, models=["no_regressor"])
+    predicted = table(backtest, "fold", "hour_time").prediction.to_numpy()
+    actual, repeated = ahead(real_hau(traffic), ORIGINS[:6], 4 * WEEK)
+    leads = np.arange(len(actual)) % (4 * WEEK) // 24 + 1
+    assert days.lead_days.tolist() == list(range(1, 29)) and set(days.hours) == {6 * 24}
+    for day in days.itertuples():
+        its = leads == day.lead_days
+        assert day.smape == pytest.approx(smape(actual[its], predicted[its]))
+        assert day.naive_smape == pytest.approx(smape(actual[its], repeated[its]))
+    assert days.smape.mean() < days.naive_smape.mean() and days.covered_share.mean() > 0.7
+
+
 def test_error_paths_equal_running_the_model_forward():
     errors = np.random.default_rng(0).normal(size=24)
     fit = smoothing.Fit(0.7, np.array([0.3, 0.1, 0.2]), 0.0, 0.0, 0.0, np.zeros(24), errors, 0.0)
