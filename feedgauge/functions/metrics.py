@@ -9,10 +9,12 @@ USER_BUCKETS = 50
 
 
 def is_view() -> Column:
+    """Whether the action is spelled exactly `view`; never null."""
     return F.col("action").eqNullSafe("view")
 
 
 def is_like() -> Column:
+    """Whether the action is spelled exactly `like`; never null."""
     return F.col("action").eqNullSafe("like")
 
 

@@ -36,6 +36,7 @@ def calendar_day(value: date) -> Column:
 
 
 def date_of(timestamp: str) -> Column:
+    """The timestamp's UTC date."""
     return F.col(timestamp).cast("date")
 
 
@@ -45,10 +46,12 @@ def week_of(day: Column | str) -> Column:
 
 
 def month_of(day: Column | str) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 
 def monday_of(day: date) -> date:
+    """`week_of` for a Python date."""
     return day - timedelta(days=day.weekday())
 
 
@@ -58,6 +61,7 @@ def bucket_of(timestamp: str) -> Column:
 
 
 def bucket_start(timestamp: str) -> Column:
+    """The start of the timestamp's quarter hour."""
     return bucket_of(timestamp)["start"]
 
 
@@ -67,6 +71,7 @@ def missed_bucket() -> Column:
 
 
 def bucket_end(start: str = "ts") -> Column:
+    """The first moment after the bucket with that start."""
     return F.col(start) + F.lit(BUCKET)
 
 
@@ -77,6 +82,7 @@ def last_closed_bucket(clock: datetime) -> datetime:
 
 
 def hour_start(timestamp: str) -> Column:
+    """The start of the timestamp's hour."""
     return F.window(timestamp, "1 hour")["start"]
 
 

@@ -54,10 +54,12 @@ class Fit:
     sse: float
 
     def trend(self, horizon: int) -> np.ndarray:
+        """The level plus its fading slope, for each of the next hours."""
         steps = self.slope * self.damping ** np.arange(1, horizon + 1)
         return np.cumsum([self.level, *steps])[1:]
 
     def seasonality(self, horizon: int) -> np.ndarray:
+        """The daily rhythm's part of each of the next hours."""
         return np.resize(self.season, horizon)
 
     def error_draws(self, horizon: int, draws: int, rng: np.random.Generator) -> np.ndarray:

@@ -103,8 +103,8 @@ def comparable_values(events: DataFrame, clock: datetime) -> DataFrame:
 
 
 def comparison_curves(values: DataFrame) -> DataFrame:
-    """`comparable_values` as one curve per metric and date, the latest date flagged."""
-    return values.select(
+    """`comparable_values` as a curve in time order per metric and date, the latest one flagged."""
+    return values.sortWithinPartitions("metric", "ts").select(
         "latest_ts",
         "metric",
         date_of("ts").alias("date"),

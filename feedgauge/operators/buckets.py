@@ -40,6 +40,7 @@ def monitored(buckets: DataFrame) -> DataFrame:
 
 
 def monitored_buckets(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The metrics of the `monitored` buckets in `bucketed_events`."""
     return monitored(bucket_totals(events, by))
 
 

@@ -17,6 +17,7 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def log_name() -> Column:
+    """The table that a row of `app_events` came from."""
     return F.when(F.col("in_feed"), FEED).otherwise(MESSAGES).alias("log_name")
 
 

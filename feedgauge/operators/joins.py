@@ -18,9 +18,13 @@ logger = logging.getLogger(__name__)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], at_most: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    at_most: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner join: by broadcast if the lookup is small enough, otherwise salted.
+    """An inner join: by broadcast if the lookup is small enough, otherwise a `salted_join`.
 
     `at_most` is a known bound on the lookup's rows. Without one they are counted, which runs the
     lookup, so materialize one that is costly to compute.
@@ -29,28 +33,32 @@ def lookup_join(
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on))
     logger.info("a lookup of up to %d rows on %s is too large to broadcast; salting it", size, on)
-    return salted_join(rows, lookup, on)
+    return salted_join(rows, lookup, on, key_counts)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None
+) -> DataFrame:
     """An inner join that spreads each frequent key of `rows` over as many tasks as it needs.
 
     Only the lookup rows of those keys are replicated. The salt comes from the partition a row is
     read in, so it also spreads exact copies, and a task that is run again makes the same choice.
+    Finding those keys takes a pass over the rows, unless `key_counts` has the `count` of each.
     A stream's keys can't be counted in advance, so all of them are spread.
     """
     on = list(on)
     if rows.isStreaming:
         salted, copied = (side.withColumn("salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
     else:
-        hot = F.broadcast(_hot_keys(rows, on))
+        counts = rows.groupBy(*on).count() if key_counts is None else key_counts
+        hot = F.broadcast(_hot_keys(counts, on))
         salted, copied = (side.join(hot, on, "left").fillna(1, "salts") for side in (rows, lookup))
     salted = salted.withColumn("salt", F.spark_partition_id() % F.col("salts"))
     copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return salted.drop("salts").join(copied.drop("salts"), [*on, "salt"]).drop("salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, on: list[str]) -> DataFrame:
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    counts = rows.groupBy(*on).count().where(F.col("count") > ROWS_PER_SALT)
-    return counts.orderBy(F.desc("count"), *on).limit(HOT_KEYS).select(*on, salts.alias("salts"))
+    frequent = counts.where(F.col("count") > ROWS_PER_SALT)
+    return frequent.orderBy(F.desc("count"), *on).limit(HOT_KEYS).select(*on, salts.alias("salts"))

@@ -52,25 +52,28 @@ def post_actions(feed: DataFrame) -> DataFrame:
 
 
 def weekly_weights(actions: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per user and week of `post_actions`, the `weight`: the messages they had sent by its end."""
+    """Per user and week, the `count` of `post_actions`, and as `weight` their messages so far."""
     rows = actions.select(*USER_WEEK, F.lit(True).alias("in_feed")).union(
         messages.select("user_id", _week(), F.lit(False))
     )
     weeks = rows.groupBy(*USER_WEEK).agg(
-        F.bool_or("in_feed").alias("has_actions"), F.count_if(~F.col("in_feed")).alias("sent")
+        F.count_if("in_feed").alias("count"), F.count_if(~F.col("in_feed")).alias("sent")
     )
     so_far = F.sum("sent").over(Window.partitionBy("user_id").orderBy("week_start"))
-    weights = weeks.withColumn("weight", so_far).where("has_actions and weight > 0")
-    return weights.select(*USER_WEEK, "weight")
+    weights = weeks.withColumn("weight", so_far).where("count > 0 and weight > 0")
+    return weights.select(*USER_WEEK, "weight", "count")
 
 
 def weighted(actions: DataFrame, weights: DataFrame) -> DataFrame:
     """`post_actions`, each counted as often as its user's `weight` says, or dropped without one.
 
-    Weights are per user, or per user and week. Weighting by message counts gives what joining every
-    action to every message of its user would, without ever forming those pairs.
+    Weights are per user, or they are `weekly_weights`. Weighting by message counts gives what
+    joining every action to every message of its user would, without ever forming those pairs.
     """
-    joined = lookup_join(actions, materialize(weights), weights.drop("weight").columns)
+    weights = materialize(weights)
+    on = [name for name in USER_WEEK if name in weights.columns]
+    counts = weights if "count" in weights.columns else None
+    joined = lookup_join(actions, weights.select(*on, "weight"), on, key_counts=counts)
     return joined.withColumns({name: F.col(name) * F.col("weight") for name in ("likes", "views")})
 
 

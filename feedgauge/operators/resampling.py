@@ -43,6 +43,7 @@ def poisson_bootstrap(
 
 
 def is_drawn() -> Column:
+    """Whether a row is a random replicate rather than the `OBSERVED` one."""
     return F.col("replicate") != OBSERVED
 
 

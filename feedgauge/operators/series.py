@@ -37,12 +37,15 @@ class Timeline:
 
     @property
     def hours(self) -> int:
+        """The number of steps."""
         return self.step_of(self.last_day) + HOURS_PER_DAY
 
     def step_of(self, day: date) -> int:
+        """The step of a day's first hour."""
         return (day - self.first_day).days * HOURS_PER_DAY
 
     def time_of(self, step: Column) -> Column:
+        """The start of a step's hour."""
         return hours_after(F.lit(self.first_day), step)
 
 

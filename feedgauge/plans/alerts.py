@@ -22,10 +22,10 @@ from feedgauge.operators import alerts
 from feedgauge.operators.alerts import VERDICT
 from feedgauge.operators.buckets import METRICS, bucketed_events, metric_values, monitored_buckets
 from feedgauge.plans.defaults import CLOCK, TODAY
-from feedgauge.sources.logs import read_logs, read_logs_on, read_successful_runs
+from feedgauge.sources.logs import read_log_on, read_logs, read_logs_on, read_successful_runs
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIME, columns
+from feedgauge.sources.schemas import DATE, DOUBLE, FEED, FLAG, INT, LONG, TEXT, TIME, columns
 from feedgauge.sources.tables import Layout, Table
 from feedgauge.sources.workspace import materialize
 
@@ -168,7 +168,7 @@ def alerts_by_slice(
 ) -> DataFrame:
     """The rule on the last closed bucket's feed metrics per slice, to find who is affected."""
     ts = last_closed_bucket(clock)
-    feed, _ = read_logs_on(spark, source, alerts.compared_days(ts))
+    feed = read_log_on(spark, source, FEED, alerts.compared_days(ts))
     return alerts.assess_slices(feed, ts, threshold)
 
 

@@ -1,6 +1,12 @@
-"""The size of the audience, its weekly turnover and the retention of newcomers."""
+"""The size of the audience, its weekly turnover and the retention of newcomers.
 
+The exact reports need each user's whole history. Given the `user_table` that
+`user_activity_state_merge` keeps, they read that instead of the feed log.
+"""
+
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +17,8 @@ from feedgauge.operators.daily import app_kpis, app_user_days
 from feedgauge.operators.slicing import SLICE
 from feedgauge.plans.defaults import ARRIVED_FROM, TODAY
 from feedgauge.session import unless_set
-from feedgauge.sources.logs import read_feed, read_logs
-from feedgauge.sources.schemas import BYTES, DATE, DATES, INT, LONG, TEXT, columns
+from feedgauge.sources.logs import read_arrivals, read_feed, read_logs
+from feedgauge.sources.schemas import BYTES, DATE, DATES, FEED, INT, LONG, TEXT, columns
 from feedgauge.sources.tables import Layout, Table
 from feedgauge.sources.workspace import materialize
 
@@ -43,9 +49,11 @@ def app_daily_kpis(spark: SparkSession, source: str) -> DataFrame:
     return app_kpis(app_user_days(feed, messages), feed)
 
 
-def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
+def rolling_active_users(
+    spark: SparkSession, source: str, user_table: str | None = None
+) -> DataFrame:
     """Exact feed users of each day and of the 7 and 30 days ending on it, with stickiness."""
-    days = audience.rolling_audience(audience.user_activity(read_feed(spark, source)))
+    days = audience.rolling_audience(known_activity(spark, source, None, user_table))
     return audience.with_stickiness(days)
 
 
@@ -78,10 +86,10 @@ def user_activity_state_merge(
     of inserted, updated or unchanged.
     """
     table = Table(spark, target, USER_TABLE)
-    is_new = F.col("arrived_at") >= moment(arrived_from)
     if not table.partitions():
-        _add_version(table, audience.user_activity(read_feed(spark, source).where(~is_new)))
-    arrived = audience.user_activity(read_feed(spark, source, first_day).where(is_new))
+        earlier = read_feed(spark, source).where(F.col("arrived_at") < moment(arrived_from))
+        _add_version(table, audience.user_activity(earlier))
+    arrived = audience.user_activity(read_arrivals(spark, source, FEED, arrived_from, first_day))
     merged = materialize(audience.merge_activity(table.read([_version(table)]), arrived))
     if not merged.where(F.col("merge_result") != "unchanged").isEmpty():
         _add_version(table, merged)
@@ -90,17 +98,22 @@ def user_activity_state_merge(
     )
 
 
-def weekly_audience_flow(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
+def weekly_audience_flow(
+    spark: SparkSession, source: str, today: date = TODAY, user_table: str | None = None
+) -> DataFrame:
     """Per week up to `today`, the feed's gone (negated), retained and new users side by side.
 
     Only the week before counts: someone who returns after a longer break is new again.
     """
-    return audience.weekly_flow(_weeks_until(spark, source, today), today)
+    weeks = known_activity(spark, source, today, user_table, audience.weekly_activity)
+    return audience.weekly_flow(weeks, today)
 
 
-def weekly_flow_bars(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
+def weekly_flow_bars(
+    spark: SparkSession, source: str, today: date = TODAY, user_table: str | None = None
+) -> DataFrame:
     """The weekly flow as a stacked chart draws it: a bar per week and status, and its bottom."""
-    return audience.flow_bars(weekly_audience_flow(spark, source, today))
+    return audience.flow_bars(weekly_audience_flow(spark, source, today, user_table))
 
 
 def weekly_audience_flow_approx(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
@@ -108,14 +121,19 @@ def weekly_audience_flow_approx(spark: SparkSession, source: str, today: date =
     return sketches.estimated_flow(read_feed(spark, source, last_day=today), today)
 
 
-def weekly_headline_history(spark: SparkSession, source: str) -> DataFrame:
+def weekly_headline_history(
+    spark: SparkSession, source: str, user_table: str | None = None
+) -> DataFrame:
     """For every day, the week-to-date audience and flow that a report at its end would show."""
-    return audience.headline_history(audience.user_activity(read_feed(spark, source)))
+    return audience.headline_history(known_activity(spark, source, None, user_table))
 
 
-def user_week_status(spark: SparkSession, source: str, today: date = TODAY) -> DataFrame:
+def user_week_status(
+    spark: SparkSession, source: str, today: date = TODAY, user_table: str | None = None
+) -> DataFrame:
     """The users behind the weekly flow, telling true newcomers from those who came back."""
-    return audience.week_statuses(_weeks_until(spark, source, today), today)
+    weeks = known_activity(spark, source, today, user_table, audience.weekly_activity)
+    return audience.week_statuses(weeks, today)
 
 
 def cohort_retention(
@@ -152,32 +170,30 @@ def retention_curve_by_slice(
 
 
 def known_activity(
-    spark: SparkSession, source: str, today: date, user_table: str | None
+    spark: SparkSession,
+    source: str,
+    today: date | None,
+    user_table: str | None,
+    of_feed: Callable[[DataFrame], DataFrame] = audience.user_activity,
 ) -> DataFrame:
-    """Users' active days up to `today`: from the merged user table if given, else from the log."""
+    """Users' active days, up to `today` if given: from the merged user table, or else `of_feed`."""
     if not user_table:
-        return audience.user_activity(read_feed(spark, source, last_day=today))
+        return of_feed(read_feed(spark, source, last_day=today))
     table = Table(spark, user_table, USER_TABLE)
     if not table.partitions():
         raise ValueError(f"{user_table} is empty; user_activity_state_merge fills it")
-    return audience.activity_until(table.read([_version(table)]), today)
+    stored = table.read([_version(table)])
+    return audience.activity_until(stored, today) if today else stored
 
 
 def _cohorts(
     spark: SparkSession, source: str, today: date, days_back: int, user_table: str | None
 ) -> DataFrame:
-    if user_table:
-        activity = known_activity(spark, source, today, user_table)
-    else:
-        too_early = today - timedelta(days=days_back + 1)
-        activity = audience.recent_activity(read_feed(spark, source, last_day=today), too_early)
+    recent = partial(audience.recent_activity, earliest=today - timedelta(days=days_back + 1))
+    activity = known_activity(spark, source, today, user_table, recent)
     return retention.recent_cohorts(activity, today, days_back)
 
 
-def _weeks_until(spark: SparkSession, source: str, today: date) -> DataFrame:
-    return audience.weekly_activity(read_feed(spark, source, last_day=today))
-
-
 def _version(table: Table) -> int:
     return max(map(int, table.partitions()), default=0)
 

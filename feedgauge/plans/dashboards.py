@@ -1,7 +1,8 @@
 """The tables behind the four dashboards."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,12 @@ from feedgauge.operators.buckets import FEED_METRICS, bucket_totals, bucketed_ev
 from feedgauge.operators.daily import app_kpis, app_user_days
 from feedgauge.operators.slicing import SLICE, slice_activity
 from feedgauge.plans.defaults import CLOCK
-from feedgauge.sources.logs import read_logs, read_logs_on
+from feedgauge.sources.logs import read_feed, read_logs_on, read_messages
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.workspace import materialize, materialize_all
+from feedgauge.sources.workspace import materialize
 
+DASHBOARDS = ("feed_overview", "live_feed", "app_overview", "product_metrics")
+DAILY_FEED_FIGURES = ("feed_users", "views", "likes", "ctr", "active_posts")
 AUDIENCE_DAYS = 30
 # The live chart lays today over yesterday and over the same day of last week.
 LIVE_DAYS_BACK = (0, 1, 7)
@@ -33,101 +36,117 @@ LIVE_DAYS_BACK = (0, 1, 7)
 class Panel(NamedTuple):
     """A chart's table. `axes` identify a point, and all other columns are its metrics."""
 
-    dashboard: str
     name: str
     axes: tuple[str, ...]
     rows: DataFrame
 
 
 def dashboard_refresh(
-    spark: SparkSession, source: str, clock: datetime = CLOCK, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    clock: datetime = CLOCK,
+    output: str | None = None,
+    dashboards: Sequence[str] = DASHBOARDS,
 ) -> DataFrame:
     """Rewrite the tables of the feed, live, app and product dashboards as of `clock`.
 
     Each chart gets a small typed table in `output/<dashboard>/<panel>`, so that a BI tool never
-    queries the logs. Returned is every written figure: dashboard, panel, point, metric and value.
+    queries the logs. live_feed needs only three days, so it can be refreshed alone every quarter
+    hour. Returned is every written figure: dashboard, panel, point, metric and value.
     """
-    clock = as_utc(clock)
-    today = clock.date()
-
-    def logs_since(first_day: date | None) -> list[DataFrame]:
-        so_far = F.col("time") < moment(clock)
-        return [log.where(so_far) for log in read_logs(spark, source, first_day, today)]
-
-    feed, messages = logs_since(None)
-    this_week, _ = logs_since(monday_of(today))
-    recent, _ = logs_since(today - timedelta(days=AUDIENCE_DAYS - 1))
-    live = read_logs_on(spark, source, [today - timedelta(days=back) for back in LIVE_DAYS_BACK])
-    user_days = materialize(app_user_days(feed, messages))
-    readers = user_days.where(F.col("feed_rows") > 0)
-    kpis, activity = materialize_all(app_kpis(user_days, feed), audience.user_activity(readers))
-    panels = [
-        *_feed_overview(kpis, recent, this_week),
-        _live_feed(bucketed_events(*live), clock),
-        *_app_overview(kpis),
-        *_product_metrics(activity, today),
-    ]
-    tables = {f"{panel.dashboard}/{panel.name}": panel.rows for panel in panels}
-    written = Output(spark, output).write_all(**tables)
-    return reduce(DataFrame.union, map(_figures, panels, written.values()))
-
-
-def _feed_overview(kpis: DataFrame, recent: DataFrame, this_week: DataFrame) -> list[Panel]:
-    days = kpis.select("event_date", "feed_users", "views", "likes", "ctr", "active_posts")
-    posts = rankings.top_posts(rankings.post_actions(this_week))
-    return [
-        Panel("feed_overview", "days", ("event_date",), days),
-        Panel("feed_overview", "audience", SLICE, slice_activity(recent).withColumn("ctr", ctr())),
-        Panel("feed_overview", "top_posts", ("post_id",), posts.drop("week_start")),
-    ]
-
-
-def _live_feed(events: DataFrame, clock: datetime) -> Panel:
-    closed = events.where(F.col("ts") <= moment(last_closed_bucket(clock)))
-    curves = bucket_totals(closed).select(
-        date_of("ts").alias("date"), time_of_day("ts").alias("hm"), *FEED_METRICS
-    )
-    return Panel("live_feed", "quarter_hours", ("date", "hm"), curves)
-
-
-def _app_overview(kpis: DataFrame) -> list[Panel]:
-    both = F.col("both_users")
-    users = kpis.select(
-        "event_date",
-        "app_users",
-        "new_users",
-        "both_users",
-        (F.col("feed_users") - both).alias("feed_only_users"),
-        (F.col("message_users") - both).alias("messenger_only_users"),
-    )
-    engagement = kpis.select(
-        "event_date",
-        "sent_messages",
-        F.try_divide("sent_messages", "message_users").alias("messages_per_sender"),
-        F.try_divide("views", "feed_users").alias("views_per_reader"),
-        F.try_divide("likes", "feed_users").alias("likes_per_reader"),
-    )
-    return [
-        Panel("app_overview", "users", ("event_date",), users),
-        Panel("app_overview", "engagement", ("event_date",), engagement),
-    ]
-
-
-def _product_metrics(activity: DataFrame, today: date) -> list[Panel]:
-    rolling = audience.with_stickiness(audience.rolling_audience(activity))
-    flow = audience.weekly_flow(activity, today).drop("week_label")
-    cohorts = retention.cohort_rates(retention.recent_cohorts(activity, today))
-    return [
-        Panel("product_metrics", "active_users", ("event_date",), rolling),
-        Panel("product_metrics", "weekly_flow", ("this_week",), flow),
-        Panel("product_metrics", "retention", ("start_day", "day"), cohorts),
-    ]
-
-
-def _figures(panel: Panel, rows: DataFrame) -> DataFrame:
+    if not dashboards or not set(dashboards) <= set(DASHBOARDS):
+        raise ValueError(f"choose dashboards from {list(DASHBOARDS)}, not {list(dashboards)}")
+    content, chosen = Dashboards(spark, source, as_utc(clock)), sorted(set(dashboards))
+    panels = [(name, panel) for name in chosen for panel in getattr(content, name)()]
+    tables = {f"{name}/{panel.name}": panel.rows for name, panel in panels}
+    written = Output(spark, output).write_all(**tables).values()
+    figures = (_figures(name, panel, rows) for (name, panel), rows in zip(panels, written))
+    return reduce(DataFrame.union, figures)
+
+
+class Dashboards:
+    """A method per dashboard that gives its panels. What several need is computed once."""
+
+    def __init__(self, spark: SparkSession, source: str, clock: datetime):
+        self._spark, self._source, self._clock, self._today = spark, source, clock, clock.date()
+
+    def feed_overview(self) -> list[Panel]:
+        """The feed's daily figures, its audience of the last month, and this week's top posts."""
+        days = self._kpis.select("event_date", *DAILY_FEED_FIGURES)
+        recent = self._feed(self._today - timedelta(days=AUDIENCE_DAYS - 1))
+        posts = rankings.top_posts(rankings.post_actions(self._feed(monday_of(self._today))))
+        return [
+            Panel("days", ("event_date",), days),
+            Panel("audience", SLICE, slice_activity(recent).withColumn("ctr", ctr())),
+            Panel("top_posts", ("post_id",), posts.drop("week_start")),
+        ]
+
+    def live_feed(self) -> list[Panel]:
+        """The feed's closed quarter hours of today and of the days to compare it with."""
+        days = [self._today - timedelta(days=back) for back in LIVE_DAYS_BACK]
+        events = bucketed_events(*read_logs_on(self._spark, self._source, days))
+        closed = events.where(F.col("ts") <= moment(last_closed_bucket(self._clock)))
+        curves = bucket_totals(closed).select(
+            date_of("ts").alias("date"), time_of_day("ts").alias("hm"), *FEED_METRICS
+        )
+        return [Panel("quarter_hours", ("date", "hm"), curves)]
+
+    def app_overview(self) -> list[Panel]:
+        """Per day, who used which service, and how much each of them did."""
+        both = F.col("both_users")
+        users = self._kpis.select(
+            "event_date",
+            "app_users",
+            "new_users",
+            "both_users",
+            (F.col("feed_users") - both).alias("feed_only_users"),
+            (F.col("message_users") - both).alias("messenger_only_users"),
+        )
+        engagement = self._kpis.select(
+            "event_date",
+            "sent_messages",
+            F.try_divide("sent_messages", "message_users").alias("messages_per_sender"),
+            F.try_divide("views", "feed_users").alias("views_per_reader"),
+            F.try_divide("likes", "feed_users").alias("likes_per_reader"),
+        )
+        return [
+            Panel("users", ("event_date",), users),
+            Panel("engagement", ("event_date",), engagement),
+        ]
+
+    def product_metrics(self) -> list[Panel]:
+        """The feed's trailing audiences, its weekly flow, and the retention of recent cohorts."""
+        readers = self._user_days.where(F.col("feed_rows") > 0)
+        activity, today = materialize(audience.user_activity(readers)), self._today
+        rolling = audience.with_stickiness(audience.rolling_audience(activity))
+        flow = audience.weekly_flow(activity, today).drop("week_label")
+        cohorts = retention.cohort_rates(retention.recent_cohorts(activity, today))
+        return [
+            Panel("active_users", ("event_date",), rolling),
+            Panel("weekly_flow", ("this_week",), flow),
+            Panel("retention", ("start_day", "day"), cohorts),
+        ]
+
+    @cached_property
+    def _user_days(self) -> DataFrame:
+        messages = read_messages(self._spark, self._source, last_day=self._today)
+        return materialize(app_user_days(self._feed(), self._so_far(messages)))
+
+    @cached_property
+    def _kpis(self) -> DataFrame:
+        return materialize(app_kpis(self._user_days, self._feed()))
+
+    def _feed(self, first_day: date | None = None) -> DataFrame:
+        return self._so_far(read_feed(self._spark, self._source, first_day, self._today))
+
+    def _so_far(self, log: DataFrame) -> DataFrame:
+        return log.where(F.col("time") < moment(self._clock))
+
+
+def _figures(dashboard: str, panel: Panel, rows: DataFrame) -> DataFrame:
     metrics = [F.col(name).cast("double") for name in rows.columns if name not in panel.axes]
     labelled = rows.select(
-        F.lit(panel.dashboard).alias("dashboard"),
+        F.lit(dashboard).alias("dashboard"),
         F.lit(panel.name).alias("panel"),
         F.concat_ws(" ", *panel.axes).alias("point"),
         *metrics,

@@ -108,6 +108,7 @@ def seasonal_naive_backtest(
 
 
 def feed_within(spark: SparkSession, source: str, timeline: Timeline) -> DataFrame:
+    """The feed rows of the timeline's days."""
     return read_feed(spark, source, timeline.first_day, timeline.last_day)
 
 

@@ -11,7 +11,7 @@ from feedgauge.operators.events import app_events
 from feedgauge.operators.exports import exported_fields, parse_lines
 from feedgauge.sources.logs import read_logs, read_table, verify_stored_columns
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.schemas import DATE, EXPORT_LINES, FEED, LONG, MESSAGES, TEXT, TIME, columns
+from feedgauge.sources.schemas import DATE, EXPORT_LINES, FEED, LOGS, LONG, TEXT, TIME, columns
 from feedgauge.sources.tables import Layout
 from feedgauge.sources.workspace import materialize, side_by_side
 
@@ -39,6 +39,7 @@ class ExportTables:
         self.quarantine = output.table(f"{log_name}_quarantine", QUARANTINE)
 
     def load(self, lines: DataFrame) -> None:
+        """Validate delivered lines, and add those that neither table holds yet."""
         parsed = materialize(parse_lines(lines, self._log_name))
         is_ok = F.col("status") == "ok"
         sound = parsed.where(is_ok).withColumn("event_date", date_of("time"))
@@ -72,7 +73,7 @@ def log_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     A row is late if it arrived after its day's nightly load. Raises `SchemaError` if a log lacks
     a declared column or stores it with another type.
     """
-    for log_name in (FEED, MESSAGES):
+    for log_name in LOGS:
         verify_stored_columns(spark, source, log_name)
     return quality.audit(*read_logs(spark, source))
 

@@ -14,13 +14,14 @@ from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.slicing import SLICE
 from feedgauge.plans.defaults import ARRIVED_FROM, TODAY
 from feedgauge.sources.logs import (
+    read_arrivals,
     read_feed,
     read_logs,
     read_logs_on,
     read_messages,
     read_successful_runs,
 )
-from feedgauge.sources.schemas import DATE, LONG, TEXT, columns
+from feedgauge.sources.schemas import DATE, LOGS, LONG, TEXT, columns
 from feedgauge.sources.tables import Layout, Table
 
 REPORTING_TABLE = Layout(
@@ -98,12 +99,13 @@ def daily_slices_late_merge(
     updated or unchanged.
     """
     table = Table(spark, target, REPORTING_TABLE)
-    logs = read_logs(spark, source, first_day)
-    is_new = F.col("arrived_at") >= moment(arrived_from)
     is_stored = dated_on(map(date.fromisoformat, table.partitions()))
-    table.replace(daily.daily_slices(*(log.where(~is_new & ~is_stored) for log in logs)))
+    is_lacking = (F.col("arrived_at") < moment(arrived_from)) & ~is_stored
+    earlier = (log.where(is_lacking) for log in read_logs(spark, source, first_day))
+    table.replace(daily.daily_slices(*earlier))
 
-    touched = table.partitions_of(app_events(*logs).where(is_new))
+    arrived = (read_arrivals(spark, source, log, arrived_from, first_day) for log in LOGS)
+    touched = table.partitions_of(app_events(*arrived))
     merged = table.sync(daily.daily_slices(*read_logs_on(spark, source, touched)), touched)
     key = list(REPORTING_TABLE.key)
     marked = table.read().join(merged.select(*key, "merge_result"), key, "left")

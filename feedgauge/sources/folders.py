@@ -8,6 +8,8 @@ class ForeignFolderError(ValueError):
 
 
 class Folder:
+    """A location, and the small notes that jobs keep beside their data."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -23,8 +25,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name directly inside matches a pattern, without fetching all of the names."""
+        return self.exists() and bool(self._fs.globStatus(self._child(pattern)))
+
     def size(self) -> int:
-        """The bytes of all files at or below the location."""
+        """The bytes of all files at or below the location; 0 if there is nothing of that name."""
+        if not self._fs.exists(self._path):
+            return 0
         return self._fs.getContentSummary(self._path).getLength()
 
     def read_note(self, name: str) -> str:

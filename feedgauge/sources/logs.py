@@ -9,14 +9,23 @@ derived from `time`, and the row groups of other days are skipped.
 """
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
-
-from feedgauge.functions.periods import Span, covering_spans, date_of, dated, dated_on
+from pyspark.sql import functions as F
+
+from feedgauge.functions.periods import (
+    Span,
+    as_utc,
+    covering_spans,
+    date_of,
+    dated,
+    dated_on,
+    moment,
+)
 from feedgauge.sources import row_groups
 from feedgauge.sources.folders import Folder
-from feedgauge.sources.schemas import FEED, JOB_RUNS, MESSAGES, SCHEMAS, require_columns
+from feedgauge.sources.schemas import FEED, JOB_RUNS, LOGS, MESSAGES, SCHEMAS, require_columns
 
 CATALOG_PREFIX = "catalog:"
 
@@ -47,13 +56,25 @@ def read_logs(
     spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
 ) -> list[DataFrame]:
     """`read_feed` and `read_messages` for the same days."""
-    return [_read_range(spark, source, log, (first_day, last_day)) for log in (FEED, MESSAGES)]
+    return [_read_range(spark, source, log, (first_day, last_day)) for log in LOGS]
+
+
+def read_log_on(spark: SparkSession, source: str, log: str, days: Collection[date]) -> DataFrame:
+    """A log's rows of some separate days."""
+    return _read_part(spark, source, log, dated_on(days), "time", covering_spans(days))
 
 
 def read_logs_on(spark: SparkSession, source: str, days: Collection[date]) -> list[DataFrame]:
-    """The feed rows and the message rows of some separate days."""
-    spans, wanted = covering_spans(days), dated_on(days)
-    return [_read_days(spark, source, log, spans, wanted) for log in (FEED, MESSAGES)]
+    """`read_log_on` for the feed and for the messages."""
+    return [read_log_on(spark, source, log, days) for log in LOGS]
+
+
+def read_arrivals(
+    spark: SparkSession, source: str, log: str, since: datetime, first_day: date | None = None
+) -> DataFrame:
+    """A log's rows that arrived from a moment on, except those dated before `first_day`."""
+    wanted = (F.col("arrived_at") >= moment(since)) & dated(first_day)
+    return _read_part(spark, source, log, wanted, "arrived_at", [(as_utc(since).date(), None)])
 
 
 def read_successful_runs(spark: SparkSession, source: str, job_name: str) -> DataFrame:
@@ -101,16 +122,16 @@ def verify_stored_columns(spark: SparkSession, source: str, table: str) -> None:
 def _read_range(spark: SparkSession, source: str, log: str, span: Span) -> DataFrame:
     # History up to some day is nearly all of a log, which leaves nothing worth skipping.
     first_day, _ = span
-    return _read_days(spark, source, log, [span] if first_day else [], dated(*span))
+    return _read_part(spark, source, log, dated(*span), "time", [span] if first_day else [])
 
 
-def _read_days(
-    spark: SparkSession, source: str, log: str, spans: Sequence[Span], wanted: Column
+def _read_part(
+    spark: SparkSession, source: str, log: str, wanted: Column, column: str, spans: Sequence[Span]
 ) -> DataFrame:
-    """The `wanted` rows of a log. Given `spans` that hold them all, it may skip everything else."""
+    """The `wanted` rows of a log. If there are `spans`, all of them have `column` within those."""
     in_files = not source.startswith(CATALOG_PREFIX)
-    if spans and in_files and row_groups.can_skip(spark, _location(source, log)):
-        rows = read_table(spark, source, log, **row_groups.reader_options(spark, spans))
+    if spans and in_files and row_groups.can_skip(spark, _location(source, log), column):
+        rows = read_table(spark, source, log, **row_groups.reader_options(spark, column, spans))
         return row_groups.sealed(rows.where(wanted))
     return read_table(spark, source, log).where(wanted)
 
@@ -126,7 +147,7 @@ def _catalog_name(source: str, table: str) -> str:
 def _declared(rows: DataFrame, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     require_columns(table, rows.schema, schema)
-    if table not in (FEED, MESSAGES):
+    if table not in LOGS:
         return rows.select(*schema.names)
     day = date_of("event_date" if "event_date" in rows.columns else "time")
     return rows.select(*schema.names, day.alias("event_date"))

@@ -36,4 +36,5 @@ class Outbox:
         self._table.append_missing(rows.withColumns(labels))
 
     def read(self, topic: str) -> DataFrame:
+        """Every message of a topic that has been queued so far."""
         return self._table.read().where(F.col("topic") == topic).drop("topic", "month")

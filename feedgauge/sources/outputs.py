@@ -24,9 +24,11 @@ class Output(Folder):
         self.claim(MARKER, "feedgauge")
 
     def path(self, name: str) -> str:
+        """Where a named result is stored."""
         return f"{self.location}/{name}"
 
     def table(self, name: str, layout: Layout) -> Table:
+        """Open a table in this folder, creating it if absent."""
         return Table(self.spark, self.path(name), layout)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading a few days of a large log that isn't stored in date folders.
+"""Reading a few days of a large log where no date folder singles them out.
 
 A log in order of arrival is nearly in order of time, so most of its Parquet row groups can be
 ruled out by their statistics. Spark does that for timestamps with a zone only. For zone-less ones
@@ -19,34 +19,28 @@ from feedgauge.sources.folders import Folder
 MIN_LOG_BYTES = 32 * 2**20
 # A file counts time in one of these units. Ranges in both suit any mix of files.
 TIME_UNITS = (timedelta(milliseconds=1), timedelta(microseconds=1))
+# Python passes numbers up to this size as 32-bit ones, which Parquet won't compare with a time.
+INT_LIMIT = 2**31
 
 
-def can_skip(spark: SparkSession, location: str) -> bool:
-    """Whether a stored log is large, has no date folders and holds zone-less times."""
-    if Folder(spark, location).size() < MIN_LOG_BYTES:
+def can_skip(spark: SparkSession, location: str, column: str) -> bool:
+    """Whether a stored log is large, and Spark by itself can skip none of it by that column."""
+    folder = Folder(spark, location)
+    if column == "time" and folder.holds("event_date=*"):
         return False
-    stored = dict(spark.read.parquet(location).dtypes)
-    return "event_date" not in stored and stored.get("time") == "timestamp_ntz"
+    is_large = folder.size() >= MIN_LOG_BYTES
+    return is_large and (column, "timestamp_ntz") in spark.read.parquet(location).dtypes
 
 
-def reader_options(spark: SparkSession, spans: Sequence[Span]) -> dict[str, str]:
+def reader_options(spark: SparkSession, column: str, spans: Sequence[Span]) -> dict[str, str]:
     """Options that skip the row groups outside `spans`. The rows that are read need a filter."""
     parquet = spark._jvm.org.apache.parquet
     filters, input_format = parquet.filter2.predicate.FilterApi, parquet.hadoop.ParquetInputFormat
     both, either = getattr(filters, "and"), getattr(filters, "or")
-    time = filters.longColumn("time")
-
-    def bound(compare, day: date, unit: timedelta, days_later: int = 0):
-        ticks = (day - EPOCH.date() + timedelta(days=days_later)) // unit
-        return compare(time, _as_long(ticks, upwards=days_later > 0))
-
+    stored = filters.longColumn(column)
     ranges = (
-        both(
-            bound(filters.gtEq, first or date.min, unit),
-            bound(filters.lt, last or date.max, unit, days_later=1),
-        )
-        for first, last in spans
-        for unit in TIME_UNITS
+        both(filters.gtEq(stored, low), filters.lt(stored, high))
+        for low, high in (_stored_range(span, unit) for span in spans for unit in TIME_UNITS)
     )
     holder = spark._jvm.org.apache.hadoop.conf.Configuration(False)
     input_format.setFilterPredicate(holder, reduce(either, ranges))
@@ -61,8 +55,12 @@ def sealed(rows: DataFrame) -> DataFrame:
     return rows.where(F.spark_partition_id() >= 0)
 
 
-def _as_long(ticks: int, upwards: bool) -> int:
-    """Widen a bound near 1970, which would reach the JVM as a 32-bit number."""
-    if abs(ticks) > 2**31:
-        return ticks
-    return 2**32 if upwards else -(2**32)
+def _stored_range(span: Span, unit: timedelta) -> tuple[int, int]:
+    """A half-open range of stored values that holds the span. Ends near 1970 are moved outwards."""
+    first_day, last_day = span[0] or date.min, span[1] or date.max
+    low = (first_day - EPOCH.date()) // unit
+    high = (last_day - EPOCH.date() + timedelta(days=1)) // unit
+    return (
+        low if abs(low) > INT_LIMIT else -INT_LIMIT - 1,
+        high if abs(high) > INT_LIMIT else INT_LIMIT + 1,
+    )

@@ -21,12 +21,14 @@ FLAG, BYTES, DATES = BooleanType(), BinaryType(), ArrayType(DATE)
 
 FEED = "feed_actions"
 MESSAGES = "message_actions"
+LOGS = (FEED, MESSAGES)
 EXPORT_LINES = "export_lines"
 JOB_RUNS = "job_runs"
 EXPERIMENTS = "experiments"
 
 
 def columns(**types: DataType) -> StructType:
+    """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 

@@ -9,7 +9,7 @@ from feedgauge.plans.ingest import ExportTables
 from feedgauge.plans.slices import REPORTING_TABLE
 from feedgauge.sources.logs import read_logs, stream_logs, stream_table
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.schemas import EXPORT_LINES, FEED, MESSAGES
+from feedgauge.sources.schemas import EXPORT_LINES, LOGS, MESSAGES
 from feedgauge.streaming import ledger
 from feedgauge.streaming.runner import run_stream, run_writers
 
@@ -31,7 +31,7 @@ def log_filing_stream(
         name: log.writeStream.format("parquet")
         .partitionBy("event_date")
         .option("path", folder.path(f"{name}.parquet"))
-        for name, log in zip((FEED, MESSAGES), stream_logs(spark, source, files_per_batch))
+        for name, log in zip(LOGS, stream_logs(spark, source, files_per_batch))
     }
     run_writers(writers, folder, every)
     filed = app_events(*read_logs(spark, folder.location))

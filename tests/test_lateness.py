@@ -1,5 +1,6 @@
 """Streams that wait a limited time count exactly the timely rows, and forget past periods."""
 
+import os
 from datetime import timedelta
 from itertools import batched
 from operator import itemgetter
@@ -30,6 +31,9 @@ def in_three_files(arrivals, tmp_path_factory):
     source = tmp_path_factory.mktemp("arrivals")
     thirds = (batched(rows, len(rows) // 3 + 1) for rows in arrivals.values())
     for parts in zip(*thirds):
+        # Streams take files by their age, which a file system may record only to the second.
+        for file in source.glob("*/*.parquet"):
+            os.utime(file, (file.stat().st_mtime - 60,) * 2)
         add_rows(source, **dict(zip(arrivals, parts)))
     return str(source)
 

@@ -73,6 +73,16 @@ def test_logs_and_results_can_live_in_a_catalog(spark, unruly, tmp_path):
     assert_matches_sql(stored, unruly, slices_sql.YESTERDAYS_SLICES)
 
 
+def test_a_view_adapts_a_log_with_other_columns(spark):
+    spark.sql("""
+        CREATE OR REPLACE GLOBAL TEMPORARY VIEW message_actions AS
+        SELECT bigint(sender) AS user_id, bigint(receiver) AS receiver_id,
+            to_timestamp_ntz(sent) AS time, time AS arrived_at
+        FROM VALUES (1, 2, '2025-04-03 23:59:59') AS stored(sender, receiver, sent)""")
+    (sender,) = plans.user_daily_messages(spark, "catalog:global_temp").collect()
+    assert tuple(sender) == (date(2025, 4, 3), 1, 1, 1, 0, 0)
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, unruly, out, monkeypatch):
     replace = Table.replace
 
@@ -141,6 +151,17 @@ def test_cohorts_can_come_from_the_user_table_instead_of_the_log(spark, unruly,
     assert_matches_sql(cohorts, unruly, audience_sql.COHORT_RETENTION)
 
 
+def test_audience_reports_can_come_from_the_user_table_too(spark, unruly, empty, out):
+    plans.user_activity_state_merge(spark, unruly, target=out)
+    for report, query in {
+        plans.rolling_active_users: audience_sql.ROLLING_USERS,
+        plans.weekly_flow_bars: audience_sql.WEEKLY_FLOW_BARS,
+        plans.weekly_headline_history: audience_sql.HEADLINE_HISTORY,
+        plans.user_week_status: audience_sql.USER_WEEK_STATUS,
+    }.items():
+        assert_matches_sql(report(spark, empty, user_table=out), unruly, query)
+
+
 def test_an_export_is_loaded_once_and_bad_lines_keep_their_text(spark, logs, out):
     # These lines are made up for the test, and three of them are broken on purpose.
     sound = "7\t\\N\t\t2025-04-09 23:59:59\t-1\t2\t iOS\t0"

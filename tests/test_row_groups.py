@@ -1,15 +1,16 @@
 """A log without date folders is read only around the days that a job needs."""
 
+import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from feedgauge import plans
+from feedgauge import plans, streaming
 from feedgauge.plans import abtest_sql, alerts_sql, reports_sql, scorecards_sql, slices_sql
 from feedgauge.sources import row_groups
-from feedgauge.sources.logs import read_feed, read_logs_on
+from feedgauge.sources.logs import read_arrivals, read_feed, read_log_on
 from tests.support import action, add_rows, assert_matches_sql, unruly_tables
 
 MONDAY = date(2025, 3, 3)
@@ -52,16 +53,36 @@ def test_other_days_are_not_read_whatever_is_filtered_later(spark, logs, unit):
     assert returned_and_scanned(week) == (14, 14)
     assert returned_and_scanned(week.where("exp_group in (1, 2)")) == (14, 14)
     assert returned_and_scanned(read_feed(spark, source, date(2025, 3, 30))) == (2, 2)
-    mondays, _ = read_logs_on(spark, source, [MONDAY, date(2025, 3, 17)])
+    mondays = read_log_on(spark, source, "feed_actions", [MONDAY, date(2025, 3, 17)])
     assert returned_and_scanned(mondays) == (4, 4)
 
 
+def test_earlier_arrivals_are_not_read_from_date_folders_either(spark, logs, out):
+    streaming.log_filing_stream(spark, logs(feed_actions=first_and_last_moments(MONDAY, 3)), out)
+    late = [action(1, "2025-03-03", arrived=f"2025-04-01 {hour}:00") for hour in (11, 12)]
+    source = logs(feed_actions=late)
+    streaming.log_filing_stream(spark, source, out)
+    for location in (source, out):
+        arrived = read_arrivals(spark, location, "feed_actions", datetime(2025, 4, 1, 12))
+        assert returned_and_scanned(arrived) == (1, 2)
+    assert not row_groups.can_skip(spark, f"{out}/feed_actions.parquet", "time")
+
+
 @pytest.mark.parametrize("day", [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 2)])
 def test_days_of_a_reset_device_clock_can_be_read(spark, logs, day):
     source = logs(feed_actions=first_and_last_moments(date(1969, 12, 30), 5))
     assert read_feed(spark, rewritten(source, row_group_size=1), day, day).count() == 2
 
 
+def test_a_job_on_the_feed_needs_no_other_table_and_may_name_sources_by_pattern(spark, tmp_path):
+    for user, region in enumerate(("east", "west")):
+        stored = tmp_path / "all" / region / "feed_actions.parquet"
+        add_rows(stored.parent, feed_actions=[action(user, "2025-04-04 19:20")])
+        shutil.copytree(stored, tmp_path / region / stored.name)
+    verdicts = plans.alerts_by_slice(spark, f"{tmp_path}/*").where("metric = 'active_users_feed'")
+    assert [row.current_value for row in verdicts.collect()] == [2, 2, 2]
+
+
 def test_times_in_the_legacy_encoding_are_read_in_full(spark, logs):
     source = logs(feed_actions=first_and_last_moments(MONDAY, 3))
     rewritten(source, row_group_size=1, use_deprecated_int96_timestamps=True)
