@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import action_counts, maxima, sums
-from feedgauge.functions.periods import DAYS_PER_WEEK, date_of, hour_start, month_of, week_of
+from feedgauge.functions.periods import DAYS_PER_WEEK, date_of, dated, hour_start, month_of, week_of
 from feedgauge.functions.rows import each_of, each_record
 from feedgauge.operators.audience import signed
 from feedgauge.operators.events import app_events
@@ -139,7 +139,8 @@ def experiment_monitor_stream(
     counts from the next start on; rows that were read before aren't read again.
     """
     listed = ExperimentList(materialize(read_table(spark, source, EXPERIMENTS)))
-    rows = listed.arm_rows(stream_table(spark, source, FEED, files_per_batch))
+    feed = stream_table(spark, source, FEED, files_per_batch)
+    rows = listed.arm_rows(feed.where(dated(*listed.days)))
     totals = [*action_counts(), F.max("time").alias("last_time")]
     updates = tally(rows, EXPERIMENT_ARM, {"users": F.lit(True)}, totals)
 

@@ -143,14 +143,15 @@ def closed_bucket_alert_stream(
     `output/closed_buckets`, where later weeks find their baselines.
     """
     folder = Output(spark, output)
-    history, outbox = folder.table("closed_buckets", CLOSED_TABLE), Outbox(folder)
+    history = RunningTable(folder, "closed_buckets", CLOSED_TABLE, maxima(*METRICS))
+    outbox = Outbox(folder)
 
     def take_batch(closed: DataFrame, batch_id: int) -> None:
         closed = materialize(closed.withColumn("month", month_of(date_of("ts"))))
         if closed.isEmpty():
             return
-        history.append_missing(closed)
-        values, past = (metric_values(monitored(rows)) for rows in (closed, history.read()))
+        history.upsert(closed, batch_id)
+        values, past = (metric_values(monitored(rows)) for rows in (closed, history.table.read()))
         raised = assess_against(values, past, threshold).where("is_alert")
         outbox.queue(ALERT_TOPIC, raised, alert_text())
 

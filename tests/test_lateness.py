@@ -12,7 +12,14 @@ from feedgauge import streaming
 from feedgauge.sources.outbox import Outbox
 from feedgauge.streaming import live_sql, monitoring_sql
 from feedgauge.streaming.runner import STATE_SETTINGS
-from tests.support import action, add_rows, assert_matches_sql, assert_same, unruly_tables
+from tests.support import (
+    action,
+    add_rows,
+    assert_matches_sql,
+    assert_same,
+    data_files,
+    unruly_tables,
+)
 
 WAIT_MINUTES = 5
 
@@ -68,6 +75,8 @@ def test_buckets_are_closed_once_whatever_the_batches(spark, in_three_files, out
     assert_matches_sql(alerts, in_three_files, monitoring_sql.CLOSED_BUCKET_ALERTS)
     stored = spark.read.parquet(f"{out}/closed_buckets").select("ts")
     assert stored.count() == stored.distinct().count()
+    months = [file.parent for file in data_files(f"{out}/closed_buckets")]
+    assert len(months) == len(set(months))
     # Operators are numbered from the sink, so the one that holds the users comes second.
     assert oldest_in_state(spark, out, "closed_buckets", "ts.start", operator=1) > "2025-04-07"
 
