@@ -102,6 +102,8 @@ class ChunkEncoder:
     def _encode(self, texts: pa.Array, in_chunks: bool) -> pa.Array:
         data, bounds = unpacked(texts)
         cuts = _word_cuts(data) if in_chunks else np.zeros(len(data) + 1, bool)
+        # What follows a text's last byte belongs to the next text, and says nothing about it.
+        cuts[bounds - 1] = False
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         chunks = packed(data, cuts).dictionary_encode()
