@@ -7,9 +7,8 @@ This is ETS(A,Ad,A) of Hyndman, Koehler, Ord and Snyder, "Forecasting with Expon
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from feedgauge.functions.periods import DAYS_PER_WEEK, HOURS_PER_DAY
+from feedgauge.functions.periods import HOURS_PER_DAY
 
 # Candidate shares of an error that go to the level, the slope and the season. All are tried.
 GAINS = np.array(
@@ -23,8 +22,6 @@ GAINS = np.array(
 # Three gains, the first level and the free values of the first season.
 FITTED_VALUES = 3 + HOURS_PER_DAY
 LASSO_STRENGTH = 2.0
-# Predictive draws reuse the errors of this many recent days.
-RESIDUAL_DAYS = 42
 
 
 @dataclass(frozen=True)
@@ -41,8 +38,7 @@ class Prior:
 
 @dataclass(frozen=True)
 class Fit:
-    """A model after its last training hour. `errors` are its one-step errors with rushes and
-    outages clipped, and `sse` sums their squares without that allowance."""
+    """A model after its last training hour, with its one-step `errors` over all training hours."""
 
     damping: float
     gains: np.ndarray
@@ -51,7 +47,11 @@ class Fit:
     slope: float
     season: np.ndarray
     errors: np.ndarray
-    sse: float
+
+    @property
+    def sse(self) -> float:
+        """The sum of the squared one-step errors."""
+        return np.square(self.errors).sum()
 
     def trend(self, horizon: int) -> np.ndarray:
         """The level plus its fading slope, for each of the next hours."""
@@ -65,7 +65,7 @@ class Fit:
     def error_draws(self, horizon: int, draws: int, rng: np.random.Generator) -> np.ndarray:
         """Paths of future forecast errors. Whole days of past errors are drawn, since errors are
         larger at the peak than at night; each then carries on through level, slope and season."""
-        days = self.errors.reshape(-1, HOURS_PER_DAY)[-RESIDUAL_DAYS:]
+        days = self.errors.reshape(-1, HOURS_PER_DAY)
         drawn = rng.choice(days, (draws, -(-horizon // HOURS_PER_DAY))).reshape(draws, -1)
         lags = np.arange(1, horizon)
         reach = [np.ones(horizon - 1), np.cumsum(self.damping**lags), lags % HOURS_PER_DAY == 0]
@@ -86,27 +86,13 @@ def fit(
     a regression of one's errors on the other's. Without a `penalty` the regressor is left out.
     """
     observed = np.stack([target, regressor], axis=1).astype(float)
-    ordinary = _clip_incidents(observed)
-    errors, *state = _smooth(ordinary, damping)
+    errors, *state = _smooth(observed, damping)
     y, x = errors[:, 0], errors[:, 1]
-    coefficients = _coefficients(y, x, penalty, prior) if penalty else np.zeros(len(GAINS))
+    coefficients = penalised(y, x, penalty, prior) if penalty else np.zeros(len(GAINS))
     best = np.square(y - coefficients * x).sum(axis=0).argmin()
     net = np.array([1.0, -coefficients[best]])
     level, slope, season, errors = (part[..., best] @ net for part in (*state, errors))
-    sse = np.square(errors + (observed - ordinary) @ net).sum()
-    return Fit(damping, GAINS[best], coefficients[best], level, slope, season, errors, sse)
-
-
-def _clip_incidents(series: np.ndarray) -> np.ndarray:
-    """Hold each hour near the median of the same hour in the surrounding week.
-
-    One rush or outage late in the training hours would otherwise shift the whole forecast.
-    """
-    days, around = series.reshape(-1, HOURS_PER_DAY * series.shape[1]), DAYS_PER_WEEK // 2
-    padded = np.pad(days, [(around, around), (0, 0)], mode="reflect")
-    usual = np.median(sliding_window_view(padded, DAYS_PER_WEEK, axis=0), axis=-1)
-    leeway = 1 + 2 * np.quantile(abs(days - usual), 0.9, axis=0)
-    return days.clip(usual - leeway, usual + leeway).reshape(series.shape)
+    return Fit(damping, GAINS[best], coefficients[best], level, slope, season, errors)
 
 
 def _smooth(series: np.ndarray, damping: float) -> tuple[np.ndarray, ...]:
@@ -126,7 +112,7 @@ def _smooth(series: np.ndarray, damping: float) -> tuple[np.ndarray, ...]:
     return errors.reshape(-1, *level.shape), level, slope, season
 
 
-def _coefficients(y: np.ndarray, x: np.ndarray, penalty: str, prior: Prior) -> np.ndarray:
+def penalised(y: np.ndarray, x: np.ndarray, penalty: str, prior: Prior) -> np.ndarray:
     """The most probable coefficient per column, under the prior that the penalty stands for."""
     sxx, sxy = (x * x).sum(axis=0), (x * y).sum(axis=0)
     with np.errstate(divide="ignore", invalid="ignore"):

@@ -146,7 +146,7 @@ def smooth(
     level = mean_of(first_day)
     start = state(level, F.lit(0.0), F.transform(first_day, lambda hau: hau - level))
     later = F.slice("train_hau", HOURS_PER_DAY + 1, F.col("train_hours"))
-    final = splits.withColumn("final", F.aggregate(later, start, observe))
+    final = spread(splits).withColumn("final", F.aggregate(later, start, observe))
 
     steps = F.col("lead") + 1
     reach = steps if damping == 1 else damping * (1 - F.pow(damping, steps)) / (1 - damping)

@@ -86,13 +86,29 @@ def test_a_pure_daily_rhythm_is_reproduced():
     assert fit.trend(48) + fit.seasonality(48) == pytest.approx(np.tile(DAY_SHAPE, 2))
 
 
-@pytest.mark.parametrize("factor", [0, 3])
-def test_a_late_outage_or_rush_counts_as_error_but_hardly_moves_the_forecast(factor):
-    usual = np.tile(DAY_SHAPE, 30)
-    hau = np.concatenate([usual[:-3], usual[-3:] * factor])
-    fit = smoothing.fit(hau, np.zeros(720), None, 0.8)
-    assert fit.trend(24) + fit.seasonality(24) == pytest.approx(DAY_SHAPE, abs=1.5)
-    assert fit.sse == pytest.approx(np.square(hau - usual).sum(), rel=0.01)
+def test_an_early_rush_reaches_the_draws_at_full_size():
+    hau = np.tile(DAY_SHAPE, 64)
+    hau[48] += 900
+    fit = smoothing.fit(hau, np.zeros(HOURS), None, 0.8)
+    # The first season is a mean over all 64 days, which explains that share of the rush.
+    largest = fit.error_draws(24, 1_000, np.random.default_rng(0)).max()
+    assert largest == pytest.approx(900, rel=1.5 / 64) and fit.sse > largest**2
+
+
+def test_each_penalty_shrinks_a_weak_effect_in_its_own_way():
+    # Least squares gives 6 / 4 = 1.5 and leaves a mean squared error of 1.
+    x = np.array([[1.0], [-1.0], [1.0], [-1.0]])
+    y = 1.5 * x + np.array([[1.0], [1.0], [-1.0], [-1.0]])
+    by_hand = {"fixed_ridge": 6 / 5, "positive_prior": 6 / 29, "auto_ridge": 4 / 3, "lasso": 1}
+    for penalty, expected in by_hand.items():
+        assert smoothing.penalised(y, x, penalty, smoothing.Prior()) == pytest.approx([expected])
+
+    rng = np.random.default_rng(0)
+    posts = rng.normal(0, 0.08, 720)
+    hau = np.tile(DAY_SHAPE, 30) + 2 * posts + rng.normal(0, 1, 720)
+    unpenalised = smoothing.fit(hau, posts, "positive_prior", 0.8, smoothing.Prior(0, 1e6))
+    for penalty in by_hand:
+        assert 0 < smoothing.fit(hau, posts, penalty, 0.8).coefficient < 0.98 * unpenalised.coefficient
 
 
 @pytest.mark.parametrize("penalty", ["fixed_ridge", "positive_prior", "auto_ridge", "lasso"])
@@ -132,7 +148,7 @@ def test_errors_by_lead_are_those_of_the_backtest_and_beat_repeating_a_day(spark
 
 def test_error_paths_equal_running_the_model_forward():
     errors = np.random.default_rng(0).normal(size=24)
-    fit = smoothing.Fit(0.7, np.array([0.3, 0.1, 0.2]), 0.0, 0.0, 0.0, np.zeros(24), errors, 0.0)
+    fit = smoothing.Fit(0.7, np.array([0.3, 0.1, 0.2]), 0.0, 0.0, 0.0, np.zeros(24), errors)
     level, slope, season, path = 0.0, 0.0, np.zeros(24), []
     for hour, error in enumerate(np.resize(errors, 60)):
         path.append(level + 0.7 * slope + season[hour % 24] + error)
