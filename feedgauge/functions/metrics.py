@@ -50,7 +50,7 @@ def pooled_ctr() -> Column:
 
 def smoothed_ctr(group_ctr: str, strength: float = SMOOTHING_VIEWS) -> Column:
     """A user's rate pulled towards the group's; the fewer their views, the stronger the pull."""
-    return (F.col("likes") + strength * F.col(group_ctr)) / (F.col("views") + strength)
+    return F.try_divide(F.col("likes") + strength * F.col(group_ctr), F.col("views") + strength)
 
 
 def user_bucket(buckets: int = USER_BUCKETS) -> Column:

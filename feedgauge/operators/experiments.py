@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import (
+    SMOOTHING_VIEWS,
+    USER_BUCKETS,
     action_counts,
     ctr,
     pooled_ctr,
@@ -91,20 +93,22 @@ def user_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by, "user_id").agg(*action_counts())
 
 
-def with_rates(users: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
+def with_rates(
+    users: DataFrame, by: Sequence[str], groups: int, smoothing: float = SMOOTHING_VIEWS
+) -> DataFrame:
     """Add `ctr`, the group's overall `group_ctr` and `smoothed_ctr` to `user_counts`."""
     overall = users.groupBy(*by).agg(pooled_ctr().alias("group_ctr"))
     rated = lookup_join(users.withColumn("ctr", ctr()), overall, by, groups)
-    return rated.withColumn("smoothed_ctr", smoothed_ctr("group_ctr"))
+    return rated.withColumn("smoothed_ctr", smoothed_ctr("group_ctr", smoothing))
 
 
-def bucket_rates(users: DataFrame, by: Sequence[str]) -> DataFrame:
+def bucket_rates(users: DataFrame, by: Sequence[str], buckets: int = USER_BUCKETS) -> DataFrame:
     """The users, likes, views and `bucket_ctr` of `user_counts`, per group and hash bucket.
 
     Tests on buckets compare the overall rate, in which busy users weigh more, not the mean user's.
     """
     totals = (F.count("*").alias("users"), *sums("likes", "views"))
-    return users.groupBy(*by, user_bucket()).agg(*totals).withColumn("bucket_ctr", ctr())
+    return users.groupBy(*by, user_bucket(buckets)).agg(*totals).withColumn("bucket_ctr", ctr())
 
 
 def as_samples(

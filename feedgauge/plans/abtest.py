@@ -1,7 +1,8 @@
 """One experiment in depth: does the test group's click-through rate differ from the control's?
 
 Every job takes the experiment's days and its two values of `exp_group`. A user who appears in
-both groups counts in each.
+both groups counts in each. `smoothing` is the number of imaginary views at the group's rate that
+a smoothed rate adds, and `buckets` the number of hash buckets per group.
 """
 
 from datetime import date
@@ -9,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import ctr, pooled_ctr
+from feedgauge.functions.metrics import SMOOTHING_VIEWS, USER_BUCKETS, ctr, pooled_ctr
 from feedgauge.functions.rows import grid
 from feedgauge.operators import experiments, resampling, significance
 from feedgauge.operators.experiments import HISTOGRAM_BINS, as_samples
@@ -38,6 +39,8 @@ def ab_test_analysis(
     replicates: int = REPLICATES,
     seed: int = 0,
     output: str | None = None,
+    smoothing: float = SMOOTHING_VIEWS,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """Compare the groups by five tests and a bootstrap, reading the log once; a row per method.
 
@@ -47,13 +50,13 @@ def ab_test_analysis(
     """
     rows = _arm_rows(spark, source, first_day, last_day, control_group, test_group)
     users = materialize(experiments.user_counts(rows, GROUP))
-    balance, buckets, bootstrap = materialize_all(
+    balance, bucketed, bootstrap = materialize_all(
         _balance(users),
-        experiments.bucket_rates(users, GROUP),
+        experiments.bucket_rates(users, GROUP, buckets),
         resampling.poisson_bootstrap(users, GROUP, replicates, seed),
     )
-    rates = experiments.with_rates(users, GROUP, len(ARMS))
-    samples = _samples(rates, *USER_RATES).union(_samples(buckets, "bucket_ctr"))
+    rates = experiments.with_rates(users, GROUP, len(ARMS), smoothing)
+    samples = _samples(rates, *USER_RATES).union(_samples(bucketed, "bucket_ctr"))
     charted = samples.union(_bootstrap_samples(bootstrap))
     differences = resampling.differences(bootstrap)
     interval = resampling.interval(differences)
@@ -76,6 +79,7 @@ def experiment_user_ctr(
     last_day: date = TEST_END,
     control_group: int = CONTROL_GROUP,
     test_group: int = TEST_GROUP,
+    smoothing: float = SMOOTHING_VIEWS,
 ) -> DataFrame:
     """Each user's likes, views and rate, and that rate smoothed towards the group's.
 
@@ -83,7 +87,7 @@ def experiment_user_ctr(
     """
     rows = _arm_rows(spark, source, first_day, last_day, control_group, test_group)
     by = ["exp_group"]
-    users = experiments.with_rates(experiments.user_counts(rows, by), by, len(ARMS))
+    users = experiments.with_rates(experiments.user_counts(rows, by), by, len(ARMS), smoothing)
     return users.select(*by, "user_id", "likes", "views", "ctr", "group_ctr", "smoothed_ctr")
 
 
@@ -95,9 +99,11 @@ def ctr_histograms(
     control_group: int = CONTROL_GROUP,
     test_group: int = TEST_GROUP,
     bins: int = HISTOGRAM_BINS,
+    smoothing: float = SMOOTHING_VIEWS,
 ) -> DataFrame:
     """Both groups' plain and smoothed user rates in shared bins, for shapes that means hide."""
-    users = experiment_user_ctr(spark, source, first_day, last_day, control_group, test_group)
+    experiment = (first_day, last_day, control_group, test_group)
+    users = experiment_user_ctr(spark, source, *experiment, smoothing)
     samples = as_samples(users, ["exp_group"], "measure", USER_RATES)
     counts = experiments.histograms(samples, ["exp_group"], len(USER_RATES), bins)
     return counts.withColumnRenamed("count", "users")
@@ -110,11 +116,12 @@ def hash_bucket_ctr(
     last_day: date = TEST_END,
     control_group: int = CONTROL_GROUP,
     test_group: int = TEST_GROUP,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
-    """Each group's users in 50 stable hash buckets, with every bucket's overall rate."""
+    """Each group's users in stable hash buckets, with every bucket's overall rate."""
     rows = _arm_rows(spark, source, first_day, last_day, control_group, test_group)
     users = experiments.user_counts(rows, ["exp_group"])
-    return experiments.bucket_rates(users, ["exp_group"])
+    return experiments.bucket_rates(users, ["exp_group"], buckets)
 
 
 def poisson_bootstrap_ctr(
@@ -143,6 +150,7 @@ def overall_ctr_histograms(
     test_group: int = TEST_GROUP,
     bins: int = HISTOGRAM_BINS,
     seed: int = 0,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """How each group's overall rate varies over hash buckets and over bootstrap replicates.
 
@@ -150,11 +158,11 @@ def overall_ctr_histograms(
     """
     rows = _arm_rows(spark, source, first_day, last_day, control_group, test_group)
     users = materialize(experiments.user_counts(rows, GROUP))
-    buckets, bootstrap = materialize_all(
-        experiments.bucket_rates(users, GROUP),
+    bucketed, bootstrap = materialize_all(
+        experiments.bucket_rates(users, GROUP, buckets),
         resampling.poisson_bootstrap(users, GROUP, seed=seed),
     )
-    samples = _samples(buckets, "bucket_ctr").union(_bootstrap_samples(bootstrap))
+    samples = _samples(bucketed, "bucket_ctr").union(_bootstrap_samples(bootstrap))
     return experiments.histograms(samples, ["exp_group"], len(CHARTED), bins)
 
 

@@ -6,7 +6,14 @@ Experiments can overlap and share groups, so a row counts for every experiment a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_flags, ctr, pooled_ctr, user_bucket
+from feedgauge.functions.metrics import (
+    SMOOTHING_VIEWS,
+    USER_BUCKETS,
+    action_flags,
+    ctr,
+    pooled_ctr,
+    user_bucket,
+)
 from feedgauge.operators import experiments, resampling
 from feedgauge.operators.experiments import EXPERIMENT_ARM, ExperimentList
 from feedgauge.operators.resampling import REPLICATES
@@ -35,11 +42,14 @@ def experiment_group_balance(spark: SparkSession, source: str) -> DataFrame:
     return experiments.balance(listed.with_every_arm(actions))
 
 
-def experiment_welch_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def experiment_welch_scorecard(
+    spark: SparkSession, source: str, smoothing: float = SMOOTHING_VIEWS
+) -> DataFrame:
     """Welch's tests of users' plain rate, smoothed rate and likes, with uncorrected p-values."""
     listed, rows = _arm_rows(spark, source)
     counts = experiments.user_counts(rows, EXPERIMENT_ARM)
-    users = listed.with_every_arm(experiments.with_rates(counts, EXPERIMENT_ARM, listed.arm_count))
+    rated = experiments.with_rates(counts, EXPERIMENT_ARM, listed.arm_count, smoothing)
+    users = listed.with_every_arm(rated)
     samples = experiments.as_samples(users, EXPERIMENT_ARM, "metric", USER_METRICS)
     by = [*EXPERIMENT, "metric"]
     return welch_test(samples, by).select(*by, *SIZES, *MEANS, *VARIANCES, *WELCH)
@@ -52,10 +62,12 @@ def experiment_rank_tests(spark: SparkSession, source: str) -> DataFrame:
     return rank_test(listed.with_every_arm(samples), EXPERIMENT)
 
 
-def experiment_bucket_tests(spark: SparkSession, source: str) -> DataFrame:
-    """Welch and Mann-Whitney tests of the overall rate, on 50 hash buckets of users per arm."""
+def experiment_bucket_tests(
+    spark: SparkSession, source: str, buckets: int = USER_BUCKETS
+) -> DataFrame:
+    """Welch and Mann-Whitney tests of the overall rate, on hash buckets of each arm's users."""
     listed = _listed(spark, source)
-    days = listed.daily_counts(read_feed(spark, source, *listed.days), user_bucket())
+    days = listed.daily_counts(read_feed(spark, source, *listed.days), user_bucket(buckets))
     buckets = days.groupBy(*EXPERIMENT_ARM, "bucket").agg(pooled_ctr().alias("bucket_ctr"))
     return _bucket_tests(listed, buckets)
 
@@ -84,6 +96,7 @@ def experiment_rollout_advice(
     alpha: float = ALPHA,
     replicates: int = REPLICATES,
     seed: int = 0,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """Whether to ship each experiment's change, going by the overall rate alone.
 
@@ -93,7 +106,7 @@ def experiment_rollout_advice(
     """
     listed, rows = _arm_rows(spark, source)
     users = materialize(experiments.user_counts(rows, EXPERIMENT_ARM))
-    tests = _bucket_tests(listed, experiments.bucket_rates(users, EXPERIMENT_ARM))
+    tests = _bucket_tests(listed, experiments.bucket_rates(users, EXPERIMENT_ARM, buckets))
     evidence = tests.join(_bootstrap(users, replicates, seed), EXPERIMENT, "left")
     agreed = (F.col("welch_p") < alpha) & (F.col("rank_p") < alpha)
     advice = (

@@ -26,9 +26,9 @@ def counts(rows, key=lambda row: row["user_id"]):
     return dict(found)
 
 
-def bucket_of(row):
+def bucket_of(row, buckets=50):
     unsigned = xxhash.xxh64_intdigest(struct.pack("<q", row["user_id"]), 42)
-    return struct.unpack("<q", struct.pack("<Q", unsigned))[0] % 50
+    return struct.unpack("<q", struct.pack("<Q", unsigned))[0] % buckets
 
 
 def slices_of(row):
@@ -46,9 +46,9 @@ def rates(pairs):
     return [likes / views for likes, views in pairs.values() if views]
 
 
-def smoothed_rates(pairs):
+def smoothed_rates(pairs, added=5):
     rate = overall_rate(pairs)
-    return [] if rate is None else [(k + 5 * rate) / (views + 5) for k, views in pairs.values()]
+    return [] if rate is None else [(k + added * rate) / (n + added) for k, n in pairs.values()]
 
 
 def student_p(t, df):

@@ -257,3 +257,38 @@ def test_advice_follows_a_clear_difference_and_nothing_else(spark, logs):
         "inconclusive",
         "inconclusive",
     ]
+
+
+def test_advice_needs_the_bootstrap_and_both_bucket_tests_to_agree(spark, logs):
+    def group(number, users, likes):
+        rows = (reader(u, "2025-02-01", 10, likes + u % 2, exp_group=number) for u in range(users))
+        return [row for own in rows for row in own]
+
+    # One heavy reader drags group 2's overall rate down to group 1's, though only in one bucket.
+    feed = group(1, 80, 2) + group(2, 80, 6) + reader(999, "2025-02-01", 1_200, 0, exp_group=2)
+    # Groups 3 and 4 differ plainly, but three buckets each can't convince a rank test.
+    feed += group(3, 3, 1) + group(4, 3, 8)
+    listed = [experiment(1, "2025-02-01", None, 1, 2), experiment(2, "2025-02-01", None, 3, 4)]
+    advice = plans.experiment_rollout_advice(spark, logs(feed_actions=feed, experiments=listed))
+    outlier, few = advice.orderBy("experiment_id").collect()
+    assert max(outlier.welch_p, outlier.rank_p) < 0.05 and outlier.diff_low < 0 < outlier.diff_high
+    assert few.diff_high < 0 and few.welch_p < 0.05 < few.rank_p
+    assert outlier.advice == few.advice == "inconclusive"
+
+
+def test_smoothing_and_buckets_can_be_chosen(spark, unruly):
+    arms = feed_experiment(unruly)
+    smoothed = slow.welch(*(slow.smoothed_rates(counts(rows), 40) for rows in arms))["t_stat"]
+    in_seven = (counts(rows, lambda row: slow.bucket_of(row, 7)) for rows in arms)
+    bucketed = slow.welch(*map(rates, in_seven))["t_stat"]
+
+    methods = keyed(plans.ab_test_analysis(spark, unruly, smoothing=40, buckets=7), "method")
+    scorecard = plans.experiment_welch_scorecard(spark, unruly, smoothing=40)
+    found = [
+        methods["welch_smoothed"]["statistic"],
+        methods["welch_bucket"]["statistic"],
+        keyed(scorecard, "experiment_id", "metric")[1, "smoothed_ctr"]["t_stat"],
+        keyed(plans.experiment_bucket_tests(spark, unruly, buckets=7), "experiment_id")[1]["t_stat"],
+    ]
+    assert found == pytest.approx([smoothed, bucketed] * 2)
+    assert plans.hash_bucket_ctr(spark, unruly, buckets=7).count() <= 14
