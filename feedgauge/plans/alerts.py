@@ -43,6 +43,7 @@ CHART_TABLE = Layout(
     key=("latest_ts", "metric", "date", "hm"),
     partition_by="alert_date",
 )
+REFRESH_NOTE = "_refresh_date"
 BASELINE_TABLE = Layout(
     columns(day_of_week=INT, hm=TEXT, metric=TEXT, samples=LONG, baseline=DOUBLE),
     key=("day_of_week", "hm", "metric"),
@@ -91,12 +92,13 @@ def alert_lookup_run(
 ) -> DataFrame:
     """Check the last closed bucket against stored baselines, reading a single day of the logs.
 
-    `baseline_table` is what `alert_baseline_table` refreshes each night; an empty one is filled
-    first. A silent log counts 0 here, so outages alert. Messages go to `output/outbox`, once each.
+    `baseline_table` is what `alert_baseline_table` refreshes each night; one that is empty or was
+    made for another day is refreshed first. A silent log counts 0 here, so outages alert. Messages
+    go to `output/outbox`, once each.
     """
     ts = last_closed_bucket(clock)
     table = Table(spark, baseline_table, BASELINE_TABLE)
-    if not table.partitions():
+    if table.folder.read_note(REFRESH_NOTE) != ts.date().isoformat():
         alert_baseline_table(spark, source, ts.date(), table.location)
     events = bucketed_events(*read_logs(spark, source, ts.date(), ts.date()))
     verdicts = materialize(alerts.assess_by_lookup(events, table.read(), ts, threshold))
@@ -148,6 +150,7 @@ def alert_baseline_table(
     events = bucketed_events(*read_logs(spark, source, first_day, refresh_date - timedelta(days=1)))
     table = Table(spark, target, BASELINE_TABLE)
     table.sync(alerts.weekly_baselines(metric_values(monitored_buckets(events))))
+    table.folder.write_note(REFRESH_NOTE, refresh_date.isoformat())
     return table.read()
 
 

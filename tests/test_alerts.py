@@ -92,6 +92,12 @@ def test_stored_baselines_need_no_history_and_show_an_outage(spark, drop_in_view
     assert sorted(queued) == [("active_users_messages", 0), ("sent_messages", 0)]
 
 
+def test_stale_baselines_are_refreshed_before_a_check(spark, drop_in_views, out):
+    plans.alert_baseline_table(spark, drop_in_views, date(2025, 3, 1), out)
+    verdicts = keyed(plans.alert_lookup_run(spark, drop_in_views, baseline_table=out), "metric")
+    assert verdicts["views"]["baseline"] == 10
+
+
 def test_a_baseline_refresh_replaces_and_expires_entries(spark, unruly, out):
     january = plans.alert_baseline_table(spark, unruly, date(2025, 2, 1), out).count()
     assert 0 < plans.alert_baseline_table(spark, unruly, date(2025, 5, 6), out).count() < january
