@@ -30,9 +30,11 @@ from feedgauge.functions.periods import (
 )
 from feedgauge.functions.rows import each_of
 from feedgauge.operators.buckets import (
+    COUNTS,
     FEED_METRICS,
     bucket_totals,
     metric_values,
+    monitored,
     monitored_buckets,
 )
 from feedgauge.operators.joins import lookup_join
@@ -88,12 +90,36 @@ def assess_against(
     later = each_of(F.col("ts") + F.lit(timedelta(days=lag)) for lag in WEEKLY_LAGS)
     baselines = (
         history.select(later.alias("ts"), "metric", "current_value")
+        .join(values, "ts", "left_semi")
         .groupBy("ts", "metric")
         .agg(rounded_baseline(F.avg("current_value")).alias("baseline"))
     )
     return with_verdict(values.join(baselines, ["ts", "metric"]), threshold)
 
 
+def comparison_parts(history: DataFrame) -> DataFrame:
+    """Each row of `gains_by_lateness` under every bucket `ts` whose check it arrived in time for.
+
+    The row is about the bucket `weeks_back` before that one.
+    """
+    weeks = F.col("weeks_back")
+    uses = history.withColumn("weeks_back", each_of(range(len(WEEKLY_LAGS) + 1)))
+    checked = F.col("ts") + weeks * F.lit(timedelta(weeks=1))
+    return uses.where(weeks >= F.col("weeks_late")).withColumn("ts", checked)
+
+
+def assess_parts(parts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Apply the rule to each bucket of `comparison_parts`, as things stood when it ended."""
+    seen = parts.groupBy("ts", "weeks_back").agg(*sums(*COUNTS)).withColumn("ctr", ctr())
+    value, is_past = F.col("current_value"), F.col("weeks_back") > 0
+    values = metric_values(monitored(seen), ["weeks_back"])
+    compared = values.groupBy("ts", "metric").agg(
+        F.max(F.when(~is_past, value)).alias("current_value"),
+        rounded_baseline(F.avg(F.when(is_past, value))).alias("baseline"),
+    )
+    return with_verdict(compared, threshold)
+
+
 def comparable_values(events: DataFrame, clock: datetime) -> DataFrame:
     """`metric_values` of the closed buckets of `compared_days`, with the `latest_ts` of them."""
     has_ended = F.col("ts") <= moment(last_closed_bucket(clock))

@@ -1,21 +1,19 @@
 """The six monitored metrics per quarter-hour bucket."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.anomaly import WEEKLY_LAGS
 from feedgauge.functions.metrics import ctr, sums
-from feedgauge.functions.periods import bucket_start, date_of, missed_bucket
-from feedgauge.operators.events import EVENT_COUNTS, app_events, event_counts, event_kinds
+from feedgauge.functions.periods import bucket_end, bucket_start, date_of, missed_bucket
+from feedgauge.operators.events import app_events, event_counts
 
 FEED_METRICS = ("active_users_feed", "views", "likes", "ctr")
 METRICS = (*FEED_METRICS, "active_users_messages", "sent_messages")
 COUNTS = tuple(name for name in METRICS if name != "ctr")
-# A history has every count twice: over all rows, and over those that arrived within the bucket.
-ON_TIME = "on_time_"
-HISTORY_COUNTS = (*COUNTS, *(ON_TIME + name for name in COUNTS), "late_rows")
-USER_COUNTS = (*EVENT_COUNTS, *(ON_TIME + name for name in EVENT_COUNTS), "late_rows")
 
 
 def bucketed_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -30,7 +28,11 @@ def bucket_totals(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The log is shuffled by bucket and user, a key that spreads a busy bucket and a busy user alike.
     """
     users = events.groupBy(*by, "ts", "user_id").agg(*event_counts())
-    totals = users.groupBy(*by, "ts").agg(*_counts_over_users())
+    totals = users.groupBy(*by, "ts").agg(
+        F.count_if(F.col("feed_rows") > 0).alias("active_users_feed"),
+        F.count_if(F.col("sent_messages") > 0).alias("active_users_messages"),
+        *sums("views", "likes", "sent_messages"),
+    )
     return totals.withColumn("ctr", ctr()).select(*by, "ts", *METRICS)
 
 
@@ -52,33 +54,27 @@ def metric_values(
     return as_doubles.unpivot([*by, "ts"], list(metrics), "metric", "current_value")
 
 
-def timed_counts(events: DataFrame) -> DataFrame:
-    """The `USER_COUNTS` of `bucketed_events` per bucket and user. Those of two parts add up."""
-    punctual = (
-        F.count_if(applies & ~F.col("is_late")).alias(ON_TIME + name)
-        for name, applies in event_kinds().items()
-    )
-    late = F.count_if("is_late").alias("late_rows")
-    counts = events.groupBy("ts", "user_id").agg(*event_counts(), *punctual, late)
-    return counts.withColumn("event_date", date_of("ts"))
+def weeks_late() -> Column:
+    """How many checks that use a row's bucket it missed: its own, and those of later weeks."""
+    ends = (bucket_end() + F.lit(timedelta(days=lag)) for lag in (0, *WEEKLY_LAGS))
+    return sum((F.col("arrived_at") >= end).cast("int") for end in ends)
 
 
-def history_of(users: DataFrame) -> DataFrame:
-    """The `HISTORY_COUNTS` of each bucket in `timed_counts`."""
-    counts = (*_counts_over_users(), *_counts_over_users(ON_TIME), *sums("late_rows"))
-    return users.groupBy("ts").agg(*counts)
+def user_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The counts of `bucketed_events` per bucket, user and log. Those of two parts add up."""
+    late = F.count_if("is_late").alias("late_rows")
+    counts = events.groupBy("ts", "user_id", "in_feed", *by).agg(*event_counts(), late)
+    return counts.withColumn("event_date", date_of("ts")).drop("feed_rows")
 
 
-def on_time(history: DataFrame) -> DataFrame:
-    """A history's buckets with the metrics of their on-time rows alone."""
-    counts = {name: F.col(ON_TIME + name) for name in COUNTS}
-    return history.withColumns(counts).withColumn("ctr", ctr())
+def with_newcomers(users: DataFrame) -> DataFrame:
+    """`user_counts` with all `COUNTS`, given whether each row `is_first` of its user and bucket."""
+    logs = {"active_users_feed": F.col("in_feed"), "active_users_messages": ~F.col("in_feed")}
+    return users.withColumns({n: (F.col("is_first") & log).cast("long") for n, log in logs.items()})
 
 
-def _counts_over_users(prefix: str = "") -> list[Column]:
-    """The aggregates that make a bucket's `COUNTS` of its users' `EVENT_COUNTS`."""
-    return [
-        F.count_if(F.col(f"{prefix}feed_rows") > 0).alias(f"{prefix}active_users_feed"),
-        F.count_if(F.col(f"{prefix}sent_messages") > 0).alias(f"{prefix}active_users_messages"),
-        *sums(f"{prefix}views", f"{prefix}likes", f"{prefix}sent_messages"),
-    ]
+def gains_by_lateness(users: DataFrame) -> DataFrame:
+    """What the rows that are so many `weeks_late` add to the `COUNTS` of those that came sooner."""
+    soonest = Window.partitionBy("ts", "user_id", "in_feed").orderBy("weeks_late")
+    marked = users.withColumn("is_first", F.row_number().over(soonest) == 1)
+    return with_newcomers(marked).groupBy("ts", "weeks_late").agg(*sums(*COUNTS))

@@ -1,6 +1,6 @@
 """Daily facts: per user, per slice and for the whole app."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import action_counts, ctr, profile, sums
@@ -29,12 +29,16 @@ def conversations(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*USER_DAY, "receiver_id").agg(F.count("*").alias("messages"))
 
 
-def correspondence(pairs: DataFrame) -> DataFrame:
-    """From `conversations`, both directions per day for everyone who sent or received."""
+def correspondence(pairs: DataFrame, is_new: Column | bool = True) -> DataFrame:
+    """From `conversations`, both directions per day for everyone who sent or received.
+
+    All messages count, but the other party only where the conversation `is_new`.
+    """
     ends = pairs.select(
         "event_date",
         "messages",
         F.col("receiver_id").isNotNull().alias("addressed"),
+        F.lit(is_new).alias("is_new"),
         each_record(
             [
                 {"user_id": F.col("user_id"), "is_sender": True},
@@ -45,9 +49,9 @@ def correspondence(pairs: DataFrame) -> DataFrame:
     outgoing, incoming = F.col("is_sender") & F.col("addressed"), ~F.col("is_sender")
     return ends.groupBy(*USER_DAY).agg(
         F.bool_or("is_sender").alias("is_sender"),
-        F.count_if(outgoing).alias("users_received"),
+        F.count_if(outgoing & F.col("is_new")).alias("users_received"),
         F.sum(F.when(outgoing, F.col("messages")).otherwise(0)).alias("messages_received"),
-        F.count_if(incoming).alias("users_sent"),
+        F.count_if(incoming & F.col("is_new")).alias("users_sent"),
         F.sum(F.when(incoming, F.col("messages")).otherwise(0)).alias("messages_sent"),
     )
 
@@ -72,18 +76,23 @@ def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return slice_totals(user_metrics(feed_profiles(feed), conversations(messages)))
 
 
-def user_day_counts(events: DataFrame) -> DataFrame:
-    """`feed_profiles` and `conversations` of `app_events` in one pass. Two parts' counts add up."""
-    rows = events.select(*USER_DAY, "in_feed", *profile(), "receiver_id", "action")
-    return rows.groupBy(*USER_DAY, "in_feed", *DIMENSIONS, "receiver_id").agg(*event_counts())
+def user_gains(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What new `feed_profiles` and `conversations` add to each user's day, as rows of one table.
 
-
-def slices_of_counts(counts: DataFrame) -> DataFrame:
-    """`daily_slices` from `user_day_counts`."""
-    profiles = counts.where("in_feed").select(*USER_DAY, *DIMENSIONS, "views", "likes")
-    messages = F.col("sent_messages").alias("messages")
-    pairs = counts.where("not in_feed").select(*USER_DAY, "receiver_id", messages)
-    return slice_totals(user_metrics(profiles, pairs))
+    A conversation adds to the numbers of people only if it `is_first` between them that day.
+    """
+    messages = correspondence(pairs, F.col("is_first"))
+    return profiles.unionByName(messages, allowMissingColumns=True)
+
+
+def slices_of_gains(gains: DataFrame) -> DataFrame:
+    """`daily_slices` of some users, from all of their `user_gains`."""
+    is_profile = F.col("is_sender").isNull()
+    profiles = gains.where(is_profile).groupBy(*USER_DAY, *DIMENSIONS).agg(*sums("views", "likes"))
+    people = gains.where(~is_profile).groupBy(*USER_DAY)
+    people = people.agg(F.bool_or("is_sender").alias("is_sender"), *sums(*MESSAGE_MEASURES))
+    metrics = profiles.join(people.where("is_sender"), USER_DAY, "left")
+    return slice_totals(metrics.fillna(0, list(MESSAGE_MEASURES)))
 
 
 def reconcile_messages(feed: DataFrame, messages: DataFrame) -> DataFrame:

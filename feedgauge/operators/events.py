@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import is_like, is_view
+from feedgauge.functions.metrics import action_counts
 from feedgauge.sources.schemas import FEED, MESSAGES
 
-EVENT_COUNTS = ("feed_rows", "views", "likes", "sent_messages")
-
 
 def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The rows of both logs, batch or streaming, told apart by `in_feed`."""
@@ -21,11 +19,7 @@ def log_name() -> Column:
     return F.when(F.col("in_feed"), FEED).otherwise(MESSAGES).alias("log_name")
 
 
-def event_kinds() -> dict[str, Column]:
-    """Which rows of `app_events` each of the `EVENT_COUNTS` counts."""
-    return dict(zip(EVENT_COUNTS, (F.col("in_feed"), is_view(), is_like(), ~F.col("in_feed"))))
-
-
 def event_counts() -> list[Column]:
-    """The aggregates named in `EVENT_COUNTS`, over `app_events`."""
-    return [F.count_if(applies).alias(name) for name, applies in event_kinds().items()]
+    """The aggregates `feed_rows`, `views`, `likes` and `sent_messages` over `app_events`."""
+    messages = F.count_if(~F.col("in_feed")).alias("sent_messages")
+    return [F.count_if("in_feed").alias("feed_rows"), *action_counts(), messages]

@@ -36,6 +36,12 @@ def lookup_join(
     return salted_join(rows, lookup, on, key_counts)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the keys. If those are few enough, no row is shuffled."""
+    is_small = keys.count() <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None
 ) -> DataFrame:

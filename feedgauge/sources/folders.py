@@ -29,12 +29,6 @@ class Folder:
         """Whether a name directly inside matches a pattern, without fetching all of the names."""
         return self.exists() and bool(self._fs.globStatus(self._child(pattern)))
 
-    def size(self) -> int:
-        """The bytes of all files at or below the location; 0 if there is nothing of that name."""
-        if not self._fs.exists(self._path):
-            return 0
-        return self._fs.getContentSummary(self._path).getLength()
-
     def read_note(self, name: str) -> str:
         """The text of a small file; empty if there is none."""
         if not self._fs.exists(self._child(name)):

@@ -4,64 +4,55 @@ A source is a folder that holds `<table>.parquet` (a file or a folder of files)
 `catalog:<database>` for tables of a catalog that the session knows.
 
 Both logs come with an `event_date` column, and jobs name the days they need when they read one.
-If the log is stored in `event_date=` folders, other days are never opened. Otherwise the date is
-derived from `time`, and the row groups of other days are skipped.
+If the log is stored in `event_date=` folders, as `log_filing_stream` writes it, other days are
+never opened. Otherwise the date is derived from `time`, and the whole log is scanned.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import (
-    Span,
-    as_utc,
-    covering_spans,
-    date_of,
-    dated,
-    dated_on,
-    moment,
-)
-from feedgauge.sources import row_groups
+from feedgauge.functions.periods import as_utc, calendar_day, date_of, dated, dated_on, moment
+from feedgauge.operators.events import app_events
 from feedgauge.sources.folders import Folder
 from feedgauge.sources.schemas import FEED, JOB_RUNS, LOGS, MESSAGES, SCHEMAS, require_columns
 
 CATALOG_PREFIX = "catalog:"
+# An optional column of a log. Parquet skips row groups by dates, but not by zone-less timestamps.
+ARRIVAL_DATE = "arrival_date"
 
 
-def read_table(spark: SparkSession, source: str, table: str, **options: str) -> DataFrame:
+def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """An input table with its declared columns."""
-    reader = spark.read.options(**options)
-    if source.startswith(CATALOG_PREFIX):
-        return _declared(reader.table(_catalog_name(source, table)), table)
-    return _declared(reader.schema(SCHEMAS[table]).parquet(_location(source, table)), table)
+    return _declared(_stored(spark, source, table, SCHEMAS[table].toDDL()), table)
 
 
 def read_feed(
     spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The feed log, or a closed range of its days; a missing end is open."""
-    return _read_range(spark, source, FEED, (first_day, last_day))
+    return read_table(spark, source, FEED).where(dated(first_day, last_day))
 
 
 def read_messages(
     spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The message log, or a closed range of its days; a missing end is open."""
-    return _read_range(spark, source, MESSAGES, (first_day, last_day))
+    return read_table(spark, source, MESSAGES).where(dated(first_day, last_day))
 
 
 def read_logs(
     spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
 ) -> list[DataFrame]:
     """`read_feed` and `read_messages` for the same days."""
-    return [_read_range(spark, source, log, (first_day, last_day)) for log in LOGS]
+    return [read_table(spark, source, log).where(dated(first_day, last_day)) for log in LOGS]
 
 
 def read_log_on(spark: SparkSession, source: str, log: str, days: Collection[date]) -> DataFrame:
     """A log's rows of some separate days."""
-    return _read_part(spark, source, log, dated_on(days), "time", covering_spans(days))
+    return read_table(spark, source, log).where(dated_on(days))
 
 
 def read_logs_on(spark: SparkSession, source: str, days: Collection[date]) -> list[DataFrame]:
@@ -73,8 +64,25 @@ def read_arrivals(
     spark: SparkSession, source: str, log: str, since: datetime, first_day: date | None = None
 ) -> DataFrame:
     """A log's rows that arrived from a moment on, except those dated before `first_day`."""
-    wanted = (F.col("arrived_at") >= moment(since)) & dated(first_day)
-    return _read_part(spark, source, log, wanted, "arrived_at", [(as_utc(since).date(), None)])
+    rows = _stored(spark, source, log, f"{SCHEMAS[log].toDDL()}, {ARRIVAL_DATE} date")
+    if ARRIVAL_DATE in rows.columns:
+        day = F.col(ARRIVAL_DATE)
+        rows = rows.where(day.isNull() | (day >= calendar_day(as_utc(since).date())))
+    return _declared(rows, log).where((F.col("arrived_at") >= moment(since)) & dated(first_day))
+
+
+def arrived_days(
+    spark: SparkSession, source: str, since: datetime, first_day: date | None = None
+) -> tuple[list[date], datetime]:
+    """The days of both logs' `read_arrivals`, and the moment from which to look the next time.
+
+    That is the last arrival of the log that lags behind, so no row that comes in order is missed.
+    """
+    arrivals = app_events(*(read_arrivals(spark, source, log, since, first_day) for log in LOGS))
+    per_log = (F.collect_set("event_date"), F.max("arrived_at"))
+    logs = arrivals.groupBy("in_feed").agg(*per_log).collect()
+    reached = min(last for *_, last in logs) if len(logs) == len(LOGS) else as_utc(since)
+    return sorted({day for _, days, _ in logs for day in days}), reached
 
 
 def read_successful_runs(spark: SparkSession, source: str, job_name: str) -> DataFrame:
@@ -119,21 +127,10 @@ def verify_stored_columns(spark: SparkSession, source: str, table: str) -> None:
     require_columns(table, stored.schema, SCHEMAS[table])
 
 
-def _read_range(spark: SparkSession, source: str, log: str, span: Span) -> DataFrame:
-    # History up to some day is nearly all of a log, which leaves nothing worth skipping.
-    first_day, _ = span
-    return _read_part(spark, source, log, dated(*span), "time", [span] if first_day else [])
-
-
-def _read_part(
-    spark: SparkSession, source: str, log: str, wanted: Column, column: str, spans: Sequence[Span]
-) -> DataFrame:
-    """The `wanted` rows of a log. If there are `spans`, all of them have `column` within those."""
-    in_files = not source.startswith(CATALOG_PREFIX)
-    if spans and in_files and row_groups.can_skip(spark, _location(source, log), column):
-        rows = read_table(spark, source, log, **row_groups.reader_options(spark, column, spans))
-        return row_groups.sealed(rows.where(wanted))
-    return read_table(spark, source, log).where(wanted)
+def _stored(spark: SparkSession, source: str, table: str, file_columns: str) -> DataFrame:
+    if source.startswith(CATALOG_PREFIX):
+        return spark.read.table(_catalog_name(source, table))
+    return spark.read.schema(file_columns).parquet(_location(source, table))
 
 
 def _location(source: str, table: str) -> str:

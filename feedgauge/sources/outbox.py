@@ -1,9 +1,12 @@
 """The outbox: messages for people, queued once each for a delivery service to pick up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import date_of, month_of
+from feedgauge.functions.rows import each_of
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import DATE, DOUBLE, TEXT, TIME, columns
 from feedgauge.sources.tables import Layout
@@ -32,9 +35,21 @@ class Outbox:
 
     def queue(self, topic: str, rows: DataFrame, text: Column) -> None:
         """Queue a message per row, unless it was queued before. Missing figures stay null."""
-        labels = {"topic": F.lit(topic), "message": text, "month": month_of(date_of("ts"))}
-        self._table.append_missing(rows.withColumns(labels))
+        self._table.append_missing(_messages(rows.withColumn("topic", F.lit(topic)), text))
+
+    def revise(
+        self, topics: Sequence[str], moments: DataFrame, rows: DataFrame, text: Column
+    ) -> None:
+        """Make `rows`, which name their `topic`, these topics' only messages about some `ts`."""
+        months = self._table.partitions_of(_messages(moments, F.lit(None)))
+        about = moments.withColumn("topic", each_of(topics))
+        others = self._table.read(months).join(about, ["topic", "ts"], "left_anti")
+        self._table.sync(others.unionByName(_messages(rows, text).to(OUTBOX.schema)), months)
+
+    def read(self, *topics: str) -> DataFrame:
+        """Every message of these topics that has been queued so far."""
+        return self._table.read().where(F.col("topic").isin(*topics)).drop("topic", "month")
+
 
-    def read(self, topic: str) -> DataFrame:
-        """Every message of a topic that has been queued so far."""
-        return self._table.read().where(F.col("topic") == topic).drop("topic", "month")
+def _messages(rows: DataFrame, text: Column) -> DataFrame:
+    return rows.withColumns({"message": text, "month": month_of(date_of("ts"))})

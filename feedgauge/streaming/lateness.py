@@ -1,42 +1,70 @@
 """Waiting a limited time for rows, so that a stream can close a period and forget its state.
 
-A row is *timely* if its time and its arrival are at most the wait apart. That depends on the row
+A row is *timely* if it arrives before its period's end plus the wait. That depends on the row
 alone, so results don't change with batch boundaries as long as files come in order of arrival.
-Other rows are left to the batch jobs, which read the logs.
+Other rows are counted per day, and otherwise left to the batch jobs, which read the logs.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from feedgauge.functions.periods import with_zone
+from feedgauge.functions.metrics import sums
+from feedgauge.functions.periods import month_of, with_zone
+from feedgauge.sources.outputs import Output
+from feedgauge.sources.schemas import DATE, LONG, columns
+from feedgauge.sources.tables import Layout
+from feedgauge.streaming.tallies import RunningTable
 
+# How long a row that has reached the store may take to show up in the log's files.
+GRACE = timedelta(minutes=1)
+LEFT_OUT_TABLE = Layout(
+    columns(event_date=DATE, left_out_rows=LONG, month=DATE),
+    key=("event_date",),
+    partition_by="month",
+)
 
-def timely(log: DataFrame, wait_minutes: int) -> DataFrame:
-    """A log's timely rows, with a watermark on `event_time`, which is their time with a zone."""
-    return _watermarked(log, "event_time", F.col("time"), timedelta(0), wait_minutes)
 
+@dataclass(frozen=True)
+class Deadline:
+    """A wait of so many `minutes` after the end of a row's period, or without limit if None."""
 
-def expiring(
-    rows: DataFrame, period_end: Column, length: timedelta, wait_minutes: int | None
-) -> DataFrame:
-    """Add `expires`. State that is grouped by it is dropped once no timely row can need it.
+    period_end: Column
+    minutes: int | None
 
-    `period_end` lies at most `length` after a row's time. Without a wait, every row counts however
-    late it comes, and nothing expires.
-    """
-    if wait_minutes is None:
-        return rows.withColumn("expires", F.lit(None).cast("timestamp"))
-    return _watermarked(rows, "expires", period_end, length, wait_minutes)
+    def timely(self, log: DataFrame) -> DataFrame:
+        """The rows that meet the deadline."""
+        return log if self.minutes is None else log.where(self._is_met)
 
+    def watermarked(
+        self, log: DataFrame, name: str, value: Column, lead: timedelta = timedelta(0)
+    ) -> DataFrame:
+        """The timely rows with a column `name`, whose watermark follows the deadline.
 
-def _watermarked(
-    rows: DataFrame, name: str, value: Column, lead: timedelta, wait_minutes: int
-) -> DataFrame:
-    # Early rows are limited too, or one device whose clock runs ahead would close every period.
-    # The watermark trails by both limits, so it never overtakes a timely row.
-    wait = timedelta(minutes=wait_minutes)
-    kept = rows.where(F.abs(F.col("arrived_at") - F.col("time")) <= F.lit(wait))
-    trail = (lead + 2 * wait) // timedelta(seconds=1)
-    return kept.withColumn(name, with_zone(value)).withWatermark(name, f"{trail} seconds")
+        `value` lies at most `lead` after a row's time. Without a limit the column is null.
+        """
+        if self.minutes is None:
+            return log.withColumn(name, F.lit(None).cast("timestamp"))
+        rows = self.timely(log).withColumn(name, with_zone(value))
+        trail = (lead + timedelta(minutes=self.minutes) + GRACE) // timedelta(seconds=1)
+        # Rows from a device whose clock runs ahead count too, but must not close any period.
+        is_early = F.col("time") > F.col("arrived_at")
+        pacing = rows.where(~is_early).withWatermark(name, f"{trail} seconds")
+        return pacing.union(rows.where(is_early))
+
+    def counter(self, name: str, rows: DataFrame, output: Output) -> dict[str, DataStreamWriter]:
+        """The stream that keeps `output/<name>_left_out`, if there is a limit."""
+        if self.minutes is None:
+            return {}
+        table = RunningTable(output, f"{name}_left_out", LEFT_OUT_TABLE, sums("left_out_rows"))
+        missed = rows.where(~self._is_met).select(
+            "event_date", F.lit(1).alias("left_out_rows"), month_of("event_date").alias("month")
+        )
+        return {f"{name}_left_out": missed.writeStream.foreachBatch(table.upsert)}
+
+    @property
+    def _is_met(self) -> Column:
+        return F.col("arrived_at") < self.period_end + F.lit(timedelta(minutes=self.minutes))

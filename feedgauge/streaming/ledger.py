@@ -1,43 +1,125 @@
-"""State that grows with the logs, kept as Parquet files by date instead of in the state store.
+"""State that grows with the logs, kept as Parquet files instead of in the state store.
 
-Counts per user and bucket, or per user and day, never stop growing, and a late row can need any
-of them. Executors would have to hold all of that and restore it when one is lost. As files, days
-that no new row touches cost nothing.
+Rows per user and bucket, day or week never stop growing, and a late row can need any of them.
+Executors would have to hold all of that and restore it when one is lost. As files, periods that no
+new row touches cost nothing, and of the others only the rows that a batch names are counted.
 """
 
-from collections.abc import Sequence
-from datetime import date
+import json
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import sums
-from feedgauge.functions.periods import dated_on, monday_of, week_of
+from feedgauge.operators import joins
+from feedgauge.sources.folders import Folder
 from feedgauge.sources.outputs import Output
+from feedgauge.sources.workspace import materialize
 
 
-def record(
-    output: Output, name: str, counts: DataFrame, measures: Sequence[str], batch_id: int
-) -> tuple[list[date], DataFrame]:
-    """Store a micro-batch's counts. Return the days they touch, and those days' counts so far.
+class Ledger:
+    """What a stream's earlier micro-batches have seen, looked up by the columns of `key`.
 
-    The columns other than `measures` identify a row. A batch that is repeated replaces its own
-    files, so nothing is counted twice.
+    The first key column splits the files into periods, such as days. A period's batches are kept
+    like the digits of a binary counter: its n-th batch goes, along with all lower levels, to the
+    level of n's lowest set bit. So a period has about log2(n) folders and a row is rewritten as
+    often. The level that a batch writes isn't in use before it, so the batch can be repeated.
+
+    `grain` is the finest key column that has few values, if that isn't the period.
     """
-    location = output.path(name)
-    folders = {"week": week_of("event_date"), "batch": F.lit(batch_id)}
-    filed, touched = counts.withColumns(folders), Observation()
-    (
-        filed.sortWithinPartitions(*folders, "event_date")
-        .observe(touched, F.collect_set("event_date").alias("days"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(location, mode="overwrite", partitionBy=list(folders))
-    )
-    days = touched.get["days"]
-    weeks = {f"{location}/week={monday_of(day)}" for day in days}
-    stored = output.spark.read.schema(filed.schema).option("basePath", location).parquet(*weeks)
-    parts = stored.where(dated_on(days)).drop(*folders)
-    if batch_id == 0:
-        # The first batch holds the whole backlog, and has nothing to be added to.
-        return days, parts
-    return days, parts.groupBy(*counts.drop(*measures).columns).agg(*sums(*measures))
+
+    def __init__(self, output: Output, name: str, key: Sequence[str], grain: str | None = None):
+        self._spark, self._folder = output.spark, Folder(output.spark, output.path(name))
+        self._key, self._period, self._grain = list(key), key[0], grain or key[0]
+
+    def mark_first(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add `is_first` to a batch with one row per key: whether no earlier batch had the key."""
+        rows = materialize(rows)
+        known, periods = self._earlier(rows.select(*self._key), batch_id)
+        if known is None:
+            marked = rows.withColumn("is_first", F.lit(True))
+        else:
+            marked = rows.join(known.withColumn("is_first", F.lit(False)), self._key, "left")
+            marked = materialize(marked.fillna(True, "is_first"))
+            gaining = marked.where("is_first").select(F.col(self._period).cast("string"))
+            periods = {period for (period,) in gaining.distinct().collect()}
+        self._add(marked.where("is_first").select(*self._key), periods, batch_id)
+        return marked
+
+    def change_in(
+        self,
+        summary: Callable[[DataFrame], DataFrame],
+        totals: Sequence[str],
+        rows: DataFrame,
+        batch_id: int,
+    ) -> DataFrame:
+        """Store a batch's rows, and return by how much they change the `totals` of a summary.
+
+        The summary must add up over keys. It is computed for the batch's keys alone, with and
+        without the new rows.
+        """
+        rows = materialize(rows)
+        known, periods = self._earlier(rows, batch_id)
+        self._add(rows, periods, batch_id)
+        if known is None:
+            return summary(rows)
+        known = materialize(known)
+        undone = summary(known).withColumns({name: -F.col(name) for name in totals})
+        both = summary(known.unionByName(rows)).unionByName(undone)
+        return both.groupBy(*both.drop(*totals).columns).agg(*sums(*totals))
+
+    def _earlier(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame | None, set[str]]:
+        """The stored rows with the keys of `rows`, if their periods have any, and those periods."""
+        period, grain = (F.col(name).cast("string") for name in (self._period, self._grain))
+        sizes = sorted((n, p, g) for p, g, n in rows.groupBy(period, grain).count().collect())
+        periods, counts = {p for _, p, _ in sizes}, self._counts(batch_id - 1)
+        levels = [(p, level) for p in periods for level in _set_bits(counts.get(p, 0))]
+        if not levels:
+            return None, periods
+
+        # Late rows are few and touch much, so their keys are broadcast. Only where a batch has
+        # most of its rows do the stored ones get shuffled.
+        so_far = accumulate(n for n, _, _ in sizes)
+        beyond = [g for (*_, g), n in zip(sizes, so_far) if n > joins.MAX_BROADCAST_ROWS]
+        is_busy = grain.isin(beyond) if beyond else F.lit(False)
+        stored, keys = self._read(levels, rows), rows.select(*self._key)
+        sparse = stored.join(F.broadcast(keys.where(~is_busy)), self._key, "left_semi")
+        busy = stored.where(is_busy).join(keys.where(is_busy), self._key, "left_semi")
+        return sparse.union(busy), periods
+
+    def _add(self, rows: DataFrame, periods: set[str], batch_id: int) -> None:
+        """Store rows, of which each of the `periods` has some."""
+        counts = self._counts(batch_id - 1)
+        counts |= {period: counts.get(period, 0) + 1 for period in periods}
+        targets = {period: _set_bits(counts[period])[0] for period in periods}
+        if targets:
+            lower = [(period, level) for period, top in targets.items() for level in range(top)]
+            rows = rows.unionByName(self._read(lower, rows)) if lower else rows
+            rows = rows.hint("rebalance", self._period)
+            levels = F.from_json(F.lit(json.dumps(targets)), "map<string, int>")
+            filed = rows.withColumn("level", levels[F.col(self._period).cast("string")])
+            writer = filed.sortWithinPartitions(self._period, "level", *self._key[1:]).write
+            writer.option("partitionOverwriteMode", "dynamic").parquet(
+                self._folder.location, mode="overwrite", partitionBy=[self._period, "level"]
+            )
+        self._folder.write_note(_note(batch_id), json.dumps(counts))
+
+    def _counts(self, batch_id: int) -> dict[str, int]:
+        """How many batches each period had after that batch."""
+        return json.loads(self._folder.read_note(_note(batch_id))) if batch_id >= 0 else {}
+
+    def _read(self, levels: list[tuple[str, int]], like: DataFrame) -> DataFrame:
+        base = self._folder.location
+        folders = (f"{base}/{self._period}={period}/level={level}" for period, level in levels)
+        reader = self._spark.read.schema(like.schema).option("basePath", base)
+        return reader.parquet(*folders).select(*like.columns)
+
+
+def _note(batch_id: int) -> str:
+    return f"_batches_{batch_id % 2}.json"
+
+
+def _set_bits(number: int) -> list[int]:
+    return [bit for bit in range(number.bit_length()) if number >> bit & 1]

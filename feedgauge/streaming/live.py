@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_counts, maxima, sums
+from feedgauge.functions.metrics import action_counts, maxima, pooled_ctr, sums
 from feedgauge.functions.periods import DAYS_PER_WEEK, date_of, dated, hour_start, month_of, week_of
-from feedgauge.functions.rows import each_of, each_record
+from feedgauge.functions.rows import each_record
 from feedgauge.operators.audience import signed
 from feedgauge.operators.events import app_events
 from feedgauge.operators.experiments import EXPERIMENT_ARM, ExperimentList
@@ -17,9 +17,10 @@ from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import DATE, DOUBLE, EXPERIMENTS, FEED, LONG, TEXT, TIME, columns
 from feedgauge.sources.tables import Layout
 from feedgauge.sources.workspace import materialize
-from feedgauge.streaming.lateness import expiring
+from feedgauge.streaming.lateness import Deadline
+from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import run_stream
-from feedgauge.streaming.tallies import RunningTable, running_ctr, tally
+from feedgauge.streaming.tallies import RunningTable
 
 HOUR, WEEK = timedelta(hours=1), timedelta(weeks=1)
 HOURLY_TABLE = Layout(
@@ -59,15 +60,15 @@ def active_users_stream_approx(
     """Keep estimated hourly users and exact rows of the feed, the messenger and the app current.
 
     An hour's state is two sketches of 16 kB at most, however many users come. The app's figure is
-    their union, so someone who uses both services counts once. With `wait_minutes`, only rows that
-    arrive within that long of their time count, and past hours leave the state.
+    their union, so someone who uses both services counts once. With `wait_minutes`, past hours
+    leave the state, and `output/hourly_users_left_out` counts the rows that arrive that long or
+    longer after their hour's end.
     """
-
-    def by_hour(log: DataFrame) -> DataFrame:
-        rows = log.withColumn("hour_time", hour_start("time"))
-        return expiring(rows, F.col("hour_time") + F.lit(HOUR), HOUR, wait_minutes)
-
-    events = app_events(*map(by_hour, stream_logs(spark, source, files_per_batch)))
+    deadline = Deadline(F.col("hour_time") + F.lit(HOUR), wait_minutes)
+    streams = stream_logs(spark, source, files_per_batch)
+    logs = [log.withColumn("hour_time", hour_start("time")) for log in streams]
+    expiring = (deadline.watermarked(log, "expires", deadline.period_end, HOUR) for log in logs)
+    events = app_events(*expiring)
     figures = []
     for service, rule in (("feed", F.col("in_feed")), ("messenger", ~F.col("in_feed"))):
         figures.append(F.count_if(rule).alias(f"{service}_rows"))
@@ -87,7 +88,8 @@ def active_users_stream_approx(
     folder = Output(spark, output)
     latest = [*maxima("row_count"), F.max_by("active_users", "row_count").alias("active_users")]
     result = RunningTable(folder, "hourly_users", HOURLY_TABLE, latest)
-    run_stream("hourly_users", updates, result.upsert, folder, every)
+    counter = deadline.counter("hourly_users", app_events(*logs), folder)
+    run_stream("hourly_users", updates, result.upsert, folder, every, beside=counter)
     return result.table.read().drop("month")
 
 
@@ -102,27 +104,30 @@ def weekly_audience_stream(
     """Keep the exact new, retained and gone (negated) users of every week current.
 
     A status can be taken back: a late row turns gone into retained. Audiences only ever grow, so
-    the stream tallies those, and the statuses are their differences. With `wait_minutes`, only rows
-    that arrive within that long of their time count, and past weeks' users leave the state.
+    the stream tallies those, and the statuses are their differences. With `wait_minutes`, a week is
+    final that long after its end, and `output/weekly_audiences_left_out` counts later rows.
     """
     feed = stream_table(spark, source, FEED, files_per_batch)
-    week, this_week = F.col("week"), F.col("this_week")
-    visits = feed.select("user_id", week_of("event_date").alias("week")).withColumn(
-        "this_week", each_of([week, F.date_add(week, DAYS_PER_WEEK)])
-    )
-    rules = (week == this_week, week < this_week, F.lit(True))
-    visits = expiring(visits, this_week.cast(TIME) + F.lit(WEEK), 2 * WEEK, wait_minutes)
-    updates = tally(visits, ["this_week", "expires"], dict(zip(WEEK_AUDIENCES, rules)))
+    week, next_week = F.col("week"), F.date_add("week", DAYS_PER_WEEK)
+    deadline = Deadline(week_of("event_date").cast(TIME) + F.lit(WEEK), wait_minutes)
+    roles = [(week, "current"), (week, "either"), (next_week, "previous"), (next_week, "either")]
+    memberships = each_record({"this_week": of, "audience": name} for of, name in roles)
 
     folder = Output(spark, output)
+    seen = Ledger(folder, "weekly_users", ["this_week", "audience", "user_id"])
     weeks = RunningTable(folder, "weekly_audiences", WEEKS_TABLE, sums(*WEEK_AUDIENCES))
     flow = folder.table("weekly_flow", FLOW_TABLE)
 
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        weeks.upsert(batch.withColumn("month", month_of(this_week)), batch_id)
+    def take_batch(rows: DataFrame, batch_id: int) -> None:
+        visits = rows.select("user_id", week_of("event_date").alias("week")).distinct()
+        members = seen.mark_first(visits.select("user_id", memberships).distinct(), batch_id)
+        joined = {name: (F.col("audience") == name).cast("long") for name in WEEK_AUDIENCES}
+        gains = members.where("is_first").withColumns({**joined, "month": month_of("this_week")})
+        weeks.upsert(gains, batch_id)
         flow.sync(_statuses(weeks.table.read()))
 
-    run_stream("weekly_audiences", updates, take_batch, folder, every)
+    counter = deadline.counter("weekly_audiences", feed, folder)
+    run_stream("weekly_audiences", deadline.timely(feed), take_batch, folder, every, beside=counter)
     return flow.read()
 
 
@@ -141,13 +146,18 @@ def experiment_monitor_stream(
     listed = ExperimentList(materialize(read_table(spark, source, EXPERIMENTS)))
     feed = stream_table(spark, source, FEED, files_per_batch)
     rows = listed.arm_rows(feed.where(dated(*listed.days)))
-    totals = [*action_counts(), F.max("time").alias("last_time")]
-    updates = tally(rows, EXPERIMENT_ARM, {"users": F.lit(True)}, totals)
 
     folder = Output(spark, output)
-    merges = [*sums("users"), *maxima("views", "likes", "last_time"), running_ctr()]
+    seen = Ledger(folder, "experiment_users", [*EXPERIMENT_ARM, "user_id"])
+    merges = [*sums("users", "views", "likes"), *maxima("last_time"), pooled_ctr().alias("ctr")]
     result = RunningTable(folder, "experiment_arms", ARMS_TABLE, merges)
-    run_stream("experiment_arms", updates, result.upsert, folder, every)
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = [*action_counts(), F.max("time").alias("last_time")]
+        users = seen.mark_first(batch.groupBy(*EXPERIMENT_ARM, "user_id").agg(*totals), batch_id)
+        result.upsert(users.withColumn("users", F.col("is_first").cast("long")), batch_id)
+
+    run_stream("experiment_arms", rows, take_batch, folder, every)
     return result.table.read()
 
 

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.functions.metrics import sums
+from feedgauge.functions.periods import date_of
 from feedgauge.operators import daily
-from feedgauge.operators.events import EVENT_COUNTS, app_events, log_name
+from feedgauge.operators.events import app_events, log_name
 from feedgauge.plans.ingest import ExportTables
 from feedgauge.plans.slices import REPORTING_TABLE
-from feedgauge.sources.logs import read_logs, stream_logs, stream_table
+from feedgauge.sources.logs import ARRIVAL_DATE, read_logs, stream_logs, stream_table
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import EXPORT_LINES, LOGS, MESSAGES
-from feedgauge.streaming import ledger
+from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import run_stream, run_writers
+from feedgauge.streaming.tallies import RunningTable
 
 
 def log_filing_stream(
@@ -24,11 +27,15 @@ def log_filing_stream(
     """Copy both logs into a folder per day, each row exactly once; return the rows per log and day.
 
     Given `output` as their source, other jobs open only the days they need, where they would have
-    to scan a log that is stored in order of arrival from end to end.
+    to scan a log that is stored in order of arrival from end to end. The files also get the
+    `arrival_date`, by which merges skip earlier arrivals. A batch adds one file per day that it
+    touches, or more if the day is large.
     """
     folder = Output(spark, output)
     writers = {
-        name: log.writeStream.format("parquet")
+        name: log.withColumn(ARRIVAL_DATE, date_of("arrived_at"))
+        .hint("rebalance", "event_date")
+        .writeStream.format("parquet")
         .partitionBy("event_date")
         .option("path", folder.path(f"{name}.parquet"))
         for name, log in zip(LOGS, stream_logs(spark, source, files_per_batch))
@@ -48,20 +55,25 @@ def daily_slices_stream(
     """Keep the reporting table current through the day, however late rows come.
 
     A user's new profile takes on all their messages of the day, so slices can't just be added to.
-    Each batch stores its counts per user instead. The days that it touches are summed again from
-    those counts, not from the logs, and the slices that changed are written.
+    Each batch looks up the stored counts of its own users instead, and adds the difference between
+    their slices with and without the new rows.
     """
     folder = Output(spark, output)
-    table = folder.table("daily_slices", REPORTING_TABLE)
+    slices = RunningTable(folder, "daily_slices", REPORTING_TABLE, sums(*daily.MEASURES))
+    seen = Ledger(folder, "daily_conversations", [*daily.USER_DAY, "partner"])
+    users = Ledger(folder, "daily_users", daily.USER_DAY)
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
-        arrived = daily.user_day_counts(events)
-        days, counts = ledger.record(folder, "daily_users", arrived, EVENT_COUNTS, batch_id)
-        table.sync(daily.slices_of_counts(counts), days)
+        pairs = daily.conversations(events.where("not in_feed"))
+        # As a struct, a missing receiver equals another.
+        pairs = seen.mark_first(pairs.withColumn("partner", F.struct("receiver_id")), batch_id)
+        gains = daily.user_gains(daily.feed_profiles(events.where("in_feed")), pairs)
+        changes = users.change_in(daily.slices_of_gains, daily.MEASURES, gains, batch_id)
+        slices.upsert(changes, batch_id)
 
     events = app_events(*stream_logs(spark, source, files_per_batch))
     run_stream("daily_slices", events, take_batch, folder, every)
-    return table.read()
+    return slices.table.read()
 
 
 def message_export_stream(

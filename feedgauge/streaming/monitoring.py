@@ -1,77 +1,104 @@
 """The quarter-hour metrics and their alerts, from both logs as streams."""
 
-from datetime import datetime, timedelta, timezone
+import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.anomaly import THRESHOLD, alert_text
-from feedgauge.functions.metrics import maxima
+from feedgauge.functions.metrics import maxima, pooled_ctr, sums
 from feedgauge.functions.periods import (
+    bucket_end,
     bucket_of,
+    bucket_start,
     date_of,
     last_closed_bucket,
     moment,
     month_of,
     without_zone,
 )
-from feedgauge.operators import buckets
-from feedgauge.operators.alerts import assess_against
-from feedgauge.operators.buckets import COUNTS, HISTORY_COUNTS, METRICS, metric_values, monitored
+from feedgauge.operators import alerts, buckets
+from feedgauge.operators.buckets import COUNTS, METRICS, metric_values, monitored
 from feedgauge.operators.events import app_events
 from feedgauge.plans.alerts import ALERT_TOPIC
 from feedgauge.sources.logs import stream_logs
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.schemas import DATE, DOUBLE, LONG, TIME, columns
+from feedgauge.sources.schemas import DATE, DOUBLE, INT, LONG, TIME, columns
 from feedgauge.sources.tables import Layout
 from feedgauge.sources.workspace import materialize
-from feedgauge.streaming import ledger
-from feedgauge.streaming.lateness import timely
+from feedgauge.streaming.lateness import GRACE, Deadline
+from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import run_stream
-from feedgauge.streaming.tallies import RunningTable, running_ctr
+from feedgauge.streaming.tallies import RunningTable
 
-HISTORY = "bucket_history"
+PROVISIONAL_TOPIC = "provisional_alert"
+TOPICS = (ALERT_TOPIC, PROVISIONAL_TOPIC)
+CHECK_NOTE = "_checked.json"
+BUCKET_USER = ("event_date", "ts", "user_id", "in_feed")
 HISTORY_TABLE = Layout(
-    columns(ts=TIME, **dict.fromkeys(HISTORY_COUNTS, LONG), ctr=DOUBLE, month=DATE),
+    columns(ts=TIME, **dict.fromkeys(COUNTS, LONG), late_rows=LONG, ctr=DOUBLE, month=DATE),
     key=("ts",),
     partition_by="month",
 )
+# The batch in which a row of the history last changed, and the latest arrivals behind it.
+PROGRESS = {"batch": LONG, "last_feed_arrival": TIME, "last_message_arrival": TIME}
+ARRIVALS_TABLE = Layout(
+    columns(ts=TIME, weeks_late=INT, **dict.fromkeys(COUNTS, LONG), **PROGRESS, month=DATE),
+    key=("ts", "weeks_late"),
+    partition_by="month",
+)
 CLOSED_TABLE = Layout(
     columns(ts=TIME, **dict.fromkeys(COUNTS, LONG), ctr=DOUBLE, month=DATE),
     key=("ts",),
     partition_by="month",
 )
-CHECKED_TABLE = Layout(columns(ts=TIME, month=DATE), key=("ts",), partition_by="month")
-# How long a row that has reached the store may take to show up in the log's files.
-GRACE = timedelta(minutes=1)
 
 
-class BucketMonitor:
-    """The tables of a monitoring stream: the bucket history, the checked buckets and the outbox."""
+class AlertMonitor:
+    """A bucket history that knows when its rows arrived, and the alerts that follow from it."""
 
     def __init__(self, output: Output):
-        self.output = output
-        merges = [*maxima(*HISTORY_COUNTS), running_ctr()]
-        self.history = RunningTable(output, HISTORY, HISTORY_TABLE, merges)
+        merges = [*sums(*COUNTS), *maxima(*PROGRESS)]
+        self._history = RunningTable(output, "alert_history", ARRIVALS_TABLE, merges)
+        self._users = Ledger(output, "alert_users", BUCKET_USER, grain="ts")
+        self.outbox = Outbox(output)
 
     def take(self, events: DataFrame, batch_id: int) -> None:
         """Bring the history up to date with a micro-batch of `bucketed_events`."""
-        counts = buckets.timed_counts(events)
-        _, users = ledger.record(self.output, "bucket_users", counts, buckets.USER_COUNTS, batch_id)
-        recounted = buckets.history_of(users).withColumn("month", month_of(date_of("ts")))
-        self.history.upsert(recounted, batch_id)
-
-    def check(self, complete_until: datetime, threshold: float) -> None:
-        """Queue the alerts of every closed bucket that hasn't been checked yet."""
-        checked = self.output.table("checked_buckets", CHECKED_TABLE)
-        history = self.history.table.read()
-        closed = history.where(F.col("ts") <= moment(last_closed_bucket(complete_until)))
-        due = monitored(buckets.on_time(closed)).join(checked.read(), "ts", "left_anti")
-        verdicts = assess_against(metric_values(due), metric_values(monitored(history)), threshold)
-        # A stop between these two steps makes the check run again; the outbox ignores the repeats.
-        Outbox(self.output).queue(ALERT_TOPIC, verdicts.where("is_alert"), alert_text())
-        checked.append(due)
+        events = events.withColumn("weeks_late", buckets.weeks_late())
+        users = buckets.user_counts(events, ["weeks_late"])
+        changes = self._users.change_in(buckets.gains_by_lateness, COUNTS, users, batch_id)
+        arrivals = events.groupBy("ts", "weeks_late").agg(
+            F.max(F.when(F.col("in_feed"), F.col("arrived_at"))).alias("last_feed_arrival"),
+            F.max(F.when(~F.col("in_feed"), F.col("arrived_at"))).alias("last_message_arrival"),
+            F.lit(batch_id).cast("long").alias("batch"),
+        )
+        updates = changes.unionByName(arrivals, allowMissingColumns=True)
+        self._history.upsert(_with_month(updates), batch_id)
+
+    def check(self, threshold: float, open_buckets: bool) -> None:
+        """Judge the buckets that weren't closed at the last check, or whose figures have changed."""
+        notes, history = self._history.table.folder, self._history.table.read()
+        batch, *arrivals = history.agg(*maxima(*PROGRESS)).first()
+        if batch is None:
+            return
+        closed = last_closed_bucket(min(arrivals) - GRACE) if all(arrivals) else datetime.min
+        note = notes.read_note(CHECK_NOTE)
+        checked_batch, was_closed = json.loads(note) if note else (-1, str(datetime.min))
+
+        parts = alerts.comparison_parts(history)
+        is_due = (F.max("batch") > checked_batch) | (F.col("ts") > F.lit(was_closed).cast(TIME))
+        due = parts.groupBy("ts").agg((is_due & (F.min("weeks_back") == 0)).alias("is_due"))
+        due = materialize(due.where("is_due").select("ts"))
+        verdicts = alerts.assess_parts(parts.join(due, "ts", "left_semi"), threshold)
+        is_closed = F.col("ts") <= moment(closed)
+        raised = verdicts.where(F.col("is_alert") & (is_closed | F.lit(open_buckets)))
+        topic = F.when(is_closed, ALERT_TOPIC).otherwise(PROVISIONAL_TOPIC)
+        # A stop between these two steps makes the check run again, to the same effect.
+        self.outbox.revise(TOPICS, due, raised.withColumn("topic", topic), alert_text())
+        notes.write_note(CHECK_NOTE, json.dumps([batch, str(closed)]))
 
 
 def bucket_metrics_stream(
@@ -83,12 +110,21 @@ def bucket_metrics_stream(
 ) -> DataFrame:
     """Keep the exact metrics of every quarter hour current; a late row corrects its own bucket.
 
-    A bucket has a row as soon as either log has one. `late_rows` missed the bucket's end.
+    A bucket has a row as soon as either log has one. `late_rows` missed the bucket's end. A batch
+    adds its own counts, and looks up only its own users to tell which are new to their bucket.
     """
-    monitor = BucketMonitor(Output(spark, output))
+    folder = Output(spark, output)
+    merges = [*sums(*COUNTS, "late_rows"), pooled_ctr().alias("ctr")]
+    history = RunningTable(folder, "bucket_history", HISTORY_TABLE, merges)
+    seen = Ledger(folder, "bucket_users", BUCKET_USER, grain="ts")
+
+    def take_batch(events: DataFrame, batch_id: int) -> None:
+        users = seen.mark_first(buckets.user_counts(events), batch_id)
+        history.upsert(_with_month(buckets.with_newcomers(users)), batch_id)
+
     events = buckets.bucketed_events(*stream_logs(spark, source, files_per_batch))
-    run_stream(HISTORY, events, monitor.take, monitor.output, every)
-    return monitor.history.table.read().select("ts", *METRICS, "late_rows")
+    run_stream("bucket_history", events, take_batch, folder, every)
+    return history.table.read().select("ts", *METRICS, "late_rows")
 
 
 def anomaly_alert_stream(
@@ -98,32 +134,30 @@ def anomaly_alert_stream(
     every: str | None = None,
     files_per_batch: int | None = None,
     threshold: float = THRESHOLD,
-    complete_until: datetime | None = None,
 ) -> DataFrame:
-    """Check each quarter hour once, when it has closed, and return all alerts queued so far.
+    """Judge each quarter hour when it has closed, and return all alerts queued so far.
+
+    A bucket and its baseline are measured by the rows that had arrived when it ended. It is closed
+    once both logs have delivered later arrivals; the machine's clock plays no part. A run that
+    works off a backlog reads all of it first, and judges the buckets that are still open too. Their
+    messages have the topic `provisional_alert`, and the next run confirms or withdraws them.
 
-    A bucket is measured by the rows that arrived within it, which later rows can't change. Its
-    baseline comes from the stored history, late rows included. A running stream closes a bucket
-    once both logs have delivered later arrivals. One that works off a backlog reads all of it
-    first, so file order doesn't matter. It then closes what had ended by `complete_until`, which
-    is the moment it started unless the source is known to lag.
+    A verdict is final if files come in order of arrival. One that comes out of order has the
+    buckets that it bears on judged again, so the outbox never depends on batches or stops.
     """
-    monitor = BucketMonitor(Output(spark, output))
-    complete_until = complete_until or datetime.now(timezone.utc) - GRACE
-    last_arrivals = {}
+    folder = Output(spark, output)
+    monitor = AlertMonitor(folder)
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
         monitor.take(events, batch_id)
         if every:
-            last_arrivals.update(events.groupBy("in_feed").agg(F.max("arrived_at")).collect())
-            if len(last_arrivals) == 2:
-                monitor.check(min(last_arrivals.values()) - GRACE, threshold)
+            monitor.check(threshold, open_buckets=False)
 
     events = buckets.bucketed_events(*stream_logs(spark, source, files_per_batch))
-    run_stream(HISTORY, events, take_batch, monitor.output, every)
+    run_stream("alert_history", events, take_batch, folder, every)
     if not every:
-        monitor.check(complete_until, threshold)
-    return Outbox(monitor.output).read(ALERT_TOPIC).drop("message")
+        monitor.check(threshold, open_buckets=True)
+    return monitor.outbox.read(*TOPICS).drop("message")
 
 
 def closed_bucket_alert_stream(
@@ -137,26 +171,33 @@ def closed_bucket_alert_stream(
 ) -> DataFrame:
     """Alert on each quarter hour once a watermark closes it, and return all alerts queued so far.
 
-    Only rows that arrive within `wait_minutes` of their time count, in a bucket and in its baseline
-    alike. In return the state holds just the open buckets' users, and a batch costs only its own
-    rows. A bucket closes when both logs are twice the wait past its end. It is then added to
-    `output/closed_buckets`, where later weeks find their baselines.
+    A row counts if it arrives less than `wait_minutes` after its bucket's end, in a bucket and in
+    its baseline alike; `output/closed_buckets_left_out` counts the others. In return the state
+    holds just the open buckets' users. A bucket closes when both logs are a minute past that wait.
+    It is then added to `output/closed_buckets`, where later weeks find their baselines.
     """
-    folder = Output(spark, output)
+    folder, deadline = Output(spark, output), Deadline(bucket_end(), wait_minutes)
     history = RunningTable(folder, "closed_buckets", CLOSED_TABLE, maxima(*METRICS))
     outbox = Outbox(folder)
 
     def take_batch(closed: DataFrame, batch_id: int) -> None:
-        closed = materialize(closed.withColumn("month", month_of(date_of("ts"))))
+        closed = materialize(_with_month(closed))
         if closed.isEmpty():
             return
         history.upsert(closed, batch_id)
         values, past = (metric_values(monitored(rows)) for rows in (closed, history.table.read()))
-        raised = assess_against(values, past, threshold).where("is_alert")
+        raised = alerts.assess_against(values, past, threshold).where("is_alert")
         outbox.queue(ALERT_TOPIC, raised, alert_text())
 
-    logs = (timely(log, wait_minutes) for log in stream_logs(spark, source, files_per_batch))
-    totals = buckets.bucket_totals(app_events(*logs).withColumn("ts", bucket_of("event_time")))
+    streams = stream_logs(spark, source, files_per_batch)
+    logs = [log.withColumn("ts", bucket_start("time")) for log in streams]
+    timely = (deadline.watermarked(log, "event_time", F.col("time")) for log in logs)
+    totals = buckets.bucket_totals(app_events(*timely).withColumn("ts", bucket_of("event_time")))
     totals = totals.withColumn("ts", without_zone(F.col("ts.start")))
-    run_stream("closed_buckets", totals, take_batch, folder, every, mode="append")
+    counter = deadline.counter("closed_buckets", app_events(*logs), folder)
+    run_stream("closed_buckets", totals, take_batch, folder, every, "append", beside=counter)
     return outbox.read(ALERT_TOPIC).drop("message")
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", month_of(date_of("ts")))

@@ -1,6 +1,6 @@
 """What the monitoring streams hold once they have read everything, in plain DuckDB SQL."""
 
-from feedgauge.plans.alerts_sql import BUCKET, BUCKETS_OF, RULE_ON, VALUES_OF, WITH_HISTORY
+from feedgauge.plans.alerts_sql import BUCKET, BUCKETS_OF, RULE_ON, VALUES_OF
 from feedgauge.plans.slices_sql import ACTION_COUNTS
 
 _ON_TIME = f"arrived_at < {BUCKET} + INTERVAL 15 MINUTE"
@@ -15,22 +15,34 @@ FROM (SELECT user_id, time, arrived_at, action, true AS in_feed FROM feed_action
 GROUP BY ts
 """
 
-_ON_TIME_VALUES = VALUES_OF.format(buckets=BUCKETS_OF.format(seen=_ON_TIME))
+_KNOWN_AFTER = {
+    days: VALUES_OF.format(buckets=BUCKETS_OF.format(seen=f"{_ON_TIME} + INTERVAL {days} DAY"))
+    for days in (0, 7, 14, 21, 28)
+}
+_KNOWN_PAST = " UNION ALL ".join(
+    f"SELECT ts + INTERVAL {days} DAY AS ts, metric, current_value FROM ({_KNOWN_AFTER[days]})"
+    for days in (7, 14, 21, 28)
+)
+_ON_TIME_COMPARED = f"""
+SELECT latest.*, avg(past.current_value) AS mean
+FROM ({_KNOWN_AFTER[0]}) AS latest JOIN ({_KNOWN_PAST}) AS past USING (ts, metric)
+GROUP BY ALL
+"""
 ON_TIME_ALERTS = f"""
 SELECT ts, metric, current_value, baseline, diff
-FROM ({RULE_ON.format(compared=WITH_HISTORY.format(values=_ON_TIME_VALUES))}) WHERE is_alert
+FROM ({RULE_ON.format(compared=_ON_TIME_COMPARED)}) WHERE is_alert
 """
 
-_TIMELY = "arrived_at BETWEEN time - INTERVAL 5 MINUTE AND time + INTERVAL 5 MINUTE"
+_TIMELY = f"{_ON_TIME} + INTERVAL 5 MINUTE"
 _TIMELY_COMPARED = f"""
 WITH timely AS ({VALUES_OF.format(buckets=BUCKETS_OF.format(seen=_TIMELY))})
 SELECT latest.*, avg(past.current_value) AS mean
 FROM timely AS latest JOIN (
     SELECT ts + to_days(unnest([7, 14, 21, 28])) AS ts, metric, current_value FROM timely
 ) AS past USING (ts, metric)
-WHERE ts + INTERVAL 25 MINUTE <= ALL (
-    SELECT max(time) FROM feed_actions WHERE {_TIMELY}
-    UNION ALL SELECT max(time) FROM message_actions WHERE {_TIMELY}
+WHERE ts + INTERVAL 21 MINUTE <= ALL (
+    SELECT max(time) FROM feed_actions WHERE {_TIMELY} AND time <= arrived_at
+    UNION ALL SELECT max(time) FROM message_actions WHERE {_TIMELY} AND time <= arrived_at
 )
 GROUP BY ALL
 """

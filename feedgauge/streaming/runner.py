@@ -25,18 +25,26 @@ logger = logging.getLogger(__name__)
 
 
 def run_stream(
-    name: str, rows: DataFrame, sink: Sink, output: Output, every: str | None, mode: str = "update"
+    name: str,
+    rows: DataFrame,
+    sink: Sink,
+    output: Output,
+    every: str | None,
+    mode: str = "update",
+    beside: Mapping[str, DataStreamWriter] | None = None,
 ) -> None:
     """Hand each micro-batch to `sink`, until the stream ends or fails.
 
     A batch holds the new or changed rows, or in append `mode` those that have become final.
+    The streams `beside` it run for as long as it does.
     """
 
     def take(batch: DataFrame, batch_id: int) -> None:
         sink(batch, batch_id)
         logger.info("stream %s has taken batch %d", name, batch_id)
 
-    run_writers({name: rows.writeStream.outputMode(mode).foreachBatch(take)}, output, every)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(take)
+    run_writers({name: writer, **(beside or {})}, output, every)
 
 
 def run_writers(writers: Mapping[str, DataStreamWriter], output: Output, every: str | None) -> None:

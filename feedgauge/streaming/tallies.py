@@ -1,15 +1,8 @@
-"""Running totals with exact distinct users, and the tables that show them.
+"""Result tables of running totals, which every micro-batch adds to exactly once."""
 
-A stream can't count distinct values, and `dropDuplicates` would send every row of a busy account
-to one task. So users are tallied by an ordinary aggregation, which folds rows before it shuffles
-them. A tally needs no watermark, so a row can count however late it comes. That suits a few
-long-lived groups, such as weeks or experiments, whose state grows with users and not with rows.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from feedgauge.sources.folders import Folder
 from feedgauge.sources.outputs import Output
@@ -19,35 +12,6 @@ from feedgauge.sources.workspace import materialize
 STAGED_BATCH_NOTE = "_batch"
 
 
-def tally(
-    events: DataFrame,
-    by: Sequence[str],
-    audiences: Mapping[str, Column],
-    totals: Sequence[Column] = (),
-) -> DataFrame:
-    """The updates that each micro-batch makes to its groups.
-
-    An audience is the users with a row that meets its condition. The state remembers in which
-    batch each joined, and its column is 1 for a user in that batch and otherwise 0, so it is to be
-    summed. `totals` are aggregates that only grow. They come as running values, once per user and
-    once for the whole group, so the greatest is the group's.
-    """
-    batch_time = F.current_timestamp()
-    joined = (F.min(F.when(rule, F.col("batch_time"))).alias(n) for n, rule in audiences.items())
-    levels = [[*by, "user_id"], list(by)] if totals else [[*by, "user_id"]]
-    stamped = events.withColumn("batch_time", batch_time)
-    running = stamped.groupingSets(levels, *by, "user_id").agg(*joined, *totals)
-    is_user = F.col("user_id").isNotNull()
-    return running.withColumns(
-        {name: (is_user & F.col(name).eqNullSafe(batch_time)).cast("long") for name in audiences}
-    )
-
-
-def running_ctr() -> Column:
-    """The aggregate `ctr` that goes with the running totals `likes` and `views`."""
-    return F.try_divide(F.max("likes"), F.max("views")).alias("ctr")
-
-
 class RunningTable:
     """A result table that merges the updates of each micro-batch by key, exactly once.
 

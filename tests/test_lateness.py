@@ -1,7 +1,7 @@
 """Streams that wait a limited time count exactly the timely rows, and forget past periods."""
 
 import os
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from itertools import batched
 from operator import itemgetter
 
@@ -18,6 +18,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same,
     data_files,
+    message,
+    reader,
     unruly_tables,
 )
 
@@ -45,13 +47,19 @@ def in_three_files(arrivals, tmp_path_factory):
     return str(source)
 
 
-@pytest.fixture(scope="module")
-def only_timely(arrivals, tmp_path_factory):
+def only_timely(arrivals, period):
+    """The rows that arrive within the wait of their period's end. The year 1 began on a Monday."""
+
     def is_timely(row):
-        return abs(row["arrived_at"] - row["time"]) <= timedelta(minutes=WAIT_MINUTES)
+        end = row["time"] - (row["time"] - datetime.min) % period + period
+        return row["arrived_at"] < end + timedelta(minutes=WAIT_MINUTES)
+
+    return {name: list(filter(is_timely, rows)) for name, rows in arrivals.items()}
+
 
-    kept = {name: filter(is_timely, rows) for name, rows in arrivals.items()}
-    return add_rows(tmp_path_factory.mktemp("timely"), **kept)
+def left_out(spark, out, stream):
+    counts = spark.read.parquet(f"{out}/{stream}_left_out")
+    return dict(counts.select("event_date", "left_out_rows").collect())
 
 
 def oldest_in_state(spark, out, stream, key, operator=0):
@@ -81,17 +89,38 @@ def test_buckets_are_closed_once_whatever_the_batches(spark, in_three_files, out
     assert oldest_in_state(spark, out, "closed_buckets", "ts.start", operator=1) > "2025-04-07"
 
 
-def test_past_weeks_leave_the_state_but_not_the_table(spark, in_three_files, only_timely, out):
+def test_the_wait_runs_from_the_end_of_the_bucket(spark, logs, out):
+    def views(count, time, arrived=None):
+        return reader(1, f"2025-03-{time}", count, 0, arrived=arrived and f"2025-03-{arrived}")
+
+    feed = [*views(10, "07 19:01"), *views(10, "07 19:16"), *views(1, "14 20:00")]
+    # All ten count, though some come six minutes late, at the last moment, or a day early.
+    feed += views(3, "14 19:01") + views(5, "14 19:01", "14 19:07")
+    feed += views(1, "14 19:01", "14 19:19:59") + views(1, "14 19:01", "13 12:00")
+    feed += views(6, "14 19:16") + views(4, "14 19:16", "14 19:35")
+    talk = [message(1, 2, time) for time in {row["time"] for row in feed}]
+    source = logs(feed_actions=feed, message_actions=talk)
+    alerts = streaming.closed_bucket_alert_stream(spark, source, out).collect()
+    assert [row[:4] for row in alerts] == [(datetime(2025, 3, 14, 19, 15), "views", 6, 10)]
+    assert left_out(spark, out, "closed_buckets") == {date(2025, 3, 14): 4}
+
+
+def test_a_week_is_final_after_the_wait(spark, arrivals, in_three_files, logs, out):
     flow = streaming.weekly_audience_stream(
         spark, in_three_files, out, files_per_batch=1, wait_minutes=WAIT_MINUTES
     )
-    assert_matches_sql(flow, only_timely, live_sql.WEEKLY_STATUS_COUNTS)
-    assert oldest_in_state(spark, out, "weekly_audiences", "this_week") == "2025-03-31"
+    timely = only_timely(arrivals, timedelta(weeks=1))
+    assert_matches_sql(flow, logs(**timely), live_sql.WEEKLY_STATUS_COUNTS)
+    missed = len(arrivals["feed_actions"]) - len(timely["feed_actions"])
+    assert sum(left_out(spark, out, "weekly_audiences").values()) == missed > 0
 
 
-def test_past_hours_leave_the_state_but_not_the_table(spark, in_three_files, only_timely, out):
+def test_past_hours_leave_the_state_but_not_the_table(spark, arrivals, in_three_files, logs, out):
     hours = streaming.active_users_stream_approx(
         spark, in_three_files, out, files_per_batch=1, wait_minutes=WAIT_MINUTES
     )
-    assert_same(hours, streaming.active_users_stream_approx(spark, only_timely))
+    timely = only_timely(arrivals, timedelta(hours=1))
+    assert_same(hours, streaming.active_users_stream_approx(spark, logs(**timely)))
+    missed = sum(len(rows) - len(timely[name]) for name, rows in arrivals.items())
+    assert sum(left_out(spark, out, "hourly_users").values()) == missed > 0
     assert oldest_in_state(spark, out, "hourly_users", "hour_time") > "2025-04-08"

@@ -1,36 +1,30 @@
-"""A log without date folders is read only around the days that a job needs."""
+"""Logs of every size are read the same way, and filed logs only where a job needs them."""
 
+import re
 import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedgauge import plans, streaming
 from feedgauge.plans import abtest_sql, alerts_sql, reports_sql, scorecards_sql, slices_sql
-from feedgauge.sources import row_groups
 from feedgauge.sources.logs import read_arrivals, read_feed, read_log_on
-from tests.support import action, add_rows, assert_matches_sql, unruly_tables
+from tests.support import action, add_rows, assert_matches_sql, data_files, unruly_tables
 
 MONDAY = date(2025, 3, 3)
 
 
-@pytest.fixture(autouse=True)
-def every_log_is_large(monkeypatch):
-    monkeypatch.setattr(row_groups, "MIN_LOG_BYTES", 0)
-
-
 @pytest.fixture(scope="module")
-def in_order_of_arrival(tmp_path_factory):
+def filed(spark, tmp_path_factory):
     source = add_rows(tmp_path_factory.mktemp("arrivals"), **unruly_tables())
-    return rewritten(source, row_group_size=50)
-
-
-def rewritten(source, **options):
-    for file in Path(source).glob("*_actions.parquet/*.parquet"):
-        pq.write_table(pq.read_table(file).sort_by("arrived_at"), file, **options)
-    return source
+    output = tmp_path_factory.mktemp("filed")
+    streaming.log_filing_stream(spark, source, str(output))
+    for table in ("experiments.parquet", "job_runs.parquet"):
+        shutil.copytree(Path(source, table), output / table)
+    return source, str(output)
 
 
 def first_and_last_moments(first_day, days):
@@ -45,33 +39,45 @@ def returned_and_scanned(rows):
     return returned, scan.metrics().apply("numOutputRows").value()
 
 
-@pytest.mark.parametrize("unit", ["ms", "us"])
-def test_other_days_are_not_read_whatever_is_filtered_later(spark, logs, unit):
-    source = logs(feed_actions=first_and_last_moments(MONDAY, 28))
-    rewritten(source, row_group_size=1, coerce_timestamps=unit)
-    week = read_feed(spark, source, date(2025, 3, 10), date(2025, 3, 16))
+def test_other_days_of_a_filed_log_are_not_read(spark, logs, out):
+    rows = first_and_last_moments(MONDAY, 28)
+    logs(feed_actions=rows[::2])
+    streaming.log_filing_stream(spark, logs(feed_actions=rows[1::2]), out)
+    assert len(data_files(f"{out}/feed_actions.parquet")) == 28
+    week = read_feed(spark, out, date(2025, 3, 10), date(2025, 3, 16))
     assert returned_and_scanned(week) == (14, 14)
-    assert returned_and_scanned(week.where("exp_group in (1, 2)")) == (14, 14)
-    assert returned_and_scanned(read_feed(spark, source, date(2025, 3, 30))) == (2, 2)
-    mondays = read_log_on(spark, source, "feed_actions", [MONDAY, date(2025, 3, 17)])
+    assert returned_and_scanned(week.where("exp_group in (3, 4)")) == (0, 0)
+    assert returned_and_scanned(read_feed(spark, out, date(2025, 3, 30))) == (2, 2)
+    mondays = read_log_on(spark, out, "feed_actions", [MONDAY, date(2025, 3, 17)])
     assert returned_and_scanned(mondays) == (4, 4)
 
 
-def test_earlier_arrivals_are_not_read_from_date_folders_either(spark, logs, out):
+def test_earlier_arrivals_of_a_filed_log_are_not_read(spark, logs, out):
     streaming.log_filing_stream(spark, logs(feed_actions=first_and_last_moments(MONDAY, 3)), out)
     late = [action(1, "2025-03-03", arrived=f"2025-04-01 {hour}:00") for hour in (11, 12)]
     source = logs(feed_actions=late)
     streaming.log_filing_stream(spark, source, out)
-    for location in (source, out):
+    for location, scanned in ((source, 8), (out, 2)):
         arrived = read_arrivals(spark, location, "feed_actions", datetime(2025, 4, 1, 12))
-        assert returned_and_scanned(arrived) == (1, 2)
-    assert not row_groups.can_skip(spark, f"{out}/feed_actions.parquet", "time")
+        assert returned_and_scanned(arrived) == (1, scanned)
+
+
+def test_small_and_large_logs_get_the_same_plan(spark, logs):
+    def plan(source):
+        week = read_feed(spark, source, MONDAY, date(2025, 3, 9)).where("exp_group = 1")
+        return re.sub(r"#\d+", "", week._jdf.queryExecution().executedPlan().toString())
+
+    source = logs(feed_actions=first_and_last_moments(MONDAY, 3))
+    small = plan(source)
+    filler = spark.range(5_000_000).select(F.xxhash64("id").alias("user_id"))
+    filler.write.mode("append").parquet(f"{source}/feed_actions.parquet")
+    assert plan(source) == small
 
 
 @pytest.mark.parametrize("day", [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 2)])
 def test_days_of_a_reset_device_clock_can_be_read(spark, logs, day):
     source = logs(feed_actions=first_and_last_moments(date(1969, 12, 30), 5))
-    assert read_feed(spark, rewritten(source, row_group_size=1), day, day).count() == 2
+    assert read_feed(spark, source, day, day).count() == 2
 
 
 def test_a_job_on_the_feed_needs_no_other_table_and_may_name_sources_by_pattern(spark, tmp_path):
@@ -83,10 +89,13 @@ def test_a_job_on_the_feed_needs_no_other_table_and_may_name_sources_by_pattern(
     assert [row.current_value for row in verdicts.collect()] == [2, 2, 2]
 
 
-def test_times_in_the_legacy_encoding_are_read_in_full(spark, logs):
+def test_files_may_store_their_times_in_any_mix_of_encodings(spark, logs):
     source = logs(feed_actions=first_and_last_moments(MONDAY, 3))
-    rewritten(source, row_group_size=1, use_deprecated_int96_timestamps=True)
-    assert returned_and_scanned(read_feed(spark, source, MONDAY, MONDAY)) == (2, 6)
+    (file,) = Path(source, "feed_actions.parquet").iterdir()
+    rows = pq.read_table(file)
+    pq.write_table(rows, file.with_name("millis.parquet"), coerce_timestamps="ms")
+    pq.write_table(rows, file.with_name("legacy.parquet"), use_deprecated_int96_timestamps=True)
+    assert read_feed(spark, source, MONDAY, MONDAY).count() == 6
 
 
 @pytest.mark.parametrize(
@@ -101,5 +110,6 @@ def test_times_in_the_legacy_encoding_are_read_in_full(spark, logs):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_skipping_loses_no_late_or_early_row(spark, in_order_of_arrival, job, query):
-    assert_matches_sql(job(spark, in_order_of_arrival), in_order_of_arrival, query)
+def test_skipping_loses_no_late_or_early_row(spark, filed, job, query):
+    source, by_date = filed
+    assert_matches_sql(job(spark, by_date), source, query)

@@ -2,7 +2,6 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -10,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from feedgauge import streaming
 from feedgauge.plans import slices_sql
+from feedgauge.sources.outbox import OUTBOX
 from feedgauge.sources.tables import Table
 from feedgauge.streaming import live_sql, loading_sql, monitoring_sql
+from feedgauge.streaming.monitoring import CHECK_NOTE
 from feedgauge.streaming.runner import STATE_SETTINGS
 from tests.support import (
     action,
@@ -104,29 +105,40 @@ def bucket(moment, views):
     }
 
 
-def test_a_bucket_that_is_still_open_is_not_checked(spark, logs):
-    soon = datetime.now(timezone.utc).replace(tzinfo=None) + timedelta(minutes=5)
-    logs(**bucket(soon - timedelta(weeks=1), 10))
-    assert streaming.anomaly_alert_stream(spark, logs(**bucket(soon, 1))).isEmpty()
+def outbox(spark, out):
+    queued = spark.read.schema(OUTBOX.schema).parquet(f"{out}/outbox").collect()
+    return sorted((row.ts.day, row.topic, row.current_value, row.baseline) for row in queued)
 
 
-def test_every_bucket_is_checked_once_whenever_its_rows_are_delivered(spark, logs, out):
-    def alerts_after(rows, **options):
-        queued = streaming.anomaly_alert_stream(spark, logs(**rows), out, **options).collect()
-        return sorted((row.ts.day, row.current_value, row.baseline) for row in queued)
+@pytest.mark.parametrize("year", [2025, 2431])
+@pytest.mark.parametrize("more_views, alerts", [(8, []), (3, [(21, "alert", 5, 10)])])
+def test_a_run_split_inside_a_bucket_ends_like_one_run(spark, logs, out, year, more_views, alerts):
+    logs(**bucket(f"{year}-03-14 19:20", 10))
+    streaming.anomaly_alert_stream(spark, logs(**bucket(f"{year}-03-21 19:20", 2)), f"{out}/split")
+    assert outbox(spark, f"{out}/split") == [(21, "provisional_alert", 2, 10)]
 
+    logs(feed_actions=reader(1, f"{year}-03-21 19:28", more_views, 0))
+    source = logs(**bucket(f"{year}-03-21 19:35", 1))
+    for run in ("split", "whole"):
+        streaming.anomaly_alert_stream(spark, source, f"{out}/{run}")
+        assert outbox(spark, f"{out}/{run}") == alerts
+
+
+def test_history_counts_as_it_had_arrived_whenever_it_is_delivered(spark, logs, out):
     logs(**bucket("2025-03-07 19:20", 10))
-    lagging = {"complete_until": datetime(2025, 3, 21, 19, 25)}
-    assert alerts_after(bucket("2025-03-21 19:20", 2), **lagging) == []
-    assert alerts_after({"feed_actions": reader(1, "2025-03-21 19:28", 8, 0)}) == []
-    # The week between turns up last. It alerts, but doesn't reopen the one that was checked.
-    assert alerts_after(bucket("2025-03-14 19:20", 30)) == [(14, 30, 10)]
+    logs(**bucket("2025-03-21 19:20", 10))
+    assert streaming.anomaly_alert_stream(spark, logs(**bucket("2025-03-22", 1)), out).isEmpty()
+    # The week between turns up last. Its late rows arrive just before and at the next one's end.
+    logs(feed_actions=reader(1, "2025-03-14 19:20", 4, 0, arrived="2025-03-21 19:29:59"))
+    logs(feed_actions=reader(1, "2025-03-14 19:20", 99, 0, arrived="2025-03-21 19:30:00"))
+    streaming.anomaly_alert_stream(spark, logs(**bucket("2025-03-14 19:20", 30)), out)
+    assert outbox(spark, out) == [(14, "alert", 30, 10), (21, "alert", 10, 22)]
 
 
 def test_a_running_stream_alerts_once_both_logs_have_moved_on(spark, logs, out):
-    def wait_for(folder):
-        deadline = time.monotonic() + 120
-        while not Path(out, folder).exists():
+    def wait_until_closed(bucket_start):
+        deadline, note = time.monotonic() + 120, Path(out, "alert_history", CHECK_NOTE)
+        while not (note.exists() and bucket_start in note.read_text()):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
@@ -135,10 +147,11 @@ def test_a_running_stream_alerts_once_both_logs_have_moved_on(spark, logs, out):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(streaming.anomaly_alert_stream, spark, source, out, "1 second")
         try:
-            wait_for("checked_buckets/month=2025-03-01")
+            wait_until_closed("2025-04-04 19:00")
+            assert outbox(spark, out) == []
             logs(feed_actions=reader(1, "2025-04-04 19:29", 3, 0))
             logs(**bucket("2025-04-04 19:35", 1))
-            wait_for("checked_buckets/month=2025-04-01")
+            wait_until_closed("2025-04-04 19:15")
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
