@@ -18,24 +18,10 @@ from feedgauge.operators.slicing import SLICE
 from feedgauge.plans.defaults import ARRIVED_FROM, TODAY
 from feedgauge.session import unless_set
 from feedgauge.sources.logs import read_arrivals, read_feed, read_logs
-from feedgauge.sources.schemas import BYTES, DATE, DATES, FEED, INT, LONG, TEXT, columns
+from feedgauge.sources.schemas import BYTES, DATE, FEED, TEXT, columns
 from feedgauge.sources.tables import Layout, Table
-from feedgauge.sources.workspace import materialize
-
-USER_TABLE = Layout(
-    columns(
-        user_id=LONG,
-        first_day=DATE,
-        last_day=DATE,
-        active_days=LONG,
-        weeks_visited=DATES,
-        active_dates=DATES,
-        version=INT,
-    ),
-    key=("user_id",),
-    partition_by="version",
-    large=True,
-)
+from feedgauge.sources.users import UserTable
+
 SKETCH_TABLE = Layout(
     columns(event_date=DATE, dimension=TEXT, dimension_value=TEXT, sketch=BYTES),
     key=("event_date", *SLICE),
@@ -80,19 +66,17 @@ def user_activity_state_merge(
 ) -> DataFrame:
     """Merge feed rows that arrived from a moment on into the table of each user's active days.
 
-    An empty table is first built from the earlier arrivals. The table can't be rebuilt from new
-    rows alone, so a merge that changes anything adds a `version` instead of overwriting the last.
-    New rows dated before `first_day` aren't looked for. Returns every user with a `merge_result`
-    of inserted, updated or unchanged.
+    An empty table is first built from the earlier arrivals. A merge then looks up only the users
+    with new rows, and writes only those that they change. New rows dated before `first_day` aren't
+    looked for. Returns every user with a `merge_result` of inserted, updated or unchanged.
     """
-    table = Table(spark, target, USER_TABLE)
-    if not table.partitions():
+    table = UserTable(spark, target)
+    if table.is_empty():
         earlier = read_feed(spark, source).where(F.col("arrived_at") < moment(arrived_from))
-        _add_version(table, audience.user_activity(earlier))
+        table.merge(audience.user_activity(earlier))
     arrived = audience.user_activity(read_arrivals(spark, source, FEED, arrived_from, first_day))
-    merged = materialize(audience.merge_activity(table.read([_version(table)]), arrived))
-    if not merged.where(F.col("merge_result") != "unchanged").isEmpty():
-        _add_version(table, merged)
+    changed = table.merge(arrived).select("user_id", "merge_result")
+    merged = table.read().join(changed, "user_id", "left").fillna("unchanged", "merge_result")
     return audience.describe_activity(merged).select(
         "user_id", "first_day", "last_day", "active_days", "weeks_visited", "merge_result"
     )
@@ -179,10 +163,10 @@ def known_activity(
     """Users' active days, up to `today` if given: from the merged user table, or else `of_feed`."""
     if not user_table:
         return of_feed(read_feed(spark, source, last_day=today))
-    table = Table(spark, user_table, USER_TABLE)
-    if not table.partitions():
+    table = UserTable(spark, user_table)
+    if table.is_empty():
         raise ValueError(f"{user_table} is empty; user_activity_state_merge fills it")
-    stored = table.read([_version(table)])
+    stored = table.read()
     return audience.activity_until(stored, today) if today else stored
 
 
@@ -192,12 +176,3 @@ def _cohorts(
     recent = partial(audience.recent_activity, earliest=today - timedelta(days=days_back + 1))
     activity = known_activity(spark, source, today, user_table, recent)
     return retention.recent_cohorts(activity, today, days_back)
-
-
-def _version(table: Table) -> int:
-    return max(map(int, table.partitions()), default=0)
-
-
-def _add_version(table: Table, activity: DataFrame) -> None:
-    version = F.lit(_version(table) + 1)
-    table.replace(audience.describe_activity(activity).withColumn("version", version))

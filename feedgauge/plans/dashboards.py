@@ -1,8 +1,9 @@
 """The tables behind the four dashboards."""
 
+import json
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from feedgauge.functions.metrics import ctr
 from feedgauge.functions.periods import (
     as_utc,
     date_of,
+    dated,
     last_closed_bucket,
     moment,
     monday_of,
@@ -22,15 +24,26 @@ from feedgauge.operators.buckets import FEED_METRICS, bucket_totals, bucketed_ev
 from feedgauge.operators.daily import app_kpis, app_user_days
 from feedgauge.operators.slicing import SLICE, slice_activity
 from feedgauge.plans.defaults import CLOCK
-from feedgauge.sources.logs import read_feed, read_logs_on, read_messages
+from feedgauge.sources.logs import arrived_days, read_feed, read_logs_on
 from feedgauge.sources.outputs import Output
-from feedgauge.sources.workspace import materialize
+from feedgauge.sources.schemas import DATE, DOUBLE, LONG, columns
+from feedgauge.sources.tables import Layout
+from feedgauge.sources.users import UserTable
+from feedgauge.sources.workspace import materialize, side_by_side
 
 DASHBOARDS = ("feed_overview", "live_feed", "app_overview", "product_metrics")
 DAILY_FEED_FIGURES = ("feed_users", "views", "likes", "ctr", "active_posts")
 AUDIENCE_DAYS = 30
 # The live chart lays today over yesterday and over the same day of last week.
 LIVE_DAYS_BACK = (0, 1, 7)
+DAILY_USERS = ("feed_users", "message_users", "both_users", "app_users")
+DAILY_COUNTS = (*DAILY_USERS, "views", "likes", "active_posts", "sent_messages")
+FIGURES_TABLE = Layout(
+    columns(event_date=DATE, **dict.fromkeys(DAILY_COUNTS, LONG), ctr=DOUBLE),
+    key=("event_date",),
+    partition_by="event_date",
+)
+REFRESH_NOTE = "_refreshed.json"
 
 
 class Panel(NamedTuple):
@@ -52,23 +65,56 @@ def dashboard_refresh(
 
     Each chart gets a small typed table in `output/<dashboard>/<panel>`, so that a BI tool never
     queries the logs. live_feed needs only three days, so it can be refreshed alone every quarter
-    hour. Returned is every written figure: dashboard, panel, point, metric and value.
+    hour. The others keep past days' figures and users in `output/_history`, so after the first
+    refresh they read only the days that got new rows, and the last month for the audience.
+    Returned is every written figure: dashboard, panel, point, metric and value.
     """
     if not dashboards or not set(dashboards) <= set(DASHBOARDS):
         raise ValueError(f"choose dashboards from {list(DASHBOARDS)}, not {list(dashboards)}")
-    content, chosen = Dashboards(spark, source, as_utc(clock)), sorted(set(dashboards))
+    folder = Output(spark, output)
+    content, chosen = Dashboards(folder, source, as_utc(clock)), sorted(set(dashboards))
     panels = [(name, panel) for name in chosen for panel in getattr(content, name)()]
     tables = {f"{name}/{panel.name}": panel.rows for name, panel in panels}
-    written = Output(spark, output).write_all(**tables).values()
+    written = folder.write_all(**tables).values()
     figures = (_figures(name, panel, rows) for (name, panel), rows in zip(panels, written))
     return reduce(DataFrame.union, figures)
 
 
+class PastDays:
+    """Stored daily `figures`, and the activity of the feed's `readers` and of all `app_users`."""
+
+    def __init__(self, output: Output):
+        self._spark = output.spark
+        self.figures = output.table("_history/daily_figures", FIGURES_TABLE)
+        self.readers = UserTable(output.spark, output.path("_history/readers"))
+        self.app_users = UserTable(output.spark, output.path("_history/app_users"))
+
+    def refresh(self, source: str, today: date) -> None:
+        """Count the days before `today` again that got new rows. Later ones wait for their turn."""
+        note = self.figures.folder.read_note(REFRESH_NOTE)
+        since, waiting = json.loads(note) if note else (datetime.min.isoformat(), [])
+        touched, reached = arrived_days(self._spark, source, datetime.fromisoformat(since))
+        touched = {*touched, *map(date.fromisoformat, waiting)}
+        if due := {day for day in touched if day < today}:
+            feed, messages = read_logs_on(self._spark, source, due)
+            user_days = materialize(app_user_days(feed, messages))
+            side_by_side(
+                self._spark,
+                partial(self.figures.replace, app_kpis(user_days, feed)),
+                partial(self.readers.merge, audience.user_activity(_of_readers(user_days))),
+                partial(self.app_users.merge, audience.user_activity(user_days)),
+            )
+        progress = json.dumps([reached, sorted(touched - due)], default=str)
+        self.figures.folder.write_note(REFRESH_NOTE, progress)
+
+
 class Dashboards:
     """A method per dashboard that gives its panels. What several need is computed once."""
 
-    def __init__(self, spark: SparkSession, source: str, clock: datetime):
-        self._spark, self._source, self._clock, self._today = spark, source, clock, clock.date()
+    def __init__(self, output: Output, source: str, clock: datetime):
+        self._output, self._spark, self._source = output, output.spark, source
+        self._clock, self._today = clock, clock.date()
+        self._yesterday = self._today - timedelta(days=1)
 
     def feed_overview(self) -> list[Panel]:
         """The feed's daily figures, its audience of the last month, and this week's top posts."""
@@ -116,8 +162,8 @@ class Dashboards:
 
     def product_metrics(self) -> list[Panel]:
         """The feed's trailing audiences, its weekly flow, and the retention of recent cohorts."""
-        readers = self._user_days.where(F.col("feed_rows") > 0)
-        activity, today = materialize(audience.user_activity(readers)), self._today
+        readers = self._activity(self._past.readers, _of_readers(self._todays_users))
+        activity, today = materialize(readers), self._today
         rolling = audience.with_stickiness(audience.rolling_audience(activity))
         flow = audience.weekly_flow(activity, today).drop("week_label")
         cohorts = retention.cohort_rates(retention.recent_cohorts(activity, today))
@@ -128,13 +174,29 @@ class Dashboards:
         ]
 
     @cached_property
-    def _user_days(self) -> DataFrame:
-        messages = read_messages(self._spark, self._source, last_day=self._today)
-        return materialize(app_user_days(self._feed(), self._so_far(messages)))
+    def _past(self) -> PastDays:
+        past = PastDays(self._output)
+        past.refresh(self._source, self._today)
+        return past
+
+    @cached_property
+    def _todays_users(self) -> DataFrame:
+        logs = read_logs_on(self._spark, self._source, [self._today])
+        return materialize(app_user_days(*map(self._so_far, logs)))
 
     @cached_property
     def _kpis(self) -> DataFrame:
-        return materialize(app_kpis(self._user_days, self._feed()))
+        today = app_kpis(self._todays_users, self._feed(self._today)).drop("new_users")
+        days = self._past.figures.read().where(dated(last_day=self._yesterday)).unionByName(today)
+        # A late row can move a user's first day, so newcomers aren't stored by day.
+        users = self._activity(self._past.app_users, self._todays_users)
+        starts = users.groupBy(F.get("active_dates", 0).alias("event_date"))
+        newcomers = starts.agg(F.count("*").alias("new_users"))
+        return materialize(days.join(newcomers, "event_date", "left").fillna(0, "new_users"))
+
+    def _activity(self, stored: UserTable, todays: DataFrame) -> DataFrame:
+        past = audience.activity_until(stored.read(), self._yesterday)
+        return audience.merge_activity(past, audience.user_activity(todays)).drop("merge_result")
 
     def _feed(self, first_day: date | None = None) -> DataFrame:
         return self._so_far(read_feed(self._spark, self._source, first_day, self._today))
@@ -143,6 +205,10 @@ class Dashboards:
         return log.where(F.col("time") < moment(self._clock))
 
 
+def _of_readers(user_days: DataFrame) -> DataFrame:
+    return user_days.where(F.col("feed_rows") > 0)
+
+
 def _figures(dashboard: str, panel: Panel, rows: DataFrame) -> DataFrame:
     metrics = [F.col(name).cast("double") for name in rows.columns if name not in panel.axes]
     labelled = rows.select(

@@ -15,10 +15,11 @@ from feedgauge.sources.schemas import DATE, EXPORT_LINES, FEED, LOGS, LONG, TEXT
 from feedgauge.sources.tables import Layout
 from feedgauge.sources.workspace import materialize, side_by_side
 
+# Copies of a line are equal in all columns, so a line is only looked for under its arrival date.
 QUARANTINE = Layout(
-    columns(line_id=LONG, payload=TEXT, arrived_at=TIME, status=TEXT),
+    columns(line_id=LONG, payload=TEXT, arrived_at=TIME, status=TEXT, arrival_date=DATE),
     key=("line_id",),
-    partition_by="status",
+    partition_by="arrival_date",
     large=True,
 )
 
@@ -43,10 +44,11 @@ class ExportTables:
         parsed = materialize(parse_lines(lines, self._log_name))
         is_ok = F.col("status") == "ok"
         sound = parsed.where(is_ok).withColumn("event_date", date_of("time"))
+        broken = parsed.where(~is_ok).withColumn("arrival_date", date_of("arrived_at"))
         side_by_side(
             lines.sparkSession,
             partial(self.loaded.append_missing, sound),
-            partial(self.quarantine.append_missing, parsed.where(~is_ok)),
+            partial(self.quarantine.append_missing, broken),
         )
 
     def read(self) -> DataFrame:

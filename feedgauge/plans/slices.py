@@ -7,21 +7,20 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import date_of, dated_on, moment
+from feedgauge.functions.periods import as_utc, date_of, dated_on, moment
 from feedgauge.operators import daily
-from feedgauge.operators.events import app_events
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.slicing import SLICE
 from feedgauge.plans.defaults import ARRIVED_FROM, TODAY
 from feedgauge.sources.logs import (
-    read_arrivals,
+    arrived_days,
     read_feed,
     read_logs,
     read_logs_on,
     read_messages,
     read_successful_runs,
 )
-from feedgauge.sources.schemas import DATE, LOGS, LONG, TEXT, columns
+from feedgauge.sources.schemas import DATE, LONG, TEXT, columns
 from feedgauge.sources.tables import Layout, Table
 
 REPORTING_TABLE = Layout(
@@ -32,6 +31,7 @@ REPORTING_TABLE = Layout(
     partition_by="event_date",
 )
 BACKFILL_NOTE = "_backfill.json"
+MERGE_NOTE = "_merged.json"
 BACKFILL_STEP_DAYS = 56
 
 logger = logging.getLogger(__name__)
@@ -93,20 +93,27 @@ def daily_slices_late_merge(
 ) -> DataFrame:
     """Merge rows that arrived from a moment on into the reporting table, and show what changed.
 
-    Days that the table lacks are first filled from the earlier arrivals. Distinct counts can't be
-    patched, so each day with a new row is computed again; other days are left alone, and those
-    before `first_day` aren't even looked at. Returns the table with a `merge_result` of inserted,
-    updated or unchanged.
+    The first merge fills the days that the table lacks from the earlier arrivals. The table then
+    notes how far it has got, so later merges look at new arrivals only, and at any that a skipped
+    run left out. Distinct counts can't be patched, so each day with a new row is computed again;
+    other days are left alone, and those before `first_day` aren't even looked at. Returns the
+    table with a `merge_result` of inserted, updated or unchanged.
     """
-    table = Table(spark, target, REPORTING_TABLE)
-    is_stored = dated_on(map(date.fromisoformat, table.partitions()))
-    is_lacking = (F.col("arrived_at") < moment(arrived_from)) & ~is_stored
-    earlier = (log.where(is_lacking) for log in read_logs(spark, source, first_day))
-    table.replace(daily.daily_slices(*earlier))
-
-    arrived = (read_arrivals(spark, source, log, arrived_from, first_day) for log in LOGS)
-    touched = table.partitions_of(app_events(*arrived))
+    table, since = Table(spark, target, REPORTING_TABLE), as_utc(arrived_from)
+    progress = json.loads(table.folder.read_note(MERGE_NOTE) or "{}")
+    wanted_from = (first_day or date.min).isoformat()
+    if not progress or wanted_from < progress["filled_from"]:
+        is_stored = dated_on(map(date.fromisoformat, table.partitions()))
+        is_lacking = (F.col("arrived_at") < moment(since)) & ~is_stored
+        earlier = (log.where(is_lacking) for log in read_logs(spark, source, first_day))
+        table.replace(daily.daily_slices(*earlier))
+        progress["filled_from"] = wanted_from
+    if "reached" in progress:
+        since = min(since, datetime.fromisoformat(progress["reached"]))
+
+    touched, reached = arrived_days(spark, source, since, first_day)
     merged = table.sync(daily.daily_slices(*read_logs_on(spark, source, touched)), touched)
+    table.folder.write_note(MERGE_NOTE, json.dumps(progress | {"reached": reached.isoformat()}))
     key = list(REPORTING_TABLE.key)
     marked = table.read().join(merged.select(*key, "merge_result"), key, "left")
     return marked.fillna("unchanged", "merge_result")

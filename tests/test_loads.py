@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedgauge import plans
-from feedgauge.plans import audience_sql, slices_sql
+from feedgauge.plans import audience_sql, slices, slices_sql
 from feedgauge.sources.logs import read_feed
 from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.tables import Table
+from feedgauge.sources.users import VERSIONS_PER_SNAPSHOT, UserTable
 from tests.support import (
     action,
     add_rows,
@@ -123,6 +124,37 @@ def test_a_merge_rewrites_only_days_with_new_rows_and_only_once(spark, logs, out
     assert data_files(out) == files
 
 
+def test_later_merges_search_no_history_and_make_up_for_skipped_ones(spark, logs, out, monkeypatch):
+    plans.daily_slices_late_merge(spark, logs(feed_actions=[action(1, "2025-03-29")]), target=out)
+    monkeypatch.delattr(slices, "read_logs")
+    source = logs(feed_actions=[action(2, "2025-04-02"), action(3, "2025-04-06")])
+    merged = plans.daily_slices_late_merge(spark, source, datetime(2025, 4, 6), out)
+    assert_matches_sql(merged.drop("merge_result"), source, slices_sql.DAILY_SLICES)
+
+
+def test_user_merges_store_only_changes_and_survive_a_stop(spark, out, monkeypatch):
+    def merge(users, day):
+        rows = [(user, [date(2025, 3, day)]) for user in users]
+        activity = spark.createDataFrame(rows, "user_id long, active_dates array<date>")
+        UserTable(spark, out).merge(activity.coalesce(1))
+
+    def failing_midway(table, rows):
+        replace(table, rows.where("assert_true(user_id != 150, 'stopped by the test') IS NULL"))
+
+    replace = Table.replace
+    merge(range(200), 1)
+    for number in range(1, 2 * VERSIONS_PER_SNAPSHOT + 2):
+        if number == 2 * VERSIONS_PER_SNAPSHOT:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="by the test"):
+                patch.setattr(Table, "replace", failing_midway)
+                merge([0, number], number + 1)
+        merge([0, number], number + 1)
+    assert spark.read.parquet(out).count() == 2 * 200 + 2 * (2 * VERSIONS_PER_SNAPSHOT - 2)
+    stored = {user: [d.day for d in days] for user, days in UserTable(spark, out).read().collect()}
+    visited_again = {user: [1, user + 1] for user in range(1, 18)}
+    assert stored == dict.fromkeys(range(200), [1]) | visited_again | {0: list(range(1, 19))}
+
+
 def test_rows_of_a_broken_device_clock_are_merged_like_any_other(spark, logs):
     days, arrivals = ("0001-01-01", "0999-06-01", "9999-12-30"), ("2025-03-01", "2025-04-02")
     source = logs(feed_actions=[action(1, day, arrived=at) for day in days for at in arrivals])
@@ -180,6 +212,7 @@ def test_an_export_is_loaded_once_and_bad_lines_keep_their_text(spark, logs, out
     quarantine = spark.read.parquet(f"{out}/feed_actions_quarantine").collect()
     assert {row.status: row.payload for row in quarantine} == broken
     assert Path(out, "feed_actions.parquet", "event_date=2025-04-09").is_dir()
+    assert Path(out, "feed_actions_quarantine", "arrival_date=2025-04-09").is_dir()
     typed = (7, None, "", datetime(2025, 4, 9, 23, 59, 59), -1, 2, " iOS", 0)
     assert [tuple(row)[:8] for row in read_feed(spark, out).collect()] == [typed] * 2
 
