@@ -48,12 +48,12 @@ def pooled_ctr() -> Column:
     return F.try_divide(F.sum("likes"), F.sum("views"))
 
 
-def smoothed_ctr(group_ctr: str, strength: float = SMOOTHING_VIEWS) -> Column:
+def smoothed_ctr(group_ctr: str, strength: float | Column = SMOOTHING_VIEWS) -> Column:
     """A user's rate pulled towards the group's; the fewer their views, the stronger the pull."""
     return F.try_divide(F.col("likes") + strength * F.col(group_ctr), F.col("views") + strength)
 
 
-def user_bucket(buckets: int = USER_BUCKETS) -> Column:
+def user_bucket(buckets: int | Column = USER_BUCKETS) -> Column:
     """A stable `bucket` from 0 to `buckets` - 1 that depends on the user alone."""
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
 

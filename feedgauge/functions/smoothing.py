@@ -4,6 +4,7 @@ This is ETS(A,Ad,A) of Hyndman, Koehler, Ord and Snyder, "Forecasting with Expon
 (2008). Each step depends on the one before, which is why it isn't a column expression.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,7 +43,7 @@ class Fit:
 
     damping: float
     gains: np.ndarray
-    coefficient: float
+    coefficient: float | np.ndarray
     level: float
     slope: float
     season: np.ndarray
@@ -95,6 +96,19 @@ def fit(
     return Fit(damping, GAINS[best], coefficients[best], level, slope, season, errors)
 
 
+def fit_several(target: np.ndarray, regressors: Sequence[np.ndarray], damping: float) -> Fit:
+    """`fit` under the penalty fixed_ridge for any number of regressors, with a coefficient each."""
+    errors, *state = _smooth(np.column_stack([target, *regressors]).astype(float), damping)
+    nets = np.ones((len(GAINS), errors.shape[1]))
+    for net, (y, *x) in zip(nets, errors.T):
+        x = np.column_stack(x)
+        noise = np.square(y - x @ np.linalg.lstsq(x, y)[0]).mean()
+        net[1:] = -np.linalg.solve(x.T @ x + max(noise, 1e-9) * np.eye(x.shape[1]), x.T @ y)
+    best = np.square(np.einsum("tcg,gc->tg", errors, nets)).sum(axis=0).argmin()
+    level, slope, season, errors = (part[..., best] @ nets[best] for part in (*state, errors))
+    return Fit(damping, GAINS[best], -nets[best, 1:], level, slope, season, errors)
+
+
 def _smooth(series: np.ndarray, damping: float) -> tuple[np.ndarray, ...]:
     """Errors and final state of each column of `series`; the last axis runs over `GAINS`."""
     days = series.reshape(-1, HOURS_PER_DAY, series.shape[1], 1).repeat(len(GAINS), axis=-1)

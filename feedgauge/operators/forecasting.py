@@ -97,27 +97,26 @@ def hours_ahead(splits: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def predictions(fits: DataFrame, timeline: Timeline) -> DataFrame:
-    """`hours_ahead` of `fit` with the prediction, its three parts, and its bounds if drawn.
-
-    Users come whole, so a bound is a count, unless the prediction itself lies beyond that.
-    """
+    """`hours_ahead` of `fit` with the prediction, its three parts, and its bounds if drawn."""
     arrays = ("posts", "trend", "seasonality", "error_5", "error_95")
     hours = hours_ahead(fits, timeline).withColumns({name: F.get(name, "lead") for name in arrays})
     regression = F.coalesce(F.col("coefficient") * F.col("posts"), F.lit(0.0))
     prediction = F.col("trend") + F.col("seasonality") + regression
+    return hours.withColumns({"regression": regression, **bounded(prediction)})
+
+
+def bounded(prediction: Column) -> dict[str, Column]:
+    """The `BOUNDED` columns, given the quantiles `error_5` and `error_95` of its error.
+
+    Users come whole, so a bound is a count, unless the prediction itself lies beyond that.
+    """
 
     def bound(error: str, outer: Callable[[Column, Column], Column]) -> Column:
         users = F.greatest(F.rint(prediction + F.col(error)), F.lit(0.0))
         return F.when(F.col(error).isNotNull(), outer(users, prediction))
 
-    return hours.withColumns(
-        {
-            "regression": regression,
-            "prediction_5": bound("error_5", F.least),
-            "prediction": prediction,
-            "prediction_95": bound("error_95", F.greatest),
-        }
-    )
+    low, high = bound("error_5", F.least), bound("error_95", F.greatest)
+    return dict(zip(BOUNDED, (low, prediction, high)))
 
 
 def smooth(

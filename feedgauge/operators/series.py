@@ -62,11 +62,13 @@ def hourly_slice_counts(feed: DataFrame) -> DataFrame:
     return counts.select(*SLICE, "hour_time", F.col("active_users_feed").alias("hau"))
 
 
-def as_series(counts: DataFrame, timeline: Timeline, by: Sequence[str] = ()) -> DataFrame:
+def as_series(
+    counts: DataFrame, timeline: Timeline, by: Sequence[str] = (), measures: Sequence[str] = ()
+) -> DataFrame:
     """Hourly counts within the timeline as one series per group, with 0 for the empty hours."""
     days = F.datediff(date_of("hour_time"), F.lit(timeline.first_day))
     step = (days * HOURS_PER_DAY + F.hour("hour_time")).alias("step")
-    measures, zero = _measures(counts), F.lit(0).cast("long")
+    measures, zero = measures or _measures(counts), F.lit(0).cast("long")
 
     def filled(name: str) -> Column:
         def after_gap(point: Column, position: Column) -> Column:

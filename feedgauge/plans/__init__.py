@@ -40,6 +40,7 @@ from feedgauge.plans.audience import (
     weekly_flow_bars,
     weekly_headline_history,
 )
+from feedgauge.plans.capacity import load_scenario_forecast
 from feedgauge.plans.dashboards import dashboard_refresh
 from feedgauge.plans.forecasts import (
     activity_forecast_study,
@@ -90,6 +91,7 @@ from feedgauge.plans.scorecards import (
     experiment_group_balance,
     experiment_rank_tests,
     experiment_rollout_advice,
+    experiment_setting_sensitivity,
     experiment_welch_scorecard,
 )
 from feedgauge.plans.slices import (
@@ -101,6 +103,7 @@ from feedgauge.plans.slices import (
     user_daily_messages,
     user_daily_metrics,
 )
+from feedgauge.plans.usage import app_session_load, campaign_impact_study
 
 __all__ = [
     "aa_split_check",
@@ -118,11 +121,13 @@ __all__ = [
     "alerts_by_slice",
     "anomaly_alert_run",
     "app_daily_kpis",
+    "app_session_load",
     "arrival_delay_quantiles",
     "backtest_fold_scheme",
     "backtest_window_scores",
     "bootstrap_ctr_difference",
     "bucket_metrics",
+    "campaign_impact_study",
     "cohort_retention",
     "cohort_retention_matrix",
     "ctr_histograms",
@@ -140,6 +145,7 @@ __all__ = [
     "experiment_group_balance",
     "experiment_rank_tests",
     "experiment_rollout_advice",
+    "experiment_setting_sensitivity",
     "experiment_slice_tests",
     "experiment_user_ctr",
     "experiment_welch_scorecard",
@@ -155,6 +161,7 @@ __all__ = [
     "hau_posts_correlation",
     "hourly_activity",
     "hourly_heatmap",
+    "load_scenario_forecast",
     "log_quality_audit",
     "minimum_detectable_effect",
     "overall_ctr_histograms",

@@ -15,6 +15,8 @@ TEST_START, TEST_END = date(2025, 1, 31), date(2025, 2, 6)
 CONTROL_GROUP, TEST_GROUP = 1, 2
 # The week before it, on which power is planned.
 PLANNING_START, PLANNING_END = date(2025, 1, 24), date(2025, 1, 30)
+# The day on which a campaign brought a wave of newcomers.
+CAMPAIGN_DAY = date(2025, 3, 25)
 
 # The days that forecasts learn from, and the first of those held out when models are compared.
 HISTORY_START, HISTORY_END = date(2025, 1, 10), date(2025, 3, 14)

@@ -3,7 +3,9 @@
 Experiments can overlap and share groups, so a row counts for every experiment and arm it fits.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import (
@@ -12,8 +14,10 @@ from feedgauge.functions.metrics import (
     action_flags,
     ctr,
     pooled_ctr,
+    smoothed_ctr,
     user_bucket,
 )
+from feedgauge.functions.rows import each_record
 from feedgauge.operators import experiments, resampling
 from feedgauge.operators.experiments import EXPERIMENT_ARM, ExperimentList
 from feedgauge.operators.resampling import REPLICATES
@@ -119,6 +123,41 @@ def experiment_rollout_advice(
     )
 
 
+def experiment_setting_sensitivity(
+    spark: SparkSession,
+    source: str,
+    smoothings: Sequence[int] = (1, 5, 20, 100),
+    bucket_counts: Sequence[int] = (10, 20, 50, 200),
+) -> DataFrame:
+    """Welch's test of every experiment under several smoothing strengths and bucket counts.
+
+    A finding is the direction of a significant difference, or none. `flips` marks the settings
+    under which it isn't that of the usual strength or count, so that it hinges on the choice.
+    """
+    listed, rows = _arm_rows(spark, source)
+    counts = materialize(experiments.user_counts(rows, EXPERIMENT_ARM))
+    by, k = [*EXPERIMENT, "setting", "setting_value", "is_usual", "is_asked"], F.col("setting_value")
+
+    def under(users: DataFrame, name: str, asked: Sequence[int], usual: int) -> DataFrame:
+        settings = each_record(
+            {"setting": name, "setting_value": v, "is_usual": v == usual, "is_asked": v in asked}
+            for v in sorted({*asked, usual})
+        )
+        return listed.with_every_arm(users).select("*", settings)
+
+    rated = experiments.with_rates(counts, EXPERIMENT_ARM, listed.arm_count)
+    smoothed = under(rated, "smoothing", smoothings, SMOOTHING_VIEWS)
+    smoothed = smoothed.select(*by, "arm", smoothed_ctr("group_ctr", k).alias("value"))
+    buckets = under(counts, "buckets", bucket_counts, USER_BUCKETS)
+    buckets = buckets.groupBy(*by, "arm", user_bucket(k)).agg(pooled_ctr()).drop("bucket")
+    tests = welch_test(smoothed.union(buckets), by)
+
+    finding = F.when(F.col("p_value") < ALPHA, F.signum("t_stat")).otherwise(0)
+    usual = F.max(F.when(F.col("is_usual"), finding)).over(Window.partitionBy(*by[:2]))
+    marked = tests.withColumn("flips", finding != usual).where("is_asked")
+    return marked.select(*by[:3], *SIZES, "t_stat", "p_value", "flips")
+
+
 def _listed(spark: SparkSession, source: str) -> ExperimentList:
     return ExperimentList(read_table(spark, source, EXPERIMENTS))
 

@@ -13,6 +13,7 @@ from feedgauge.plans import (
     reports_sql,
     scorecards_sql,
     slices_sql,
+    usage_sql,
 )
 from feedgauge.streaming import live_sql, loading_sql, monitoring_sql
 from tests.support import assert_matches_sql
@@ -38,6 +39,7 @@ STATED_IN_SQL = {
     plans.cohort_retention: audience_sql.COHORT_RETENTION,
     plans.cohort_retention_matrix: audience_sql.COHORT_MATRIX,
     plans.retention_curve_by_slice: audience_sql.RETENTION_CURVES,
+    plans.app_session_load: usage_sql.HOURLY_SESSIONS,
     plans.daily_report_run: reports_sql.DAILY_REPORT,
     plans.weekly_top_posts: reports_sql.WEEKLY_TOP_POSTS,
     plans.top_posts_messaging_users: reports_sql.TOP_POSTS_OF_SENDERS,

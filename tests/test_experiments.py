@@ -292,3 +292,24 @@ def test_smoothing_and_buckets_can_be_chosen(spark, unruly):
     ]
     assert found == pytest.approx([smoothed, bucketed] * 2)
     assert plans.hash_bucket_ctr(spark, unruly, buckets=7).count() <= 14
+
+
+def test_sensitivity_repeats_welch_under_every_setting(spark, source):
+    def welch(arms, setting, k):
+        if setting == "smoothing":
+            return slow.welch(*(slow.smoothed_rates(counts(rows), k) for rows in arms))
+        return slow.welch(*(rates(counts(rows, lambda r: slow.bucket_of(r, k))) for rows in arms))
+
+    def finding(test):
+        return np.sign(test["t_stat"]) if test["t_stat"] and test["p_value"] < 0.05 else 0
+
+    expected = []
+    for number, arms in listed_experiments(source).items():
+        for setting, usual, values in (("smoothing", 5, (1, 5, 100)), ("buckets", 50, (10,))):
+            for k in values:
+                test = welch(arms, setting, k)
+                flips = bool(finding(test) != finding(welch(arms, setting, usual)))
+                key = {"experiment_id": number, "setting": setting, "setting_value": k}
+                expected.append(key | only(test, *SIZES, "t_stat", "p_value") | {"flips": flips})
+    found = plans.experiment_setting_sensitivity(spark, source, (1, 5, 100), (10,))
+    assert_same(found, expected, tolerance=1e-6)
