@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin
 
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from feedgauge import plans, streaming
 from feedgauge.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -21,12 +23,12 @@ READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 logger = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. A failure ends the process with an error, so that a scheduler retries it."""
-    command = build_parser().parse_args(arguments)
+    command = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.WARNING if command.quiet else logging.INFO)
-    job = JOBS[command.job]
+    job = jobs[command.job]
     options = {parameter.name: getattr(command, parameter.name) for parameter in _parameters(job)}
     spark = build_session(f"feedgauge {command.job}", settings=dict(command.conf))
 
@@ -42,11 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.info("finished %s in %.1f seconds", command.job, time.monotonic() - started)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser("feedgauge", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
