@@ -13,10 +13,12 @@ from feedgauge.llm.jaccard import near_duplicate_classes
 from feedgauge.llm.language import fit_language_model, identify_languages
 from feedgauge.llm.packing import cut_pieces, pack
 from feedgauge.llm.quality import FIELDS, clean_lines
+from feedgauge.llm.revisits import resolve_revisits
 from feedgauge.llm.substrings import remove_repeated_passages
 from feedgauge.llm.token_store import read_tokens, write_tokens
 from feedgauge.llm.tokens import list_crc32, tokenize, tokenizer_file
 from feedgauge.llm.toxicity import fit_toxicity_model, score_toxicity
+from feedgauge.llm.warc import read_archives
 from feedgauge.sources.workspace import fresh_folder
 
 SEQUENCE_TOKENS = 1024
@@ -40,6 +42,11 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def archive_revisits(spark: SparkSession, location: str) -> DataFrame:
+    """The not-modified revisits in the WARC files at a location, with the pages they stand for."""
+    return resolve_revisits(read_archives(spark, location))
+
+
 def line_quality(spark: SparkSession, source: str) -> DataFrame:
     """Each document's measures, the lines that cleaning takes from it, and whether it is kept."""
     return clean_lines(_texts(spark, source)).select("doc_id", *FIELDS).drop("clean_text")
