@@ -7,8 +7,8 @@ Spark can cut, join and checksum without touching each element.
 import os
 import zlib
 from array import array
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,13 @@ from feedgauge.llm.batches import annotate, packed, unpacked
 
 ID = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# A task remembers the ids of this many short chunks, which takes up to about 100 MB.
+# A Python worker remembers the ids of this many short chunks, which takes up to about 100 MB.
 CACHED_CHUNKS = 600_000
 CACHED_CHUNK_BYTES = 32
-CHUNKS_PER_CALL = 512
+CHUNKS_PER_CALL = 256
+PLAIN_WORD = r"^ \p{L}+$"
+# What byte-level vocabularies write for the blank that begins a word.
+BLANK_TOKEN = "Ġ"
 # First bytes of characters that are never white space. C2, E1, E2 and E3 can begin some.
 SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
@@ -61,7 +64,9 @@ def encoder_factory(
     """Makes encoders in tasks. The vocabulary is sent along, so executors don't need the file."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    return lambda: ChunkEncoder(definition.value, end_id, specials_as_text)
+    # Each worker keeps its copy of a broadcast from task to task, so this memory lasts for the job.
+    memory = spark.sparkContext.broadcast({})
+    return lambda: ChunkEncoder(definition.value, end_id, specials_as_text, memory.value)
 
 
 def list_crc32(ids: Column) -> Column:
@@ -83,17 +88,25 @@ class ChunkEncoder:
     shows that on a probe text, and gets whole texts instead.
     """
 
-    def __init__(self, definition: str, end_id: int | None = None, specials_as_text: bool = False):
+    def __init__(
+        self,
+        definition: str,
+        end_id: int | None = None,
+        specials_as_text: bool = False,
+        memory: dict[bytes, bytes] | None = None,
+    ):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._known: dict[bytes, bytes] = {}
         self._ending = np.array([] if end_id is None else [end_id], ID).tobytes()
+        self._known = {} if memory is None else memory
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._at_word_edge = self._edge_tokens()
         by_chunks = self._encode(pa.array([PROBE]), in_chunks=True).to_pylist()
-        self.cuts_texts = by_chunks == self._ids_of([PROBE.encode()])
+        self.cuts_texts = by_chunks == self._one_by_one([PROBE.encode()])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text and the end id, as a binary value."""
@@ -107,24 +120,48 @@ class ChunkEncoder:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         chunks = packed(data, cuts).dictionary_encode()
-        distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._ids_of(chunks.dictionary)
         ids, offsets = unpacked(pa.array(distinct, pa.binary()).take(chunks.indices))
         return packed(ids, offsets[np.searchsorted(cuts, bounds)])
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), CHUNKS_PER_CALL):
-            places = unknown[first : first + CHUNKS_PER_CALL]
-            texts = [chunks[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._known) < CACHED_CHUNKS
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(chunks[place]) <= CACHED_CHUNK_BYTES:
-                    self._known[chunks[place]] = found[place]
+    def _ids_of(self, distinct: pa.Array) -> np.ndarray:
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, chunks), object, len(chunks))
+        unknown = np.flatnonzero(np.equal(found, None))
+        texts = distinct.take(unknown).view(pa.string())
+        is_word = pc.match_substring_regex(texts, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_word, self._in_a_row), (~is_word, self._one_by_one)):
+            for places in map(list, batched(unknown[chosen].tolist(), CHUNKS_PER_CALL)):
+                found[places] = encode(chunks[places])
+        if len(self._known) < CACHED_CHUNKS:
+            short = unknown[pc.binary_length(texts).to_numpy() <= CACHED_CHUNK_BYTES]
+            self._known.update(zip(chunks[short], found[short]))
         return found
 
+    def _one_by_one(self, chunks: Sequence[bytes]) -> list[bytes]:
+        texts = [chunk.decode(errors="replace") for chunk in chunks]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _in_a_row(self, words: Sequence[bytes]) -> list[bytes]:
+        """Encodes words as one text, which is twice as fast, if its tokens show where they part."""
+        ids = np.frombuffer(*self._one_by_one([b"".join(words)]), ID)
+        edges = np.flatnonzero(self._at_word_edge[ids])
+        if len(edges) != len(words):
+            return self._one_by_one(words)
+        offsets = np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids))
+        return packed(ids, offsets).to_numpy(zero_copy_only=False).tolist()
+
+    def _edge_tokens(self) -> np.ndarray:
+        """Which tokens end a word, or begin one if the vocabulary doesn't mark the ends."""
+        vocabulary = self._tokenizer.get_vocab()
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        marked[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(BLANK_TOKEN)
+            for token in vocabulary
+        ]
+        return marked
+
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
