@@ -42,7 +42,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_PER_LOT)
 
     Pieces are dealt in turn into lots, which so get the same mix of lengths whatever the ids or
     sources are. Each lot is packed by best fit and improved by a local search (see `bins`). Only
-    lengths reach those tasks, and Spark joins the other columns back.
+    lengths reach those tasks, and Spark joins the other columns back. A full piece is a sequence
+    of its own, and isn't shuffled at all.
 
     Every row is placed once, whether it is repeated or has nulls in other columns, and the new
     columns replace any of the same name. A row whose `length` is null or not within 1 and
@@ -54,7 +55,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_PER_LOT)
     # Stored rows keep their order, so every task that reads them gives them the same numbers.
     rows = rows.withColumn("serial", F.monotonically_increasing_id())
     length, serial = F.col("length"), F.col("serial")
-    partial = rows.select(serial, length).where(length.between(1, capacity - 1))
+    is_partial = F.coalesce(length.between(1, capacity - 1), F.lit(False))
+    partial = rows.where(is_partial)
     lots = max(1, -(-partial.count() // pieces_per_lot))
 
     def place(lot: pa.Table) -> pa.Table:
@@ -69,14 +71,11 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_PER_LOT)
 
     # A serial is a partition's number above bit 33 and a running count below it.
     turn = F.hash(F.shiftright(serial, 33)) + serial.bitwiseAND(2**33 - 1)
-    dealt = partial.withColumn("lot", F.pmod(turn, F.lit(lots)).cast("int"))
+    dealt = partial.select(serial, length, F.pmod(turn, F.lit(lots)).cast("int").alias("lot"))
     placed = dealt.repartitionById(lots, "lot").groupBy("lot").applyInArrow(place, PLACEMENT)
-    is_full = length == capacity
-    return rows.join(placed, "serial", "left").select(
-        "row.*",
-        F.when(is_full, serial).otherwise(F.col("sequence_id")).alias("sequence_id"),
-        F.when(is_full, 0).otherwise(F.col("offset")).alias("offset"),
-    )
+    own_sequence = (F.when(length == capacity, value) for value in (serial, 0))
+    others = rows.where(~is_partial).select("row.*", *own_sequence)
+    return partial.join(placed, "serial").select("row.*", "sequence_id", "offset").union(others)
 
 
 def assemble(placed: DataFrame) -> DataFrame:
