@@ -19,11 +19,13 @@ from feedgauge.llm.toxicity_features import Lexicon, dense_features, distinct_te
 FOLDS = 5
 LEXICON_TERMS = 20_000
 # A term is listed if it is this many times likelier in toxic texts, by this log-likelihood ratio.
+# Thousands of terms are tried, and e^8 is about 3,000.
 MIN_LIFT = 10
-MIN_EVIDENCE = 6
+MIN_EVIDENCE = 8
 TREES = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 3}
 # The trees' own probability keeps this share of a score, to rank texts on one isotonic step.
 RAW_SHARE = 0.01
+ANCHOR_STEPS = 10
 
 
 class ToxicityModel(NamedTuple):
@@ -64,8 +66,9 @@ def fit_toxicity_model(
     trees = learner.fit(rows.where(F.col("fold") > 0))
 
     unseen = _with_raw(rows.where(F.col("fold") == 0), trees).select("raw", "label", "weight")
-    # Two light anchors span the whole scale, even if the fold lacks one of the labels.
-    anchors = rows.sparkSession.range(2).select(F.col("id").cast("double"), "id", F.lit(0.5))
+    # Where the fold has few examples, these points keep the scale near the trees' own.
+    points = (F.col("id") / ANCHOR_STEPS,) * 2
+    anchors = rows.sparkSession.range(ANCHOR_STEPS + 1, numPartitions=1).select(*points, F.lit(1.0))
     calibrator = IsotonicRegression(featuresCol="raw", weightCol="weight", predictionCol="share")
     return ToxicityModel(lexicon, trees, calibrator.fit(unseen.union(anchors)))
 
@@ -137,7 +140,8 @@ def _surprise(seen: Column, expected: Column) -> Column:
 
 
 def _with_features(rows: DataFrame, lexicon: Lexicon, version: Column) -> DataFrame:
-    rows = annotate(rows, "features array<double>", lambda: partial(dense_features, lexicon), version)
+    step = partial(dense_features, lexicon)
+    rows = annotate(rows, "features array<double>", lambda: step, version)
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 

@@ -42,7 +42,7 @@ SECOND_PERSON = (
 LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 FILLERS = b".*_"
 EDGE_MARKS = string.punctuation + "¡¿«»“”„…"
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(3, 8)
 NEARBY_WORDS = 5
 FEATURES = (
     "insult_density",
@@ -89,9 +89,10 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, versions: pa.Array) -> lis
     plain, obfuscated = _plain(words.vocabulary)
     owners, codes = words.owners(), words.codes
     insult, second_person = (_listed(plain, known)[codes] for known in (INSULTS, SECOND_PERSON))
-    weights = np.vstack([lexicon.weights, np.zeros(lexicon.weights.shape[1])])
+    in_use, version = np.unique(versions, return_inverse=True)
+    weights = np.vstack([lexicon.weights[:, in_use], np.zeros(len(in_use))])
     entries = (pc.index_in(term, lexicon.terms).fill_null(-1).to_numpy() for term in _terms(plain))
-    weight = np.maximum.reduce([weights[e] for e in entries])[codes, versions.to_numpy()[owners]]
+    weight = np.maximum.reduce([weights[e] for e in entries])[codes, version[owners]]
 
     hits = np.flatnonzero(insult | (weight > 0))
     distance = _distances(hits, np.flatnonzero(second_person), owners)
@@ -125,7 +126,7 @@ def dense_features(lexicon: Lexicon, texts: pa.Array, versions: pa.Array) -> lis
 
 
 def _plain(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Tokens without case, marks and disguise ("1d10t", "i.d.i.o.t", "idiooot"), and which had one."""
+    """Tokens without case, marks or disguise (1d10t, i.d.i.o.t, idiooot), and which had one."""
     bare = pc.utf8_trim(pc.utf8_lower(tokens), EDGE_MARKS)
     written, offsets = unpacked(bare)
     data = translated(written, LOOKALIKES)
@@ -138,9 +139,12 @@ def _plain(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _terms(plain: pa.Array) -> list[pa.Array]:
-    """Each word itself and its stems, which end in a blank to tell them from words."""
-    stems = (pc.utf8_slice_codeunits(plain, 0, length) for length in STEM_LENGTHS)
-    return [plain, *(pc.binary_join_element_wise(stem, "", " ") for stem in stems)]
+    """Each word, and its shorter stems or else itself again. A stem ends in a blank."""
+    terms, letters = [plain], pc.utf8_length(plain)
+    for length in STEM_LENGTHS:
+        stem = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, length), "", " ")
+        terms.append(pc.if_else(pc.greater(letters, length), stem, plain))
+    return terms
 
 
 def _listed(words: pa.Array, known: tuple[str, ...]) -> np.ndarray:
