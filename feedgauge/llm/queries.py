@@ -35,7 +35,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """How many words each document loses to runs of 20 words seen before, and a digest of the rest."""
+    """The words each document loses to runs of 20 words seen before, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, source), window=20)
     spaced = F.regexp_replace(F.ifnull("kept_text", F.lit("")), r"[\x09-\x0D]\s*| \s+", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")

@@ -3,8 +3,9 @@
 from string import ascii_lowercase, ascii_uppercase
 
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
-_WORD = r"'[^\x20\x09-\x0D]+'"
-_ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words"
+_LOWERED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words"
+_NORMALISED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"
 # A template: every `run` of {length} of the `words` in {rows}, and its `start` from 1.
 _RUNS = """
 SELECT * EXCLUDE (words), {length} AS length, unnest(range(1, len(words) - {length} + 2)) AS start,
@@ -14,13 +15,13 @@ FROM {rows} WHERE len(words) > 0
 """
 
 REPEATED_PASSAGES = f"""
-WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
+WITH texts AS (SELECT doc_id, {_WORDS} FROM documents),
 repeats AS (
     FROM ({_RUNS.format(rows="texts", length=20)})
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts)
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
     ANTI JOIN (SELECT doc_id, unnest(range(start, start + length)) AS place FROM repeats)
         USING (doc_id, place)
     GROUP BY doc_id
@@ -30,11 +31,12 @@ SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
+_SHINGLES = _RUNS.format(rows="texts", length="least(len(words), 4)")
 NEAR_DUPLICATES = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
+WITH RECURSIVE texts AS (SELECT doc_id, {_LOWERED_WORDS} FROM documents),
 shingles AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
-    FROM (SELECT DISTINCT doc_id, run FROM ({_RUNS.format(rows="texts", length="least(len(words), 4)")}))
+    FROM (SELECT DISTINCT doc_id, run FROM ({_SHINGLES}))
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other FROM shingles AS a JOIN shingles AS b USING (run)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -48,8 +50,8 @@ FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_i
 """
 
 BENCHMARK_LEAKS = f"""
-WITH items AS (SELECT item_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS words FROM benchmark),
-texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS words FROM documents),
+WITH items AS (SELECT item_id, {_NORMALISED_WORDS} FROM benchmark),
+texts AS (SELECT doc_id, {_NORMALISED_WORDS} FROM documents),
 wanted AS ({_RUNS.format(rows="items", length="least(len(words), 10)")}),
 sized AS (SELECT *, unnest((SELECT list(DISTINCT length) FROM wanted)) AS size FROM texts),
 hits AS (

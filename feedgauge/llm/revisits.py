@@ -68,7 +68,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = matched.withColumn("serial", F.coalesce("serial", unmatched))
 
     revisit, source = F.col("record"), F.col("source")
-    pairs = matched.join(responses, "serial", "left").withColumn("outcome", _outcome(revisit, source))
+    pairs = matched.join(responses, "serial", "left")
+    pairs = pairs.withColumn("outcome", _outcome(revisit, source))
     is_resolved = F.col("outcome") == "resolved"
     return pairs.select(
         *("record.record_id", "record.url", "canonical_url", "record.captured_at"),

@@ -115,7 +115,7 @@ def read_tokens(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, location: str, start: int, stop: int) -> DataFrame:
-    """The tokens `start:stop` of the whole stream, as (doc_id, start, ids) of the parts they span."""
+    """The tokens `start:stop` of the whole stream, as (doc_id, start, ids) per document."""
     shards = _shards(spark, location)
     shards = shards.where((shards.base < stop) & (shards.base + shards.n_tokens > start))
     ends = F.struct("shard", "base")

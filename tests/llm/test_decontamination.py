@@ -26,14 +26,14 @@ def test_all_occurrences_are_found_with_one_automaton_or_several(spark, pattern_
 
 
 def test_offsets_point_into_the_original_and_matches_stay_within_a_text(spark):
-    benchmark = spark.createDataFrame(
-        [("q1", "What's two plus two?", "It is four")], "item_id string, question string, answer string"
-    )
+    items = [("q1", "What's two plus two?", "It is four")]
+    benchmark = spark.createDataFrame(items, ["item_id", "question", "answer"])
     text = "😀 Größe: WHAT'S  two plus-two?? Well… it is\nfour."
     documents = table(spark, [(1, "so it is"), (2, "four, admit is four"), (3, text)], partitions=1)
     found = find_contamination(documents, benchmark, text_columns=("question", "answer"))
     (row,) = found.where("contaminated").collect()
-    assert [text[s.start : s.stop] for s in row.hit_spans] == ["WHAT'S  two plus-two", "it is\nfour"]
+    passages = [text[span.start : span.stop] for span in row.hit_spans]
+    assert passages == ["WHAT'S  two plus-two", "it is\nfour"]
     clean = find_contamination(documents, benchmark.limit(0), text_columns=("question",))
     assert tuples(clean, "n_hit", "contaminated") == [(0, False)] * 3
 

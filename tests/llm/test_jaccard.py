@@ -21,7 +21,8 @@ def drifting_copies(seed):
         words = list(chance.choice(texts))
         for _ in range(chance.randrange(5)):
             place = chance.randrange(len(words))
-            words[place : place + chance.randrange(3)] = prose(chance.random(), chance.randrange(3), 150)
+            inserted = prose(chance.random(), chance.randrange(3), vocabulary=150)
+            words[place : place + chance.randrange(3)] = inserted
         texts.append(words)
     return [chance.choice([str, str.upper])(spaced(words, n)) for n, words in enumerate(texts)]
 

@@ -59,8 +59,9 @@ def test_gradients_equal_finite_differences(random_model):
 def test_a_switch_of_language_within_a_line_is_located(spark, sample):
     model = fit_language_model(read_table(spark, sample, "documents").where("doc_id >= 200"))
     assert (model.transitions.argmax(axis=1) == range(4)).all()
-    unseen = {lang: text for lang, text in sample_rows(sample, columns=("lang", "text"))[:200] if len(text) > 2_000}
-    parts = [" ".join(unseen[lang].split()[40:][:count]) for lang, count in (("de", 30), ("es", 60))]
+    unseen = sample_rows(sample, columns=("lang", "text"))[:200]
+    words = {lang: text.split() for lang, text in unseen if len(text) > 2_000}
+    parts = [" ".join(words["de"][40:70]), " ".join(words["es"][40:100])]
     texts = [" ".join(parts), " ".join([parts[0]] * 3_000), "12 + 3 = …", *ODD_TEXTS]
     rows = identify_languages(table(spark, enumerate(texts)), model).orderBy("doc_id").collect()
 

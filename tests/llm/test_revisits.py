@@ -11,12 +11,13 @@ from feedgauge.llm.warc import canonical_url, parse_archives, read_archives
 from tests.llm.corpora import tuples
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit"
+START = datetime(2025, 3, 9)
 DATE = "Last-Modified: Wed, 01 Jan 2025 00:00:00 GMT"
 
 
 def record(kind, name, url, minute, status, headers=(), payload=b"", fields=()):
     block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + payload
-    date = "soon" if minute is None else f"{datetime(2025, 3, 9) + timedelta(minutes=minute):%FT%TZ}"
+    date = "soon" if minute is None else f"{START + timedelta(minutes=minute):%FT%TZ}"
     lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Date: {date}"]
     lines += [f"WARC-Target-URI: {url}"] * bool(url) + [*fields, f"content-length: {len(block)}"]
     return "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
@@ -118,8 +119,9 @@ def test_validators_decide_the_outcome(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old", "Server: s"]
-    fresh = ["content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 1"]
-    contents = [response("a", "http://a.test", 0, *stored), revisit("b", "http://a.test", 1, *fresh)]
+    fresh = ["content-length: 0", "set-cookie: c", "Connection: te, X-Hop", "X-Hop: new", "Age: 1"]
+    url = "http://a.test"
+    contents = [response("a", url, 0, *stored), revisit("b", url, 1, *fresh)]
     (row,) = resolve_revisits(parsed(spark, contents)).collect()
     merged = ["Content-Length: 4", "X-Hop: old", "Server: s", "set-cookie: c", "Age: 1"]
     assert (row.status, [": ".join(field) for field in row.headers]) == (200, merged)

@@ -41,7 +41,7 @@ def test_a_very_long_text_and_a_passage_in_every_document(spark):
 def test_layout_stays_and_texts_under_one_id_are_kept_apart(spark):
     rows = [(1, "a b c"), (2, "x.\na b c  y\n\nz a b c\n"), (2, "p q r s"), (3, " a b c ")]
     cut = remove_repeated_passages(table(spark, rows), 3)
-    assert tuples(cut, "kept_text") == tuples([("a b c",), ("x.\ny\n\nz\n",), ("p q r s",), ("  ",)])
+    assert {row.kept_text for row in cut.collect()} == {"a b c", "x.\ny\n\nz\n", "p q r s", "  "}
 
 
 def test_the_report_on_the_sample(spark, sample):

@@ -33,7 +33,8 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     @settings(deadline=None, database=None, max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1))
     def compare(texts):
-        found = [np.frombuffer(ids, ID).tolist() for ids in encoder.encode(pa.array(texts)).tolist()]
+        encoded = encoder.encode(pa.array(texts)).tolist()
+        found = [np.frombuffer(ids, ID).tolist() for ids in encoded]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     compare()
