@@ -34,7 +34,7 @@ def hourly_traffic(events: DataFrame) -> DataFrame:
 def fit_model(
     hours: DataFrame, timeline: Timeline, regressors: Sequence[str], damping: float
 ) -> DataFrame:
-    """One row: the `STATE` at the hour `origin`, with a coefficient for each of the `regressors`."""
+    """One row: the `STATE` at the hour `origin`, with the `regressors` and their coefficients."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -63,11 +63,13 @@ def predict(model: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
             paths = fit.error_draws(horizon, DRAWS, np.random.default_rng(seed))
             low, high = np.quantile(paths, [0.05, 0.95], axis=0)
             base = fit.trend(horizon) + fit.seasonality(horizon)
-            yield pd.DataFrame({"lead": range(horizon), "base": base, "error_5": low, "error_95": high})
+            hours = pd.DataFrame({"base": base, "error_5": low, "error_95": high})
+            yield hours.reset_index(names="lead")
 
     columns = "lead long, base double, error_5 double, error_95 double"
     curve = model.drop("regressors", "origin").mapInPandas(ahead, columns)
-    rows = lookup_join(plan.select("scenario", "hour_time", "lead", *names), curve, ["lead"], horizon)
+    planned = plan.select("scenario", "hour_time", "lead", *names)
+    rows = lookup_join(planned, curve, ["lead"], horizon)
     effects = (coefficient * F.col(name) for name, coefficient in zip(names, coefficients))
     constants = {f"{name}_coefficient": F.lit(c) for name, c in zip(names, coefficients)}
     predicted = rows.withColumns(constants | bounded(sum(effects, F.col("base"))))
@@ -76,7 +78,8 @@ def predict(model: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
 def _checked_horizon(plan: DataFrame, names: Sequence[str]) -> int:
     lead = F.col("lead")
-    gaps = [F.bool_or(F.isnull(n) | F.isnan(n)) if n in plan.columns else F.lit(True) for n in names]
+    values = (F.col(name) if name in plan.columns else F.lit(None) for name in names)
+    gaps = [F.bool_or(value.isNull() | value.isNaN()) for value in values]
     is_off = F.bool_or(lead.isNull() | (lead < 0) | (lead % 1 != 0))
     last, has_odd_hours, *has_gaps = plan.agg(F.max(lead), is_off, *gaps).first()
     if lacking := [name for name, has_gap in zip(names, has_gaps) if has_gap]:

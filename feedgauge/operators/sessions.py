@@ -56,7 +56,7 @@ def hourly_load(sessions: DataFrame, hours: DataFrame) -> DataFrame:
 
 
 def _swings(sessions: DataFrame) -> DataFrame:
-    """Per hour, how far open sessions `rise` above their number at its start, and their `change`."""
+    """Per hour, how far open sessions `rise` from its start, and their `change` by its end."""
     ends = each_record(
         {"time": F.col(name), "opened": int(opens), "closed": int(not opens)}
         for name, opens in (("first_time", True), ("last_time", False))
@@ -66,4 +66,5 @@ def _swings(sessions: DataFrame) -> DataFrame:
     # A session is still open at its last instant.
     level = F.sum(change).over(Window.partitionBy("hour_time").orderBy("time")) + F.col("closed")
     levels = instants.withColumn("hour_time", hour_start("time")).withColumn("level", level)
-    return levels.groupBy("hour_time").agg(F.max("level").alias("rise"), F.sum(change).alias("change"))
+    swings = (F.max("level").alias("rise"), F.sum(change).alias("change"))
+    return levels.groupBy("hour_time").agg(*swings)

@@ -61,7 +61,9 @@ def _traffic(spark: SparkSession, source: str, timeline: Timeline) -> DataFrame:
     return scenarios.hourly_traffic(app_events(*logs))
 
 
-def _usual_plan(spark: SparkSession, source: str, last_day: date, names: Sequence[str]) -> DataFrame:
+def _usual_plan(
+    spark: SparkSession, source: str, last_day: date, names: Sequence[str]
+) -> DataFrame:
     weeks = Timeline(last_day - timedelta(days=6), last_day + timedelta(days=7))
     series = as_series(_traffic(spark, source, weeks), weeks, measures=names)
     step, steps = F.col("step"), F.sequence(F.lit(WEEK_HOURS), F.lit(weeks.hours - 1))

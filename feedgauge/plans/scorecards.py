@@ -136,7 +136,8 @@ def experiment_setting_sensitivity(
     """
     listed, rows = _arm_rows(spark, source)
     counts = materialize(experiments.user_counts(rows, EXPERIMENT_ARM))
-    by, k = [*EXPERIMENT, "setting", "setting_value", "is_usual", "is_asked"], F.col("setting_value")
+    by = [*EXPERIMENT, "setting", "setting_value", "is_usual", "is_asked"]
+    k = F.col("setting_value")
 
     def under(users: DataFrame, name: str, asked: Sequence[int], usual: int) -> DataFrame:
         settings = each_record(

@@ -7,7 +7,8 @@ WITH events AS (
         UNION ALL SELECT user_id, time, false FROM message_actions)
     GROUP BY ALL
 ), paused AS (
-    SELECT *, time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE AS opens
     FROM events
 )
 SELECT user_id, min(time) AS first_time, max(time) AS last_time,

@@ -69,7 +69,8 @@ class UserTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         if self._version % VERSIONS_PER_SNAPSHOT == 0:
             return rows.select("user_id", "active_dates")
-        return rows.groupBy("user_id").agg(F.max_by("active_dates", "version").alias("active_dates"))
+        latest = F.max_by("active_dates", "version").alias("active_dates")
+        return rows.groupBy("user_id").agg(latest)
 
     def _write(self, activity: DataFrame) -> None:
         version = self._version + 1

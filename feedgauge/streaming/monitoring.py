@@ -79,7 +79,7 @@ class AlertMonitor:
         self._history.upsert(_with_month(updates), batch_id)
 
     def check(self, threshold: float, open_buckets: bool) -> None:
-        """Judge the buckets that weren't closed at the last check, or whose figures have changed."""
+        """Judge the buckets that were open at the last check, or whose figures have changed."""
         notes, history = self._history.table.folder, self._history.table.read()
         batch, *arrivals = history.agg(*maxima(*PROGRESS)).first()
         if batch is None:

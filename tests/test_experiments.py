@@ -284,11 +284,12 @@ def test_smoothing_and_buckets_can_be_chosen(spark, unruly):
 
     methods = keyed(plans.ab_test_analysis(spark, unruly, smoothing=40, buckets=7), "method")
     scorecard = plans.experiment_welch_scorecard(spark, unruly, smoothing=40)
+    bucket_tests = plans.experiment_bucket_tests(spark, unruly, buckets=7)
     found = [
         methods["welch_smoothed"]["statistic"],
         methods["welch_bucket"]["statistic"],
         keyed(scorecard, "experiment_id", "metric")[1, "smoothed_ctr"]["t_stat"],
-        keyed(plans.experiment_bucket_tests(spark, unruly, buckets=7), "experiment_id")[1]["t_stat"],
+        keyed(bucket_tests, "experiment_id")[1]["t_stat"],
     ]
     assert found == pytest.approx([smoothed, bucketed] * 2)
     assert plans.hash_bucket_ctr(spark, unruly, buckets=7).count() <= 14

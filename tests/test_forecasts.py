@@ -106,9 +106,9 @@ def test_each_penalty_shrinks_a_weak_effect_in_its_own_way():
     rng = np.random.default_rng(0)
     posts = rng.normal(0, 0.08, 720)
     hau = np.tile(DAY_SHAPE, 30) + 2 * posts + rng.normal(0, 1, 720)
-    unpenalised = smoothing.fit(hau, posts, "positive_prior", 0.8, smoothing.Prior(0, 1e6))
+    free = smoothing.fit(hau, posts, "positive_prior", 0.8, smoothing.Prior(0, 1e6))
     for penalty in by_hand:
-        assert 0 < smoothing.fit(hau, posts, penalty, 0.8).coefficient < 0.98 * unpenalised.coefficient
+        assert 0 < smoothing.fit(hau, posts, penalty, 0.8).coefficient < 0.98 * free.coefficient
 
 
 @pytest.mark.parametrize("penalty", ["fixed_ridge", "positive_prior", "auto_ridge", "lasso"])

@@ -50,9 +50,9 @@ def test_many_batches_give_the_batch_result_from_few_files(spark, logs, out):
         assert len(files) == BATCHES.bit_length()
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1, 1_000])
-def test_a_batch_meets_only_its_own_keys_and_can_be_repeated(spark, out, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("limit", [0, 1, 1_000])
+def test_a_batch_meets_only_its_own_keys_and_can_be_repeated(spark, out, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     ledger, summarized = Ledger(Output(spark, out), "visits", ["day", "user"]), []
 
     def users_per_day(rows):

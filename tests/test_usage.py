@@ -15,7 +15,8 @@ CAMPAIGN = date(2025, 3, 25)
 
 def test_a_late_row_joins_two_sessions_across_a_week_end(spark, logs, out):
     source = logs(feed_actions=[action(1, "2025-03-30 23:31"), action(1, "2025-03-31 00:31")])
-    assert [row.sessions for row in plans.app_session_load(spark, source, target=out).collect()] == [1, 1]
+    hours = plans.app_session_load(spark, source, target=out).collect()
+    assert [row.sessions for row in hours] == [1, 1]
     assert sum(row.sessions for row in plans.app_session_load(spark, source, 60).collect()) == 1
 
     logs(message_actions=[message(1, 2, "2025-03-31 00:01", arrived="2025-04-02")])
@@ -39,11 +40,18 @@ def test_effects_follow_from_least_squares(spark, source, out, before, after, qu
         actual = np.array([kpis.get(day, {}).get(metric, 0) for day in days])
         fit = np.linalg.lstsq(past, actual[:before])[0]
         noise = np.square(actual[:before] - past @ fit).sum() / (before - 8)
-        effect, margin = np.cumsum(actual[before:] - future @ fit), quantile * (noise * spread) ** 0.5
-        expected = {"actual": actual[before:], "expected": future @ fit, "cumulative_effect": effect}
-        expected |= {"effect_low": effect - margin, "effect_high": effect + margin}
+        effect = np.cumsum(actual[before:] - future @ fit)
+        margin = quantile * np.sqrt(noise * spread)
+        expected = {
+            "actual": actual[before:],
+            "expected": future @ fit,
+            "cumulative_effect": effect,
+            "effect_low": effect - margin,
+            "effect_high": effect + margin,
+        }
+        rows = [found[metric, day] for day in days[before:]]
         for name, values in expected.items():
-            assert [found[metric, d][name] for d in days[before:]] == pytest.approx(values, abs=1e-7)
+            assert [row[name] for row in rows] == pytest.approx(values, abs=1e-7)
         assert totals[metric]["spans_zero"] == (abs(effect[-1]) <= margin[-1])
 
 
