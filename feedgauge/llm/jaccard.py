@@ -158,8 +158,8 @@ def _link(sets: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
     """(node, root) of the classes that all links between the sets make."""
     groups = members.groupBy("group", "size", "skipped", "prefix").agg(F.min("node").alias("head"))
     groups = settle(groups)
-    within = members.select("group", "node").join(groups, "group").select("node", "head")
-    likely = _pivot_pairs(_postings(groups), least).union(within)
+    partners = _pivots(_postings(groups), least).union(groups.select("group", "head")).distinct()
+    likely = members.select("group", "node").join(settle(partners), "group").select("node", "head")
     roots = connected_components(_verified(likely, sets, least))
     further = settle(_verified(_unconnected_pairs(_with_root(members, roots), least), sets, least))
     return roots if further.isEmpty() else connected_components(further.union(roots))
@@ -172,12 +172,12 @@ def _postings(groups: DataFrame) -> DataFrame:
     return rows.withColumn("rest", rest).drop("prefix", "skipped", "place")
 
 
-def _pivot_pairs(postings: DataFrame, least: Fraction) -> DataFrame:
-    """Each group with the one that has the fewest rarer shingles, which is likely the original."""
+def _pivots(postings: DataFrame, least: Fraction) -> DataFrame:
+    """Each `group` with the `head` of likely originals: those with the fewest rarer shingles."""
     rank = F.struct((F.col("size") - F.col("rest")).alias("rarer"), "head", "size", "rest")
     pivots = postings.groupBy("shingle").agg(F.min(rank).alias("other"), F.count("*").alias("n"))
     pairs = postings.join(settle(pivots.where(F.col("n") > 1)), "shingle")
-    return pairs.where(_may_link(least)).select("head", "other.head")
+    return pairs.where(_may_link(least)).select("group", "other.head")
 
 
 def _unconnected_pairs(members: DataFrame, least: Fraction) -> DataFrame:
