@@ -88,15 +88,15 @@ def _profiles(documents: DataFrame, census: Census, words: int, least: Fraction)
     def hash_sets(batch: pa.RecordBatch) -> Hashed:
         rows, hashes = _shingle_sets(Words(batch["text"], CASELESS), words)
         sizes = np.bincount(rows, minlength=len(batch))
-        # The hash 0 carries a document's size even if it shares nothing.
-        everyone = places_in(batch, np.arange(len(batch)), sizes)
-        reported = Occurrences(np.zeros(len(batch), np.uint64), everyone)
-        return Hashed(Occurrences(hashes, everyone.take(rows)), hashes, reported)
+        # Each document reports its negated size, which so comes back ahead of its shingles.
+        reports = places_in(batch, np.arange(len(batch)), -sizes)
+        reported = Occurrences(np.zeros(len(batch), np.uint64), reports)
+        return Hashed(Occurrences(hashes, places_in(batch, rows, 0)), hashes, reported)
 
     def list_shared(found: Occurrences, bounds: np.ndarray) -> dict[str, pa.Array]:
         shared = np.delete(found.hashes, bounds[:-1]).view(np.int64)
         offsets = (bounds - np.arange(len(bounds))).astype(np.int32)
-        sizes = pa.array(found.places["tag"][bounds[:-1]])
+        sizes = pa.array(-found.places["tag"][bounds[:-1]])
         return {"size": sizes, "shared": pa.ListArray.from_arrays(offsets, shared)}
 
     fields = "size int, shared array<long>"
@@ -110,12 +110,12 @@ def _profiles(documents: DataFrame, census: Census, words: int, least: Fraction)
 
 
 def _shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the non-zero hash of each distinct shingle of each text."""
+    """The text and the hash of each distinct shingle of each text."""
     rows, firsts = words.windows(length)
     short = np.flatnonzero((words.counts > 0) & (words.counts < length))
     rows, firsts = np.append(rows, short), np.append(firsts, words.bounds[short])
     stops = np.minimum(firsts + length, words.bounds[rows + 1])
-    hashes = np.maximum(words.rabin_karp(firsts, stops), np.uint64(1))
+    hashes = words.rabin_karp(firsts, stops)
     in_text = hashes + rows.astype(np.uint64) * np.uint64(BASES[1])
     order = np.argsort(in_text)
     is_first = np.zeros(len(order), bool)

@@ -12,19 +12,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from feedgauge.llm.batches import packed, run_starts, slices, unpacked
 from feedgauge.llm.corpus import Census, whole_text
 from feedgauge.llm.words import BASES
 
-# A bucket takes the hashes of this much text: about 1.3 million, and 4.2 million at the most.
-TEXT_BYTES_PER_BUCKET = 8 << 20
+# A bucket takes the hashes of this much text or less, which in prose are under two million.
+TEXT_BYTES_PER_BUCKET = 10_000_000
 FOLD_AT_ONCE = 2_000_000
 # Where a hash occurs: the key of the document, and a number whose meaning the operator chooses.
 PLACE = np.dtype([("tag", "<i4"), ("variant", "<i4"), ("id", "<i8")])
+# In a packet, a tag's two low bytes travel apart from the rest, which then repeats and compresses.
+SHIPPED_PLACE = np.dtype([("lows", "<u2"), ("highs", "V14")])
 # A settled packet is on its way to its documents. The others still have to be counted.
-PACKET = "bucket long, settled boolean, hashes binary, places binary"
+PACKET = "bucket int, settled boolean, hashes binary, lows binary, highs binary"
 
 
 class Occurrences(NamedTuple):
@@ -49,7 +51,7 @@ class Hashed(NamedTuple):
     reported: Occurrences | None = None
 
 
-def places_in(batch: pa.RecordBatch, rows: np.ndarray, tags: np.ndarray) -> np.ndarray:
+def places_in(batch: pa.RecordBatch, rows: np.ndarray, tags: np.ndarray | int) -> np.ndarray:
     """A place for each of the given rows of a batch."""
     places = np.empty(len(rows), PLACE)
     places["tag"] = tags
@@ -73,8 +75,10 @@ def find_repeats(
     documents begin, and returns the fields. With `later_only`, the occurrence with the smallest
     (id, variant, tag) isn't a repeat, and only places come back: the hashes are zero.
     """
-    parallelism = documents.sparkSession.sparkContext.defaultParallelism
-    buckets = max(4 * parallelism, -(-census.text_bytes // TEXT_BYTES_PER_BUCKET))
+    tasks, buckets = _tasks_and_buckets(documents.sparkSession, census.text_bytes)
+
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(tasks, "bucket").groupBy("bucket")
 
     def to_documents(found: Occurrences) -> pa.RecordBatch:
         keys = (found.places["id"] ^ found.places["variant"]).astype(np.uint64)
@@ -111,10 +115,15 @@ def find_repeats(
     texts = documents.select(census.key.alias("key"), whole_text().alias("text"))
     # In a fixed order, a task that is run again sends the very packets that it sent before.
     texts = texts.select("key.*", "text").sortWithinPartitions("id", "variant")
-    counted = texts.mapInArrow(scatter, PACKET).groupBy("bucket").applyInArrow(count, PACKET)
-    return counted.groupBy("bucket").applyInArrow(
-        gather, f"key struct<id: long, variant: int>, {fields}"
-    )
+    counted = by_bucket(texts.mapInArrow(scatter, PACKET)).applyInArrow(count, PACKET)
+    return by_bucket(counted).applyInArrow(gather, f"key struct<id: long, variant: int>, {fields}")
+
+
+def _tasks_and_buckets(spark: SparkSession, text_bytes: int) -> tuple[int, int]:
+    """At most the session's shuffle partitions as tasks, and equally many buckets for each."""
+    needed = max(spark.sparkContext.defaultParallelism, -(-text_bytes // TEXT_BYTES_PER_BUCKET))
+    tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks, tasks * -(-needed // tasks)
 
 
 def _fold(seen: Occurrences, later_only: bool) -> tuple[np.ndarray, Occurrences]:
@@ -150,14 +159,20 @@ def _deal(found: Occurrences, routes: np.ndarray, buckets: int, settled: bool) -
     bucket = ((routes >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.lexsort((found.places["id"], bucket))
     heads = np.flatnonzero(run_starts(bucket[order]))
-    hashes, places = (packed(part, np.append(heads, len(order))) for part in found.pick(order))
-    labels = [bucket[order[heads]].astype(np.int64), np.full(len(heads), settled)]
-    return pa.record_batch([*labels, hashes, places], ["bucket", "settled", "hashes", "places"])
+    hashes, places = found.pick(order)
+    halves = {name: places.view(SHIPPED_PLACE)[name].copy() for name in SHIPPED_PLACE.names}
+    labels = {"bucket": bucket[order[heads]].astype("i4"), "settled": np.full(len(heads), settled)}
+    offsets = np.append(heads, len(order))
+    contents = {name: packed(part, offsets) for name, part in {"hashes": hashes, **halves}.items()}
+    return pa.record_batch(labels | contents)
 
 
 def _opened(packets: pa.RecordBatch) -> Occurrences:
-    hashes, places = (unpacked(packets[column])[0] for column in ("hashes", "places"))
-    return Occurrences(hashes.view(np.uint64), places.view(PLACE))
+    hashes = unpacked(packets["hashes"])[0].view(np.uint64)
+    places = np.empty(len(hashes), SHIPPED_PLACE)
+    for name in SHIPPED_PLACE.names:
+        places[name] = unpacked(packets[name])[0].view(SHIPPED_PLACE[name])
+    return Occurrences(hashes, places.view(PLACE))
 
 
 def _joined(parts: Iterable[Occurrences]) -> Occurrences:
