@@ -32,14 +32,13 @@ class Census(NamedTuple):
         With unique ids the variant is a constant, which takes no room in a compressed shuffle.
         """
         variant = F.lit(0) if self.ids_are_unique else F.hash(whole_text())
-        known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-        return F.struct(known_id.alias("id"), variant.alias("variant"))
+        return F.struct(_known_id().alias("id"), variant.alias("variant"))
 
 
 def take_census(documents: DataFrame) -> Census:
     """Measure a corpus in one scan."""
     sizes = F.sum(F.octet_length(whole_text())).alias("bytes")
-    per_id = documents.groupBy("doc_id").agg(F.count("*").alias("rows"), sizes)
+    per_id = documents.groupBy(_known_id()).agg(F.count("*").alias("rows"), sizes)
     most_rows, text_bytes = per_id.agg(F.max("rows"), F.sum("bytes")).first()
     return Census(text_bytes or 0, (most_rows or 0) <= 1)
 
@@ -81,3 +80,7 @@ def settle(rows: DataFrame) -> DataFrame:
     with unless_set(rows.sparkSession, RELEASE_SHUFFLES):
         # A plan reads the setting when it is made, so this has to be a new one.
         return materialize(rows.select("*"))
+
+
+def _known_id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

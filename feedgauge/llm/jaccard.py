@@ -46,7 +46,7 @@ def near_duplicate_classes(
     return rows.join(classes, "key").select(
         "row.*",
         F.col("size").cast("long").alias("n_shingles"),
-        F.nullif(F.col("first.id"), F.lit(LAST_ID)).alias("component_id"),
+        F.ifnull(F.nullif("first.id", F.lit(LAST_ID)), "row.doc_id").alias("component_id"),
     )
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from feedgauge.llm import batches, components, queries
+from feedgauge.llm import batches, components, jaccard, queries
 from feedgauge.llm.components import connected_components
 from feedgauge.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from tests.llm.brute_force import classes
@@ -45,6 +45,23 @@ def test_a_tie_links_and_one_of_each_class_stays(spark):
     assert tuples(kept) == [(2, tie), (7, below), (8, ""), (9, "")]
 
 
+def test_a_large_class_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    compared, verified, original = [], jaccard._verified, prose(0, 150)
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    rows = [(2**63 - 1, "the greatest id"), (-(2**63), " ".join(original))]
+    for doc_id in range(2_000):
+        edited = random.Random(doc_id).sample(range(150), 2)
+        words = (f"own{doc_id}" if place in edited else word for place, word in enumerate(original))
+        rows.append((doc_id, " ".join(words)))
+    found = near_duplicate_classes(table(spark, rows), 4, 0.85).groupBy("component_id").count()
+    assert dict(found.collect()) == {-(2**63): 2_001, 2**63 - 1: 1}
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_components_of_a_long_path_and_a_hub(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_AT_ONCE", 1)
     session = spark.newSession()
