@@ -24,8 +24,9 @@ def annotate(
 ) -> DataFrame:
     """Add the columns `fields` (in DDL), computed from each row's text without any shuffle.
 
-    Every task calls `make_step` once. The step takes Arrow arrays of texts (null as empty) and of
-    the `others`, and returns one array per field. No other column passes through Python.
+    Every task calls `make_step` once. The step takes Arrow arrays of texts and of the `others`,
+    and returns one array per field. A null text is empty there, and bytes that aren't UTF-8 are
+    replacement characters. No other column passes through Python.
     """
     record = StructType.fromDDL(fields)
     schema = to_arrow_schema(record)
@@ -37,7 +38,7 @@ def annotate(
             step = step or make_step()
             yield pa.record_batch(list(step(*batch.columns)), schema=schema).to_struct_array()
 
-    inputs = F.struct(whole_text().alias("text"), *others)
+    inputs = F.struct(F.make_valid_utf8(whole_text()).alias("text"), *others)
     return with_fields(documents, computed(inputs), record.names)
 
 

@@ -96,8 +96,8 @@ def _label(model: ChainModel, texts: pa.Array) -> list:
 
 def _sample(labelled: DataFrame, per_language: int, sample_bytes: int, seed: int) -> pa.Table:
     """A bounded sample, sorted by language. Only the texts that are drawn get shuffled."""
-    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8(whole_text()))
+    rows = rows.toDF("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5)
     counts = settle(rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     languages = counts.count()

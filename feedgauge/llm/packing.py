@@ -2,12 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import offsets_of
 from feedgauge.llm.bins import best_fit, improve
-from feedgauge.llm.corpus import quoted, settle
+from feedgauge.llm.corpus import let, quoted, settle
 from feedgauge.llm.tokens import ID
 
 PIECES_PER_LOT = 100_000
@@ -22,19 +22,22 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     others are full. The new columns replace any of the same name, and the rest are repeated.
     Null or empty ids give no piece.
     """
-    total = (F.octet_length("ids") / ID.itemsize).cast("int")
-    count = F.ceil(total / capacity).cast("int")
 
-    def piece(number):
-        stop = total - (count - 1 - number) * capacity
-        start = F.greatest(stop - capacity, F.lit(0))
-        ids = F.substring("ids", start * ID.itemsize + 1, (stop - start) * ID.itemsize)
-        values = (number, start.cast("long"), (stop - start).cast("long"), ids)
-        return F.struct(*(value.alias(name) for name, value in zip(PIECE_FIELDS, values)))
+    def cut(ids: Column) -> Column:
+        total = (F.octet_length(ids) / ID.itemsize).cast("int")
+        count = F.ceil(total / capacity).cast("int")
+
+        def piece(number: Column) -> Column:
+            stop = total - (count - 1 - number) * capacity
+            start = F.greatest(stop - capacity, F.lit(0))
+            own_ids = F.substring(ids, start * ID.itemsize + 1, (stop - start) * ID.itemsize)
+            values = (number, start.cast("long"), (stop - start).cast("long"), own_ids)
+            return F.struct(*(value.alias(name) for name, value in zip(PIECE_FIELDS, values)))
+
+        return F.when(total > 0, F.transform(F.sequence(F.lit(0), count - 1), piece))
 
     others = [quoted(name) for name in tokenized.columns if name.lower() not in PIECE_FIELDS]
-    pieces = F.when(total > 0, F.transform(F.sequence(F.lit(0), count - 1), piece))
-    return tokenized.select(*others, F.inline(pieces))
+    return tokenized.select(*others, F.inline(let(F.col("ids"), cut)))
 
 
 def pack(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_PER_LOT) -> DataFrame:

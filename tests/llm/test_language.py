@@ -82,6 +82,13 @@ def test_models_of_one_language_and_of_none(spark):
         assert tuples(found, "doc_id", "lang_pred", "score") == [(1, *expected), (2, "und", 0.0)]
 
 
+def test_bytes_that_are_not_text_do_no_harm(spark):
+    # This text is corrupted on purpose.
+    broken = spark.sql("SELECT 'xx' AS lang, concat('some ', string(x'ff80'), ' words') AS text")
+    (row,) = identify_languages(broken, fit_language_model(broken)).select("lang_pred").collect()
+    assert row.lang_pred == "xx"
+
+
 def test_held_out_documents_of_the_sample(spark, sample):
     truth = dict(sample_rows(sample, columns=("doc_id", "lang")))
     rows = queries.document_languages(spark, sample).collect()

@@ -56,6 +56,12 @@ def test_sequences_give_back_every_document(spark):
     assert restored == token_ids(TOKENIZER, texts, 2)
 
 
+def test_a_document_of_ten_million_tokens_is_cut_in_one_pass(spark):
+    long = spark.range(1).selectExpr("binary(repeat('abcd', int(id) + 10000000)) AS ids")
+    totals = cut_pieces(long, 64).selectExpr("count(*)", "sum(octet_length(ids))").first()
+    assert totals == (156_250, 40_000_000)
+
+
 def test_repeated_rows_are_all_placed_and_impossible_lengths_are_not(spark):
     rows = [(None, 5)] * 40 + [(1, 10), (2, None), (3, 0), (4, 11)]
     placed = pack(spark.createDataFrame(rows, "doc_id long, length long"), 10).collect()
