@@ -5,6 +5,8 @@ they were given. Nulls, repeated rows, long texts and empty tables are treated a
 the stage's operator says. Other columns pass through untouched, whatever their names.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +69,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written as Parquet to `<output>/<stage>` and read back by the next stage. Given
     the same `output` again, a run that was stopped goes on after its last finished stage.
+    Nothing is overwritten: a stage that was cut short is written again to `<stage>-1`, and so on.
     """
     output = output or fresh_folder(spark)
     if Folder(spark, output).claim(MARKER, sf_dir) != sf_dir:
         raise ValueError(f"{output} holds the results for another source")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        location = f"{output}/{name}"
-        if not Folder(spark, location).holds("_SUCCESS"):
+        attempts = (Folder(spark, f"{output}/{name}{-number or ''}") for number in count())
+        folder = next(one for one in attempts if not one.exists() or one.holds("_SUCCESS"))
+        if not folder.exists():
             with unless_set(spark, RELEASE_SHUFFLES):
-                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(location)
-        docs = spark.read.parquet(location)
+                stage(spark, docs, sf_dir).write.parquet(folder.location)
+        docs = spark.read.parquet(folder.location)
     return docs
 
 
