@@ -7,8 +7,8 @@ Spark can cut, join and checksum without touching each element.
 import os
 import zlib
 from array import array
-from collections.abc import Callable, Sequence
-from itertools import batched, pairwise
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from feedgauge.llm.batches import annotate, packed, unpacked
 
 ID = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# A Python worker remembers the ids of this many short chunks, which takes up to about 100 MB.
+# A Python worker remembers the ids of this many short chunks, which takes about 25 MB.
 CACHED_CHUNKS = 600_000
 CACHED_CHUNK_BYTES = 32
 CHUNKS_PER_CALL = 256
@@ -93,7 +93,7 @@ class ChunkEncoder:
         definition: str,
         end_id: int | None = None,
         specials_as_text: bool = False,
-        memory: dict[bytes, bytes] | None = None,
+        memory: dict[str, pa.Array] | None = None,
     ):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -102,11 +102,13 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._ending = np.array([] if end_id is None else [end_id], ID).tobytes()
-        self._known = {} if memory is None else memory
+        self._memory = {} if memory is None else memory
+        for column in ("chunks", "ids"):
+            self._memory.setdefault(column, pa.array([], pa.binary()))
         self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._at_word_edge = self._edge_tokens()
-        by_chunks = self._encode(pa.array([PROBE]), in_chunks=True).to_pylist()
-        self.cuts_texts = by_chunks == self._one_by_one([PROBE.encode()])
+        probe = pa.array([PROBE.encode()])
+        self.cuts_texts = self._encode(probe, in_chunks=True) == self._one_by_one(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text and the end id, as a binary value."""
@@ -120,37 +122,43 @@ class ChunkEncoder:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         chunks = packed(data, cuts).dictionary_encode()
-        distinct = self._ids_of(chunks.dictionary)
-        ids, offsets = unpacked(pa.array(distinct, pa.binary()).take(chunks.indices))
+        ids, offsets = unpacked(self._ids_of(chunks.dictionary).take(chunks.indices))
         return packed(ids, offsets[np.searchsorted(cuts, bounds)])
 
-    def _ids_of(self, distinct: pa.Array) -> np.ndarray:
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, chunks), object, len(chunks))
-        unknown = np.flatnonzero(np.equal(found, None))
-        texts = distinct.take(unknown).view(pa.string())
-        is_word = pc.match_substring_regex(texts, PLAIN_WORD).to_numpy(zero_copy_only=False)
-        for chosen, encode in ((is_word, self._in_a_row), (~is_word, self._one_by_one)):
-            for places in map(list, batched(unknown[chosen].tolist(), CHUNKS_PER_CALL)):
-                found[places] = encode(chunks[places])
-        if len(self._known) < CACHED_CHUNKS:
-            short = unknown[pc.binary_length(texts).to_numpy() <= CACHED_CHUNK_BYTES]
-            self._known.update(zip(chunks[short], found[short]))
-        return found
-
-    def _one_by_one(self, chunks: Sequence[bytes]) -> list[bytes]:
-        texts = [chunk.decode(errors="replace") for chunk in chunks]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._memory["chunks"], distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        fresh = self._learn(distinct.take(unknown))
+        remembered = self._memory["ids"][: len(places)].filter(places.is_valid())
+        return _interleaved([remembered, fresh], [known, unknown])
+
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        is_word = np.array(pc.match_substring_regex(chunks.view(pa.string()), PLAIN_WORD))
+        parts, places = [chunks[:0]], [np.flatnonzero(is_word), np.flatnonzero(~is_word)]
+        for chosen, encode in zip(map(chunks.take, places), (self._in_a_row, self._one_by_one)):
+            firsts = range(0, len(chosen), CHUNKS_PER_CALL)
+            parts += [encode(chosen.slice(first, CHUNKS_PER_CALL)) for first in firsts]
+        ids = _interleaved(parts, places)
+        if len(self._memory["chunks"]) < CACHED_CHUNKS:
+            is_short = pc.less_equal(pc.binary_length(chunks), CACHED_CHUNK_BYTES)
+            new = {"chunks": chunks.filter(is_short), "ids": ids.filter(is_short)}
+            self._memory |= {key: pa.concat_arrays([self._memory[key], new[key]]) for key in new}
+        return ids
+
+    def _one_by_one(self, chunks: pa.Array) -> pa.Array:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
-    def _in_a_row(self, words: Sequence[bytes]) -> list[bytes]:
+    def _in_a_row(self, words: pa.Array) -> pa.Array:
         """Encodes words as one text, which is twice as fast, if its tokens show where they part."""
-        ids = np.frombuffer(*self._one_by_one([b"".join(words)]), ID)
+        data, bounds = unpacked(words)
+        ids = unpacked(self._one_by_one(packed(data, bounds[[0, -1]])))[0].view(ID)
         edges = np.flatnonzero(self._at_word_edge[ids])
         if len(edges) != len(words):
             return self._one_by_one(words)
-        offsets = np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids))
-        return packed(ids, offsets).to_numpy(zero_copy_only=False).tolist()
+        return packed(ids, np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids)))
 
     def _edge_tokens(self) -> np.ndarray:
         """Which tokens end a word, or begin one if the vocabulary doesn't mark the ends."""
@@ -163,6 +171,10 @@ class ChunkEncoder:
         return marked
 
 
+def _interleaved(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places), kind="stable"))
+
+
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
