@@ -11,7 +11,7 @@ from feedgauge.sources.workspace import materialize
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "pages": "page_id long, url string, html string",
 }
 # Rows without an id are ordered after all others.

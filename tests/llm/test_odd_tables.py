@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from feedgauge.llm import queries
+from feedgauge.llm.corpus import SCHEMAS
 from feedgauge.llm.decontamination import find_contamination
 from feedgauge.llm.jaccard import near_duplicate_classes
 from feedgauge.llm.language import fit_language_model, identify_languages
@@ -71,3 +73,10 @@ def test_a_stage_passes_all_other_columns_on(spark, sample, name, stage):
         assert result.dtypes == documents.dtypes
         assert {row[name] for row in rows for name in [*INNER, *RESULTS]} == {"mine"}
     assert stage(spark, documents.limit(0), sample).collect() == []
+
+
+def test_an_empty_source_gives_empty_reports(spark, out):
+    for name, schema in {**SCHEMAS, "benchmark": "item_id string, text string"}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{out}/{name}.parquet")
+    for report in (queries.stored_tokens, queries.toxicity_scores, corpus_pipeline.run):
+        assert report(spark, out).collect() == []

@@ -61,6 +61,7 @@ def test_a_store_gives_back_all_ids_or_just_those_asked_for(spark, out, encoding
     rows = [(0, texts[0]), *enumerate(texts), (None, " ".join(prose(0, 50_000)))]
     layout = Layout(encoding, row_group_bytes=20_000, page_rows=10)
     documents = table(spark, random.Random(0).sample(rows, len(rows)))
+    documents = documents.selectExpr("*", "'mine' AS ids", "NULL AS shard")
     write_tokens(documents, out, tokenizer_file(WORDS), 1, layout, shards=3)
 
     ids = token_ids(WORDS, [text for _, text in rows], 1)
