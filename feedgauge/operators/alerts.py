@@ -108,8 +108,16 @@ def comparison_parts(history: DataFrame) -> DataFrame:
     return uses.where(weeks >= F.col("weeks_late")).withColumn("ts", checked)
 
 
-def assess_parts(parts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Apply the rule to each bucket of `comparison_parts`, as things stood when it ended."""
+def assess_as_arrived(
+    due: DataFrame, history: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Apply the rule to each bucket `ts` that is due, as things stood when it ended.
+
+    Of the history of `gains_by_lateness`, only each bucket and its four earlier ones are used.
+    """
+    earlier = each_of(F.col("ts") - F.lit(timedelta(days=lag)) for lag in (0, *WEEKLY_LAGS))
+    needed = history.join(due.select(earlier.alias("ts")), "ts", "left_semi")
+    parts = comparison_parts(needed).join(due, "ts", "left_semi")
     seen = parts.groupBy("ts", "weeks_back").agg(*sums(*COUNTS)).withColumn("ctr", ctr())
     value, is_past = F.col("current_value"), F.col("weeks_back") > 0
     values = metric_values(monitored(seen), ["weeks_back"])

@@ -88,11 +88,11 @@ class AlertMonitor:
         note = notes.read_note(CHECK_NOTE)
         checked_batch, was_closed = json.loads(note) if note else (-1, str(datetime.min))
 
-        parts = alerts.comparison_parts(history)
-        is_due = (F.max("batch") > checked_batch) | (F.col("ts") > F.lit(was_closed).cast(TIME))
-        due = parts.groupBy("ts").agg((is_due & (F.min("weeks_back") == 0)).alias("is_due"))
-        due = materialize(due.where("is_due").select("ts"))
-        verdicts = alerts.assess_parts(parts.join(due, "ts", "left_semi"), threshold)
+        is_news = (F.col("batch") > checked_batch) | (F.col("ts") > F.lit(was_closed).cast(TIME))
+        affected = alerts.comparison_parts(history.where(is_news))
+        on_time = history.where(F.col("weeks_late") == 0).select("ts")
+        due = materialize(on_time.join(affected, "ts", "left_semi"))
+        verdicts = alerts.assess_as_arrived(due, history, threshold)
         is_closed = F.col("ts") <= moment(closed)
         raised = verdicts.where(F.col("is_alert") & (is_closed | F.lit(open_buckets)))
         topic = F.when(is_closed, ALERT_TOPIC).otherwise(PROVISIONAL_TOPIC)
