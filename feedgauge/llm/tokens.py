@@ -107,7 +107,10 @@ class ChunkEncoder:
             self._memory.setdefault(column, pa.array([], pa.binary()))
         self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._at_word_edge = self._edge_tokens()
-        probe = pa.array([PROBE.encode()])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # The blank in front of an added token stays with the white space before it.
+        self._begins_word = SOLID & ~np.isin(np.arange(256), [name.encode()[0] for name in added])
+        probe = pa.array(["".join([PROBE, *added]).encode()])
         self.cuts_texts = self._encode(probe, in_chunks=True) == self._one_by_one(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -116,7 +119,7 @@ class ChunkEncoder:
 
     def _encode(self, texts: pa.Array, in_chunks: bool) -> pa.Array:
         data, bounds = unpacked(texts)
-        cuts = _word_cuts(data) if in_chunks else np.zeros(len(data) + 1, bool)
+        cuts = _word_cuts(data, self._begins_word) if in_chunks else np.zeros(len(data) + 1, bool)
         # What follows a text's last byte belongs to the next text, and says nothing about it.
         cuts[bounds - 1] = False
         cuts[bounds] = True
@@ -175,11 +178,11 @@ def _interleaved(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
     return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places), kind="stable"))
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
     blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
-    cuts[blanks[SOLID[after[blanks]]]] = True
+    cuts[blanks[begins_word[after[blanks]]]] = True
     marks = np.flatnonzero((after == ord(".")) | (after == ord(",")))
     cuts[marks[LETTER[before[marks]]] + 1] = True
     return cuts

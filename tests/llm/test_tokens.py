@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
@@ -32,6 +32,7 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
 
     @settings(deadline=None, database=None, max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1))
+    @example(["\n\n", ".", "\n\n<|endoftext|>"])
     def compare(texts):
         encoded = encoder.encode(pa.array(texts)).tolist()
         found = [np.frombuffer(ids, ID).tolist() for ids in encoded]
