@@ -8,10 +8,11 @@ _LOWERED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
 _NORMALISED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"
 # A template: every `run` of {length} of the `words` in {rows}, and its `start` from 1.
 _RUNS = """
-SELECT * EXCLUDE (words), {length} AS length, unnest(range(1, len(words) - {length} + 2)) AS start,
-    unnest([array_to_string(words[i : i + {length} - 1], ' ')
-        FOR i IN range(1, len(words) - {length} + 2)]) AS run
-FROM {rows} WHERE len(words) > 0
+SELECT * EXCLUDE (words), list_aggr(words[start : start + length - 1], 'string_agg', ' ') AS run
+FROM (
+    SELECT *, {length} AS length, unnest(range(1, len(words) - {length} + 2)) AS start
+    FROM {rows} WHERE len(words) > 0
+)
 """
 
 REPEATED_PASSAGES = f"""
