@@ -47,7 +47,9 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # Documents differ too much in length for the writer to predict when a limit is near.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 32,
         }
 
 

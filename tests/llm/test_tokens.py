@@ -78,7 +78,7 @@ def test_a_store_gives_back_all_ids_or_just_those_asked_for(spark, out, encoding
     assert rows_scanned(read_token_range(spark, out, starts[400], starts[401])) <= 20
 
     files = [pq.read_metadata(file) for file in Path(out, "documents").glob("part-*")]
-    assert len(files) == 3 and files[0].num_row_groups > 1
+    assert len(files) == 3 and all(file.num_row_groups > 1 for file in files)
     column = files[0].row_group(0).column(3)
     assert stored_as in column.encodings and column.has_column_index and column.has_offset_index
 
