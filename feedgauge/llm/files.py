@@ -1,4 +1,8 @@
-"""Files in formats that Spark can't split or stream: Spark lists them, and tasks read them."""
+"""Files in formats that Spark can't split or stream: Spark lists them, and tasks read them.
+
+Tasks read through PyArrow, a part at a time. A store that PyArrow doesn't know is left to Spark's
+own reader, which fetches each file whole and refuses one of 2 GB or more.
+"""
 
 from urllib.parse import quote
 
@@ -6,14 +10,40 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+# Hadoop's names for the file systems that PyArrow can open, with PyArrow's own.
+ARROW_SCHEMES = {
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "file": "file",
+    "gs": "gs",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+}
+
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `path` and `length` of a file, or of all below a folder or pattern. None is opened."""
+    """The `path`, `length` and `content` of a file, or of all below a folder or pattern.
+
+    None is opened unless its content is selected.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(location).select("path", "length")
+    return reader.load(location).select("path", "length", "content")
+
+
+def tasks_can_open(files: DataFrame) -> bool:
+    """Whether `open_file` knows the file system of a listing."""
+    listed = files.select("path").first()
+    return listed is None or listed.path.partition(":")[0] in ARROW_SCHEMES
+
+
+def arrow_uri(path: str) -> str:
+    """A listed path as PyArrow spells it."""
+    scheme, _, rest = path.partition(":")
+    return f"{ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
 
 
 def open_file(path: str) -> pa.NativeFile:
-    """A listed file, for random access. PyArrow must know its file system: HDFS, S3, GCS, ..."""
-    system, name = FileSystem.from_uri(quote(path, safe="/:@"))
+    """A listed file, for random access."""
+    system, name = FileSystem.from_uri(arrow_uri(path))
     return system.open_input_file(name)

@@ -9,11 +9,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.corpus import settle
-from feedgauge.llm.files import list_files, open_file
+from feedgauge.llm.corpus import let, settle
+from feedgauge.llm.files import list_files, open_file, tasks_can_open
 
 BLOCK_TOKENS = 2 << 20
 BLOCKS_PER_TASK = 32
@@ -26,12 +26,14 @@ def count_tokens(
     end_id: int,
     dtype: str = "<u2",
     block_tokens: int = BLOCK_TOKENS,
+    through_spark: bool = False,
 ) -> DataFrame:
     """A row per document of the token files at a location (a file, a folder or a pattern).
 
     Columns: `file`, the document's `number` in it (from 0), its `start` there in tokens, `n_tokens`
     with its end id, and `terminated`. `dtype` is NumPy's name for the type of an id. Tasks read
-    their blocks through PyArrow, so it must know the file system, as it does HDFS, S3 and GCS.
+    just their own blocks where they can (see `files`). `through_spark` has Spark fetch whole files
+    in any case, for a store whose credentials only it has. The result is the same.
 
     An end id right after another is an empty document of one token. Tokens after a file's last end
     id are a document that isn't `terminated`; none continues in another file. Documents may be of
@@ -44,16 +46,18 @@ def count_tokens(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, block in enumerate(batch.to_pylist()):
-                count = min(block_tokens, block["file_tokens"] - block["first"])
-                ends = np.flatnonzero(_read(block["file"], kind, block["first"], count) == end_id)
-                ends = pa.array([ends], pa.list_(pa.int32()))
-                yield batch.slice(row, 1).append_column("ends", ends)
+            for block in (batch.slice(row, 1) for row in range(len(batch))):
+                ids = _ids(kind, block_tokens, **block.to_pylist()[0])
+                ends = pa.array([np.flatnonzero(ids == end_id)], pa.list_(pa.int32()))
+                yield block.select(["file", "file_tokens", "first"]).append_column("ends", ends)
 
-    blocks = _blocks(spark, location, kind.itemsize, block_tokens)
-    tasks = max(spark.sparkContext.defaultParallelism, blocks.count() // BLOCKS_PER_TASK)
-    found = settle(blocks.repartition(tasks, "file", "first").mapInArrow(search, FOUND))
-    return _stitch(found, block_tokens)
+    listing = list_files(spark, location)
+    files = _token_files(listing, kind.itemsize)
+    if through_spark or not tasks_can_open(listing):
+        blocks = _fetched_blocks(files, kind.itemsize, block_tokens)
+    else:
+        blocks = _dealt_blocks(files, block_tokens)
+    return _stitch(settle(blocks.mapInArrow(search, FOUND)), block_tokens)
 
 
 def count_totals(counts: DataFrame) -> DataFrame:
@@ -67,19 +71,44 @@ def count_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(spark: SparkSession, location: str, width: int, block_tokens: int) -> DataFrame:
-    """The `first` token of every block. Only the files' names and sizes are read."""
-    listing = list_files(spark, location)
+def _token_files(listing: DataFrame, width: int) -> DataFrame:
     torn = F.raise_error(F.concat("path", F.lit(f" doesn't hold whole ids of {width} bytes")))
     tokens = F.when(F.col("length") % width == 0, F.expr(f"length div {width}")).otherwise(torn)
-    files = listing.where(F.col("length") > 0).select("path", tokens).toDF("file", "file_tokens")
-    firsts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
-    return files.withColumn("first", F.explode(firsts))
+    files = listing.where(F.col("length") > 0).select("path", tokens, "content")
+    return files.toDF("file", "file_tokens", "content")
+
+
+def _firsts(block_tokens: int) -> Column:
+    return F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
+
+
+def _dealt_blocks(files: DataFrame, block_tokens: int) -> DataFrame:
+    """The `first` token of every block, spread over the cluster. No file is opened."""
+    blocks = files.select("file", "file_tokens", F.explode(_firsts(block_tokens)).alias("first"))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartition(max(cores, blocks.count() // BLOCKS_PER_TASK), "file", "first")
+
+
+def _fetched_blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
+    """The `first` token and the `data` of every block, in the task that fetched its file."""
+
+    def cut(content: Column) -> Column:
+        def block(first: Column) -> Column:
+            data = F.substring(content, (first * width + 1).cast("int"), block_tokens * width)
+            return F.struct(first.alias("first"), data.alias("data"))
+
+        return F.transform(_firsts(block_tokens), block)
+
+    return files.select("file", "file_tokens", F.inline(let(F.col("content"), cut)))
 
 
-def _read(file: str, kind: np.dtype, first: int, count: int) -> np.ndarray:
-    with open_file(file) as source:
-        data = source.read_at(count * kind.itemsize, first * kind.itemsize)
+def _ids(
+    kind: np.dtype, most: int, file: str, file_tokens: int, first: int, data: bytes | None = None
+) -> np.ndarray:
+    count = min(most, file_tokens - first)
+    if data is None:
+        with open_file(file) as source:
+            data = source.read_at(count * kind.itemsize, first * kind.itemsize)
     return np.frombuffer(data, kind, count)
 
 

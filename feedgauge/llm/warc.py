@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgauge.llm.batches import SLICE_BYTES
-from feedgauge.llm.files import list_files, open_file
+from feedgauge.llm.files import list_files, open_file, tasks_can_open
 
 # Columns that are a WARC header field each.
 NAMED_FIELDS = {
@@ -40,15 +40,22 @@ DEFAULT_PORTS = r"^(http://.*):80$|^(https://.*):443$"
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
 
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The records of the archives at a location. A task streams each file; see `parse_archives`."""
+def read_archives(spark: SparkSession, location: str, through_spark: bool = False) -> DataFrame:
+    """The records of the archives at a location, as `parse_archives` gives them.
+
+    A task streams each file where it can (see `files`). `through_spark` has Spark fetch whole
+    files in any case, for a store whose credentials only it has.
+    """
+    files = list_files(spark, location)
+    if through_spark or not tasks_can_open(files):
+        return parse_archives(files)
 
     def records(batch: pa.RecordBatch) -> Iterator[dict]:
         for path in batch["path"].to_pylist():
             with io.BufferedReader(open_file(path), SLICE_BYTES) as stream:
                 yield from _records(stream)
 
-    return _as_rows(list_files(spark, location).select("path"), records)
+    return _as_rows(files.select("path"), records)
 
 
 def parse_archives(archives: DataFrame, column: str = "content") -> DataFrame:

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their texts are made up."""
 
 import random
+import uuid
 
 import pyarrow.parquet as pq
 
@@ -26,6 +27,13 @@ def table(spark, rows, partitions=3):
     return spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(partitions)
 
 
+def mounted(spark, folder):
+    """A session, and a location of the folder that only that session's own readers can open."""
+    session, store = spark.newSession(), f"store{uuid.uuid4().hex}"
+    session.conf.set(f"fs.viewfs.mounttable.{store}.link./files", folder.as_uri())
+    return session, f"viewfs://{store}/files"
+
+
 def sample_rows(source, name="documents", columns=("doc_id", "text")):
     stored = pq.read_table(f"{source}/{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in stored.to_pylist()]

@@ -4,11 +4,12 @@ import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.llm.revisits import resolve_revisits
 from feedgauge.llm.warc import canonical_url, parse_archives, read_archives
-from tests.llm.corpora import tuples
+from tests.llm.corpora import mounted, tuples
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit"
 START = datetime(2025, 3, 9)
@@ -36,13 +37,14 @@ def parsed(spark, contents):
     return parse_archives(spark.createDataFrame([(c,) for c in contents], "content binary"))
 
 
-def test_files_are_read_plain_or_gzipped_up_to_any_damage(spark, tmp_path):
+@pytest.mark.parametrize("remote", [False, True])
+def test_files_are_read_plain_or_gzipped_up_to_any_damage(spark, tmp_path, remote):
     payload = b"\x00\xff\r\n\r\nWARC/1.1\r\n" * 200_000
     first = response("a", "http://a.test/", 0, "X-Long: one", "\ttwo", payload=payload)
     second = response("b", "http://b.test/", 1, payload=b"")
     (tmp_path / "plain.warc").write_bytes(first + second + first[:300])
     (tmp_path / "zipped.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second))
-    rows = read_archives(spark, str(tmp_path))
+    rows = read_archives(*(mounted(spark, tmp_path) if remote else (spark, str(tmp_path))))
     whole = [("a", [("X-Long", "one two")], payload), ("b", [], b"")]
     sound = rows.where("error is null").select("record_id", "headers", "payload").collect()
     assert sorted(map(tuple, sound)) == sorted(whole * 2)

@@ -14,11 +14,12 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
 
 from feedgauge.llm import queries
+from feedgauge.llm.files import arrow_uri
 from feedgauge.llm.token_counts import count_tokens, count_totals
 from feedgauge.llm.token_store import Layout, read_token_range, read_tokens, write_tokens
 from feedgauge.llm.tokens import ID, ChunkEncoder, tokenizer_file
 from tests.llm.brute_force import crc32, token_ids
-from tests.llm.corpora import ODD_TEXTS, prose, sample_rows, spaced, table, tuples
+from tests.llm.corpora import ODD_TEXTS, mounted, prose, sample_rows, spaced, table, tuples
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 PARTS = [*"  \n\n\t\r.,'sA1-é́  　\x85\x1cΣİ語😀", "the", "'ll", "<|endoftext|>"]
@@ -115,6 +116,28 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
     assert tuples(count_totals(counts), "n_documents", "n_tokens") == [(1, 32), (10, 339), (9, 299)]
 
 
+def test_a_store_that_only_spark_can_open_gives_the_same_counts(spark, tmp_path):
+    np.array([5, 9, 9, *[5] * 10, 9, 5], "<u2").tofile(tmp_path / "ids.bin")
+    (tmp_path / "none.bin").touch()
+    expected = [(0, 0, 2, True), (1, 2, 1, True), (2, 3, 11, True), (3, 14, 1, False)]
+    remote = count_tokens(*mounted(spark, tmp_path), 9, block_tokens=4)
+    fetched = count_tokens(spark, str(tmp_path), 9, block_tokens=4, through_spark=True)
+    assert tuples(remote.drop("file")) == tuples(fetched.drop("file")) == expected
+
+
+def test_tasks_read_files_that_are_too_large_for_spark(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    np.array([*[5] * 99, 9], "<u2").tofile(tmp_path / "ids.bin")
+    assert tuples(count_tokens(session, str(tmp_path), 9), "n_tokens") == [(100,)]
+
+
+def test_listed_paths_are_spelled_for_pyarrow():
+    # The bucket and the host are made up.
+    assert arrow_uri("s3a://bucket/a b%20.bin") == "s3://bucket/a%20b%2520.bin"
+    assert arrow_uri("hdfs://host:8020/a#1") == "hdfs://host:8020/a%231"
+
+
 def test_no_files_give_no_counts_and_a_torn_id_is_refused(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), 0).isEmpty()
     (tmp_path / "torn.bin").write_bytes(b"\x01\x00\x00")
