@@ -15,6 +15,8 @@ from feedgauge.llm.corpus import whole_text, with_fields
 
 # A step sees at most this much text, plus one whole document.
 SLICE_BYTES = 2 << 20
+# Spark would send Python up to 64 MB at a time, which both sides hold outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
 Step = Callable[..., Sequence[Any]]
 

@@ -7,7 +7,8 @@ token ids are reported as checksums, so that two runs can be compared without mo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm.corpus import read_table
+from feedgauge.llm.batches import SMALL_BATCHES
+from feedgauge.llm.corpus import read_table, settle
 from feedgauge.llm.decontamination import find_contamination
 from feedgauge.llm.jaccard import near_duplicate_classes
 from feedgauge.llm.language import fit_language_model, identify_languages
@@ -19,6 +20,7 @@ from feedgauge.llm.token_store import read_tokens, write_tokens
 from feedgauge.llm.tokens import list_crc32, tokenize, tokenizer_file
 from feedgauge.llm.toxicity import fit_toxicity_model, score_toxicity
 from feedgauge.llm.warc import read_archives
+from feedgauge.session import unless_set
 from feedgauge.sources.workspace import fresh_folder
 
 SEQUENCE_TOKENS = 1024
@@ -60,7 +62,8 @@ def stored_tokens(
     tokenizer = tokenizer_file(STORE_TOKENIZER, tokenizer_dir)
     write_tokens(_texts(spark, source), output, tokenizer, STORE_END_ID)
     checksum = list_crc32(F.col("ids")).alias("ids_crc32")
-    return read_tokens(spark, output).select("doc_id", "start", "n_tokens", checksum)
+    with unless_set(spark, SMALL_BATCHES):
+        return settle(read_tokens(spark, output).select("doc_id", "start", "n_tokens", checksum))
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.batches import slices, unpacked
+from feedgauge.llm.batches import SMALL_BATCHES, slices, unpacked
 from feedgauge.llm.corpus import RELEASE_SHUFFLES, whole_text
 from feedgauge.llm.tokens import ID, encoder_factory
 from feedgauge.operators.joins import lookup_join
@@ -90,7 +90,7 @@ def write_tokens(
     rows = ranges.sortWithinPartitions(*order).mapInArrow(encode, DOCUMENTS)
     stop = F.col("shard_start") + F.col("n_tokens")
     rows = rows.withColumns({"shard_stop": stop, "shard": F.spark_partition_id()})
-    with unless_set(spark, RELEASE_SHUFFLES):
+    with unless_set(spark, RELEASE_SHUFFLES | SMALL_BATCHES):
         rows.write.options(**layout.options()).parquet(f"{location}/documents")
 
     totals = _stored(spark, location).groupBy("shard")
