@@ -26,6 +26,13 @@ FIXED_HEADERS = (
     "transfer-encoding",
     "upgrade",
 )
+# The obsolete forms of an HTTP date, and the preferred one for each (RFC 9110, 5.6.7).
+OBSOLETE_DATES = {
+    r"^(\w{3})\w*, (\d\d)-(\w{3})-([7-9]\d) ": "$1, $2 $3 19$4 ",
+    r"^(\w{3})\w*, (\d\d)-(\w{3})-([0-6]\d) ": "$1, $2 $3 20$4 ",
+    r"^(\w{3}) (\w{3}) +(\d) (\S+) (\d{4})$": "$1, 0$3 $2 $5 $4 GMT",
+    r"^(\w{3}) (\w{3}) (\d\d) (\S+) (\d{4})$": "$1, $3 $2 $5 $4 GMT",
+}
 MICROSECONDS_PER_BAND = 3_600_000_000
 
 
@@ -34,7 +41,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     That is the latest full response (status 200 or 203, not truncated) with the same canonical URL
     that was captured strictly earlier. Its validators must agree with the revisit's, as in RFC
-    9111, 4.3.4: the ETags if both have one, else Last-Modified, and any payload digests as well.
+    9111, 4.3.4: the ETags if both have one, else Last-Modified in any of HTTP's three date forms.
+    Payload digests of the same algorithm and encoding must agree as well.
 
     There is a row per revisit: `record_id`, `url`, `canonical_url`, `captured_at`, `source_id` and
     `source_captured_at` of that response, and an `outcome`. It is `resolved`, `validator_mismatch`,
@@ -113,9 +121,11 @@ def _outcome(revisit: Column, source: Column) -> Column:
     # A weak tag may confirm a strong one, but not the other way round.
     tags_agree = (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag))
     digests = [F.lower(side.payload_digest) for side in (revisit, source)]
-    algorithms = [F.substring_index(digest, ":", 1) for digest in digests]
-    digests_agree = F.when(algorithms[0] == algorithms[1], digests[0] == digests[1])
-    agree = F.least(F.coalesce(tags_agree, new_date == old_date), digests_agree)
+    # Crawlers write a digest in base 32 or in base 16, which shows in its length.
+    forms = [F.concat(F.substring_index(one, ":", 1), F.lit(":"), F.length(one)) for one in digests]
+    digests_agree = F.when(forms[0] == forms[1], digests[0] == digests[1])
+    dates_agree = (new_date == old_date) | (_preferred_form(new_date) == _preferred_form(old_date))
+    agree = F.least(F.coalesce(tags_agree, dates_agree), digests_agree)
     has_none = F.coalesce(new_tag, old_tag, new_date, old_date).isNull()
     return (
         F.when(source.isNull(), "no_earlier_response")
@@ -125,6 +135,12 @@ def _outcome(revisit: Column, source: Column) -> Column:
     )
 
 
+def _preferred_form(date: Column) -> Column:
+    for obsolete, preferred in OBSOLETE_DATES.items():
+        date = F.regexp_replace(date, obsolete, preferred)
+    return date
+
+
 def _merged(stored: Column, fresh: Column) -> Column:
     """The stored fields, with all those of a name replaced if the fresh ones may update it."""
     per_connection = F.split(F.lower(F.array_join(_values(fresh, "connection"), ",")), r"\s*,\s*")

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgauge.llm.batches import SLICE_BYTES
+from feedgauge.llm.corpus import let
 from feedgauge.llm.files import list_files, open_file, tasks_can_open
 
 # Columns that are a WARC header field each.
@@ -38,6 +39,8 @@ GZIP_MAGIC = b"\x1f\x8b"
 STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b[^\n]*\n?")
 DEFAULT_PORTS = r"^(http://.*):80$|^(https://.*):443$"
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
+# Escapes of letters, digits and "-._~", which mean the same when written out (RFC 3986, 2.3).
+NEEDLESS_ESCAPE = r"(?i)^%(2[DE]|3\d|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def read_archives(spark: SparkSession, location: str, through_spark: bool = False) -> DataFrame:
@@ -76,26 +79,40 @@ def parse_archives(archives: DataFrame, column: str = "content") -> DataFrame:
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of one resource, or null for what isn't an absolute URL.
 
-    Scheme and host are lower-cased and percent escapes upper-cased. Angle brackets, default ports,
-    fragments and tracking parameters go, an empty path becomes "/", and parameters are sorted.
+    Scheme and host are lower-cased, needless percent escapes decoded and the others upper-cased.
+    Angle brackets, default ports, fragments and tracking parameters go. "." and ".." in the path
+    are resolved, an empty path becomes "/", and parameters are sorted.
     """
     pattern = r"^[\s<]*([A-Za-z][A-Za-z0-9+.-]*://[^/?#>\s]+)([^?#>]*)\??([^#>]*)"
     origin, path, query = (F.regexp_extract(F.trim(url), pattern, part) for part in (1, 2, 3))
     parameters = F.filter(
-        F.split(_upper_escapes(query), "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER)
+        F.split(_plain_escapes(query), "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER)
     )
     resource = F.concat(
         F.regexp_replace(F.lower(origin), DEFAULT_PORTS, "$1$2"),
-        F.regexp_replace(_upper_escapes(path), "^$", "/"),
+        F.regexp_replace(let(_plain_escapes(path), _without_dots), "^$", "/"),
     )
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?")
     return F.when(origin != "", F.concat(resource, query))
 
 
-def _upper_escapes(text: Column) -> Column:
+def _without_dots(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        child = F.array_append(kept, segment)
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(child)
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path.contains("/."), resolved).otherwise(path)
+
+
+def _plain_escapes(text: Column) -> Column:
     def fixed(part: Column) -> Column:
-        upper = F.concat(F.upper(F.left(part, F.lit(3))), F.substr(part, F.lit(4)))
-        return F.when(part.rlike(r"^%\p{XDigit}{2}"), upper).otherwise(part)
+        decoded = F.unhex(F.substring(part, 2, 2)).cast("string")
+        plain = F.when(part.rlike(NEEDLESS_ESCAPE), decoded).otherwise(F.upper(part.substr(1, 3)))
+        rewritten = F.concat(plain, F.substr(part, F.lit(4)))
+        return F.when(part.rlike(r"^%\p{XDigit}{2}"), rewritten).otherwise(part)
 
     return F.array_join(F.transform(F.split(text, "(?=%)"), fixed), "")
 

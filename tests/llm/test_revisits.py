@@ -57,6 +57,9 @@ def test_spellings_of_a_url(spark):
         "https://a.test:443/A%2fb?z=1&utm_source=x&&a=%e9#top": "https://a.test/A%2Fb?a=%E9&z=1",
         "https://a.test:80/100%?utm_medium=x": "https://a.test:80/100%",
         "http://a.test?q": "http://a.test/?q",
+        "http://a.test/%7eu/%41%40%5b%5A?%61=%26": "http://a.test/~u/A%40%5BZ?a=%26",
+        "http://a.test/a/./b/%2e%2E/.c//d?e=/../": "http://a.test/a/.c//d?e=/../",
+        "http://a.test/../a/b/..": "http://a.test/a/",
         "no url": None,
         None: None,
     }
@@ -94,6 +97,14 @@ def test_validators_decide_the_outcome(spark):
         (['ETag: "1"', DATE], ['ETag: "2"', DATE], "validator_mismatch"),
         (['ETag: "1"', DATE], [DATE], "resolved"),
         ([DATE], [DATE.replace("01 Jan", "02 Jan")], "validator_mismatch"),
+        ([DATE], ["Last-Modified: Wednesday, 01-Jan-25 00:00:00 GMT"], "resolved"),
+        (["Last-Modified: Wed Jan  1 00:00:00 2025"], [DATE], "resolved"),
+        (["Last-Modified: Wed Jan  1 00:00:01 2025"], [DATE], "validator_mismatch"),
+        (
+            ["Last-Modified: Sunday, 13-Nov-94 08:49:37 GMT"],
+            ["Last-Modified: Sun Nov 13 08:49:37 1994"],
+            "resolved",
+        ),
         ([DATE], ['ETag: "1"'], "unvalidated"),
         ([], [], "resolved"),
     ]
@@ -109,10 +120,12 @@ def test_validators_decide_the_outcome(spark):
         revisit("undated", "http://b.test", None),
         response("old", "http://c.test", 0, fields=["WARC-Truncated: length"]),
         revisit("truncated", "http://c.test", 1),
+        response("old", "http://d.test", 0, DATE, fields=[f"WARC-Payload-Digest: sha1:{'A' * 32}"]),
+        revisit("hex", "http://d.test", 1, DATE, fields=[f"WARC-Payload-Digest: sha1:{'0' * 40}"]),
         response("old", None, 0),
         revisit("nowhere", None, 1),
     ]
-    expected["digest"] = "validator_mismatch"
+    expected |= {"digest": "validator_mismatch", "hex": "resolved"}
     expected |= dict.fromkeys(["undated", "truncated", "nowhere"], "no_earlier_response")
     rows = resolve_revisits(parsed(spark, contents)).collect()
     assert {row.record_id: row.outcome for row in rows} == expected
