@@ -5,6 +5,7 @@ Spark can cut, join and checksum without touching each element.
 """
 
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Callable
@@ -18,19 +19,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedgauge.llm.batches import annotate, packed, unpacked
+from feedgauge.llm.words import translated
 
 ID = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# A Python worker remembers the ids of this many short chunks, which takes about 25 MB.
-CACHED_CHUNKS = 600_000
+# A Python worker remembers the ids of this many short chunks, which takes about 60 MB.
+CACHED_CHUNKS = 1_000_000
 CACHED_CHUNK_BYTES = 32
+CACHE_SLOTS = 1 << 22
 CHUNKS_PER_CALL = 256
-PLAIN_WORD = r"^ \p{L}+$"
-# What byte-level vocabularies write for the blank that begins a word.
-BLANK_TOKEN = "Ġ"
+PLAIN_WORD = r"^[ \n]\p{L}+$"
+# What byte-level vocabularies write for the blank or the line break in front of a word.
+BLANK_TOKENS = ("Ġ", "Ċ")
 # First bytes of characters that are never white space. C2, E1, E2 and E3 can begin some.
 SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
+# The characters of one or two bytes that are letters, and stay so in lower case.
+LETTER = np.array([chr(code).lower().isalpha() for code in range(0x800)])
+MARKS = string.punctuation.replace("'", "")
 PROBE = "In the end.\nIt's one of  the, e.g. 1,024...\n\nÉté  ok., \nof the\tend.) A\r\nb "
 
 
@@ -84,7 +89,7 @@ class ChunkEncoder:
     """Gives the ids that the library gives, but asks it only once for each distinct word.
 
     Texts are cut where word-based pre-tokenizers always cut: before the blank in front of a word,
-    and between a letter and a full stop or comma. A tokenizer whose tokens reach across such cuts
+    and between a letter and one of the `MARKS`. A tokenizer whose tokens reach across such cuts
     shows that on a probe text, and gets whole texts instead.
     """
 
@@ -93,7 +98,7 @@ class ChunkEncoder:
         definition: str,
         end_id: int | None = None,
         specials_as_text: bool = False,
-        memory: dict[str, pa.Array] | None = None,
+        memory: dict | None = None,
     ):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -103,14 +108,19 @@ class ChunkEncoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._ending = np.array([] if end_id is None else [end_id], ID).tobytes()
         self._memory = {} if memory is None else memory
-        for column in ("chunks", "ids"):
-            self._memory.setdefault(column, pa.array([], pa.binary()))
+        if not self._memory:
+            # A slot holds the row of one chunk with that hash. Free slots point to an empty chunk.
+            nothing = pa.array([b""])
+            self._memory.update(chunks=nothing, ids=nothing, rows=np.zeros(CACHE_SLOTS, np.int32))
         self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._at_word_edge = self._edge_tokens()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         # The blank in front of an added token stays with the white space before it.
         self._begins_word = SOLID & ~np.isin(np.arange(256), [name.encode()[0] for name in added])
-        probe = pa.array(["".join([PROBE, *added]).encode()])
+        marks = sorted(set(MARKS).difference(*added))
+        self._ends_word = bytes(chr(byte) in marks for byte in range(256))
+        marked = (f" a{mark}b é{mark}" for mark in marks)
+        probe = pa.array(["".join([*marked, PROBE, *added]).encode()])
         self.cuts_texts = self._encode(probe, in_chunks=True) == self._one_by_one(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -119,7 +129,7 @@ class ChunkEncoder:
 
     def _encode(self, texts: pa.Array, in_chunks: bool) -> pa.Array:
         data, bounds = unpacked(texts)
-        cuts = _word_cuts(data, self._begins_word) if in_chunks else np.zeros(len(data) + 1, bool)
+        cuts = self._word_cuts(data) if in_chunks else np.zeros(len(data) + 1, bool)
         # What follows a text's last byte belongs to the next text, and says nothing about it.
         cuts[bounds - 1] = False
         cuts[bounds] = True
@@ -128,13 +138,33 @@ class ChunkEncoder:
         ids, offsets = unpacked(self._ids_of(chunks.dictionary).take(chunks.indices))
         return packed(ids, offsets[np.searchsorted(cuts, bounds)])
 
+    def _word_cuts(self, data: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
+        before, after = data[:-1], data[1:]
+        blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+        cuts[blanks[self._begins_word[after[blanks]]]] = True
+        marked = np.flatnonzero(translated(after, self._ends_word).view(bool))
+        cuts[marked[_ends_letter(data, marked)] + 1] = True
+        return cuts
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(self._memory["chunks"], distinct)
-        known = places.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(distinct)), known)
-        fresh = self._learn(distinct.take(unknown))
-        remembered = self._memory["ids"][: len(places)].filter(places.is_valid())
-        return _interleaved([remembered, fresh], [known, unknown])
+        hashes = map(zlib.crc32, distinct.to_numpy(zero_copy_only=False))
+        slots = np.fromiter(hashes, np.int64, len(distinct)) % CACHE_SLOTS
+        rows = self._memory["rows"][slots]
+        is_known = np.array(pc.equal(self._memory["chunks"].take(rows), distinct))
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        fresh = self._learn(chunks := distinct.take(unknown))
+        self._remember(slots[unknown], chunks=chunks, ids=fresh)
+        return _interleaved([self._memory["ids"].take(rows[known]), fresh], [known, unknown])
+
+    def _remember(self, slots: np.ndarray, **new: pa.Array) -> None:
+        """Keep the short chunks whose slots are free. Frequent words come early, and so stay."""
+        memory, stored = self._memory, len(self._memory["chunks"])
+        is_short = pc.binary_length(new["chunks"]).to_numpy() <= CACHED_CHUNK_BYTES
+        kept = np.flatnonzero(is_short & (memory["rows"][slots] == 0))[: CACHED_CHUNKS - stored]
+        if len(kept):
+            memory |= {key: pa.concat_arrays([memory[key], new[key].take(kept)]) for key in new}
+            memory["rows"][slots[kept]] = stored + np.arange(len(kept))
 
     def _learn(self, chunks: pa.Array) -> pa.Array:
         is_word = np.array(pc.match_substring_regex(chunks.view(pa.string()), PLAIN_WORD))
@@ -142,12 +172,7 @@ class ChunkEncoder:
         for chosen, encode in zip(map(chunks.take, places), (self._in_a_row, self._one_by_one)):
             firsts = range(0, len(chosen), CHUNKS_PER_CALL)
             parts += [encode(chosen.slice(first, CHUNKS_PER_CALL)) for first in firsts]
-        ids = _interleaved(parts, places)
-        if len(self._memory["chunks"]) < CACHED_CHUNKS:
-            is_short = pc.less_equal(pc.binary_length(chunks), CACHED_CHUNK_BYTES)
-            new = {"chunks": chunks.filter(is_short), "ids": ids.filter(is_short)}
-            self._memory |= {key: pa.concat_arrays([self._memory[key], new[key]]) for key in new}
-        return ids
+        return _interleaved(parts, places)
 
     def _one_by_one(self, chunks: pa.Array) -> pa.Array:
         texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
@@ -168,7 +193,7 @@ class ChunkEncoder:
         vocabulary = self._tokenizer.get_vocab()
         marked = np.zeros(max(vocabulary.values()) + 1, bool)
         marked[list(vocabulary.values())] = [
-            token.endswith(self._suffix) if self._suffix else token.startswith(BLANK_TOKEN)
+            token.endswith(self._suffix) if self._suffix else token.startswith(BLANK_TOKENS)
             for token in vocabulary
         ]
         return marked
@@ -178,11 +203,8 @@ def _interleaved(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
     return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places), kind="stable"))
 
 
-def _word_cuts(data: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
-    cuts = np.zeros(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
-    cuts[blanks[begins_word[after[blanks]]]] = True
-    marks = np.flatnonzero((after == ord(".")) | (after == ord(",")))
-    cuts[marks[LETTER[before[marks]]] + 1] = True
-    return cuts
+def _ends_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each of these bytes is the last of a `LETTER`."""
+    lead, last = data[places - 1].astype(np.int32), data[places]
+    two_byte_code = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0)
+    return LETTER[np.where(last < 0x80, last, two_byte_code)]

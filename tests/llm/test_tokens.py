@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
 
-from feedgauge.llm import queries
+from feedgauge.llm import queries, tokens
 from feedgauge.llm.files import arrow_uri
 from feedgauge.llm.token_counts import count_tokens, count_totals
 from feedgauge.llm.token_store import Layout, read_token_range, read_tokens, write_tokens
@@ -23,6 +23,7 @@ from tests.llm.corpora import ODD_TEXTS, mounted, prose, sample_rows, spaced, ta
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 PARTS = [*"  \n\n\t\r.,'sA1-é́  　\x85\x1cΣİ語😀", "the", "'ll", "<|endoftext|>"]
+PARTS += [*"!_=<|×ж\u0338"]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
@@ -42,6 +43,17 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     compare()
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_any_short_character_may_precede_a_mark_and_the_memory_may_overflow(name, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_SLOTS", 64)
+    monkeypatch.setattr(tokens, "CACHED_CHUNKS", 100)
+    texts = [f"a{c}. {c}!b\n{c}{c} {c}={c}" for c in map(chr, range(0x900))]
+    encoder = ChunkEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=1)
+    for _ in range(2):
+        encoded = encoder.encode(pa.array(texts)).tolist()
+        assert [np.frombuffer(ids, ID).tolist() for ids in encoded] == token_ids(name, texts, 1)
+
+
 def test_a_tokenizer_that_cutting_would_mislead_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
@@ -104,9 +116,9 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
     end, lengths = 257, [1, 1, 14, 16, 16, 200, 3, 1, 47]
     whole = [token for n in lengths for token in [*np.resize([256, 1], n - 1), end]]
     contents = {"a b%20.bin": whole, "sub/cut.bin": whole + [5] * 40, "open": [5] * 32, "none": []}
-    for name, tokens in contents.items():
+    for name, ids in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
-        np.array(tokens, dtype).tofile(tmp_path / name)
+        np.array(ids, dtype).tofile(tmp_path / name)
 
     counts = count_tokens(spark, str(tmp_path), end, dtype, block_tokens)
     closed = list(zip(range(9), accumulate(lengths, initial=0), lengths, [True] * 9))
