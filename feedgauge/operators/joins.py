@@ -1,6 +1,7 @@
 """Joins of many rows to a lookup table that stay balanced when one key holds most of the rows."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Lookups have a few fixed-width columns, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# Of both sides together. A task's share of the lookup, and what it sums up afterwards, stay small.
+ROWS_PER_TASK = 2_000_000
 ROWS_PER_SALT = 250_000
 MAX_SALTS = 4_096
 # No more than this many keys can each hold over a thousandth of the rows. The others need no salt.
@@ -33,7 +36,7 @@ def lookup_join(
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on))
     logger.info("a lookup of up to %d rows on %s is too large to broadcast; salting it", size, on)
-    return salted_join(rows, lookup, on, key_counts)
+    return salted_join(rows, lookup, on, key_counts, size)
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -43,7 +46,11 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    key_counts: DataFrame | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """An inner join that spreads each frequent key of `rows` over as many tasks as it needs.
 
@@ -51,6 +58,10 @@ def salted_join(
     read in, so it also spreads exact copies, and a task that is run again makes the same choice.
     Finding those keys takes a pass over the rows, unless `key_counts` has the `count` of each.
     A stream's keys can't be counted in advance, so all of them are spread.
+
+    In a batch, a task holds its share of the lookup in a hash table and the rows stream past it
+    unsorted, so the lookup rows of one key must fit in memory. The number of tasks grows with the
+    rows of both sides. The lookup's are counted, unless `at_most` is a known bound on them.
     """
     on = list(on)
     if rows.isStreaming:
@@ -61,7 +72,19 @@ def salted_join(
         salted, copied = (side.join(hot, on, "left").fillna(1, "salts") for side in (rows, lookup))
     salted = salted.withColumn("salt", F.spark_partition_id() % F.col("salts"))
     copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return salted.drop("salts").join(copied.drop("salts"), [*on, "salt"]).drop("salt")
+    keys = [*on, "salt"]
+    if not rows.isStreaming:
+        tasks = _task_count(rows, key_counts, lookup.count() if at_most is None else at_most)
+        if tasks > 1:
+            # Left alone, Spark merges tasks by compressed bytes and adds none as the input grows.
+            salted, copied = (side.repartition(tasks, *keys) for side in (salted, copied))
+        copied = copied.hint("shuffle_hash")
+    return salted.drop("salts").join(copied.drop("salts"), keys).drop("salt")
+
+
+def _task_count(rows: DataFrame, key_counts: DataFrame | None, lookup_size: int) -> int:
+    size = rows.count() if key_counts is None else key_counts.agg(F.sum("count")).first()[0] or 0
+    return math.ceil((size + lookup_size) / ROWS_PER_TASK)
 
 
 def _hot_keys(counts: DataFrame, on: list[str]) -> DataFrame:

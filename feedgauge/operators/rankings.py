@@ -52,7 +52,11 @@ def post_actions(feed: DataFrame) -> DataFrame:
 
 
 def weekly_weights(actions: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per user and week, the `count` of `post_actions`, and as `weight` their messages so far."""
+    """Per user and week, the `count` of `post_actions`, and as `weight` their messages so far.
+
+    The weight is null before a user's first message. Such weeks are listed for their `count`, by
+    which `weighted` spreads the actions of a busy user.
+    """
     rows = actions.select(*USER_WEEK, F.lit(True).alias("in_feed")).union(
         messages.select("user_id", _week(), F.lit(False))
     )
@@ -60,7 +64,7 @@ def weekly_weights(actions: DataFrame, messages: DataFrame) -> DataFrame:
         F.count_if("in_feed").alias("count"), F.count_if(~F.col("in_feed")).alias("sent")
     )
     so_far = F.sum("sent").over(Window.partitionBy("user_id").orderBy("week_start"))
-    weights = weeks.withColumn("weight", so_far).where("count > 0 and weight > 0")
+    weights = weeks.withColumn("weight", F.nullifzero(so_far)).where("count > 0")
     return weights.select(*USER_WEEK, "weight", "count")
 
 
@@ -73,7 +77,8 @@ def weighted(actions: DataFrame, weights: DataFrame) -> DataFrame:
     weights = materialize(weights)
     on = [name for name in USER_WEEK if name in weights.columns]
     counts = weights if "count" in weights.columns else None
-    joined = lookup_join(actions, weights.select(*on, "weight"), on, key_counts=counts)
+    lookup = weights.dropna(subset="weight").select(*on, "weight")
+    joined = lookup_join(actions, lookup, on, key_counts=counts)
     return joined.withColumns({name: F.col(name) * F.col("weight") for name in ("likes", "views")})
 
 

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from feedgauge import plans, streaming
 from feedgauge.functions.periods import dated_on
-from feedgauge.operators import joins
+from feedgauge.operators import joins, rankings
 from feedgauge.plans import alerts_sql, reports_sql, scorecards_sql
 from feedgauge.sources.logs import read_logs
 from feedgauge.streaming import live_sql
-from tests.support import action, assert_matches_sql, assert_same, experiment, unruly_tables
+from tests.support import (
+    action,
+    assert_matches_sql,
+    assert_same,
+    experiment,
+    message,
+    unruly_tables,
+)
 
 SINGLE_PASS = [
     plans.user_daily_metrics,
@@ -107,6 +114,42 @@ def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies(spark, monkeypatc
     assert sum(loads) == 64_000 and max(loads) < 8_000
 
 
+@pytest.mark.parametrize("users", [2_000, 8_000])
+def test_more_actions_are_weighted_by_more_tasks_and_never_sorted(spark, logs, monkeypatch, users):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    source = logs(
+        feed_actions=[action(user, "2025-03-04") for user in range(users)] * 4,
+        message_actions=[message(user, 0, "2025-03-03") for user in range(users)],
+    )
+    feed, messages = read_logs(session, source)
+    actions = rankings.post_actions(feed)
+    weighted = rankings.weighted(actions, rankings.weekly_weights(actions, messages))
+    loads = [row["count"] for row in weighted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 4 * users and max(loads) < 1_250
+    assert "Sort" not in executed_plan(weighted)
+
+
+def test_a_large_lookup_is_spread_even_if_the_rows_are_few(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1_000)
+    joined = joins.salted_join(spark.range(10), spark.range(40_000), ["id"])
+    assert joined.count() == 10 and joined.rdd.getNumPartitions() > 40
+
+
+def test_users_without_messages_are_counted_for_salting_but_not_weighted(spark, logs):
+    source = logs(
+        feed_actions=[action(1, "2025-03-04")] * 3 + [action(2, "2025-03-04", post_id=2)],
+        message_actions=[message(2, 1, "2025-03-03")] * 2 + [message(1, 2, "2025-03-10")],
+    )
+    feed, messages = read_logs(spark, source)
+    actions = rankings.post_actions(feed)
+    weights = rankings.weekly_weights(actions, messages)
+    assert sorted(weights.drop("week_start").collect()) == [(1, None, 3), (2, 2, 1)]
+    assert rankings.weighted(actions, weights).select("post_id", "views").collect() == [(2, 2)]
+
+
 @pytest.mark.parametrize(
     "job, query",
     [
