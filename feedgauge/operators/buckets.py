Read the logs once per batch in anomaly_alert_stream

Symptom: anomaly_alert_stream scanned both logs twice in every micro-batch, with all of their columns.
Evidence: On 0.16 GB, two stages each read all 10,193,993 rows: one for the counts per user (13 task seconds), one only for each bucket's last arrival (10).
Fix: The counts per user carry the last arrival in place of a late-row count that alerts never used, so one scan of the needed columns serves both. Callers of Ledger.change_in now materialize its rows, which lets them share that copy.
Effect: at 1 GB of input CPU 809 -> 710 s, shuffle 1.45 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3930 -> 2803 s, shuffle 8.63 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 18.73 -> 7.30 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 812 -> 752 s, shuffle 1.36 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -60,10 +60,15 @@ def weeks_late() -> Column:
     return sum((F.col("arrived_at") >= end).cast("int") for end in ends)
 
 
-def user_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counts of `bucketed_events` per bucket, user and log. Those of two parts add up."""
+def user_counts(
+    events: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """The counts of `bucketed_events` per bucket, user and log. Those of two parts add up.
+
+    `also` holds further aggregates to take in the same pass.
+    """
     late = F.count_if("is_late").alias("late_rows")
-    counts = events.groupBy("ts", "user_id", "in_feed", *by).agg(*event_counts(), late)
+    counts = events.groupBy("ts", "user_id", "in_feed", *by).agg(*event_counts(), late, *also)
     return counts.withColumn("event_date", date_of("ts")).drop("feed_rows")
 
 

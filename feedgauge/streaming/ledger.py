@@ -58,9 +58,8 @@ class Ledger:
         """Store a batch's rows, and return by how much they change the `totals` of a summary.
 
         The summary must add up over keys. It is computed for the batch's keys alone, with and
-        without the new rows.
+        without the new rows. Those are read several times, so materialize them first.
         """
-        rows = materialize(rows)
         known, periods = self._earlier(rows, batch_id)
         self._add(rows, periods, batch_id)
         if known is None:

@@ -12,6 +12,7 @@ from feedgauge.plans.slices import REPORTING_TABLE
 from feedgauge.sources.logs import ARRIVAL_DATE, read_logs, stream_logs, stream_table
 from feedgauge.sources.outputs import Output
 from feedgauge.sources.schemas import EXPORT_LINES, LOGS, MESSAGES
+from feedgauge.sources.workspace import materialize
 from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import run_stream, run_writers
 from feedgauge.streaming.tallies import RunningTable
@@ -67,7 +68,7 @@ def daily_slices_stream(
         pairs = daily.conversations(events.where("not in_feed"))
         # As a struct, a missing receiver equals another.
         pairs = seen.mark_first(pairs.withColumn("partner", F.struct("receiver_id")), batch_id)
-        gains = daily.user_gains(daily.feed_profiles(events.where("in_feed")), pairs)
+        gains = materialize(daily.user_gains(daily.feed_profiles(events.where("in_feed")), pairs))
         changes = users.change_in(daily.slices_of_gains, daily.MEASURES, gains, batch_id)
         slices.upsert(changes, batch_id)
 

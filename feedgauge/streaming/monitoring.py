@@ -68,9 +68,11 @@ class AlertMonitor:
     def take(self, events: DataFrame, batch_id: int) -> None:
         """Bring the history up to date with a micro-batch of `bucketed_events`."""
         events = events.withColumn("weeks_late", buckets.weeks_late())
-        users = buckets.user_counts(events, ["weeks_late"])
-        changes = self._users.change_in(buckets.gains_by_lateness, COUNTS, users, batch_id)
-        arrivals = events.groupBy("ts", "weeks_late").agg(
+        users = buckets.user_counts(events, ["weeks_late"], also=maxima("arrived_at"))
+        users = materialize(users.drop("late_rows"))
+        counts = users.drop("arrived_at")
+        changes = self._users.change_in(buckets.gains_by_lateness, COUNTS, counts, batch_id)
+        arrivals = users.groupBy("ts", "weeks_late").agg(
             F.max(F.when(F.col("in_feed"), F.col("arrived_at"))).alias("last_feed_arrival"),
             F.max(F.when(~F.col("in_feed"), F.col("arrived_at"))).alias("last_message_arrival"),
             F.lit(batch_id).cast("long").alias("batch"),
@@ -154,7 +156,9 @@ def anomaly_alert_stream(
             monitor.check(threshold, open_buckets=False)
 
     events = buckets.bucketed_events(*stream_logs(spark, source, files_per_batch))
-    run_stream("alert_history", events, take_batch, folder, every)
+    # A micro-batch is read with all of the stream's columns, whichever of them it goes on to use.
+    used = events.select("ts", "user_id", "in_feed", "action", "arrived_at", "is_late")
+    run_stream("alert_history", used, take_batch, folder, every)
     if not every:
         monitor.check(threshold, open_buckets=True)
     return monitor.outbox.read(*TOPICS).drop("message")
