Take feed and messages in one pass in daily_slices_stream

Symptom: daily_slices_stream split feed from message rows by opposite filters, so it read each micro-batch twice, and each batch's counts per user twice more only to join the halves again.
Evidence: On 0.16 GB, two stages each read all 10,193,993 rows, since no filter reaches the scan below a micro-batch. The join took three shuffles and had the largest task, at 82 MB.
Fix: Both kinds of row stay together. One grouping over the needed columns counts both logs, and one window per user and day gives each profile its messages in place of the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 825 -> 836 s, shuffle 1.88 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 0.85 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3274 -> 3006 s, shuffle 10.98 -> 11.67 GB, spill 1.46 -> 0.00 GB, read 18.73 -> 5.14 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 802 -> 788 s, shuffle 1.93 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 0.84 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,5 +1,7 @@
 """Daily facts: per user, per slice and for the whole app."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from feedgauge.functions.metrics import action_counts, ctr, profile, sums
 from feedgauge.functions.rows import each_record
 from feedgauge.operators.events import app_events, event_counts
 from feedgauge.operators.slicing import DIMENSIONS, SLICE, by_slice
+from feedgauge.sources.workspace import materialize
 
 USER_DAY = ["event_date", "user_id"]
 # Named from the other party's side: what others *received* from the user, and *sent* to them.
@@ -14,19 +17,36 @@ MESSAGE_MEASURES = ("users_received", "messages_received", "users_sent", "messag
 MEASURES = ("views", "likes", *MESSAGE_MEASURES)
 
 
-def feed_profiles(feed: DataFrame) -> DataFrame:
-    """Views and likes per day, user and profile. A user can show several profiles in a day."""
-    rows = feed.select(*USER_DAY, *profile(), "action")
-    return rows.groupBy(*USER_DAY, "age", "gender", "os").agg(*action_counts())
+def feed_profiles(
+    feed: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Views and likes per day, user and profile. A user can show several profiles in a day.
+
+    `also` holds further aggregates to take in the same pass.
+    """
+    rows = feed.select(*by, *USER_DAY, *profile(), "action")
+    return rows.groupBy(*by, *USER_DAY, "age", "gender", "os").agg(*action_counts(), *also)
 
 
-def conversations(messages: DataFrame) -> DataFrame:
+def conversations(messages: DataFrame, *, weight: str | None = None) -> DataFrame:
     """Messages per day, sender and receiver, which may be null.
 
     Counting distinct people starts here: the key includes both ends, so a help desk that half the
-    audience writes to is spread over all tasks.
+    audience writes to is spread over all tasks. A row is one message, or as many as its `weight`.
+    """
+    count = F.sum(weight) if weight else F.count("*")
+    return messages.groupBy(*USER_DAY, "receiver_id").agg(count.alias("messages"))
+
+
+def profiles_and_conversations(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`feed_profiles` and `conversations` of `app_events`, which are read only once.
+
+    A message has no profile and a feed row no receiver, so one grouping by both folds either log.
     """
-    return messages.groupBy(*USER_DAY, "receiver_id").agg(F.count("*").alias("messages"))
+    sent = F.count_if(~F.col("in_feed")).alias("sent")
+    counts = materialize(feed_profiles(events, ["in_feed", "receiver_id"], also=[sent]))
+    profiles = counts.where("in_feed").drop("in_feed", "receiver_id", "sent")
+    return profiles, conversations(counts.where("not in_feed"), weight="sent")
 
 
 def correspondence(pairs: DataFrame, is_new: Column | bool = True) -> DataFrame:
@@ -86,13 +106,22 @@ def user_gains(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def slices_of_gains(gains: DataFrame) -> DataFrame:
-    """`daily_slices` of some users, from all of their `user_gains`."""
-    is_profile = F.col("is_sender").isNull()
-    profiles = gains.where(is_profile).groupBy(*USER_DAY, *DIMENSIONS).agg(*sums("views", "likes"))
-    people = gains.where(~is_profile).groupBy(*USER_DAY)
-    people = people.agg(F.bool_or("is_sender").alias("is_sender"), *sums(*MESSAGE_MEASURES))
-    metrics = profiles.join(people.where("is_sender"), USER_DAY, "left")
-    return slice_totals(metrics.fillna(0, list(MESSAGE_MEASURES)))
+    """`daily_slices` of some users, from one pass over all of their `user_gains`.
+
+    A user's message rows are sorted before their profiles, which so find the day's totals. A
+    profile can have a row from every batch, and only the first of those takes the messages.
+    """
+    so_far = (
+        Window.partitionBy("user_id", "event_date")
+        .orderBy(F.asc_nulls_last("is_sender"), *DIMENSIONS)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    is_first = F.row_number().over(so_far) == F.rank().over(so_far)
+    takes = is_first & F.bool_or("is_sender").over(so_far) & F.col("event_date").isNotNull()
+    totals = {name: F.sum(name).over(so_far) for name in MESSAGE_MEASURES}
+    profiles = gains.withColumns({"takes_messages": takes, **totals}).where("is_sender is null")
+    taken = {name: F.when(F.col("takes_messages"), F.col(name)).otherwise(0) for name in totals}
+    return slice_totals(profiles.withColumns(taken))
 
 
 def reconcile_messages(feed: DataFrame, messages: DataFrame) -> DataFrame:

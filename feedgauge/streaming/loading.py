@@ -7,6 +7,7 @@ from feedgauge.functions.metrics import sums
 from feedgauge.functions.periods import date_of
 from feedgauge.operators import daily
 from feedgauge.operators.events import app_events, log_name
+from feedgauge.operators.slicing import DIMENSIONS
 from feedgauge.plans.ingest import ExportTables
 from feedgauge.plans.slices import REPORTING_TABLE
 from feedgauge.sources.logs import ARRIVAL_DATE, read_logs, stream_logs, stream_table
@@ -65,15 +66,17 @@ def daily_slices_stream(
     users = Ledger(folder, "daily_users", daily.USER_DAY)
 
     def take_batch(events: DataFrame, batch_id: int) -> None:
-        pairs = daily.conversations(events.where("not in_feed"))
+        profiles, pairs = daily.profiles_and_conversations(events)
         # As a struct, a missing receiver equals another.
         pairs = seen.mark_first(pairs.withColumn("partner", F.struct("receiver_id")), batch_id)
-        gains = materialize(daily.user_gains(daily.feed_profiles(events.where("in_feed")), pairs))
+        gains = materialize(daily.user_gains(profiles, pairs))
         changes = users.change_in(daily.slices_of_gains, daily.MEASURES, gains, batch_id)
         slices.upsert(changes, batch_id)
 
     events = app_events(*stream_logs(spark, source, files_per_batch))
-    run_stream("daily_slices", events, take_batch, folder, every)
+    # A micro-batch is read with all of the stream's columns, whichever of them it goes on to use.
+    used = events.select(*daily.USER_DAY, "in_feed", "receiver_id", *DIMENSIONS, "action")
+    run_stream("daily_slices", used, take_batch, folder, every)
     return slices.table.read()
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge import streaming
+from feedgauge.plans import slices_sql
 from feedgauge.sources import logs as readers
 from feedgauge.streaming import monitoring_sql
 from tests.support import action, assert_matches_sql, at, keyed, message, unruly_tables
@@ -51,3 +52,30 @@ def test_the_alert_history_keeps_the_counts_and_last_arrivals_of_odd_rows(spark,
         1: [0, 1, 0, 0, 0, 1, at("2025-03-09"), None],
         None: [1, 1, 0, 0, 0, 0, None, None],
     }
+
+
+def test_the_slice_stream_reads_each_row_once(spark, unruly, passes):
+    slices = streaming.daily_slices_stream(spark, unruly)
+    assert_matches_sql(slices, unruly, slices_sql.DAILY_SLICES)
+    assert passes() == 1
+
+
+def test_a_message_to_nobody_is_not_taken_for_a_blank_profile(spark, logs, out):
+    def totals(**rows):
+        slices = streaming.daily_slices_stream(spark, logs(**rows), out)
+        return [tuple(row)[1:] for row in slices.collect()]
+
+    day, blank = "2025-03-07", dict.fromkeys(["age", "gender", "os"])
+    feed = [action(user, day, kind, **blank) for user in (1, 2, None) for kind in ("view", None)]
+    talk = [(1, None), (1, None), (3, None), (3, 1), (3, 1), (3, 2), (None, 1)]
+    # User 2 only receives and user 3 has no profile, so the messages are those to user 1.
+    first = totals(feed_actions=feed, message_actions=[message(*ends, day) for ends in talk])
+    assert first == [("gender", "male", 3, 0, 0, 0, 2, 3)]
+    second = totals(feed_actions=feed, message_actions=[message(2, None, day), message(3, 1, day)])
+    assert second == [("gender", "male", 6, 0, 0, 0, 3, 5)]
+
+
+def test_rows_without_a_time_do_not_share_a_day(spark, logs):
+    source = logs(feed_actions=[action(1, None)], message_actions=[message(1, 2, None)])
+    slices = streaming.daily_slices_stream(spark, source).where("dimension = 'os'")
+    assert slices.collect() == [(None, "os", "iOS", 1, 0, 0, 0, 0, 0)]
